@@ -1,0 +1,11 @@
+WITH wanted AS (
+    SELECT kind, url FROM listing WHERE kind IN ('entity', 'chain')
+    UNION
+    SELECT 'category', unnest(type_urls) FROM listed_entities
+)
+SELECT
+    kind, url, status,
+    CASE WHEN status = 200 THEN 'ok' WHEN status IN (404, 410) THEN 'deleted' ELSE 'failed' END AS outcome,
+    strlen(body) AS body_bytes
+FROM responses JOIN wanted USING (kind, url)
+WHERE origin = 'crawl'
