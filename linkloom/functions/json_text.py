@@ -20,8 +20,13 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "envelope_error",
 }
 
+# What follows the opening quote of a JSON string, and with that a key or else a string value, without and with a mark.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_KEY_OR_STRING = rf'("{_STRING_REST}\s*+:)|(")({_STRING_REST})'
+_KEY_OR_MARKED_STRING = rf'("{_STRING_REST}:)|(") ({_STRING_REST})'
+
 # Everything up to the next number outside a string, and then that number.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_NEXT_NUMBER = rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def is_json_object(text: Column) -> Column:
@@ -35,7 +40,8 @@ def json_decode(text: Column, schema: StructType) -> Column:
     Undeclared keys are skipped, missing and mistyped values are null, and any value in a string field is kept as
     JSON text. A well-typed text is parsed once; only the others take the slower way.
     """
-    return F.coalesce(_decode_flawless(text, schema), F.when(is_json_object(text), _decode_piecewise(text, schema)))
+    piecewise = _decode_piecewise(F.regexp_replace(text, _KEY_OR_STRING, "$1$2 $3"), schema)
+    return F.coalesce(_decode_flawless(text, schema), F.when(is_json_object(text), piecewise))
 
 
 def _decode_flawless(text: Column, schema: StructType) -> Column:
@@ -56,32 +62,46 @@ def _decode_flawless(text: Column, schema: StructType) -> Column:
     return let(F.from_json(wrapped, envelope, STRICT_OPTIONS), unwrap)
 
 
-def _decode_piecewise(text: Column, data_type: DataType) -> Column:
-    """Decode valid JSON with list elements left as text, and then each element on its own."""
-    if isinstance(data_type, StringType):
-        return text
-    if not isinstance(data_type, (StructType, MapType, ArrayType)):
-        return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(data_type), STRICT_OPTIONS), 0)
-    shallow_type = _with_text_elements(data_type)
-    shallow = F.from_json(text, shallow_type, STRICT_OPTIONS)
-    return shallow if shallow_type == data_type else let(shallow, lambda value: _decode_elements(value, data_type))
+def _decode_piecewise(marked: Column, data_type: DataType) -> Column:
+    """Decode a valid object or list with the elements of lists left as text, and then each element on its own.
+
+    Every string value in the text is ``marked`` by a leading space, which keeps it apart from the value it may spell.
+    """
+    shallow = F.from_json(marked, _with_text_elements(data_type), STRICT_OPTIONS)
+    return let(shallow, lambda value: _finish(value, data_type))
 
 
 def _with_text_elements(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(StringType())
+    if isinstance(data_type, MapType):
+        return MapType(StringType(), StringType())
     if isinstance(data_type, StructType):
         return StructType([StructField(field.name, _with_text_elements(field.dataType)) for field in data_type])
     return data_type
 
 
-def _decode_elements(value: Column, data_type: DataType) -> Column:
-    if _with_text_elements(data_type) == data_type:
-        return value
+def _finish(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _decode_piecewise(element, data_type.elementType))
-    fields = (_decode_elements(value[field.name], field.dataType).alias(field.name) for field in data_type)
-    return F.when(value.isNotNull(), F.struct(*fields))
+        return F.transform(value, lambda element: _decode_element(element, data_type.elementType))
+    if isinstance(data_type, MapType):
+        return F.transform_values(value, lambda _, element: _decode_element(element, data_type.valueType))
+    if isinstance(data_type, StructType):
+        fields = (_finish(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return _decode_element(value, data_type) if isinstance(data_type, StringType) else value
+
+
+def _decode_element(text: Column, data_type: DataType) -> Column:
+    is_string = text.startswith(" ")
+    if isinstance(data_type, StringType):
+        as_json = F.regexp_replace(text, _KEY_OR_MARKED_STRING, "$1$2$3")
+        return F.when(is_string, F.substr(text, F.lit(2))).otherwise(as_json)
+    if isinstance(data_type, (StructType, MapType, ArrayType)):
+        opening = "[" if isinstance(data_type, ArrayType) else "{"
+        return F.when(text.startswith(opening), _decode_piecewise(text, data_type))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(data_type), STRICT_OPTIONS)
+    return F.when(~is_string, F.get(alone, 0))
 
 
 def text_as_written(text: Column, key: str, decoded: Column) -> Column:

@@ -52,11 +52,12 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     sketches = values.groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("n")
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to finish.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n_total")
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    estimates = merged.where("n_total > 0").select(F.inline(leaders).alias(column, "n_estimate"), "n_total")
+    estimates = merged.select(F.inline(leaders).alias(column, "n_estimate"), "n_total")
     return estimates.where(F.col("n_estimate") >= 0.75 * share * F.col("n_total"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -110,11 +110,17 @@ def skew_safe_join(
     return genuine.drop("_grid_row", "_grid_rows", "_grid_column", "_grid_columns", "_matched")
 
 
+def _salt(columns: Sequence[str], n_salts: Column) -> Column:
+    """A number below ``n_salts`` that follows from the row's content, taken as text because maps have no hash."""
+    content = F.xxhash64(F.struct(*columns).cast("string"))
+    return F.when(n_salts > 1, F.pmod(content, n_salts).cast("int")).otherwise(0)
+
+
 def _evenly_salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Split every key alike, for a stream whose keys cannot be counted ahead."""
     salts = min(tuning.shuffle_partitions(rows.sparkSession), _MOST_STREAM_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", _salt(rows.columns, F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -148,7 +154,7 @@ def _place_on_grid(rows: DataFrame, grids: DataFrame, keys: list[str], chosen: s
     hot = grids.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
     sized = rows.join(F.broadcast(hot), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left")
     sized = sized.select(*rows.columns, "_grid_rows", "_grid_columns").fillna(1, ["_grid_rows", "_grid_columns"])
-    placed = sized.withColumn(chosen, F.pmod(F.xxhash64(*rows.columns), F.col(f"{chosen}s")).cast("int"))
+    placed = sized.withColumn(chosen, _salt(rows.columns, F.col(f"{chosen}s")))
     placed = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)))
     # An explicit count keeps adaptive execution from merging cells that read little but produce much.
     return placed.repartition(tuning.shuffle_partitions(rows.sparkSession), *keys, "_grid_row", "_grid_column")

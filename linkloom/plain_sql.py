@@ -11,10 +11,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def with_shared_terms(query: str) -> str:
+    """``query`` made self-contained by defining the terms it may use, such as ``listing`` or ``entity_documents``."""
+    terms = (_PACKAGE / "plans/sql/_shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """A self-contained statement for every job that has one, by the job's name."""
-    shared = (_PACKAGE / "plans/sql/_shared_terms.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("*/sql/[a-z]*.sql"))
-    }
+    paths = sorted(_PACKAGE.glob("*/sql/[a-z]*.sql"))
+    return {path.stem: with_shared_terms(path.read_text(encoding="utf-8")) for path in paths}

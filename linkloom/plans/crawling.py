@@ -54,17 +54,19 @@ def crawl_service(
     """Crawl a service from its base url alone: its listings, their documents and each category's members."""
     pages = ResponseStore(spark, table_path(output_dir, "page_responses"), service)
 
-    def store_pages(table: str, collections: DataFrame) -> None:
+    def store_pages(table: str, collections: DataFrame, records_path: str) -> None:
         path, schema = table_path(output_dir, table), schemas.TABLES[table]
-        found = discover_pages(collections, pages, page_size).select(*schema.names)
+        found = discover_pages(collections, pages, records_path, page_size).select(*schema.names)
         found.join(read_or_empty(spark, path, schema), "page_url", "left_anti").write.parquet(path, mode="append")
 
     listings = [(kind, f"{service.base_url.rstrip('/')}/{kind}/") for kind in ("entity", "chain")]
-    store_pages("index_pages", spark.createDataFrame(listings, "kind string, collection_url string"))
+    store_pages("index_pages", spark.createDataFrame(listings, "kind string, collection_url string"), "results")
     live_catalog_crawl(spark, output_dir, output_dir, service, instalments)
 
-    categories = read_documents(spark, output_dir, "category").toDF("category_url")
-    store_pages("member_pages", categories.withColumn("collection_url", F.concat("category_url", F.lit("members"))))
+    member_lists = read_documents(spark, output_dir, "category").select(
+        F.col("url").alias("category_url"), F.concat("url", F.lit("members")).alias("collection_url")
+    )
+    store_pages("member_pages", member_lists, "members")
     member_urls = distinct_urls(Crawl(spark, output_dir).members(), ["entity.url"])
     ResponseStore(spark, table_path(output_dir, "entity_docs"), service).fill(member_urls)
     return _manifest(spark, output_dir)

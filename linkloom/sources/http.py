@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
+from time import sleep
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -33,16 +33,28 @@ class Reply(NamedTuple):
     retry_after: float = 0.0
 
 
+def _same_host(url: str, other: str) -> bool:
+    scheme, host = urlsplit(other)[:2]
+    return url.startswith(f"{scheme}://{host}/")
+
+
+class _StayOnHost(urllib.request.HTTPRedirectHandler):
+    def redirect_request(self, request, stream, status, reason, headers, target):
+        if not _same_host(target, request.full_url):
+            return None
+        return super().redirect_request(request, stream, status, reason, headers, target)
+
+
 def http_get(url: str, timeout: float) -> Reply:
-    """One GET request. An error status is a reply like any other; a failed connection raises."""
+    """One GET request, redirected only within its host. An error status is a reply; a failed connection raises."""
     request = urllib.request.Request(url, headers={"Accept": "application/json", "User-Agent": "linkloom"})
     try:
-        response = urllib.request.urlopen(request, timeout=timeout)
+        response = urllib.request.build_opener(_StayOnHost).open(request, timeout=timeout)
     except urllib.error.HTTPError as error_response:
         response = error_response
     with response:
-        pause = response.headers.get("Retry-After", "")
-        return Reply(response.status, response.read().decode(errors="replace"), float(pause) if pause.isdecimal() else 0)
+        body, pause = response.read().decode(errors="replace"), response.headers.get("Retry-After", "")
+        return Reply(response.status, body, float(pause) if pause.isdecimal() else 0.0)
 
 
 @dataclass(frozen=True)
@@ -81,8 +93,7 @@ class HttpSource(ResponseSource):
 
     def request(self, url: str) -> tuple[int | None, str | None, str | None]:
         """The final status, body and transport error of one url."""
-        scheme, host = urlsplit(self.base_url)[:2]
-        if not url.startswith(f"{scheme}://{host}/"):
+        if not _same_host(url, self.base_url):
             return None, None, "refused: not on the service's host"
         for attempt in range(1, self.attempts + 1):
             pause = self.backoff * 2 ** (attempt - 1) * random.uniform(1, 1.5)
@@ -96,5 +107,5 @@ class HttpSource(ResponseSource):
                     break
                 pause = max(pause, reply.retry_after)
             if attempt < self.attempts:
-                time.sleep(min(pause, _LONGEST_WAIT))
+                sleep(min(pause, _LONGEST_WAIT))
         return outcome

@@ -6,9 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from linkloom import schemas
+from linkloom.functions.arrays import array_length
 from linkloom.functions.binding import with_column_once
 from linkloom.functions.json_text import json_decode
 from linkloom.operators.joins import lookup
@@ -20,16 +21,18 @@ from linkloom.storage.workspace import materialize, materialize_counted
 _FIRST_WAVE, _LARGEST_WAVE = 8, 1 << 20
 
 
+def _page_schema(records_path: str, record_type: DataType) -> StructType:
+    keys = reversed(records_path.split("."))
+    return reduce(lambda inner, key: schemas.record(**{key: inner}), keys, ArrayType(record_type))
+
+
 def scan_pages(pages: DataFrame, records_path: str, record_type: DataType) -> DataFrame:
     """One row per element of the list at the dotted ``records_path`` in each page's ``body``.
 
     Rows keep the page's other columns and gain ``position`` and ``record``. A page that is not one valid JSON object
     gives no records, not even those before a cut, but a single row whose ``problem`` is not null.
     """
-    schema = reduce(
-        lambda inner, key: schemas.record(**{key: inner}), reversed(records_path.split(".")), ArrayType(record_type)
-    )
-    decoded = with_column_once(pages, "_page", json_decode(F.col("body"), schema))
+    decoded = with_column_once(pages, "_page", json_decode(F.col("body"), _page_schema(records_path, record_type)))
     rows = decoded.select(
         *(name for name in pages.columns if name != "body"),
         F.posexplode_outer(f"_page.{records_path}").alias("position", "record"),
@@ -38,27 +41,27 @@ def scan_pages(pages: DataFrame, records_path: str, record_type: DataType) -> Da
     return rows.where(F.col("position").isNotNull() | F.col("problem").isNotNull())
 
 
-def discover_pages(collections: DataFrame, source: ResponseSource, page_size: int) -> DataFrame:
+def discover_pages(collections: DataFrame, source: ResponseSource, records_path: str, page_size: int) -> DataFrame:
     """Fetch all pages of each distinct ``collection_url``, adding ``page_url``, ``first_ordinal`` and ``body``.
 
     Following ``next`` links would fetch one page at a time. Pages are addressed by offset instead and fetched in
-    waves of doubling size, until one says that it is the last or a whole wave is unreadable. A page that failed
-    before the end is kept without a body, so that scans report it.
+    waves of doubling size, until one is empty or not found, or a whole wave is unreadable. A page that failed before
+    the end is kept without a body, so that scans report it.
     """
     waves = []
     unfinished, first_page, n_pages = collections, 0, _FIRST_WAVE
     while True:
-        offsets = F.sequence(F.lit(first_page).cast("bigint"), F.lit(first_page + n_pages - 1))
-        wanted = unfinished.withColumn("first_ordinal", F.explode(F.transform(offsets, lambda page: page * page_size)))
+        first, last = (F.lit(page * page_size).cast("bigint") for page in (first_page, first_page + n_pages - 1))
+        wanted = unfinished.withColumn("first_ordinal", F.explode(F.sequence(first, last, F.lit(page_size))))
         page_url = F.format_string(f"%s?offset=%d&limit={page_size}", "collection_url", "first_ordinal")
         fetched = attach_responses(wanted.withColumn("page_url", page_url), "page_url", source)
-        wave = materialize(with_documents(fetched, schemas.record(next=schemas.STRING)))
+        decoded = with_documents(fetched, _page_schema(records_path, StructType()))
+        n_records = F.when(F.col("problem").isNull(), array_length(F.col(f"document.{records_path}")))
+        wave = materialize(decoded.withColumn("n_records", n_records).drop("document"))
 
-        readable = F.col("document").isNotNull()
-        missing = is_deleted() | F.col("answered").isNull()
-        end = F.when(readable & F.col("document.next").isNull(), F.col("first_ordinal") + 1)
+        is_past_end = (F.col("n_records") == 0) | is_deleted() | F.col("answered").isNull()
         progress = wave.groupBy(*collections.columns).agg(
-            F.min(end.when(missing, F.col("first_ordinal"))).alias("end"), F.bool_or(readable).alias("alive")
+            F.min(F.when(is_past_end, F.col("first_ordinal"))).alias("end"), (F.count("n_records") > 0).alias("alive")
         )
         bounded = lookup(wave, progress.select("collection_url", "end"), ["collection_url"])
         within = bounded.where(F.col("end").isNull() | (F.col("first_ordinal") < F.col("end")))

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkloom import schemas
+from linkloom import plain_sql, schemas
 from linkloom.sources.tables import table_path
 
 
@@ -21,6 +21,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def run_terms(query: str, data_dir: str) -> list[dict]:
+    """The rows of a ``query`` that may use the statements' shared terms."""
+    return run_sql(plain_sql.with_shared_terms(query), data_dir).to_pylist()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with timestamps as microseconds."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
