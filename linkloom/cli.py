@@ -15,7 +15,7 @@ from linkloom.jobs import all_jobs
 from linkloom.plans.crawling import crawl_service
 from linkloom.plans.publishing import QUESTIONS, answer_all_questions
 from linkloom.session import create_session
-from linkloom.sources.http import HttpSource
+from linkloom.sources.http import Client, HttpSource
 from linkloom.streaming.documents import DocumentIngest, LatestDocuments
 from linkloom.streaming.monitoring import FailureBursts, FetchHealth
 from linkloom.streaming.standings import AdvantageScores, MoveFrequency, TallestEntities
@@ -72,8 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("url", help="the service's base url")
     crawl.add_argument("--output", required=True, help="folder for the crawl")
     crawl.add_argument("--page-size", type=int, default=20)
-    crawl.add_argument("--timeout", type=float, default=HttpSource.timeout, help="seconds per request")
-    crawl.add_argument("--attempts", type=int, default=HttpSource.attempts, help="tries per url")
+    crawl.add_argument("--timeout", type=float, default=Client.timeout, help="seconds per request")
+    crawl.add_argument("--attempts", type=int, default=Client.attempts, help="tries per url")
     crawl.add_argument("--tasks", type=int, default=HttpSource.tasks, help="Spark tasks that make requests")
     crawl.add_argument("--threads", type=int, default=HttpSource.threads, help="requests at once in each task")
     crawl.set_defaults(handler=_crawl)
@@ -113,8 +113,9 @@ def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    limits = {name: getattr(arguments, name) for name in ("timeout", "attempts", "tasks", "threads")}
-    manifest = crawl_service(spark, HttpSource(arguments.url, **limits), arguments.output, arguments.page_size)
+    client = Client(arguments.url, arguments.timeout, arguments.attempts)
+    service = HttpSource(client, arguments.tasks, arguments.threads)
+    manifest = crawl_service(spark, service, arguments.output, arguments.page_size)
     manifest.groupBy("kind", "outcome").count().orderBy("kind", "outcome").show()
 
 

@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from linkloom.functions.binding import let
 
@@ -20,6 +29,9 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "envelope_error",
 }
 
+# Variants are built recursively, so a text of unlimited depth could overflow an executor's stack.
+_VARIANT_OPTIONS = {**STRICT_OPTIONS, "maxNestingDepth": "100"}
+
 # What follows the opening quote of a JSON string, and with that a key or else a string value, without and with a mark.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _KEY_OR_STRING = rf'("{_STRING_REST}\s*+:)|(")({_STRING_REST})'
@@ -40,11 +52,11 @@ def json_decode(text: Column, schema: StructType) -> Column:
     Undeclared keys are skipped, missing and mistyped values are null, and any value in a string field is kept as
     JSON text. A well-typed text is parsed once; only the others take the slower way.
     """
-    piecewise = _decode_piecewise(F.regexp_replace(text, _KEY_OR_STRING, "$1$2 $3"), schema)
+    piecewise = _decode_piecewise(_mark_strings(text), schema)
     return F.coalesce(_decode_flawless(text, schema), F.when(is_json_object(text), piecewise))
 
 
-def _decode_flawless(text: Column, schema: StructType) -> Column:
+def _decode_flawless(text: Column, schema: StructType | MapType, options: dict[str, str] = STRICT_OPTIONS) -> Column:
     """Decode ``text`` inside an envelope whose end the parser reaches only after exactly one whole value."""
     envelope = (
         StructType()
@@ -59,14 +71,16 @@ def _decode_flawless(text: Column, schema: StructType) -> Column:
         intact = parsed["envelope_closed"] & parsed["envelope_error"].isNull()
         return F.when(intact & (F.array_size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
 
-    return let(F.from_json(wrapped, envelope, STRICT_OPTIONS), unwrap)
+    return let(F.from_json(wrapped, envelope, options), unwrap)
 
 
-def _decode_piecewise(marked: Column, data_type: DataType) -> Column:
-    """Decode a valid object or list with the elements of lists left as text, and then each element on its own.
+def _mark_strings(text: Column) -> Column:
+    """Start every string value of valid JSON with a space, which keeps it apart from the value it may spell."""
+    return F.regexp_replace(text, _KEY_OR_STRING, "$1$2 $3")
 
-    Every string value in the text is ``marked`` by a leading space, which keeps it apart from the value it may spell.
-    """
+
+def _decode_piecewise(marked: Column, data_type: DataType) -> Column:
+    """Decode a marked object or list with the elements of lists left as text, and then each element on its own."""
     shallow = F.from_json(marked, _with_text_elements(data_type), STRICT_OPTIONS)
     return let(shallow, lambda value: _finish(value, data_type))
 
@@ -127,31 +141,49 @@ def distinct_entries(mapping: Column) -> Column:
 
 
 def top_level_values(text: Column) -> Column:
-    """Every key of the valid JSON object ``text`` as ``(field, json_type, nested)``, with none known beforehand.
+    """Every key of ``text`` as ``(field, json_type, value)``, or null unless all of it is one valid JSON object.
 
     The types are ``null``, ``boolean``, ``integer`` (of 64 bits), ``number``, ``string``, ``array`` and ``object``.
-    For the last two, ``nested`` holds the value as JSON text.
+    ``value`` is a variant. An object that variants cannot hold, for a repeated inner key or its depth, is typed from
+    its text instead and has no values.
     """
-    # A space after every quote is ignored outside strings and starts each string, so "12" stays apart from 12.
-    quote, marked_quote = F.lit('"'), F.lit('" ')
-    marked = F.from_json(F.replace(text, quote, marked_quote), "map<string,string>", STRICT_OPTIONS)
-
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        is_array, is_object = value.startswith("["), value.startswith("{")
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith(" "), "string")
-            .when(is_array, "array")
-            .when(is_object, "object")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.try_cast("bigint").isNotNull(), "integer")
-            .otherwise("number")
-        )
-        return F.struct(
-            F.replace(F.substr(entry["key"], F.lit(2)), marked_quote, quote).alias("field"),
-            json_type.alias("json_type"),
-            F.when(is_array | is_object, F.replace(value, marked_quote, quote)).alias("nested"),
-        )
-
-    return F.transform(distinct_entries(marked), describe)
+    variants = _decode_flawless(text, MapType(StringType(), VariantType()), _VARIANT_OPTIONS)
+    texts = F.when(is_json_object(text), F.from_json(_mark_strings(text), "map<string,string>", STRICT_OPTIONS))
+
+    def described(entry: Column, json_type: Column, value: Column) -> Column:
+        return F.struct(entry["key"].alias("field"), json_type.alias("json_type"), value.alias("value"))
+
+    def from_variant(entry: Column) -> Column:
+        return described(entry, _variant_type(entry["value"]), entry["value"])
+
+    def from_text(entry: Column) -> Column:
+        return described(entry, _marked_text_type(entry["value"]), F.lit(None).cast("variant"))
+
+    return F.coalesce(
+        F.transform(distinct_entries(variants), from_variant), F.transform(distinct_entries(texts), from_text)
+    )
+
+
+def _variant_type(value: Column) -> Column:
+    def scalar_type(name: Column) -> Column:
+        plain = F.when(name.isin("BOOLEAN", "STRING"), F.lower(name))
+        return plain.when(name == "BIGINT", "integer").when(name != "VOID", "number").otherwise("null")
+
+    # The casts look only at the outermost level, whereas the schema of a variant describes all of it.
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .otherwise(let(F.schema_of_variant(value), scalar_type))
+    )
+
+
+def _marked_text_type(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.try_cast("bigint").isNotNull(), "integer")
+        .otherwise("number")
+    )

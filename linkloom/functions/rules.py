@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -23,7 +24,26 @@ def apply_rule(rule: Callable[..., Any], result_type: DataType | str, *arguments
     arrow_type = to_arrow_type(result_type)
 
     def apply_to_batch(*columns):
-        rows = zip(*(column.to_pylist() for column in columns))
+        rows = zip(*map(_plain_values, columns))
         return pa.array([rule(*row) for row in rows], type=arrow_type)
 
     return F.arrow_udf(apply_to_batch, result_type)(*arguments)
+
+
+def _plain_values(array: pa.Array) -> list:
+    """``array.to_pylist()``, but converted a column at a time, which is several times faster for nested values."""
+    if pa.types.is_list(array.type):
+        elements = iter(_plain_values(array.flatten()))
+        values = [list(islice(elements, length)) for length in array.value_lengths().fill_null(0).to_numpy().tolist()]
+    elif pa.types.is_struct(array.type) and array.type.num_fields:
+        names = [field.name for field in array.type]
+        values = [dict(zip(names, row)) for row in zip(*map(_plain_values, array.flatten()))]
+    elif pa.types.is_integer(array.type):
+        values = array.fill_null(0).to_numpy().tolist()
+    elif pa.types.is_string(array.type):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    else:
+        return array.to_pylist()
+    for at in array.is_null().to_numpy(zero_copy_only=False).nonzero()[0]:
+        values[at] = None
+    return values

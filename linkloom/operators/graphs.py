@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from linkloom import tuning
-from linkloom.operators.joins import LookupTable, lookup, skew_safe_join
-from linkloom.storage.workspace import materialize, materialize_counted, materialize_measured
+from linkloom.operators.joins import LookupTable, join_link_lookup, lookup, skew_safe_join
+from linkloom.storage.workspace import materialize, materialize_counted, materialize_iteration, materialize_measured
 
 # A path search extends by several edges at once while that makes at most this many candidates per known path.
 _CANDIDATES_PER_PATH = 4
@@ -25,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour lists (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges: list[LookupTable] = []
-    remaining, n_edges = materialize_counted(_simple_undirected(edges))
-    while n_edges:
+    remaining, size = materialize_measured(_simple_undirected(edges), edges=F.count("*"))
+    while size["edges"]:
         merge = LookupTable(_lowest_neighbours(remaining, seed=len(merges)), ["node"])
         merges.append(merge)
-        ends = merge.attach(remaining, rename={"node": "src", "component": "merged_src"})
-        ends = merge.attach(ends, rename={"node": "dst", "component": "merged_dst"})
-        merged = ends.select(F.col("merged_src").alias("src"), F.col("merged_dst").alias("dst"))
-        remaining, n_edges = materialize_counted(_simple_undirected(merged))
+        merged = join_link_lookup(remaining, ["src", "dst"], merge).select("component_1", "component_2")
+        remaining, size = materialize_iteration(
+            _simple_undirected(merged.toDF("src", "dst")), len(merges), edges=F.count("*")
+        )
 
     labels = merges.pop().rows if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
@@ -61,30 +61,37 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     steps = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("n_steps"))
     known, n_known = materialize_counted(steps.distinct())
-    reach = longest = 1
+    reach = longest = iteration = 1
     while n_known and longest == reach:
-        frontier = known.where(F.col("n_steps") == reach).select("src", F.col("dst").alias("via"))
-        onward = known.withColumnRenamed("src", "via")
-        stride = 1 if reach == 1 else _affordable_stride(frontier, onward, reach, _CANDIDATES_PER_PATH * n_known)
-        longer = skew_safe_join(frontier, onward.where(F.col("n_steps") <= stride), ["via"])
-        longer = longer.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("n_steps") + reach)
+        longer, reach = _extend_longest(known, reach, _CANDIDATES_PER_PATH * n_known)
         shortest = known.union(longer).groupBy("src", "dst").agg(F.min("n_steps").alias("n_steps"))
-        known, found = materialize_measured(shortest, n=F.count("*"), longest=F.max("n_steps"))
-        n_known, longest, reach = found["n"], found["longest"], reach + stride
+        known, found = materialize_iteration(shortest, iteration, n=F.count("*"), longest=F.max("n_steps"))
+        n_known, longest, iteration = found["n"], found["longest"], iteration + 1
     return known
 
 
-def _affordable_stride(frontier: DataFrame, onward: DataFrame, reach: int, budget: int) -> int:
-    """The longest extension, from 1 to ``reach`` edges, that makes at most ``budget`` candidate paths."""
+def _extend_longest(known: DataFrame, reach: int, budget: int) -> tuple[DataFrame, int]:
+    """Extend the paths of length ``reach`` by one edge, or by as many as ``budget`` candidates allow.
+
+    Returns the candidates and the reach that they complete.
+    """
+    frontier = known.where(F.col("n_steps") == reach).select("src", F.col("dst").alias("via"))
+    onward = known.withColumnRenamed("src", "via")
     arriving = frontier.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
     leaving = onward.groupBy("via", "n_steps").agg(F.count("*").alias("leaving"))
     per_length = leaving.join(arriving, "via").groupBy("n_steps").agg(F.sum(F.col("arriving") * F.col("leaving")))
-    spent = 0.0
+
+    stride, spent = reach, 0.0
     for length, candidates in sorted(per_length.collect()):
+        if length > 1 and spent + candidates > budget:
+            stride = length - 1
+            break
         spent += candidates
-        if spent > budget:
-            return max(length - 1, 1)
-    return reach
+
+    onward = onward.where(F.col("n_steps") <= stride)
+    fits_one_task = max(spent, budget) <= tuning.rows_per_task(known.sparkSession)
+    longer = frontier.join(onward, "via") if fits_one_task else skew_safe_join(frontier, onward, ["via"])
+    return longer.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("n_steps") + reach), reach + stride
 
 
 def random_walk_mass(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
@@ -92,7 +99,7 @@ def random_walk_mass(nodes: DataFrame, edges: DataFrame, damping: float, toleran
 
     ``nodes`` holds ``(node, prior)`` with priors that sum to 1, and ``edges`` holds ``(src, dst, share)``. The walk
     follows an edge with probability ``damping * share`` and otherwise restarts by the priors, so a node's shares may
-    sum to less than 1. A graph whose matrix fits the broadcast limit is solved directly, and any other by iteration.
+    sum to less than 1. A graph within the matrix limit is solved directly, and any other by iteration.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
@@ -100,20 +107,22 @@ def random_walk_mass(nodes: DataFrame, edges: DataFrame, damping: float, toleran
     edges = edges.groupBy("src", "dst").agg(F.sum("share").alias("share"))
     if n_nodes == 0:
         return nodes.toDF("node", "mass")
-    if 8 * n_nodes**2 <= tuning.broadcast_limit(nodes.sparkSession):
+    if 8 * n_nodes**2 <= tuning.matrix_limit(nodes.sparkSession):
         return _solve_walk(nodes, edges, damping)
     return _iterate_walk(nodes, materialize(edges), damping, tolerance)
 
 
 def _solve_walk(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    names, priors = zip(*nodes.collect())
-    index = {repr(name): at for at, name in enumerate(names)}
-    system = np.eye(len(names))
-    for src, dst, share in edges.collect():
-        system[index[repr(dst)], index[repr(src)]] -= damping * share
-    visits = np.linalg.solve(system, np.array(priors))
-    schema = StructType([nodes.schema["node"]]).add("mass", DoubleType())
-    return nodes.sparkSession.createDataFrame(list(zip(names, (visits / visits.sum()).tolist())), schema)
+    def code(name: str) -> Column:
+        return F.xxhash64(F.to_json(F.array(name)))
+
+    known = nodes.withColumn("code", code("node")).toArrow().sort_by("code")
+    src, dst, share = (column.to_numpy() for column in edges.select(code("src"), code("dst"), "share").toArrow())
+    codes = known["code"].to_numpy()
+    system = np.eye(len(codes))
+    system[np.searchsorted(codes, dst), np.searchsorted(codes, src)] -= damping * share
+    visits = np.linalg.solve(system, known["prior"].to_numpy())
+    return nodes.sparkSession.createDataFrame(pa.table({"node": known["node"], "mass": visits / visits.sum()}))
 
 
 def _iterate_walk(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:

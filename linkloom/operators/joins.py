@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
 from linkloom import tuning
 from linkloom.storage.workspace import materialize_measured
@@ -15,6 +13,9 @@ from linkloom.storage.workspace import materialize_measured
 # Only the heaviest keys are split. Any other holds under a thousandth of the work and is joined the ordinary way.
 _MOST_HOT_KEYS = 1000
 
+# Cells are hashed to partitions, so it takes a few cells per partition to fill them evenly.
+_CELLS_PER_PARTITION = 4
+
 _MOST_STREAM_SALTS = 32
 
 # What a row and each of its values take in a hash table, on top of their content.
@@ -25,13 +26,16 @@ class LookupTable:
     """A table with unique ``keys``, computed once and measured, to be joined to any number of larger ones.
 
     It is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``, and joined by a salted shuffle otherwise.
+    Further named ``aggregates`` over the table are taken in the same pass and kept in ``totals``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column):
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * (len(table.columns) + 1)
-        self.rows, size = materialize_measured(table, bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
+        size = F.coalesce(F.sum(row_bytes), F.lit(0))
+        self.rows, self.totals = materialize_measured(table, bytes=size, **aggregates)
         self.keys = list(keys)
-        self.fits_broadcast = size["bytes"] <= tuning.broadcast_limit(table.sparkSession)
+        self.is_empty = self.totals["bytes"] == 0
+        self.fits_broadcast = self.totals["bytes"] <= tuning.broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left", rename: Mapping[str, str] | None = None) -> DataFrame:
         """Join the table to ``rows`` on its keys, after giving its columns the names in ``rename``."""
@@ -135,18 +139,15 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) ->
         F.greatest(F.count_if("_is_left"), F.lit(1)).alias("_left"),
         F.count_if(~F.col("_is_left")).alias("_right"),
     )
-    work = counts.withColumn("_work", F.col("_left").cast("double") * F.greatest("_right", F.lit(1)))
-    hot = work.where(F.col("_work") > budget).orderBy(F.desc("_work")).limit(_MOST_HOT_KEYS).collect()
-    if not hot:
-        return None
-
-    grids = []
-    for *key, n_left, n_right, pairs in hot:
-        cells = min(math.ceil(pairs / budget), 4 * tuning.shuffle_partitions(spark))
-        columns = min(max(round(math.sqrt(cells * n_right / n_left)), 1), cells)
-        grids.append((*key, math.ceil(cells / columns), columns))
-    schema = StructType([sides.schema[key] for key in keys])
-    return spark.createDataFrame(grids, schema.add("_grid_rows", IntegerType()).add("_grid_columns", IntegerType()))
+    work = F.col("_left").cast("double") * F.greatest("_right", F.lit(1))
+    cells = F.least(F.ceil(work / budget), F.lit(_CELLS_PER_PARTITION * tuning.shuffle_partitions(spark)))
+    columns = F.least(F.greatest(F.rint(F.sqrt(cells * F.col("_right") / F.col("_left"))), F.lit(1)), cells)
+    grids = counts.where(work > budget).orderBy(work.desc()).limit(_MOST_HOT_KEYS)
+    grids = grids.select(
+        *keys, F.ceil(cells / columns).cast("int").alias("_grid_rows"), columns.cast("int").alias("_grid_columns")
+    )
+    found = grids.toArrow()
+    return spark.createDataFrame(found, grids.schema) if len(found) else None
 
 
 def _place_on_grid(rows: DataFrame, grids: DataFrame, keys: list[str], chosen: str, copied: str) -> DataFrame:

@@ -82,14 +82,14 @@ def _scan_stretch(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iter
         window = slice(max(own.start - reach, 0), own.stop + reach)
         # Where one curve ends and the next begins, a window can hold a point twice.
         near_ids, first = np.unique(ids[window], return_index=True)
-        distances = sum((a[:, None] - b) ** 2 for a, b in zip(vectors[own].T, vectors[window][first].T))
-        distances[ids[own][:, None] == near_ids] = np.iinfo(np.int64).max
+        near = vectors[window][first]
+        # Floating point picks the closest, measured from a point nearby to keep its precision; integers measure them.
+        from_own, from_near = ((part - vectors[start]).astype(float) for part in (vectors[own], near))
+        remoteness = (from_near**2).sum(axis=1) - 2 * from_own @ from_near.T
+        remoteness[np.arange(len(from_own)), np.searchsorted(near_ids, ids[own])] = np.inf
         wanted = min(k, len(near_ids) - 1)
-        best = np.argpartition(distances, wanted, axis=1)[:, :wanted]
+        best = np.argpartition(remoteness, wanted, axis=1)[:, :wanted]
+        distances = ((vectors[own][:, None] - near[best]) ** 2).sum(axis=2)
         yield pa.record_batch(
-            {
-                "id": ids[own],
-                "squared_distance": to_lists(np.take_along_axis(distances, best, axis=1)),
-                "neighbour_id": to_lists(near_ids[best]),
-            }
+            {"id": ids[own], "squared_distance": to_lists(distances), "neighbour_id": to_lists(near_ids[best])}
         )

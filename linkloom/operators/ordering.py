@@ -63,7 +63,7 @@ def with_neighbours(sliced: DataFrame, key: str, order: Sequence[str], value: st
             "_is_last": F.lead(SLICE).over(inside).isNull(),
         }
     )
-    joined = lookup(local, _seams(sliced, key, order, value), [SLICE, key])
+    joined = local.join(F.broadcast(_seams(sliced, key, order, value)), [SLICE, key], "left")
     return joined.select(
         *sliced.columns,
         (F.col("number") + F.coalesce("_rows_before", F.lit(0))).alias("number"),
@@ -73,19 +73,22 @@ def with_neighbours(sliced: DataFrame, key: str, order: Sequence[str], value: st
 
 
 def _seams(sliced: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    """What lies before and after each part of a key that spans several slices: at most two rows per slice."""
-    parts = sliced.groupBy(SLICE, key).agg(
+    """What lies before and after each slice's first and last key, the only ones that can reach into other slices.
+
+    That is at most two rows per slice, whatever the size of the table.
+    """
+    ends = sliced.groupBy(SLICE).agg(F.min(key).alias("_lowest"), F.max(key).alias("_highest"))
+    outer = sliced.join(F.broadcast(ends), SLICE).where(F.col(key).isin(F.col("_lowest"), F.col("_highest")))
+    parts = outer.groupBy(SLICE, key).agg(
         F.count("*").alias("size"),
         F.min_by(value, F.struct(*order)).alias("first"),
         F.max_by(value, F.struct(*order)).alias("last"),
     )
     across = Window.partitionBy(key).orderBy(SLICE)
-    seams = parts.select(
+    return parts.select(
         SLICE,
         key,
         (F.sum("size").over(across) - F.col("size")).alias("_rows_before"),
         F.lag("last").over(across).alias("_value_before"),
         F.lead("first").over(across).alias("_value_after"),
-        F.lead(SLICE).over(across).isNotNull().alias("_continues"),
     )
-    return seams.where((F.col("_rows_before") > 0) | F.col("_continues")).drop("_continues")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,27 +29,24 @@ class LinearModel:
 def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel | None:
     """Fit ``target`` on the rows without nulls; None if there are none.
 
-    Spark reduces the rows to their means and covariances. If features are constant or depend on each other, many
-    models are equally good and one of them is returned.
+    Spark reduces the rows to the sums of their pairwise products, which for integer columns are exact up to 2**53. If
+    features are constant or depend on each other, many models are equally good and one of them is returned.
     """
-    columns = [*features, target]
+    columns = [F.lit(1.0), *(F.col(name).cast("double") for name in (*features, target))]
     upper = np.triu_indices(len(columns))
-    n_rows, means, covariances = (
-        rows.dropna(subset=columns)
-        .agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*(F.covar_pop(columns[a], columns[b]) for a, b in zip(*upper))),
-        )
-        .first()
-    )
-    if n_rows == 0:
+    products = (columns[a] * columns[b] for a, b in zip(*upper))
+    sums = rows.dropna(subset=[*features, target]).agg(*map(F.sum, products)).first()
+    if sums[0] is None:
         return None
 
-    matrix = np.zeros((len(columns), len(columns)))
-    matrix[upper] = matrix.T[upper] = covariances
-    spread = np.sqrt(np.diag(matrix)[:-1])
-    spread[spread == 0] = 1
-    correlations = matrix[:-1, :-1] / np.outer(spread, spread)
-    weights = np.linalg.lstsq(correlations, matrix[:-1, -1] / spread, rcond=_RANK_TOLERANCE)[0] / spread
+    # Fractions keep the subtraction of nearly equal moments from losing the covariances' digits.
+    moments = np.empty((len(columns), len(columns)), dtype=object)
+    moments[upper] = moments.T[upper] = [Fraction(total) / Fraction(sums[0]) for total in sums]
+    means = moments[0, 1:]
+    covariances = (moments[1:, 1:] - np.outer(means, means)).astype(float)
+
+    variances = np.diag(covariances)[:-1]
+    spread = np.where(variances > 0, np.sqrt(np.abs(variances)), np.inf)
+    correlations = covariances[:-1, :-1] / np.outer(spread, spread)
+    weights = np.linalg.lstsq(correlations, covariances[:-1, -1] / spread, rcond=_RANK_TOLERANCE)[0] / spread
     return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))

@@ -16,7 +16,7 @@ from linkloom.storage.workspace import materialize, materialize_measured
 # Weights are added as integers in these units, so that a score does not depend on the order of addition.
 _UNITS_PER_WEIGHT = 1e9
 
-_CELLS_PER_STEP = 2_000_000
+_CELLS_PER_STEP = 250_000
 _BARRED = np.iinfo(np.int64).max
 
 _PRIOR, _ANY_ITEM = "prior", "any item"
@@ -51,15 +51,12 @@ def naive_bayes_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFram
 
 def association_weights(examples: DataFrame) -> DataFrame:
     """From ``examples`` ``(features, targets)``, the share of the rows with each feature that hold each target."""
-    folded = examples.groupBy("features", "targets").agg(F.count("*").alias("copies"))
-    per_feature = folded.select(F.explode(F.array_distinct("features")).alias("feature"), "targets", "copies")
-    holders = per_feature.groupBy("feature").agg(F.sum("copies").alias("holders"))
-    together = (
-        per_feature.select("feature", F.explode("targets").alias("target"), "copies")
-        .groupBy("feature", "target")
-        .agg(F.sum("copies").alias("n"))
-    )
-    shares = lookup(together, holders, ["feature"])
+    per_feature = examples.select(F.explode(F.array_distinct("features")).alias("feature"), "targets")
+    # Every row also holds the null target, so that the same pass counts each feature's rows.
+    pairs = per_feature.select("feature", F.explode(F.concat("targets", F.array(F.lit(None)))).alias("target"))
+    counts = materialize(pairs.groupBy("feature", "target").agg(F.count("*").alias("n")))
+    holders = counts.where(F.col("target").isNull()).select("feature", F.col("n").alias("holders"))
+    shares = lookup(counts.where(F.col("target").isNotNull()), holders, ["feature"])
     return shares.select("feature", "target", (F.col("n") / F.col("holders")).alias("weight"))
 
 
@@ -67,7 +64,7 @@ def with_best_targets(rows: DataFrame, weights: DataFrame, k: int, barred: Colum
     """Add ``best``: the ``k`` highest-scoring targets of each of ``rows`` ``(id, features, ...)``, ties by name.
 
     Only targets that one of the row's features has a weight for take part, and none from its list ``barred``. A model
-    whose matrix fits the broadcast limit scores the rows where they lie; a larger one is joined to them.
+    within the matrix limit is sent to the tasks and scores the rows where they lie; a larger one is joined to them.
     """
     barred = F.array().cast("array<string>") if barred is None else barred
     units = F.round(F.col("weight") * _UNITS_PER_WEIGHT).cast("bigint")
@@ -78,7 +75,7 @@ def with_best_targets(rows: DataFrame, weights: DataFrame, k: int, barred: Colum
         name_bytes=F.coalesce(F.max(F.greatest(F.octet_length("feature"), F.octet_length("target"))), F.lit(0)),
     )
     model_bytes = 9 * size["features"] * size["targets"] + size["name_bytes"] * (size["features"] + size["targets"])
-    if 0 < model_bytes <= tuning.broadcast_limit(rows.sparkSession):
+    if 0 < model_bytes <= tuning.matrix_limit(rows.sparkSession):
         model = _DenseModel(weights.toArrow())
         best = F.arrow_udf(lambda features, excluded: model.best(features, excluded, k), "array<string>")
         return rows.withColumn("best", best("features", barred))
@@ -132,12 +129,22 @@ class _DenseModel:
         allowed[_known_entries(barred, self.targets)] = False
         losses[~allowed] = _BARRED
 
-        leaders = np.argsort(losses, axis=1, kind="stable")[:, :k]
+        leaders = _lowest_columns(losses, min(k, len(self.targets)))
         kept = np.take_along_axis(allowed, leaders, axis=1)
         offsets = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, self.targets.take(leaders[kept]))
 
 
+def _lowest_columns(values: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` lowest values in order, ties to the left, without sorting whole rows."""
+    cutoff = np.partition(values, k - 1, axis=1)[:, [k - 1]]
+    below, tied = values < cutoff, values == cutoff
+    chosen = below | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - below.sum(axis=1, keepdims=True)))
+    columns = np.nonzero(chosen)[1].reshape(-1, k)
+    order = np.argsort(np.take_along_axis(values, columns, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(columns, order, axis=1)
+
+
 def _known_entries(lists: pa.ListArray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each list element that is one of ``names``: the number of its list and its place among the names."""
     indexes = pc.index_in(lists.flatten(), names).fill_null(-1).to_numpy()

@@ -57,7 +57,8 @@ def _into_blocks(points: DataFrame, n_points: int, block_rows: int, seed: int) -
 def _settle_between_blocks(points: DataFrame, width: int, n_blocks: int) -> DataFrame:
     """Cut the points into blocks by their total, and let each block face only those that could dominate it."""
     coordinates = [F.col("vector")[at] for at in range(width)]
-    ordered = points.withColumn("total", row_total(coordinates)).repartitionByRange(n_blocks, "group", "total", "vector")
+    totalled = points.withColumn("total", row_total(coordinates))
+    ordered = totalled.repartitionByRange(n_blocks, "group", "total", "vector")
     blocks = materialize(ordered.withColumn("block", F.spark_partition_id()))
     per_block = blocks.groupBy("group", "block")
     floors = per_block.agg(F.min("total"), F.array(*map(F.min, coordinates)))

@@ -54,7 +54,8 @@ def join_link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each default form's two categories, with the categories that each of them is strong against."""
     categories = read_documents(spark, data_dir, "category", TARGET_NAMES)
     lists = LookupTable(categories.select("url", join_present(F.col(TARGET_NAMES), ",").alias("advantages")), ["url"])
-    forms = read_default_forms(spark, data_dir, "id", "types.type").select("id", *terms.slot_names(), *terms.slot_urls())
+    forms = read_default_forms(spark, data_dir, "id", "types.type")
+    forms = forms.select("id", *terms.slot_names(), *terms.slot_urls())
     advantages = ["advantages_1", "advantages_2"]
     return joins.join_link_lookup(forms, SLOT_URLS, lists).fillna("", advantages).select("id", *SLOT_NAMES, *advantages)
 
@@ -120,11 +121,13 @@ def advantage_walk_rank(spark: SparkSession, data_dir: str, damping: float = 0.8
     matchups = _matchups(spark, data_dir)
     attacks = materialize(matchups.groups.groupBy("attack").agg(F.sum("n").alias("n_attack")))
     winners = matchups.wins.join(attacks, "attack").join(_opponents(matchups, "defence", "attack"), "defence")
-    onward = winners.select("defence", F.col("attack").alias("dst"), (F.col("n_attack") / F.col("opponents")).alias("won"))
+    part_won = F.col("n_attack") / F.col("opponents")
+    onward = winners.select("defence", F.col("attack").alias("dst"), part_won.alias("part_won"))
+    part_held = F.col("n") / F.col("n_attack")
     edges = (
         matchups.groups.join(attacks, "attack")
         .join(onward, "defence")
-        .select(F.col("attack").alias("src"), "dst", (F.col("n") / F.col("n_attack") * F.col("won")).alias("share"))
+        .select(F.col("attack").alias("src"), "dst", (part_held * F.col("part_won")).alias("share"))
     )
     nodes = attacks.select(F.col("attack").alias("node"), (F.col("n_attack") / max(matchups.n_forms, 1)).alias("prior"))
     mass = random_walk_mass(nodes, edges, damping).toDF("attack", "mass")
@@ -134,20 +137,25 @@ def advantage_walk_rank(spark: SparkSession, data_dir: str, damping: float = 0.8
 
 def matchup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many categories each default form is weak to, resists and is immune to, and the worst multiplier it faces."""
-    relations = (f"damage_relations.{relation}.name" for relation in DAMAGE_FACTORS)
+    relations = [f"damage_relations.{relation}.name" for relation in DAMAGE_FACTORS]
     attackers, n_attackers = materialize_counted(read_documents(spark, data_dir, "category", *relations))
-    listed = attackers.select(
-        "url", F.posexplode(F.array(*(f"damage_relations.{name}.name" for name in DAMAGE_FACTORS))).alias("rank", "names")
-    )
     factors = (
-        listed.select("url", "rank", F.explode("names").alias("name"))
+        attackers.select("url", F.posexplode(F.array(*relations)).alias("precedence", "names"))
+        .select("url", "precedence", F.explode("names").alias("name"))
         .groupBy("url", "name")
-        .agg(F.get(F.lit(list(DAMAGE_FACTORS.values())), F.min("rank")).alias("factor"))
+        .agg(F.get(F.lit(list(DAMAGE_FACTORS.values())), F.min("precedence")).alias("factor"))
     )
 
-    forms = read_default_forms(spark, data_dir, "id", terms.CATEGORY_NAMES).select("id", terms.slot_set().alias("defence"))
-    names = forms.select("defence").distinct().withColumn("name", F.explode_outer("defence"))
-    multipliers = names.join(factors, "name", "left").groupBy("defence", "url").agg(F.product("factor").alias("multiplier"))
+    forms = read_default_forms(spark, data_dir, "id", terms.CATEGORY_NAMES)
+    forms = forms.select("id", terms.slot_set().alias("defence"))
+    multipliers = (
+        forms.select("defence")
+        .distinct()
+        .withColumn("name", F.explode_outer("defence"))
+        .join(factors, "name", "left")
+        .groupBy("defence", "url")
+        .agg(F.product("factor").alias("multiplier"))
+    )
     multiplier = F.col("multiplier")
     # Attackers that list none of a form's categories have no row here, and a multiplier of 1.
     neutral = F.when(F.count("url") < n_attackers, 1.0)

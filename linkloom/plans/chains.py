@@ -72,8 +72,9 @@ def chain_root_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("chain.species.name").alias("root"),
         array_length(F.col("chain.evolves_to")).alias("n_children"),
     )
-    entities = read_table(spark, data_dir, "entities", "id", "name", "is_default").toDF("entity_id", "root", "is_default")
-    matched = joins.skew_safe_join(roots.where(F.col("n_children") > 0), entities, ["root"])
+    entities = read_table(spark, data_dir, "entities", "id", "name", "is_default")
+    evolving = roots.where(F.col("n_children") > 0)
+    matched = joins.skew_safe_join(evolving, entities.toDF("entity_id", "root", "is_default"), ["root"])
     return matched.select("chain_url", "entity_id", "root", "is_default", "n_children")
 
 

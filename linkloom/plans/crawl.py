@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from linkloom import schemas
-from linkloom.sources.links import attach_documents
+from linkloom.sources.documents import with_documents
+from linkloom.sources.links import distinct_urls, join_documents
 from linkloom.sources.pages import scan_pages
 from linkloom.sources.problems import set_problems_aside
 from linkloom.sources.responses import RecordedResponses, ResponseSource
@@ -25,6 +29,23 @@ def member_records(pages: DataFrame) -> DataFrame:
     return scan_pages(pages, "members", schemas.MEMBER)
 
 
+class View(NamedTuple):
+    """What a job wants from the documents of a ``kind``.
+
+    Only the dotted ``fields`` are decoded. If ``columns`` are given, they are computed from those fields where the
+    documents are read, and nothing else is shuffled.
+    """
+
+    kind: str
+    fields: Sequence[str]
+    columns: Sequence[Column | str] = ()
+
+    @property
+    def schema(self) -> StructType:
+        """The declared document schema, narrowed to the fields."""
+        return schemas.narrow(schemas.DOCUMENTS[self.kind], *self.fields)
+
+
 class Crawl:
     """Reads the pages stored in ``data_dir`` and follows their links, skipping and reporting what is unreadable.
 
@@ -58,15 +79,21 @@ class Crawl:
         records = member_records(pages).select("page_url", "position", "category_url", "record.*", "problem")
         return set_problems_aside(records, "page_url", "member_pages", self.report_dir)
 
-    def listed(self, kind: str, *fields: str) -> DataFrame:
-        """Each listed record that has a document: its ``ordinal``, ``name`` and ``url``, and the document's fields."""
-        return self.follow(self.listing(kind).drop("page_url"), f"{kind}_links", kind, *fields)
+    def listed(self, view: View) -> DataFrame:
+        """Each listed record that has a document: its ``ordinal``, ``name`` and ``url``, and the view's columns."""
+        return self.follow(self.listing(view.kind).drop("page_url"), view, f"{view.kind}_links")
+
+    def follow(self, links: DataFrame, view: View, subject: str, sparse: bool = False) -> DataFrame:
+        """The ``links`` whose ``url`` leads to a document, with the view's columns. The result is materialized.
 
-    def follow(self, links: DataFrame, subject: str, kind: str, *fields: str, sparse: bool = False) -> DataFrame:
-        """The ``links`` whose ``url`` leads to a document, with its ``fields``. The result is materialized."""
-        attached = self._attach(links, kind, fields, sparse)
-        return set_problems_aside(attached, "url", subject, self.report_dir).select(*links.columns, "document.*")
+        ``subject`` names the links in reports, and ``sparse`` says that they reach only few of the documents.
+        """
+        decoded = self._decoded(distinct_urls(links, ["url"]), view, sparse)
+        if view.columns:
+            reduced = F.when(F.col("problem").isNull(), F.struct(*view.columns))
+            decoded = decoded.select("url", "problem", "document.*").withColumn("document", reduced)
+        readable = set_problems_aside(join_documents(links, "url", decoded), "url", subject, self.report_dir)
+        return readable.select(*links.columns, "document.*")
 
-    def _attach(self, links: DataFrame, kind: str, fields: tuple[str, ...], sparse: bool) -> DataFrame:
-        schema = schemas.narrow(schemas.DOCUMENTS[kind], *fields)
-        return attach_documents(links, "url", self.source(kind, sparse), schema)
+    def _decoded(self, urls: DataFrame, view: View, sparse: bool) -> DataFrame:
+        return with_documents(self.source(view.kind, sparse).covering(urls), view.schema)

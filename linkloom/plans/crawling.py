@@ -41,7 +41,7 @@ def live_catalog_crawl(
         kind: ResponseStore(spark, table_path(output_dir, f"{kind}_docs"), crawl.source(kind), instalments)
         for kind in schemas.DOCUMENTS
     }
-    for kind in ("entity", "chain"):
+    for kind in terms.LISTED_KINDS:
         stores[kind].fill(distinct_urls(crawl.listing(kind), ["url"]))
     entities = read_documents(spark, output_dir, "entity", terms.CATEGORY_URLS)
     stores["category"].fill(distinct_urls(entities.select(F.explode(terms.CATEGORY_URLS).alias("url")), ["url"]))
@@ -59,7 +59,7 @@ def crawl_service(
         found = discover_pages(collections, pages, records_path, page_size).select(*schema.names)
         found.join(read_or_empty(spark, path, schema), "page_url", "left_anti").write.parquet(path, mode="append")
 
-    listings = [(kind, f"{service.base_url.rstrip('/')}/{kind}/") for kind in ("entity", "chain")]
+    listings = [(kind, f"{service.client.base_url.rstrip('/')}/{kind}/") for kind in terms.LISTED_KINDS]
     store_pages("index_pages", spark.createDataFrame(listings, "kind string, collection_url string"), "results")
     live_catalog_crawl(spark, output_dir, output_dir, service, instalments)
 

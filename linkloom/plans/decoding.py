@@ -23,9 +23,10 @@ def records_inferred(spark: SparkSession, data_dir: str, view: str = "inferred_e
 
     The documents become available under the name ``view``, as a table with the whole inferred schema.
     """
-    bodies = read_table(spark, data_dir, "entity_docs").where(is_readable())
-    fields = materialize(inference.infer_fields(bodies, "body"))
-    inference.as_table(bodies, "body", inference.inferred_schema(fields)).createOrReplaceTempView(view)
+    responses = read_table(spark, data_dir, "entity_docs")
+    fields = materialize(inference.infer_fields(responses.where(is_ok()), "body"))
+    documents = inference.as_table(responses.where(is_readable()), "body", inference.inferred_schema(fields))
+    documents.createOrReplaceTempView(view)
     return fields.select("field", "inferred_type", "n_values")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
@@ -102,9 +102,10 @@ def nullable_link_fetch(spark: SparkSession, data_dir: str, **options) -> DataFr
     """
     slots = read_documents(spark, data_dir, "entity", terms.CATEGORY_URLS).select("url", *terms.slot_urls())
     source = Crawl(spark, data_dir, **options).source("category")
-    fetched = links.nullable_link_fetch(slots, SLOT_URLS, source, schemas.narrow(schemas.CATEGORY, "name", TARGET_NAMES))
+    schema = schemas.narrow(schemas.CATEGORY, "name", TARGET_NAMES)
+    fetched = links.nullable_link_fetch(slots, SLOT_URLS, source, schema)
 
-    def n_targets(document: str):
+    def n_targets(document: str) -> Column:
         return F.when(F.col(document).isNotNull(), array_length(F.col(f"{document}.{TARGET_NAMES}")))
 
     return fetched.select(

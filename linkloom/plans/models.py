@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.arrays import as_set
+from linkloom.functions.arrays import as_set, or_empty
 from linkloom.operators import scoring
 from linkloom.operators.clustering import k_means
 from linkloom.operators.regression import fit_least_squares
@@ -95,30 +95,36 @@ def suggest_moves(entities: DataFrame, k: int) -> tuple[DataFrame, dict]:
 
     Each known move, and the first category, votes for every move with the share of its own holders that know it.
     """
-    names = F.array_compact(terms.MOVE_NAMES)
-    hidden = F.when(F.size(F.array_distinct(names)) >= _FEWEST_MOVES_TO_TEST, F.try_element_at(names, F.lit(-1)))
-    split = entities.select("id", terms.first_category().alias("category"), names.alias("all"), hidden.alias("hidden_move"))
-    split = split.withColumn("targets", as_set(F.array_except("all", F.array("hidden_move"))))
-    features = F.concat(
-        scoring.tagged(F.col("targets"), "move"),
-        scoring.tagged(F.array_compact(F.array_repeat("category", _CATEGORY_VOTES)), "category"),
-        F.array(F.lit(_EVERYONE)),
-    )
-    rows = split.select("id", "hidden_move", "targets", features.alias("features"))
+    rows = _hide_last_move(entities)
     weights = materialize(scoring.association_weights(rows))
 
     tested, known = rows.where(F.col("hidden_move").isNotNull()), F.col("targets")
+    is_hit = F.array_contains("best", F.col("hidden_move"))
     by_popularity = scoring.with_best_targets(tested, weights.where(F.col("feature") == _EVERYONE), k, known)
-    scored = scoring.with_best_targets(by_popularity.withColumnRenamed("best", "popular"), weights, k, known)
+    by_model = scoring.with_best_targets(by_popularity.withColumn("popular", is_hit).drop("best"), weights, k, known)
     scored, report = materialize_measured(
-        scored.select("id", "hidden_move", "best", F.array_contains("popular", F.col("hidden_move")).alias("is_popular")),
+        by_model.select("id", "hidden_move", "best", "popular"),
         n_tested=F.count("*"),
-        hit_rate=_rate(F.array_contains("best", F.col("hidden_move"))),
-        popularity_hit_rate=_rate(F.col("is_popular")),
+        hit_rate=_rate(is_hit),
+        popularity_hit_rate=_rate(F.col("popular")),
     )
     ranked = scored.select("id", F.posexplode("best").alias("at", "move"), "hidden_move")
     return ranked.select("id", (F.col("at") + 1).alias("position"), "move", "hidden_move"), report
 
 
+def _hide_last_move(entities: DataFrame) -> DataFrame:
+    """Each entity's ``hidden_move`` if it has enough, the set of the others as ``targets``, and its ``features``."""
+    names = F.array_compact(terms.MOVE_NAMES)
+    hidden = F.when(F.size(F.array_distinct(names)) >= _FEWEST_MOVES_TO_TEST, F.try_element_at(names, F.lit(-1)))
+    split = entities.withColumn("hidden_move", hidden)
+    split = split.withColumn("targets", or_empty(F.array_except(names, F.array("hidden_move"))))
+    features = F.concat(
+        scoring.tagged(F.col("targets"), "move"),
+        scoring.tagged(F.array_compact(F.array_repeat(terms.first_category(), _CATEGORY_VOTES)), "category"),
+        F.array(F.lit(_EVERYONE)),
+    )
+    return split.select("id", "hidden_move", "targets", features.alias("features"))
+
+
 def _rate(condition: Column) -> Column:
     return F.avg(condition.cast("int"))

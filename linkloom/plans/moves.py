@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
-from linkloom.functions.arrays import as_set, mark_first_copies, or_empty
+from linkloom.functions.arrays import as_set, or_empty
 from linkloom.operators import joins
 from linkloom.operators.frequency import cooccurrence, count_elements
 from linkloom.operators.ranking import top_k_per_group
 from linkloom.plans import terms
 from linkloom.sources.tables import read_default_forms, read_table
 from linkloom.storage.versioned import VersionedTable
-from linkloom.storage.workspace import materialize_measured, output_folder
+from linkloom.storage.workspace import output_folder
 
 _MOVE_VERSIONS = "moves.version_group_details.version_group.name"
 
@@ -56,7 +56,8 @@ def learnset_flatten(spark: SparkSession, data_dir: str, output_dir: str | None
 def read_learnset(spark: SparkSession, output_dir: str, version_group: str | None) -> DataFrame:
     """The rows that ``learnset_flatten`` stored for one version, or for none, reading only that folder."""
     name = F.lit(version_group).cast("string")
-    folder = VersionedTable(spark, output_dir, _LEARNSET).read().where(F.col("version").eqNullSafe(_version_folder(name)))
+    stored = VersionedTable(spark, output_dir, _LEARNSET).read()
+    folder = stored.where(F.col("version").eqNullSafe(_version_folder(name)))
     return folder.where(F.col("version_group").eqNullSafe(name)).drop("version")
 
 
@@ -80,13 +81,11 @@ def strongest_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = read_default_forms(spark, data_dir, "id", "name", terms.BASE_STATS, terms.MOVE_NAMES, terms.MOVE_METHODS)
     forms = forms.withColumns({"stat_attack": terms.stat("attack"), "learned": terms.level_up_names()})
     occurrences = forms.select(F.explode(F.array_compact("learned")).alias("move"), "stat_attack")
-    per_move, overall = materialize_measured(
-        occurrences.groupBy("move").agg(F.max("stat_attack").alias("stat_attack"), F.count("*").alias("n")),
-        most=F.coalesce(F.max("n"), F.lit(0)),
-    )
+    records = occurrences.groupBy("move").agg(F.max("stat_attack").alias("stat_attack"), F.count("*").alias("n"))
+    per_move = joins.LookupTable(records, ["move", "stat_attack"], most=F.max("n"))
     learners = forms.select(F.explode(F.array_distinct("learned")).alias("move"), "id", "name", "stat_attack")
-    strongest = joins.lookup(learners, per_move, ["move", "stat_attack"], "inner")
-    return strongest.select(*learners.columns, "n", (F.col("n") == overall["most"]).alias("most_learned"))
+    most_learned = F.col("n") == per_move.totals["most"]
+    return per_move.attach(learners, "inner").select(*learners.columns, "n", most_learned.alias("most_learned"))
 
 
 def top_moves_by_version(spark: SparkSession, data_dir: str, k: int = terms.TOP) -> DataFrame:

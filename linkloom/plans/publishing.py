@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.concurrency import side_by_side
 from linkloom.plans import advantage, questions, terms
-from linkloom.plans.crawl import Crawl
+from linkloom.plans.crawl import Crawl, View
 from linkloom.sources.documents import with_documents
-from linkloom.sources.links import join_documents
 from linkloom.sources.tables import read_table
 from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import output_folder
@@ -23,21 +23,24 @@ logger = logging.getLogger(__name__)
 
 
 class Question(NamedTuple):
-    """How to answer a question, and the SQL expressions that sum up a row of its answer."""
+    """How to answer a question, the kinds of document it reads, and the SQL that sums up a row of its answer."""
 
     answer: Callable[[Crawl], DataFrame]
+    kinds: Sequence[str]
     label: str
     value: str
 
 
 QUESTIONS = {
-    "tallest_entities": Question(questions.find_tallest, "name", "height"),
-    "branching_chain_count": Question(questions.count_branching, "NULL", "n"),
-    "category_max_experience": Question(questions.find_most_experienced, "name", "base_experience"),
-    "level_up_moves": Question(questions.list_level_up_moves, "name", "stat_attack"),
-    "most_learned_move": Question(questions.find_most_learned, "move", "n"),
-    "largest_stat_gains": Question(questions.find_largest_gains, "pre_evo || '>' || evolve", "value"),
-    "category_advantage_ranking": Question(questions.rank_by_advantage, "name", "value"),
+    "tallest_entities": Question(questions.find_tallest, ["entity"], "name", "height"),
+    "branching_chain_count": Question(questions.count_branching, ["chain"], "NULL", "n"),
+    "category_max_experience": Question(questions.find_most_experienced, ["entity"], "name", "base_experience"),
+    "level_up_moves": Question(questions.list_level_up_moves, ["entity"], "name", "stat_attack"),
+    "most_learned_move": Question(questions.find_most_learned, ["entity"], "move", "n"),
+    "largest_stat_gains": Question(
+        questions.find_largest_gains, ["entity", "chain"], "pre_evo || '>' || evolve", "value"
+    ),
+    "category_advantage_ranking": Question(questions.rank_by_advantage, ["entity", "category"], "name", "value"),
 }
 
 # Everything that any of the questions reads from a document.
@@ -58,34 +61,22 @@ _FIELDS = {
 }
 
 
-class DecodedCrawl(Crawl):
-    """A crawl whose responses are decoded once, into typed tables that all questions and resumed runs share.
-
-    Each table is split by ``problem``, which sets the unreadable responses aside under their reason.
-    """
+class _DecodedCrawl(Crawl):
+    """A crawl whose listings have been scanned and whose documents decoded beforehand, for all questions to share."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
-        super().__init__(spark, data_dir, report_dir=f"{output_dir}/skipped")
-        self._decoded_dir = f"{output_dir}/decoded"
-        self._listings: dict[str, DataFrame] = {}
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, listings: dict[str, DataFrame], job: str):
+        super().__init__(spark, data_dir, report_dir=f"{output_dir}/skipped/{job}")
+        self._output_dir = output_dir
+        self._listings = listings
 
     def listing(self, kind: str) -> DataFrame:
-        if kind not in self._listings:
-            self._listings[kind] = super().listing(kind)
         return self._listings[kind]
 
-    def _attach(self, links: DataFrame, kind: str, fields: tuple[str, ...], sparse: bool) -> DataFrame:
-        wanted = schemas.narrow(schemas.narrow(schemas.DOCUMENTS[kind], *_FIELDS[kind]), *fields)
-        columns = schemas.record(url=schemas.STRING, document=wanted, problem=schemas.STRING)
-        table = VersionedTable(self.spark, f"{self._decoded_dir}/{kind}", columns)
-        if not table.versions():
-            table.publish(self._decode(kind), partition_by=["problem"])
-        return join_documents(links, "url", table.read())
-
-    def _decode(self, kind: str) -> DataFrame:
-        responses = read_table(self.spark, self.data_dir, f"{kind}_docs")
-        decoded = with_documents(responses, schemas.narrow(schemas.DOCUMENTS[kind], *_FIELDS[kind]))
-        return decoded.withColumn("body", F.when(F.col("problem").isNotNull(), F.col("body")))
+    def _decoded(self, urls: DataFrame, view: View, sparse: bool) -> DataFrame:
+        # Narrowing the stored schema fails on a field that was not decoded, where reading it would give nulls.
+        document = schemas.narrow(View(view.kind, _FIELDS[view.kind]).schema, *view.fields)
+        columns = schemas.record(url=schemas.STRING, document=document, problem=schemas.STRING)
+        return VersionedTable(self.spark, f"{self._output_dir}/decoded/{view.kind}", columns).read()
 
 
 def answer_all_questions(
@@ -93,27 +84,41 @@ def answer_all_questions(
 ) -> DataFrame:
     """Publish the answers to the standing questions, and return each published row as ``job``, ``label``, ``value``.
 
-    Each answer goes to ``answers/<job>`` under ``output_dir``, which belongs to one crawl. Whatever an earlier run
-    finished there is kept, so a second run does only what is missing.
+    ``output_dir`` belongs to one crawl. It receives each answer in ``answers/<job>``, the pages and links that had to
+    be left out in ``skipped``, and the documents in ``decoded``, with unreadable responses set aside by their reason.
+    Whatever an earlier run finished there is kept, so a second run does only what is missing.
     """
     if not jobs or not set(jobs) <= set(QUESTIONS):
         raise ValueError(f"jobs must be one or more of {', '.join(QUESTIONS)}; got {list(jobs)}")
     output_dir = output_folder(spark, output_dir, "answers")
-    crawl = DecodedCrawl(spark, data_dir, output_dir)
-
-    summaries = []
-    for job in dict.fromkeys(jobs):
-        question, table = QUESTIONS[job], VersionedTable(spark, f"{output_dir}/answers/{job}")
-        if table.versions():
-            logger.info("Keeping the finished answer of %s", job)
-            published = table.read()
-        else:
-            published = table.publish(question.answer(crawl))
-        summaries.append(
-            published.select(
-                F.lit(job).alias("job"),
-                F.expr(question.label).cast("string").alias("label"),
-                F.expr(question.value).cast("bigint").alias("value"),
-            )
-        )
-    return reduce(DataFrame.unionByName, summaries)
+    tables = {job: VersionedTable(spark, f"{output_dir}/answers/{job}") for job in jobs}
+    unfinished = [job for job, table in tables.items() if not table.versions()]
+    logger.info("Answering %d of %d questions in %s", len(unfinished), len(tables), output_dir)
+
+    kinds = {kind for job in unfinished for kind in QUESTIONS[job].kinds}
+    listed = [kind for kind in terms.LISTED_KINDS if kind in kinds]
+    scans = [partial(Crawl(spark, data_dir, report_dir=f"{output_dir}/skipped").listing, kind) for kind in listed]
+    decodings = [partial(_decode_once, spark, data_dir, output_dir, kind) for kind in kinds]
+    listings = dict(zip(listed, side_by_side(spark, *scans, *decodings)))
+
+    def publish(job: str) -> None:
+        tables[job].publish(QUESTIONS[job].answer(_DecodedCrawl(spark, data_dir, output_dir, listings, job)))
+
+    side_by_side(spark, *(partial(publish, job) for job in unfinished))
+    return reduce(DataFrame.union, (_summary(job, table.read()) for job, table in tables.items()))
+
+
+def _decode_once(spark: SparkSession, data_dir: str, output_dir: str, kind: str) -> None:
+    table = VersionedTable(spark, f"{output_dir}/decoded/{kind}")
+    if not table.versions():
+        decoded = with_documents(read_table(spark, data_dir, f"{kind}_docs"), View(kind, _FIELDS[kind]).schema)
+        unreadable_body = F.when(F.col("problem").isNotNull(), F.col("body"))
+        table.publish(decoded.withColumn("body", unreadable_body), partition_by=["problem"])
+
+
+def _summary(job: str, answer: DataFrame) -> DataFrame:
+    return answer.select(
+        F.lit(job).alias("job"),
+        F.expr(QUESTIONS[job].label).cast("string").alias("label"),
+        F.expr(QUESTIONS[job].value).cast("bigint").alias("value"),
+    )

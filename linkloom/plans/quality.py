@@ -38,9 +38,9 @@ def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         & _all_present(terms.CATEGORY_URLS),
         "moves": _all_present(terms.MOVE_NAMES) & _all_present("moves.version_group_details"),
     }
-    responses = with_documents(read_table(spark, data_dir, "entity_docs"), schema).select("url", "problem", "document.*")
+    responses = with_documents(read_table(spark, data_dir, "entity_docs"), schema)
     broken = labels_where({rule: _fails(holds) for rule, holds in expectations.items()})
-    checked = responses.select("url", "problem", "name", broken.alias("broken"))
+    checked = responses.select("url", "problem", "document.*").select("url", "problem", "name", broken.alias("broken"))
 
     pages = read_table(spark, data_dir, "index_pages").where(F.col("kind") == "entity")
     agreed = (F.count("name") == F.count("*")) & (F.min("name") == F.max("name"))
@@ -62,7 +62,7 @@ def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
         return decoded.select(F.lit(kind).alias("kind"), "url", "problem", "document.*")
 
     entities = materialize(responses("entity", terms.CATEGORY_URLS))
-    pages = read_table(spark, data_dir, "index_pages").where(F.col("kind").isin("entity", "chain"))
+    pages = read_table(spark, data_dir, "index_pages").where(F.col("kind").isin(*terms.LISTED_KINDS))
     members = member_records(read_table(spark, data_dir, "member_pages"))
     links = [
         listing_records(pages).select(F.concat("kind", F.lit("_index")).alias("source"), "kind", "record.url"),
@@ -72,8 +72,9 @@ def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = reduce(DataFrame.union, links).dropna().groupBy("source", "kind", "url").agg(F.count("*").alias("n_links"))
 
     targets = entities.drop("types").union(responses("chain")).union(responses("category")).fillna({"problem": "none"})
-    resolved = linked.join(targets, ["kind", "url"], "left").withColumn("reason", F.coalesce("problem", F.lit("absent")))
-    return resolved.where(F.col("reason") != "none").select("source", "url", "reason", "n_links")
+    resolved = linked.join(targets, ["kind", "url"], "left").fillna({"problem": "absent"})
+    dangling = resolved.where(F.col("problem") != "none")
+    return dangling.select("source", "url", F.col("problem").alias("reason"), "n_links")
 
 
 def membership_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,16 @@ counts twice. Unreadable pages and links are skipped and reported. The ``options
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.concurrency import side_by_side
 from linkloom.functions.arrays import count_matching, join_present
 from linkloom.operators.frequency import most_frequent
 from linkloom.operators.joins import skew_safe_join
 from linkloom.operators.ranking import rows_at_maximum, top_k
 from linkloom.plans import advantage, terms
-from linkloom.plans.crawl import Crawl
+from linkloom.plans.crawl import Crawl, View
 from linkloom.plans.stat_gains import top_gains
 from linkloom.sources.links import distinct_urls
 
@@ -28,7 +29,7 @@ def tallest_entities(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 def find_tallest(crawl: Crawl) -> DataFrame:
     """``name`` as listed and ``height``."""
-    return rows_at_maximum(crawl.listed("entity", "height"), "height").select("name", "height")
+    return rows_at_maximum(crawl.listed(View("entity", ["height"])), "height").select("name", "height")
 
 
 def branching_chain_count(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -39,7 +40,8 @@ def branching_chain_count(spark: SparkSession, data_dir: str, **options) -> Data
 def count_branching(crawl: Crawl) -> DataFrame:
     """One row ``n``. For branches anywhere in a tree, see ``lineages.branching_nodes``."""
     at_root, at_first_child = terms.EVOLUTION.fanout(F.col("chain"))
-    return crawl.listed("chain", *terms.CHAIN_NAMES).agg(F.count_if((at_root > 1) | (at_first_child > 1)).alias("n"))
+    branches = ((at_root > 1) | (at_first_child > 1)).alias("branches")
+    return crawl.listed(View("chain", terms.CHAIN_NAMES, [branches])).agg(F.count_if("branches").alias("n"))
 
 
 def category_max_experience(
@@ -51,8 +53,8 @@ def category_max_experience(
 
 def find_most_experienced(crawl: Crawl, category_url: str = DEFAULT_CATEGORY) -> DataFrame:
     """``name`` from the document and ``base_experience``. Only the category's own members are fetched."""
-    links = crawl.members(category_url).select("entity.url")
-    members = crawl.follow(links, "member_links", "entity", "name", "is_default", "base_experience", sparse=True)
+    view = View("entity", ["name", "is_default", "base_experience"])
+    members = crawl.follow(crawl.members(category_url).select("entity.url"), view, "member_links", sparse=True)
     return rows_at_maximum(members.where("is_default"), "base_experience").select("name", "base_experience")
 
 
@@ -63,31 +65,38 @@ def level_up_moves(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def list_level_up_moves(crawl: Crawl) -> DataFrame:
     """The lists are joined with commas. A level-up move appears once for every version that teaches it so."""
-    entities = crawl.listed("entity", "is_default", terms.BASE_STATS, terms.MOVE_NAMES, terms.MOVE_METHODS)
-    return entities.where("is_default").select(
-        "name",
+    columns = [
         "is_default",
         terms.stat("attack").alias("stat_attack"),
         join_present(F.col(terms.MOVE_NAMES), ",").alias("moves"),
         join_present(terms.level_up_names(), ",").alias("lvl_method_moves"),
-    )
+    ]
+    view = View("entity", ["is_default", terms.BASE_STATS, terms.MOVE_NAMES, terms.MOVE_METHODS], columns)
+    return crawl.listed(view).where("is_default").drop("ordinal", "url")
 
 
-def most_learned_move(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The move that listed default forms learn by levelling up most often, counting every version."""
-    return find_most_learned(Crawl(spark, data_dir, **options))
+def most_learned_move(spark: SparkSession, data_dir: str, per_entity: bool = False, **options) -> DataFrame:
+    """The move that listed default forms learn by levelling up most often.
+
+    A move counts for every version that teaches it that way or, with ``per_entity``, once for each of its learners.
+    """
+    return find_most_learned(Crawl(spark, data_dir, **options), per_entity)
 
 
-def find_most_learned(crawl: Crawl) -> DataFrame:
+def find_most_learned(crawl: Crawl, per_entity: bool = False) -> DataFrame:
     """``move`` and its count ``n``. Of tied moves, the one met first in the listing wins."""
-    forms = crawl.listed("entity", "is_default", terms.MOVE_NAMES, terms.MOVE_METHODS).where("is_default")
-    entries = forms.select("ordinal", F.posexplode("moves").alias("position", "entry")).select(
-        "ordinal",
-        "position",
-        F.col("entry.move.name").alias("move"),
-        count_matching(F.col("entry.version_group_details"), terms.is_level_up).alias("versions"),
-    )
-    return most_frequent(entries, "move", "versions", ["ordinal", "position"])
+
+    def name_and_count(entry: Column) -> Column:
+        versions = count_matching(entry["version_group_details"], terms.is_level_up)
+        return F.struct(F.when(versions > 0, entry["move"]["name"]).alias("move"), versions.alias("copies"))
+
+    columns = ["is_default", F.transform("moves", name_and_count).alias("entries")]
+    forms = crawl.listed(View("entity", ["is_default", terms.MOVE_NAMES, terms.MOVE_METHODS], columns))
+    entries = forms.where("is_default").select("*", F.posexplode("entries").alias("position", "entry"))
+    is_first_entry = F.array_position("entries.move", F.col("entry.move")) == F.col("position") + 1
+    copies = is_first_entry.cast("int") if per_entity else F.col("entry.copies")
+    counted = entries.select("ordinal", "position", "entry.move", copies.alias("copies"))
+    return most_frequent(counted, "move", "copies", ["ordinal", "position"])
 
 
 def largest_stat_gains(spark: SparkSession, data_dir: str, k: int = terms.TOP, **options) -> DataFrame:
@@ -101,11 +110,13 @@ def find_largest_gains(crawl: Crawl, k: int = terms.TOP) -> DataFrame:
     Stages are paired level by level over three levels, so a child also meets its siblings' children, and a chain
     whose root is no entity is left out. For true steps at any depth, see ``lineages.largest_stat_gains_exact``.
     """
-    entities = crawl.listed("entity", "is_default", terms.BASE_STATS)
-    chains = crawl.listed("chain", *terms.CHAIN_NAMES).select("chain.species.name", "chain")
-    rooted = skew_safe_join(chains, entities.select("name").distinct(), ["name"], right_unique=True)
+    stats = View("entity", ["is_default", terms.BASE_STATS], ["is_default", terms.stat_vector().alias("vector")])
+    trees = View("chain", terms.CHAIN_NAMES)
+    entities, chains = side_by_side(crawl.spark, lambda: crawl.listed(stats), lambda: crawl.listed(trees))
+    known_names = entities.select("name").distinct()
+    rooted = skew_safe_join(chains.select("chain.species.name", "chain"), known_names, ["name"], right_unique=True)
     steps = terms.EVOLUTION.level_pairs(rooted.select("chain"), "chain").select("src", "dst").toDF("pre_evo", "evolve")
-    return top_gains(steps, entities.where("is_default").select("name", terms.stat_vector().alias("vector")), k)
+    return top_gains(steps, entities.where("is_default").select("name", "vector"), k)
 
 
 def category_advantage_ranking(spark: SparkSession, data_dir: str, k: int = terms.TOP, **options) -> DataFrame:
@@ -115,9 +126,10 @@ def category_advantage_ranking(spark: SparkSession, data_dir: str, k: int = term
 
 def rank_by_advantage(crawl: Crawl, k: int = terms.TOP) -> DataFrame:
     """``name`` as listed and ``value``, the advantage score that ``advantage.relation_score`` explains."""
-    entities = crawl.listed("entity", "is_default", terms.CATEGORY_NAMES, terms.CATEGORY_URLS)
-    forms = entities.where("is_default").select("name", *terms.slot_names(), *terms.slot_urls())
+    columns = ["is_default", *terms.slot_names(), *terms.slot_urls()]
+    view = View("entity", ["is_default", terms.CATEGORY_NAMES, terms.CATEGORY_URLS], columns)
+    forms = crawl.listed(view).where("is_default")
     links = distinct_urls(forms, advantage.SLOT_URLS)
-    categories = crawl.follow(links, "category_links", "category", advantage.TARGET_NAMES)
+    categories = crawl.follow(links, View("category", [advantage.TARGET_NAMES]), "category_links")
     scored = advantage.with_scores(forms, advantage.category_scores(categories, forms))
     return top_k(scored.select("name", "value"), "value", k, ["name"])

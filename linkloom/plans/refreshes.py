@@ -5,9 +5,10 @@ Bodies are reduced to a flag or a hash where they are read, so only narrow rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.binding import with_column_once
 from linkloom.functions.json_text import top_level_values
 from linkloom.operators.frequency import heavy_hitters
 from linkloom.operators.ordering import slice_in_order, with_neighbours
@@ -18,6 +19,9 @@ from linkloom.sources.tables import read_table
 from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import output_folder
 
+# Before anything is known about a url, it counts as having changed half a time in a week of watching.
+_PRIOR_CHANGES, _PRIOR_DAYS = 0.5, 7
+
 
 def crawl_resume_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the next run's work list: listed urls that never gave a document nor turned out deleted."""
@@ -62,15 +66,9 @@ def redundant_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per url, how often and at what size the crawler downloaded the very body it had downloaded just before."""
     body = F.when(is_ok(), F.col("body"))
     fetches = read_table(spark, data_dir, "fetch_log").select(
-        "url",
-        body.isNotNull().alias("is_download"),
-        *EVENT_ORDER,
-        F.sha2(body, 256).alias("digest"),
-        F.octet_length(body).alias("bytes"),
+        "url", *EVENT_ORDER, F.sha2(body, 256).alias("digest"), F.octet_length(body).alias("bytes")
     )
-    # Sorting the other fetches first makes each url's downloads neighbours of each other.
-    order = ["is_download", *EVENT_ORDER]
-    compared = with_neighbours(slice_in_order(fetches.distinct(), ["url", *order]), "url", order, "digest")
+    compared = _with_previous_digest(fetches)
     repeats = F.col("digest") == F.col("previous")
     return compared.groupBy("url").agg(
         F.count("*").alias("fetches"),
@@ -81,14 +79,56 @@ def redundant_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every url that is not deleted, how often it changes and the chance that it has since its last check.
+
+    Refreshing in descending order of ``stale_chance`` finds the most changes per request. Changes are taken to come
+    at random at a steady rate, and the chance is as of the last fetch in the log.
+    """
+    log = read_table(spark, data_dir, "fetch_log")
+    digested = with_column_once(log, "digest", F.when(is_readable(), F.sha2("body", 256)))
+    is_download = F.col("digest").isNotNull()
+    checks = digested.where(is_download | is_deleted() | (F.col("status") == UNCHANGED))
+    per_url = _with_previous_digest(checks.select("url", *EVENT_ORDER, "status", "digest")).groupBy("url")
+    watched = per_url.agg(
+        F.count("*").alias("checks"),
+        F.count_if(F.col("digest") != F.col("previous")).alias("changes"),
+        F.min("fetched_at").alias("first_checked_at"),
+        F.max("fetched_at").alias("last_checked_at"),
+        F.max_by(is_deleted(), F.struct(*EVENT_ORDER)).alias("deleted"),
+    )
+
+    def days(start: str, end: Column | str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / 86_400e6
+
+    rate = (F.col("changes") + _PRIOR_CHANGES) / (days("first_checked_at", "last_checked_at") + _PRIOR_DAYS)
+    unchecked_days = days("last_checked_at", log.agg(F.max("fetched_at")).scalar())
+    return watched.where(~F.col("deleted")).select(
+        "url",
+        "checks",
+        "changes",
+        "last_checked_at",
+        rate.alias("changes_per_day"),
+        (1 - F.exp(-rate * unchecked_days)).alias("stale_chance"),
+    )
+
+
+def _with_previous_digest(fetches: DataFrame) -> DataFrame:
+    """Drop copies, and give each fetch that has a ``digest`` the ``previous`` one of its url."""
+    # Sorting the fetches without a digest first makes the others neighbours of each other.
+    order = ["has_digest", *EVENT_ORDER]
+    distinct = fetches.distinct().withColumn("has_digest", F.col("digest").isNotNull())
+    return with_neighbours(slice_in_order(distinct, ["url", *order]), "url", order, "digest")
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how often each top-level field was seen with each JSON type, per kind of document."""
 
-    def field_and_type(value):
+    def field_and_type(value: Column) -> Column:
         json_type = F.when(value["json_type"] == "integer", "number").otherwise(value["json_type"])
         return F.struct(value["field"].alias("field"), json_type.alias("json_type"))
 
-    log = read_table(spark, data_dir, "fetch_log").where(is_readable())
+    log = read_table(spark, data_dir, "fetch_log").where(is_ok())
     shape = F.transform(top_level_values(F.col("body")), field_and_type)
     fetches = log.select("kind", "url", *EVENT_ORDER, shape.alias("shape")).distinct()
     per_url = fetches.groupBy("kind", "url", "shape").agg(

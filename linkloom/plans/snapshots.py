@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.concurrency import side_by_side
 from linkloom.functions.arrays import array_length, nested_length, or_empty
 from linkloom.functions.scalars import labels_where
 from linkloom.operators.joins import lookup
@@ -13,7 +14,7 @@ from linkloom.operators.ordering import slice_in_order, with_neighbours
 from linkloom.operators.ranking import latest_rows
 from linkloom.plans import terms
 from linkloom.sources.documents import Load, is_ok, is_readable, store_documents, with_documents
-from linkloom.sources.fetch_log import EVENT_ORDER, entity_versions
+from linkloom.sources.fetch_log import EVENT_ORDER, entity_versions, settles_entity
 from linkloom.sources.tables import read_table
 from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import materialize, output_folder
@@ -75,13 +76,16 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_folder(spark, output_dir, "merged-snapshot")
     schema = schemas.TABLES["entities"]
     target = VersionedTable(spark, f"{output_dir}/entities", schema)
-    current = target.read() if target.versions() else target.publish(read_table(spark, data_dir, "entities"))
-
-    log = read_table(spark, data_dir, "fetch_log").where(F.col("kind") == "entity")
-    unreadable = log.where(is_ok() & ~is_readable()).select("fetch_id", "url", "fetched_at", "body").distinct()
-    VersionedTable(spark, f"{output_dir}/quarantine").publish(unreadable)
+    current, arrivals = side_by_side(
+        spark,
+        lambda: target.read() if target.versions() else target.publish(read_table(spark, data_dir, "entities")),
+        lambda: _latest_or_unreadable(read_table(spark, data_dir, "fetch_log")),
+    )
+    unreadable = F.col("problem").eqNullSafe("malformed")
+    quarantine = arrivals.where(unreadable).select("fetch_id", "url", "fetched_at", "body")
+    VersionedTable(spark, f"{output_dir}/quarantine").publish(quarantine)
 
-    changes = materialize(latest_rows(entity_versions(log, schemas.ENTITY), ["url"], EVENT_ORDER))
+    changes = arrivals.where(~unreadable)
     marked = lookup(current, changes.select("url", "fetch_id"), ["url"])
     kept = marked.where(F.col("fetch_id").isNull()).withColumn("action", F.lit("kept"))
     replaced = marked.where(F.col("fetch_id").isNotNull()).select("url", "ordinal", F.lit("updated").alias("action"))
@@ -96,6 +100,16 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged.select("url", "action", "fetch_id", "name", *_MEASURES, array_length(F.col("moves")).alias("n_moves"))
 
 
+def _latest_or_unreadable(log: DataFrame) -> DataFrame:
+    """Each entity's latest document or deletion, and each unreadable download once. Only these are decoded."""
+    # An unreadable download forms a group of its own, so one shuffle finds the latest rows and drops the copies.
+    rows = log.where(settles_entity()).select(
+        "url", *EVENT_ORDER, "status", "body", F.when(is_ok() & ~is_readable(), F.col("fetch_id")).alias("unreadable")
+    )
+    decoded = with_documents(latest_rows(rows, ["url", "unreadable"], EVENT_ORDER), schemas.ENTITY)
+    return materialize(decoded.withColumn("body", F.when(F.col("document").isNull(), F.col("body"))))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities that were added, removed or changed between the snapshot and the crawl, or whose fate is unknown."""
     scalars = ("name", *_MEASURES)
@@ -120,6 +134,24 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.where(F.col("change").isNotNull())
 
 
+def evolution_step_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps between named species that each chain gained or lost between the snapshot and the crawl.
+
+    Only the snapshot's three levels are compared, and chains that the crawl failed to read are left out.
+    """
+    steps = terms.EVOLUTION.edges(F.col("chain"), depth=2)
+    old = read_table(spark, data_dir, "chains", "url", *terms.CHAIN_NAMES).select("url", steps.alias("old"))
+    schema = schemas.narrow(schemas.chain_document(), *terms.CHAIN_NAMES)
+    responses = with_documents(read_table(spark, data_dir, "chain_docs"), schema)
+    settled = responses.where("problem IS NULL OR problem = 'deleted'").select("url", "document.chain")
+    both = settled.select("url", steps.alias("new")).join(old, "url", "left")
+
+    before, after = or_empty(F.col("old")), F.col("new")
+    added, removed = F.array_except(after, before), F.array_except(before, after)
+    changes = both.select("url", added.alias("added"), removed.alias("removed")).unpivot("url", None, "change", "steps")
+    return changes.select("url", F.inline("steps").alias("pre_evo", "evolve"), "change").dropna()
+
+
 def entity_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every version of each entity's measures, with the period in which it was valid."""
     log = read_table(spark, data_dir, "fetch_log")

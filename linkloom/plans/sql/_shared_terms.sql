@@ -14,12 +14,15 @@ decoded AS NOT MATERIALIZED (
         *,
         TRY_CAST(regexp_extract(json_extract(doc, '$.id'), '^-?\d+$') AS BIGINT) AS id,
         doc ->> '$.name' AS name,
-        CASE (json_extract(doc, '$.is_default'))::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS is_default,
+        CASE (json_extract(doc, '$.is_default'))::VARCHAR WHEN 'true' THEN true
+            WHEN 'false' THEN false END AS is_default,
         TRY_CAST(regexp_extract(json_extract(doc, '$.height'), '^-?\d+$') AS INT) AS height,
         TRY_CAST(regexp_extract(json_extract(doc, '$.weight'), '^-?\d+$') AS INT) AS weight,
         TRY_CAST(regexp_extract(json_extract(doc, '$.base_experience'), '^-?\d+$') AS INT) AS base_experience,
-        [TRY_CAST(regexp_extract(json_extract(s, '$.base_stat'), '^-?\d+$') AS INT) FOR s IN json_extract(doc, '$.stats[*]')] AS base_stats,
-        [TRY_CAST(regexp_extract(json_extract(t, '$.slot'), '^-?\d+$') AS INT) FOR t IN json_extract(doc, '$.types[*]')] AS slots,
+        [TRY_CAST(regexp_extract(json_extract(s, '$.base_stat'), '^-?\d+$') AS INT)
+            FOR s IN json_extract(doc, '$.stats[*]')] AS base_stats,
+        [TRY_CAST(regexp_extract(json_extract(t, '$.slot'), '^-?\d+$') AS INT)
+            FOR t IN json_extract(doc, '$.types[*]')] AS slots,
         [t ->> '$.type.name' FOR t IN json_extract(doc, '$.types[*]')] AS type_names,
         [t ->> '$.type.url' FOR t IN json_extract(doc, '$.types[*]')] AS type_urls,
         [m ->> '$.move.name' FOR m IN json_extract(doc, '$.moves[*]')] AS move_names,
@@ -32,7 +35,8 @@ chain_responses AS NOT MATERIALIZED (FROM decoded WHERE origin = 'crawl' AND kin
 entity_documents AS NOT MATERIALIZED (FROM entity_responses WHERE doc IS NOT NULL),
 chain_documents AS NOT MATERIALIZED (FROM chain_responses WHERE doc IS NOT NULL),
 categories AS (
-    SELECT url, name, doc, [t ->> '$.name' FOR t IN json_extract(doc, '$.damage_relations.double_damage_to[*]')] AS targets
+    SELECT url, name, doc, [t ->> '$.name' FOR t IN json_extract(doc,
+        '$.damage_relations.double_damage_to[*]')] AS targets
     FROM decoded
     WHERE origin = 'crawl' AND kind = 'category' AND doc IS NOT NULL
 ),
@@ -43,14 +47,17 @@ current_entities AS (
     FROM entity_versions QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ),
 listing AS (
-    SELECT page_url, kind, first_ordinal + place - 1 AS ordinal, item, item ->> '$.name' AS name, item ->> '$.url' AS url
+    SELECT page_url, kind, first_ordinal + place - 1 AS ordinal, item, item ->> '$.name' AS name,
+        item ->> '$.url' AS url
     FROM (
         SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place
-        FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.results[*]') AS items FROM index_pages)
+        FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.results[*]') AS items
+            FROM index_pages)
     )
 ),
 listed_entities AS (
-    SELECT l.ordinal, l.name, d.* EXCLUDE (name) FROM listing l JOIN entity_documents d USING (url) WHERE l.kind = 'entity'
+    SELECT l.ordinal, l.name, d.* EXCLUDE (name) FROM listing l JOIN entity_documents d USING (url)
+        WHERE l.kind = 'entity'
 ),
 members AS (
     SELECT
@@ -62,11 +69,13 @@ members AS (
         item ->> '$.entity.url' AS url
     FROM (
         SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place
-        FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.members[*]') AS items FROM member_pages)
+        FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.members[*]') AS items
+            FROM member_pages)
     )
 ),
 nodes AS (
-    SELECT url, []::INT[] AS places, [doc ->> '$.chain.species.name'] AS names, json_extract(doc, '$.chain.evolves_to[*]') AS children
+    SELECT url, []::INT[] AS places, [doc ->> '$.chain.species.name'] AS names,
+        json_extract(doc, '$.chain.evolves_to[*]') AS children
     FROM chain_documents
     WHERE json_type(doc, '$.chain') = 'OBJECT'
     UNION ALL

@@ -13,7 +13,8 @@ compared AS (
     FROM pairs JOIN listed_entities a ON a.name = pre_evo JOIN listed_entities b ON b.name = evolve
     WHERE a.is_default AND b.is_default
 )
-SELECT pre_evo, evolve, CASE WHEN value IS NOT NULL THEN (FROM stat_labels)[list_position(gains, value)] END AS stats, value
+SELECT pre_evo, evolve, CASE WHEN value IS NOT NULL THEN (FROM stat_labels)[list_position(gains, value)] END AS stats,
+    value
 FROM (SELECT *, list_max(gains) AS value FROM compared)
 ORDER BY value DESC NULLS LAST, pre_evo, evolve, stats
 LIMIT 7

@@ -13,7 +13,8 @@ WITH typed AS (
 SELECT
     field,
     CASE
-        WHEN count(DISTINCT seen) = 1 THEN min(seen) WHEN bool_and(seen IN ('long', 'double')) THEN 'double' ELSE 'string'
+        WHEN count(DISTINCT seen) = 1 THEN min(seen) WHEN bool_and(seen IN ('long', 'double')) THEN 'double'
+            ELSE 'string'
     END AS inferred_type,
     count(seen) AS n_values
 FROM typed

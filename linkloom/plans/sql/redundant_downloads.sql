@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT url, download, download = lag(download IGNORE NULLS) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS same
+    SELECT url, download, download = lag(download IGNORE NULLS)
+        OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS same
     FROM (SELECT *, CASE WHEN status = 200 THEN body END AS download FROM fetches)
 )
 SELECT

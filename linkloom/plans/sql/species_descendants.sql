@@ -5,6 +5,7 @@ reached (ancestor, descendant, n_steps) USING KEY (ancestor, descendant) AS (
     UNION ALL
     SELECT DISTINCT r.ancestor, dst, r.n_steps + 1
     FROM reached r JOIN edges ON src = r.descendant
-    WHERE dst <> r.ancestor AND NOT EXISTS (FROM recurring.reached k WHERE k.ancestor = r.ancestor AND k.descendant = dst)
+    WHERE dst <> r.ancestor AND NOT EXISTS (FROM recurring.reached k WHERE k.ancestor = r.ancestor
+        AND k.descendant = dst)
 )
 FROM reached

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.scalars import row_argmax_label
@@ -16,10 +16,9 @@ STEP_ENDS = {"pre_evo": "parent", "evolve": "child"}
 
 def with_gains(pairs: DataFrame) -> DataFrame:
     """Add each stat's ``child.vector`` minus ``parent.vector``, the largest as ``value`` and its name as ``stats``."""
-    gains = {
-        name: F.col("child.vector")[at].cast("bigint") - F.col("parent.vector")[at] for at, name in enumerate(STAT_NAMES)
-    }
-    return pairs.withColumns(gains).withColumns({"stats": row_argmax_label(STAT_NAMES), "value": F.greatest(*STAT_NAMES)})
+    parent, child = F.col("parent.vector"), F.col("child.vector")
+    gains = pairs.withColumns({name: child[at].cast("bigint") - parent[at] for at, name in enumerate(STAT_NAMES)})
+    return gains.withColumns({"stats": row_argmax_label(STAT_NAMES), "value": F.greatest(*STAT_NAMES)})
 
 
 def top_gains(steps: DataFrame, forms: DataFrame, k: int) -> DataFrame:
@@ -60,9 +59,10 @@ def _reduce_crowded_names(forms: DataFrame, k: int) -> DataFrame:
             F.min(F.when(F.col("sign") == -1, F.col("value"))).alias("high"),
         ).alias("bounds")
     )
-    per_name = bounds.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("stat", "bounds"))).alias("bounds"))
+    bounds_by_stat = F.map_from_entries(F.collect_list(F.struct("stat", "bounds")))
+    per_name = bounds.groupBy("name").agg(bounds_by_stat.alias("bounds"))
 
-    def blank_middle(value, at):
+    def blank_middle(value: Column, at: Column) -> Column:
         own = F.col("bounds")[at]
         return F.when(own.isNull() | (value <= own["low"]) | (value >= own["high"]), value)
 

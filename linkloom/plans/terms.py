@@ -18,6 +18,9 @@ LEVEL_UP = "level-up"
 # The length of the top lists.
 TOP = 7
 
+# The kinds of document that have a listing. Categories are found through the links of entities.
+LISTED_KINDS = ("entity", "chain")
+
 EVOLUTION = TreeLayout(children="evolves_to", label="species.name")
 
 # The species names on the first three levels of a chain.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,12 @@ from linkloom.sources.documents import DELETED, OK, is_deleted, with_documents
 EVENT_ORDER = ("fetched_at", "fetch_id")
 
 
+def settles_entity() -> Column:
+    """Whether a row deletes an entity or, provided its body is readable, says what the entity now is."""
+    return (F.col("kind") == "entity") & F.col("status").isin(OK, *DELETED)
+
+
 def entity_versions(log: DataFrame, schema: StructType) -> DataFrame:
     """The log rows that settle what an entity is: ``url``, the event order, and the ``document``, null if deleted."""
-    decoded = with_documents(log.where((F.col("kind") == "entity") & F.col("status").isin(OK, *DELETED)), schema)
+    decoded = with_documents(log.where(settles_entity()), schema)
     return decoded.where(is_deleted() | F.col("document").isNotNull()).select("url", *EVENT_ORDER, "document")

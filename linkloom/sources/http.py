@@ -8,6 +8,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from time import sleep
 from typing import NamedTuple
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkloom import schemas
+from linkloom.schemas import RESPONSE
 from linkloom.sources.responses import ResponseSource
 from linkloom.storage.workspace import materialize
 
@@ -58,38 +59,23 @@ def http_get(url: str, timeout: float) -> Reply:
 
 
 @dataclass(frozen=True)
-class HttpSource(ResponseSource):
-    """Requests urls from ``tasks`` Spark tasks with ``threads`` connections each, and never more at once.
+class Client:
+    """How one url of the service at ``base_url`` is requested.
 
     A request that times out, is throttled or meets a server error is tried up to ``attempts`` times, with growing
-    pauses that start at ``backoff`` seconds. What it ends with becomes a row and never fails the job. Links come from
-    fetched data, so any that lead away from the host of ``base_url`` are refused.
+    pauses that start at ``backoff`` seconds. Links come from fetched data, so any that lead away from the service's
+    host are refused.
     """
 
     base_url: str
     timeout: float = 10.0
     attempts: int = 3
     backoff: float = 0.5
-    tasks: int = 4
-    threads: int = 4
     transport: Callable[[str, float], Reply] = http_get
 
     def __post_init__(self):
-        if min(self.attempts, self.tasks, self.threads) < 1:
-            raise ValueError("attempts, tasks and threads must be at least 1")
-
-    def fetch(self, urls: DataFrame) -> DataFrame:
-        """Request the urls now and keep the responses, so that reading them again requests nothing."""
-        requests = urls.select("url").repartition(self.tasks, "url")
-        return materialize(requests.mapInArrow(self._request_all, schemas.RESPONSE))
-
-    def _request_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(schemas.RESPONSE)
-        with ThreadPoolExecutor(self.threads) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _URLS_PER_BATCH):
-                    urls = batch.column("url").slice(start, _URLS_PER_BATCH).to_pylist()
-                    yield pa.record_batch([urls, *zip(*pool.map(self.request, urls))], schema=schema)
+        if self.attempts < 1:
+            raise ValueError(f"attempts must be at least 1, not {self.attempts}")
 
     def request(self, url: str) -> tuple[int | None, str | None, str | None]:
         """The final status, body and transport error of one url."""
@@ -109,3 +95,28 @@ class HttpSource(ResponseSource):
             if attempt < self.attempts:
                 sleep(min(pause, _LONGEST_WAIT))
         return outcome
+
+
+@dataclass(frozen=True)
+class HttpSource(ResponseSource):
+    """Requests urls from ``tasks`` Spark tasks with ``threads`` connections each, and never more at once.
+
+    Whatever a request ends with becomes a row, so no response fails the job.
+    """
+
+    client: Client
+    tasks: int = 4
+    threads: int = 4
+
+    def fetch(self, urls: DataFrame) -> DataFrame:
+        """Request the urls now and keep the responses, so that reading them again requests nothing."""
+        request_all = partial(_request_all, client=self.client, threads=self.threads)
+        return materialize(urls.select("url").repartition(self.tasks, "url").mapInArrow(request_all, RESPONSE))
+
+
+def _request_all(batches: Iterator[pa.RecordBatch], client: Client, threads: int) -> Iterator[pa.RecordBatch]:
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            for start in range(0, len(batch), _URLS_PER_BATCH):
+                urls = batch.column("url").slice(start, _URLS_PER_BATCH).to_pylist()
+                yield pa.record_batch([urls, *zip(*pool.map(client.request, urls))], schema=to_arrow_schema(RESPONSE))

@@ -21,7 +21,7 @@ _VARIANT_TYPE = re.compile(r"`[^`]*`|\b(OBJECT|VOID|VARIANT|DECIMAL)\b(?!:)(?:\(
 
 
 def infer_fields(rows: DataFrame, text_column: str) -> DataFrame:
-    """Describe every top-level key of the valid JSON objects in ``text_column``.
+    """Describe every top-level key of the texts in ``text_column`` that are valid JSON objects.
 
     Returns ``field``, its ``inferred_type``, its number of non-null values ``n_values`` and the ``nested_type`` of
     its arrays and objects. A key whose values are of mixed types, or all null, is a string.
@@ -31,7 +31,7 @@ def infer_fields(rows: DataFrame, text_column: str) -> DataFrame:
     fields = values.groupBy("field").agg(
         F.array_join(F.sort_array(F.collect_set(json_type)), " ").alias("seen"),
         F.count(json_type).alias("n_values"),
-        F.schema_of_variant_agg(F.try_parse_json("nested")).alias("nested_type"),
+        F.schema_of_variant_agg(F.when(json_type.isin("array", "object"), F.col("value"))).alias("nested_type"),
     )
     seen = F.col("seen")
     inferred_type = (

@@ -15,7 +15,7 @@ from linkloom.storage import files
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """A folder of numbered Parquet writes, of which only those that Spark marked as complete count.
 
@@ -50,6 +50,7 @@ class VersionedTable:
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(folder, partitionBy=list(partition_by) or None)
+        self.schema = self.schema or rows.schema
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 from functools import cache
 from typing import Any
 
@@ -12,15 +14,19 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+_ITERATIONS_PER_TABLE = 6
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or _process_folder().name)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+            context.setCheckpointDir(configured or _process_folder().name)
     return configured or context.getCheckpointDir()
 
 
@@ -42,12 +48,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and take the named aggregates over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    return _measure(rows, materialize, metrics)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     stored, metrics = materialize_measured(rows, n=F.count("*"))
     return stored, metrics["n"]
+
+
+def materialize_iteration(rows: DataFrame, iteration: int, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize_measured`` for a loop that joins its own results, with ``iteration`` counted from 1.
+
+    A checkpoint inherits the size estimate of its plan, and estimates multiply at every join, so their digits double
+    with each iteration until planning stalls. Every few iterations a Parquet table brings them back to the truth.
+    """
+    return _measure(rows, materialize if iteration % _ITERATIONS_PER_TABLE else _write_table, metrics)
+
+
+def _write_table(rows: DataFrame) -> DataFrame:
+    folder = output_folder(rows.sparkSession, None, "iteration")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _measure(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = store(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return stored, observation.get

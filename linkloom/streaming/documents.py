@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.concurrency import side_by_side
 from linkloom.functions.binding import with_column_once
 from linkloom.functions.json_text import json_decode
 from linkloom.sources.documents import is_deleted, is_ok, is_readable
@@ -32,9 +33,9 @@ class DocumentIngest(LogJob):
 
     columns = (*_FETCH, "kind", "status", "body")
 
-    def table(self, destination: str) -> VersionedTable:
-        """One of the four tables. Its rows are those of all its versions."""
-        return VersionedTable(self.spark, f"{self.output_dir}/{destination}")
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self.tables = {name: VersionedTable(spark, f"{self.output_dir}/{name}") for name in (*_LABELS, "quarantine")}
 
     def transform(self, log: DataFrame) -> DataFrame:
         rows = once_per_fetch(log.where(is_ok()).drop("status"))
@@ -45,23 +46,26 @@ class DocumentIngest(LogJob):
         return routed.withColumn("body", F.when(F.col("destination") == "quarantine", F.col("body")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        contents = {**{kind: [f"{kind}.*"] for kind in schemas.DOCUMENTS}, "quarantine": ["kind", "body"]}
+        def append(destination: str, *columns: str) -> None:
+            rows = batch.where(F.col("destination") == destination).select(*_FETCH, *columns)
+            self.tables[destination].publish(rows, batch_id)
+
         batch.persist()
         try:
-            for destination, columns in contents.items():
-                rows = batch.where(F.col("destination") == destination).select(*_FETCH, *columns)
-                self.table(destination).publish(rows, batch_id)
+            # The first write fills the cache, so that bodies are decoded and the stream's state is updated only once.
+            append("quarantine", "kind", "body")
+            side_by_side(self.spark, *(partial(append, kind, f"{kind}.*") for kind in schemas.DOCUMENTS))
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        def stored(destination: str, *details) -> DataFrame:
-            return self.table(destination).read_all().select(*_FETCH, F.lit(destination).alias("destination"), *details)
+        def stored(destination: str, *details: Column) -> DataFrame:
+            rows = self.tables[destination].read_all()
+            return rows.select(*_FETCH, F.lit(destination).alias("destination"), *details)
 
-        tables = [
-            stored(kind, F.col("id").alias("document_id"), F.col(label).alias("label")) for kind, label in _LABELS.items()
-        ]
-        return reduce(DataFrame.union, tables).unionByName(stored("quarantine"), allowMissingColumns=True)
+        document_id = F.col("id").alias("document_id")
+        typed = (stored(kind, document_id, F.col(label).alias("label")) for kind, label in _LABELS.items())
+        return reduce(DataFrame.union, typed).unionByName(stored("quarantine"), allowMissingColumns=True)
 
 
 def stream_latest_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,10 +78,9 @@ class LatestDocuments(LogJob):
 
     columns = (*_FETCH, "kind", "status", "body")
 
-    @property
-    def documents(self) -> UpsertTable:
-        """The stored bodies by url."""
-        return UpsertTable(self.spark, f"{self.output_dir}/documents", ["url"], EVENT_ORDER)
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self.documents = UpsertTable(spark, f"{self.output_dir}/documents", ["url"], EVENT_ORDER)
 
     def transform(self, log: DataFrame) -> DataFrame:
         return log.where(is_deleted() | is_readable()).select(

@@ -74,7 +74,9 @@ class LogJob(ABC):
     def result(self) -> DataFrame:
         """The answer as of the last stored batch."""
 
-    def start(self, log_dir: str, files_per_batch: int = _MOST_FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, log_dir: str, files_per_batch: int = _MOST_FILES_PER_BATCH, every: str | None = None
+    ) -> StreamingQuery:
         """Follow ``log_dir`` at the interval ``every``, such as ``"1 minute"``, or else until its files are used up."""
         rows = self.transform(read_log_stream(self.spark, log_dir, self.columns, files_per_batch))
         writer = rows.writeStream.outputMode("update").foreachBatch(self.store)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
@@ -30,10 +30,10 @@ class FetchHealth(LogJob):
 
     columns = ("fetch_id", "kind", "fetched_at", "logged_at", "status", "elapsed_ms", "body")
 
-    @property
-    def hours(self) -> UpsertTable:
-        """The published hours. An hour's count only grows, so the row with the most fetches is its latest."""
-        return UpsertTable(self.spark, f"{self.output_dir}/hours", ["window_start", "kind"], ["fetches"])
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        # An hour's count only grows, so the row with the most fetches is its latest.
+        self.hours = UpsertTable(spark, f"{self.output_dir}/hours", ["window_start", "kind"], ["fetches"])
 
     def transform(self, log: DataFrame) -> DataFrame:
         sized = log.withColumn("bytes", F.coalesce(F.octet_length("body"), F.lit(0))).drop("body")
@@ -77,31 +77,39 @@ class FailureBursts(LogJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         failures = self.failures.publish(batch, batch_id)
-        spans = _spans(failures.groupBy("worker", _tick("fetched_at")), "fetched_at", "fetched_at", F.lit(1))
+        moments = failures.withColumns(
+            {"started_at": F.col("fetched_at"), "ended_at": F.col("fetched_at"), "failures": F.lit(1)}
+        )
+        spans = _unite(moments, _tick("fetched_at"))
         if batch_id > 0:
             spans = spans.unionByName(self.bursts.read([batch_id - 1]))
         self.bursts.publish(_merge_spans(spans), batch_id)
 
     def result(self) -> DataFrame:
         """The bursts with ``n_urls``, which cannot be added up when a late row joins two and is counted here."""
-        ticks = self.bursts.read().withColumn("tick", F.explode(F.sequence(_tick("started_at"), _tick("ended_at"))))
-        failures = self.failures.read_all().select("worker", _tick("fetched_at").alias("tick"), "url", "fetch_id")
-        placed = lookup(failures, ticks, ["worker", "tick"], "inner")
-        return placed.groupBy("worker", "started_at", "ended_at", "failures").agg(F.count_distinct("url").alias("n_urls"))
+        bursts = self.bursts.read()
+        ticks = bursts.withColumn("tick", F.explode(F.sequence(_tick("started_at"), _tick("ended_at"))))
+        urls = self.failures.read_all().select("worker", _tick("fetched_at").alias("tick"), "url", "fetch_id")
+        placed = lookup(urls, ticks, ["worker", "tick"], "inner")
+        return placed.groupBy(*bursts.columns).agg(F.count_distinct("url").alias("n_urls"))
 
 
 def _micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def _tick(moment: str):
-    micros, length = F.unix_micros(moment), F.lit(_micros(BURST_GAP))
-    return F.call_function("div", micros - F.pmod(micros, length), length)
+def _tick(moment: str) -> Column:
+    return F.floor(F.unix_seconds(moment) / BURST_GAP.total_seconds())
 
 
-def _spans(grouped, start: str, end: str, failures) -> DataFrame:
-    spans = grouped.agg(F.min(start).alias("started_at"), F.max(end).alias("ended_at"), F.sum(failures).alias("failures"))
-    return spans.select("worker", "started_at", "ended_at", "failures")
+def _unite(spans: DataFrame, group: Column) -> DataFrame:
+    """One span for each worker and ``group``."""
+    united = spans.groupBy("worker", group.alias("group")).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("failures").alias("failures"),
+    )
+    return united.drop("group")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -109,5 +117,4 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("worker").orderBy("started_at")
     latest_end = F.max(F.unix_micros("ended_at")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.unix_micros("started_at") - latest_end > _micros(BURST_GAP))
-    numbered = marked.withColumn("burst", F.count_if("opens").over(in_time))
-    return _spans(numbered.groupBy("worker", "burst"), "started_at", "ended_at", "failures")
+    return _unite(marked.withColumn("burst", F.count_if("opens").over(in_time)), F.col("burst"))

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, moment - lag(moment) OVER (PARTITION BY worker ORDER BY moment) > 300000000 AS opens
-    FROM (SELECT worker, url, epoch_us(fetched_at) AS moment FROM fetches WHERE status IS NULL OR status = 429 OR status >= 500)
+    FROM (SELECT worker, url, epoch_us(fetched_at) AS moment FROM fetches WHERE status IS NULL OR status = 429
+        OR status >= 500)
 )
 SELECT
     worker, make_timestamp(min(moment)) AS started_at, make_timestamp(max(moment)) AS ended_at,

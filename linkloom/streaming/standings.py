@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.functions.arrays import mark_first_copies
-from linkloom.operators.joins import lookup
-from linkloom.operators.ranking import rows_at_maximum
+from linkloom.operators.joins import LookupTable
+from linkloom.operators.ranking import latest_rows, rows_at_maximum
 from linkloom.plans import advantage, terms
 from linkloom.sources.documents import read_documents, readable_documents
 from linkloom.sources.fetch_log import EVENT_ORDER, entity_versions
@@ -19,6 +19,7 @@ from linkloom.storage.workspace import materialize
 from linkloom.streaming.log_stream import LogJob, once_per_fetch
 
 _COLUMNS = ("url", *EVENT_ORDER, "kind", "status", "body")
+_LEADER = ("url", "category", "name", "height")
 
 
 class _Standing(LogJob):
@@ -46,7 +47,7 @@ def stream_tallest_entities(spark: SparkSession, data_dir: str, output_dir: str
 
 
 class TallestEntities(_Standing):
-    """Finds the leaders among the last ones and the batch's changes, and searches a category only if its record fell."""
+    """Picks leaders among the last ones and the batch's changes; searches a category only if its record fell."""
 
     def transform(self, log: DataFrame) -> DataFrame:
         versions = _versions(log, "name", "height", terms.CATEGORY_NAMES)
@@ -54,21 +55,23 @@ class TallestEntities(_Standing):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.entities.upsert(batch, batch_id)
-        columns = ["url", "category", "name", "height"]
-        changed = self.entities.changes(batch_id).select("url", "after.*").select(*columns)
-        if batch_id == 0:
-            contenders = changed
-        else:
-            changed, leaders = materialize(changed), self.answer.read([batch_id - 1])
-            contenders = leaders.join(changed, "url", "left_anti").unionByName(changed)
-            records = leaders.groupBy("category").agg(F.max("height").alias("record"))
-            best = contenders.groupBy("category").agg(F.max("height").alias("best"))
-            fallen = records.join(best, "category", "left").where("best IS NULL OR best < record").select("category")
-            if not fallen.isEmpty():
-                everyone = lookup(self.entities.read(batch_id), fallen, ["category"], "inner").select(*columns)
-                successors = rows_at_maximum(materialize(everyone), "height", ["category"])
-                contenders = contenders.unionByName(successors).distinct()
-        self.answer.publish(rows_at_maximum(contenders, "height", ["category"]).select(*columns), batch_id)
+        contenders = self.entities.changes(batch_id).select("url", "after.*").select(*_LEADER)
+        if batch_id > 0:
+            leaders = self.answer.read([batch_id - 1])
+            entries = leaders.withColumn("is_new", F.lit(False)).union(contenders.withColumn("is_new", F.lit(True)))
+            contenders = materialize(latest_rows(entries, ["url"], ["is_new"]).drop("is_new"))
+            fallen = LookupTable(_fallen_records(leaders, contenders), ["category"])
+            if not fallen.is_empty:
+                successors = fallen.attach(self.entities.read(batch_id), "inner").select(*_LEADER)
+                contenders = contenders.union(materialize(successors))
+        self.answer.publish(rows_at_maximum(contenders, "height", ["category"]).select(*_LEADER).distinct(), batch_id)
+
+
+def _fallen_records(leaders: DataFrame, contenders: DataFrame) -> DataFrame:
+    """The categories in which no contender reaches the height of the last leaders."""
+    heights = leaders.withColumnRenamed("height", "record").unionByName(contenders, allowMissingColumns=True)
+    compared = heights.groupBy("category").agg(F.max("record").alias("record"), F.max("height").alias("best"))
+    return compared.where("record IS NOT NULL AND (best IS NULL OR best < record)").select("category")
 
 
 def stream_move_frequency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +84,8 @@ class MoveFrequency(_Standing):
 
     def transform(self, log: DataFrame) -> DataFrame:
         versions = _versions(log, "is_default", terms.MOVE_NAMES, terms.MOVE_METHODS)
-        return versions.select("url", *EVENT_ORDER, F.when(F.col("is_default"), terms.level_up_names()).alias("learned"))
+        learned = F.when(F.col("is_default"), terms.level_up_names())
+        return versions.select("url", *EVENT_ORDER, learned.alias("learned"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.entities.upsert(batch, batch_id)

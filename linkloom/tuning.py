@@ -7,15 +7,26 @@ import re
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.linkloom.rowsPerTask"
+MATRIX_LIMIT = "spark.linkloom.maxMatrixBytes"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
+def _parse_bytes(setting: str) -> int:
+    size = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower())
+    if size is None:
+        raise ValueError(f"{setting!r} is not a size such as '64m'")
+    return int(size[1]) * 1024 ** _BYTE_UNITS.index(size[2])
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes a measured table may hold and still be broadcast; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+    return _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def matrix_limit(spark: SparkSession) -> int:
+    """The most bytes a model may take as a dense matrix in one process. Larger ones stay tables."""
+    return _parse_bytes(spark.conf.get(MATRIX_LIMIT, "64m"))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -28,7 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark) -> SparkSession:
-    """A session in which nothing fits a broadcast and a few rows make a hot key, so small tables take the large ways."""
+    """A session in which nothing fits a broadcast and a few rows make a hot key, as if the tables were huge."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -36,6 +36,7 @@ def cramped_spark(spark) -> SparkSession:
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set(tuning.ROWS_PER_TASK, "10")
+    session.conf.set(tuning.MATRIX_LIMIT, "0")
     return session
 
 

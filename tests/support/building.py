@@ -29,8 +29,8 @@ def link(kind: str, name: str | None) -> dict:
 
 def move(name: str | None, *methods: str) -> dict:
     details = [
-        {"level_learned_at": at, "move_learn_method": link("method", method), "version_group": link("version", f"v{at}")}
-        for at, method in enumerate(methods)
+        {"level_learned_at": at, "move_learn_method": link("method", way), "version_group": link("version", f"v{at}")}
+        for at, way in enumerate(methods)
     ]
     return {"move": link("move", name), "version_group_details": details}
 
@@ -61,7 +61,9 @@ def response(address: str, document: object, status: int | None = 200) -> dict:
 
 def index_page(kind: str, records: Sequence, first_ordinal: int = 0) -> dict:
     page_url = f"{BASE}/{kind}/?offset={first_ordinal}"
-    return {"page_url": page_url, "kind": kind, "first_ordinal": first_ordinal, "body": json.dumps({"results": records})}
+    return {
+        "page_url": page_url, "kind": kind, "first_ordinal": first_ordinal, "body": json.dumps({"results": records})
+    }
 
 
 def member_page(category_url: str, members: Sequence, offset: int = 0) -> dict:
@@ -69,7 +71,9 @@ def member_page(category_url: str, members: Sequence, offset: int = 0) -> dict:
     return {"page_url": page_url, "category_url": category_url, "body": json.dumps({"members": members})}
 
 
-def fetch(fetch_id: int, address: str, seconds: float, document: object = None, status: int | None = 200, **fields) -> dict:
+def fetch(
+    fetch_id: int, address: str, seconds: float, document: object = None, status: int | None = 200, **fields
+) -> dict:
     """A row of the fetch log, ``seconds`` after its start."""
     moment = START + timedelta(seconds=seconds)
     return {

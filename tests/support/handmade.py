@@ -37,7 +37,9 @@ _TREES = [
     node("ghost", node("mid", node("end1"), node("end2"))),
 ]
 
-_STRONG_AGAINST = {"frost": "leaf stone", "flame": "leaf frost", "leaf": "stone mist", "stone": "flame stone", "plain": ""}
+_STRONG_AGAINST = {
+    "frost": "leaf stone", "flame": "leaf frost", "leaf": "stone mist", "stone": "flame stone", "plain": ""
+}
 
 
 def tables() -> dict[str, list[dict]]:

@@ -17,7 +17,7 @@ import pytest
 from pyspark import cloudpickle
 
 from linkloom.plans import crawling, listings, questions
-from linkloom.sources.http import HttpSource, Reply, http_get
+from linkloom.sources.http import Client, HttpSource, Reply, http_get
 from linkloom.sources.pages import discover_pages
 from linkloom.sources.responses import ResponseStore
 from tests.support import handmade
@@ -51,6 +51,9 @@ class Service:
             return Reply(200, json.dumps({key: records[offset : offset + limit]}))
         return Reply(200, self.documents[address]) if address in self.documents else Reply(404, "not found")
 
+    def source(self, **limits) -> HttpSource:
+        return HttpSource(Client(BASE, backoff=0, transport=self), **limits)
+
     def requests(self) -> Counter:
         return Counter(line.split()[0] for line in self.journal.read_text().splitlines())
 
@@ -83,20 +86,20 @@ def test_only_transient_failures_are_retried_and_not_forever(script, outcome):
             raise reply
         return reply
 
-    assert HttpSource(BASE, timeout=2, backoff=0, transport=transport).request(url("entity", 1)) == outcome
+    assert Client(BASE, timeout=2, backoff=0, transport=transport).request(url("entity", 1)) == outcome
     assert replies == []
 
 
 def test_pauses_grow_and_respect_the_service(monkeypatch):
     pauses, replies = [], [Reply(500, ""), Reply(500, ""), Reply(429, "", retry_after=30), Reply(500, "")]
     monkeypatch.setattr("linkloom.sources.http.sleep", pauses.append)
-    HttpSource(BASE, attempts=4, backoff=1, transport=lambda *_: replies.pop(0)).request(url("entity", 1))
+    Client(BASE, attempts=4, backoff=1, transport=lambda *_: replies.pop(0)).request(url("entity", 1))
     assert 1 <= pauses[0] <= 1.5 and 2 <= pauses[1] <= 3 and pauses[2:] == [30]
 
 
 @pytest.mark.parametrize("address", ["file:///etc/hosts", "https://catalog.example.other.example/v2/", "nonsense"])
 def test_links_that_leave_the_service_are_refused(address):
-    status, _, error = HttpSource(BASE, transport=lambda *_: pytest.fail("requested")).request(address)
+    status, _, error = Client(BASE, transport=lambda *_: pytest.fail("requested")).request(address)
     assert status is None and error.startswith("refused")
 
 
@@ -111,7 +114,7 @@ def test_an_error_status_is_a_reply(monkeypatch):
 def test_requests_at_once_are_limited(spark, tmp_path):
     service = Service(tmp_path / "journal", delay=0.05)
     urls = spark.createDataFrame([(url("entity", n),) for n in range(60)], "url string")
-    responses = HttpSource(BASE, tasks=2, threads=3, transport=service).fetch(urls)
+    responses = service.source(tasks=2, threads=3).fetch(urls)
     assert responses.count() == responses.where("status = 404").count() == service.requests().total() == 60
 
     spans = [tuple(map(float, line.split()[1:])) for line in service.journal.read_text().splitlines()]
@@ -123,7 +126,7 @@ def test_each_distinct_url_is_requested_once_ever(spark, tmp_path):
     records = [{"url": url("entity", n)} for n in (1, 2, 1)] + [{"url": None}]
     data_dir = write_catalog(tmp_path / "crawl", index_pages=[index_page("entity", records)])
     for _ in range(2):
-        fetched = listings.url_fetch(spark, data_dir, f"{tmp_path}/out", source=HttpSource(BASE, transport=service))
+        fetched = listings.url_fetch(spark, data_dir, f"{tmp_path}/out", source=service.source())
         assert tuples(fetched.select("ordinal", "outcome")) == [(0, "ok"), (1, "failed"), (2, "ok"), (3, "no_url")]
     assert service.requests() == {url("entity", 1): 1, url("entity", 2): 1}
 
@@ -132,14 +135,14 @@ def test_a_category_in_either_slot_is_requested_once(spark, tmp_path):
     entities = [entity(1, types=["leaf", "frost"]), entity(2, types=["frost"]), entity(3)]
     data_dir = write_catalog(tmp_path / "crawl", entity_docs=[response(row["url"], row) for row in entities])
     service = handmade_service(tmp_path)
-    fetched = listings.nullable_link_fetch(spark, data_dir, source=HttpSource(BASE, transport=service))
+    fetched = listings.nullable_link_fetch(spark, data_dir, source=service.source())
     assert tuples(fetched.select("category_1", "category_2")) == [(None, None), ("frost", None), ("leaf", "frost")]
     assert service.requests() == {url("category", "leaf"): 1, url("category", "frost"): 1}
 
 
 def test_only_the_chosen_categorys_members_are_requested(spark, handmade_dir, tmp_path):
     service = handmade_service(tmp_path)
-    source = HttpSource(BASE, transport=service)
+    source = service.source()
     answer = questions.category_max_experience(spark, handmade_dir, url("category", "plain"), source=source)
     assert tuples(answer) == [("end1", 200)]
     assert service.requests() == {url("entity", 1): 1, url("entity", 14): 1}
@@ -147,7 +150,7 @@ def test_only_the_chosen_categorys_members_are_requested(spark, handmade_dir, tm
 
 def test_a_stopped_store_keeps_its_finished_instalments(spark, tmp_path):
     service = Service(tmp_path / "journal")
-    source, calls = HttpSource(BASE, transport=service), []
+    source, calls = service.source(), []
 
     class Stopping:
         def fetch(self, urls):
@@ -167,9 +170,11 @@ def test_pages_are_found_past_a_failure_and_up_to_the_end(spark, tmp_path):
     lengths = {"long": 59, "even": 16, "empty": 0}
     lists = {f"{BASE}/{name}/": ("results", list(range(length))) for name, length in lengths.items()}
     service = Service(tmp_path / "journal", lists=lists, broken=(f"{BASE}/long/?offset=14&limit=2",))
-    collections = spark.createDataFrame([(address,) for address in [*lists, f"{BASE}/unknown/"]], "collection_url string")
+    collections = spark.createDataFrame(
+        [(address,) for address in [*lists, f"{BASE}/unknown/"]], "collection_url string"
+    )
 
-    pages = discover_pages(collections, HttpSource(BASE, backoff=0, transport=service), "results", page_size=2).collect()
+    pages = discover_pages(collections, service.source(), "results", page_size=2).collect()
     assert Counter(page.collection_url for page in pages) == {f"{BASE}/long/": 30, f"{BASE}/even/": 8}
     assert [page.page_url for page in pages if page.body is None] == list(service.broken)
 
@@ -177,7 +182,7 @@ def test_pages_are_found_past_a_failure_and_up_to_the_end(spark, tmp_path):
 def test_a_crawl_from_the_base_url_answers_like_the_recorded_one(spark, handmade_dir, tmp_path):
     service, snapshot = handmade_service(tmp_path), f"{tmp_path}/snapshot"
     for _ in range(2):
-        manifest = crawling.crawl_service(spark, HttpSource(BASE, transport=service), snapshot, page_size=4)
+        manifest = crawling.crawl_service(spark, service.source(), snapshot, page_size=4)
         assert tuples(manifest.groupBy("kind").count()) == [("category", 5), ("chain", 4), ("entity", 15)]
     assert set(service.requests().values()) == {1}
 

@@ -21,7 +21,9 @@ def assert_learners_are_close(spark, data_dir: str) -> None:
         data_dir,
     )
     found = {(row.move, row.method): row for row in moves.approx_move_learners(spark, data_dir).collect()}
-    assert {key: row.n_details for key, row in found.items()} == {(row["move"], row["method"]): row["n"] for row in exact}
+    assert {key: row.n_details for key, row in found.items()} == {
+        (row["move"], row["method"]): row["n"] for row in exact
+    }
     for row in exact:
         assert found[row["move"], row["method"]].n_species == pytest.approx(row["species"], rel=0.05)
 
@@ -54,7 +56,9 @@ def test_measure_quantiles(spark, data_dir):
 
 
 def test_hot_urls(spark, data_dir):
-    counts = {row["url"]: row["n"] for row in run_terms("SELECT url, count(*) AS n FROM fetch_log GROUP BY url", data_dir)}
+    counts = {
+        row["url"]: row["n"] for row in run_terms("SELECT url, count(*) AS n FROM fetch_log GROUP BY url", data_dir)
+    }
     total = sum(counts.values())
     found = refreshes.approx_hot_urls(spark, data_dir).collect()
     assert {url for url, n in counts.items() if n >= 0.01 * total} <= {row.url for row in found}

@@ -51,7 +51,11 @@ def test_the_first_greatest_column_is_named(any_spark):
     [
         ("int", len, [1, 0]),
         ("array<int>", list, [[7], []]),
-        ("n int, kept array<int>", lambda kept: {"n": len(kept), "kept": kept}, [{"n": 1, "kept": [7]}, {"n": 0, "kept": []}]),
+        (
+            "n int, kept array<int>",
+            lambda kept: {"n": len(kept), "kept": kept},
+            [{"n": 1, "kept": [7]}, {"n": 0, "kept": []}],
+        ),
     ],
 )
 def test_a_rule_carries_settings_and_returns_any_declared_type(spark, result_type, shape, results):

@@ -54,9 +54,15 @@ def test_connected_components(spark, shape):
     assert {(a, b) for a in labels for b in labels if a != b and labels[a] == labels[b]} == connected
 
 
+def test_a_very_long_path_is_one_component(spark):
+    labels = connected_components(spark.range(200_000).selectExpr("id AS src", "id + 1 AS dst"))
+    assert tuples(labels.groupBy("component").count().select("count")) == [(200_001,)]
+
+
 def test_a_tree_far_deeper_than_any_schema_is_walked_whole(spark, tmp_path):
     depth = 1200
-    body = '{"chain":' + "".join(f'{{"species":{{"name":"s{n}"}},"evolves_to":[' for n in range(depth)) + "]}" * depth + "}"
+    openings = "".join(f'{{"species":{{"name":"s{n}"}},"evolves_to":[' for n in range(depth))
+    body = '{"chain":' + openings + "]}" * depth + "}"
     edges = lineages.tree_edges(spark, write_catalog(tmp_path, chain_docs=[{"url": "u", "status": 200, "body": body}]))
     assert tuples(edges.select("depth", "src", "dst")) == [(n, f"s{n - 1}", f"s{n}") for n in range(1, depth)]
 

@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement returns exactly its rows."""
+"""Every job that has a SQL statement returns exactly its rows, and by a plan that could run at any size."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 from linkloom import plain_sql
 from linkloom.jobs import all_jobs
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import assert_scalable, inspecting_intermediates
 
 STATEMENTS = plain_sql.statements()
 
@@ -27,13 +28,16 @@ def comparisons(request):
     jobs = all_jobs()
 
     def compare(name: str) -> None:
-        assert_same_rows(jobs[name](session, data_dir), run_sql(STATEMENTS[name], data_dir))
+        rows = jobs[name](session, data_dir)
+        assert_scalable(rows)
+        assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
 
     selected = (getattr(item, "callspec", None) for item in request.session.items)
     names = [call.params["name"] for call in selected if call and call.params.get("comparisons") == request.param]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with inspecting_intermediates(assert_scalable):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -112,18 +112,25 @@ def test_numbers_keep_their_spelling(spark):
     assert evaluate(spark, texts, text_as_written(F.col("text"), "size", decoded)) == spellings
 
 
-def test_top_level_values_are_told_apart(spark):
-    text = r'{"a": 1, "a": "12", "b": 1.0, "c": 9223372036854775808, "d": "[", "e": ["x"], "f\" ": {}, "": null, "g": true}'
-    (values,) = evaluate(spark, [text], top_level_values(F.col("text")))
-    assert [tuple(value.values()) for value in values] == [
-        ("a", "string", None),
-        ("b", "number", None),
-        ("c", "number", None),
-        ("d", "string", None),
-        ("e", "array", '["x"]'),
-        ('f" ', "object", "{}"),
-        ("", "null", None),
-        ("g", "boolean", None),
+@pytest.mark.parametrize(
+    "inner", ["{}", '{"twice": 1, "twice": 2}', '{"deep": ' + "[" * 900 + "]" * 900 + "}"], ids=len
+)
+def test_top_level_values_are_told_apart(spark, inner):
+    members = r'"a": 1, "a": "12", "b": 1.0, "c": 9223372036854775808, "d": "[", "e": ["x"], "f\"": -7, "": null'
+    texts = [f'{{{members}, "g": true, "h": {inner}}}', f"{{{members}"]
+    typed = F.transform(top_level_values(F.col("text")), lambda value: value.dropFields("value"))
+    whole, cut_off = evaluate(spark, texts, typed)
+    assert cut_off is None
+    assert [tuple(value.values()) for value in whole] == [
+        ("a", "string"),
+        ("b", "number"),
+        ("c", "number"),
+        ("d", "string"),
+        ("e", "array"),
+        ('f"', "integer"),
+        ("", "null"),
+        ("g", "boolean"),
+        ("h", "object"),
     ]
 
 

@@ -95,13 +95,17 @@ def test_rare_vectors_get_clusters_of_their_own(spark, n_distinct):
 
 
 def test_clusters_do_not_depend_on_partitioning(spark):
-    rows = spark.createDataFrame(enumerate(np.random.default_rng(0).random((400, 2)).tolist()), "id int, vector array<double>")
+    rows = spark.createDataFrame(
+        enumerate(np.random.default_rng(0).random((400, 2)).tolist()), "id int, vector array<double>"
+    )
     one, other = (tuples(k_means(rows.repartition(n), k=4, width=2).select("id", "cluster")) for n in (1, 5))
     assert one == other
 
 
 def test_category_classifier_is_naive_bayes_on_the_rows_not_held_out(any_spark, data_dir):
-    entities = run_terms("SELECT id, type_names[1] AS label, list_distinct(move_names) AS moves FROM stored_entities", data_dir)
+    entities = run_terms(
+        "SELECT id, type_names[1] AS label, list_distinct(move_names) AS moves FROM stored_entities", data_dir
+    )
     moves = {row["id"]: row["moves"] for row in entities if row["moves"]}
     predictions, report = models.classify_categories(read_table(any_spark, data_dir, "entities"))
     rows = predictions.collect()
@@ -115,7 +119,9 @@ def test_category_classifier_is_naive_bayes_on_the_rows_not_held_out(any_spark,
     sizes = {label: counts[label].total() + vocabulary for label in priors}
 
     def score(label: str, number: int) -> float:
-        return math.log(priors[label]) + sum(math.log((counts[label][name] + 1) / sizes[label]) for name in moves[number])
+        return math.log(priors[label]) + sum(
+            math.log((counts[label][name] + 1) / sizes[label]) for name in moves[number]
+        )
 
     assert all(score(row.predicted, row.id) > max(score(label, row.id) for label in priors) - 1e-6 for row in rows)
     held_out = [row for row in rows if row.held_out]
@@ -151,12 +157,16 @@ def test_move_suggestions(spark, data_dir):
 
 
 def test_suggestions_are_the_same_when_the_model_is_too_large_to_broadcast(spark, cramped_spark, awkward_dir):
-    broadcast, joined = (tuples(models.move_suggestions(session, awkward_dir, k=3)) for session in (spark, cramped_spark))
+    broadcast, joined = (
+        tuples(models.move_suggestions(session, awkward_dir, k=3)) for session in (spark, cramped_spark)
+    )
     assert broadcast and broadcast == joined
 
 
 def test_hidden_moves_leave_no_trace_in_the_suggestions(spark, sample_dir):
-    entities = read_table(spark, sample_dir, "entities").where("size(array_distinct(array_compact(moves.move.name))) >= 4")
+    entities = read_table(spark, sample_dir, "entities").where(
+        "size(array_distinct(array_compact(moves.move.name))) >= 4"
+    )
 
     def suggestions(hidden_name):
         last = F.get("moves", 0).withField("move", F.struct(hidden_name.alias("name"), F.lit("").alias("url")))

@@ -18,7 +18,9 @@ from tests.support.compare import tuples
 
 def test_ranks_hold_across_slices_when_most_rows_tie(cramped_spark):
     draw = random.Random(0)
-    rows = cramped_spark.createDataFrame([(n, draw.choice([5, 5, 5, 5, 1, 9, None])) for n in range(400)], "id int, x int")
+    rows = cramped_spark.createDataFrame(
+        [(n, draw.choice([5, 5, 5, 5, 1, 9, None])) for n in range(400)], "id int, x int"
+    )
     expected = rows.withColumns(
         {
             "position": F.row_number().over(Window.orderBy(F.desc("x"), "id")),
@@ -51,8 +53,9 @@ def test_medians_are_exact_within_and_between_bands(any_spark):
 
 @pytest.mark.parametrize("order", ["id", "value", "hash(id)"])
 def test_heavy_hitters_keep_their_bounds_in_any_order(spark, order):
-    value = "CASE WHEN id < 60000 THEN 'third' WHEN id < 80000 THEN 'edge' || id % 10 WHEN id < 89990 THEN 'low' || id % 10"
-    rows = spark.range(200_000).withColumn("value", F.expr(f"{value} ELSE 'rare' || id END"))
+    value = """CASE WHEN id < 60000 THEN 'third' WHEN id < 80000 THEN 'edge' || (id % 10)
+        WHEN id < 89990 THEN 'low' || (id % 10) ELSE 'rare' || id END"""
+    rows = spark.range(200_000).withColumn("value", F.expr(value))
     truth = Counter({"third": 60_000, **{f"edge{n}": 2_000 for n in range(10)}})
     found = heavy_hitters(rows.repartitionByRange(7, F.expr(order)), "value", 0.01).collect()
     assert {row.value for row in found} == set(truth)

@@ -46,11 +46,17 @@ def test_the_move_seen_first_wins_a_tie(spark, handmade_dir):
     assert tuples(questions.most_learned_move(spark, handmade_dir)) == [("zap", 3)]
 
 
+def test_moves_can_be_counted_once_per_learner(spark, handmade_dir):
+    assert tuples(questions.most_learned_move(spark, handmade_dir, per_entity=True)) == [("bump", 2)]
+
+
 def test_a_tie_between_overlapping_pages_goes_by_place_in_the_move_list(spark, tmp_path):
     late = entity(1, "late", moves=[move("other", "scroll"), move("a", "level-up")])
     early = entity(2, "early", moves=[move("b", "level-up")])
     pages = [{**index_page("entity", [row]), "page_url": row["name"]} for row in (late, early)]
-    data_dir = write_catalog(tmp_path, index_pages=pages, entity_docs=[response(row["url"], row) for row in (late, early)])
+    data_dir = write_catalog(
+        tmp_path, index_pages=pages, entity_docs=[response(row["url"], row) for row in (late, early)]
+    )
     assert tuples(questions.most_learned_move(spark, data_dir)) == [("b", 1)]
 
 
@@ -118,7 +124,9 @@ def expected_summary(data_dir: str) -> Counter:
     return Counter(
         row
         for job, question in publishing.QUESTIONS.items()
-        for row in tuples(run_sql(f"SELECT '{job}', {question.label}, {question.value} FROM ({statements[job]})", data_dir))
+        for row in tuples(
+            run_sql(f"SELECT '{job}', {question.label}, {question.value} FROM ({statements[job]})", data_dir)
+        )
     )
 
 
@@ -127,7 +135,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_work(spark, awkward_dir,
         return crawl.spark.range(1).selectExpr("CAST(raise_error('stopped') AS STRING) AS move")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setitem(publishing.QUESTIONS, "most_learned_move", publishing.Question(stop, "move", "0"))
+        patch.setitem(publishing.QUESTIONS, "most_learned_move", publishing.Question(stop, ["entity"], "move", "0"))
         publishing.answer_all_questions(spark, awkward_dir, str(tmp_path))
 
     resumed = publishing.answer_all_questions(spark, awkward_dir, str(tmp_path))
@@ -138,7 +146,9 @@ def test_a_stopped_run_resumes_without_redoing_finished_work(spark, awkward_dir,
 
 def test_empty_answers_are_published_too(spark, empty_dir, tmp_path):
     for _ in range(2):
-        assert tuples(publishing.answer_all_questions(spark, empty_dir, str(tmp_path))) == [("branching_chain_count", None, 0)]
+        assert tuples(
+            publishing.answer_all_questions(spark, empty_dir, str(tmp_path))
+        ) == [("branching_chain_count", None, 0)]
     assert {path.name for path in (tmp_path / "answers").iterdir()} == set(publishing.QUESTIONS)
 
 

@@ -34,7 +34,9 @@ def test_skyline_of_groups_larger_than_a_block(spark, draw):
     expected = np.flatnonzero(~(at_least & (vectors[:, None] < vectors).any(axis=2)).any(axis=1))
 
     rows = points(spark, vectors).selectExpr("*", "least(id % 5, 2) AS kind")
-    assert [number for (number,) in tuples(skyline(rows, "kind", "vector", 3, block_rows=60).select("id"))] == list(expected)
+    assert [
+        number for (number,) in tuples(skyline(rows, "kind", "vector", 3, block_rows=60).select("id"))
+    ] == list(expected)
 
 
 def assert_nearly_nearest(found, ids: np.ndarray, vectors: np.ndarray, k: int = 5) -> None:

@@ -35,7 +35,9 @@ def test_a_write_that_stops_leaves_the_old_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.publish(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.publish(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped"))))
+        table.publish(
+            spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped")))
+        )
     assert table.read().count() == 3
     table.publish(spark.range(5))
     assert (table.read().count(), table.read_all().count()) == (5, 8)
@@ -62,8 +64,12 @@ def test_a_rerun_replaces_table_and_quarantine_and_a_strict_run_neither(spark, t
 
     load = Load.of(VersionedTable(spark, output_dir).read())
     assert load.documents.drop("url").schema == schemas.ENTITY
-    assert [row.moves[0].version_group_details[0].move_learn_method.name for row in load.documents.collect()] == ["scroll"]
-    assert tuples(load.quarantine) == [("busy", "failed", 503, "{}", None), ("cut", "malformed", 200, CUT_OFF["body"], None)]
+    assert [
+        row.moves[0].version_group_details[0].move_learn_method.name for row in load.documents.collect()
+    ] == ["scroll"]
+    assert tuples(load.quarantine) == [
+        ("busy", "failed", 503, "{}", None), ("cut", "malformed", 200, CUT_OFF["body"], None)
+    ]
 
 
 def test_a_strict_load_of_good_responses_succeeds(spark, handmade_dir):
@@ -89,7 +95,9 @@ def test_merging_a_log_twice_changes_nothing_more(spark, tmp_path):
     for _ in range(2):
         snapshots.snapshot_upsert(spark, data_dir, f"{tmp_path}/out")
         merged = VersionedTable(spark, f"{tmp_path}/out/entities").read()
-        assert tuples(merged.select("id", "ordinal", "name", "sort_order", F.col("moves.move.name").alias("moves"))) == [
+        assert tuples(
+            merged.select("id", "ordinal", "name", "sort_order", F.col("moves.move.name").alias("moves"))
+        ) == [
             (1, 1, "new", None, ["zap"]),
             (3, 3, "old", None, []),
             (4, None, "added", 9, []),
@@ -120,7 +128,9 @@ def test_documents_become_a_table_with_the_inferred_schema(spark, tmp_path):
         {"size": 1, "Size": "big", "parts": [{"VOID": 1, "odd `OBJECT` key": None}], "none": None},
         {"size": 2.5, "Size": 3, "parts": [{"VOID": 1.5, "more": {"deep": [True]}}]},
     ]
-    data_dir = write_catalog(tmp_path, entity_docs=[response(str(at), document) for at, document in enumerate(documents)])
+    data_dir = write_catalog(
+        tmp_path, entity_docs=[response(str(at), document) for at, document in enumerate(documents)]
+    )
     decoding.records_inferred(spark, data_dir, view="inferred_in_test")
     table = spark.table("inferred_in_test")
     assert dict(table.dtypes) == {
