@@ -51,13 +51,14 @@ class Service:
             return Reply(200, json.dumps({key: records[offset : offset + limit]}))
         return Reply(200, self.documents[address]) if address in self.documents else Reply(404, "not found")
 
-    def source(self, **limits) -> HttpSource:
-        return HttpSource(Client(BASE, backoff=0, transport=self), **limits)
-
     def requests(self) -> Counter:
         return Counter(line.split()[0] for line in self.journal.read_text().splitlines())
 
 
+def source_of(service: Service, **limits) -> HttpSource:
+    return HttpSource(Client(BASE, backoff=0, transport=service), **limits)
+
+
 def handmade_service(folder: Path) -> Service:
     tables = handmade.tables()
     documents = {row["url"]: row["body"] for kind in ("entity", "chain", "category") for row in tables[f"{kind}_docs"]}
@@ -114,7 +115,7 @@ def test_an_error_status_is_a_reply(monkeypatch):
 def test_requests_at_once_are_limited(spark, tmp_path):
     service = Service(tmp_path / "journal", delay=0.05)
     urls = spark.createDataFrame([(url("entity", n),) for n in range(60)], "url string")
-    responses = service.source(tasks=2, threads=3).fetch(urls)
+    responses = source_of(service, tasks=2, threads=3).fetch(urls)
     assert responses.count() == responses.where("status = 404").count() == service.requests().total() == 60
 
     spans = [tuple(map(float, line.split()[1:])) for line in service.journal.read_text().splitlines()]
@@ -126,7 +127,7 @@ def test_each_distinct_url_is_requested_once_ever(spark, tmp_path):
     records = [{"url": url("entity", n)} for n in (1, 2, 1)] + [{"url": None}]
     data_dir = write_catalog(tmp_path / "crawl", index_pages=[index_page("entity", records)])
     for _ in range(2):
-        fetched = listings.url_fetch(spark, data_dir, f"{tmp_path}/out", source=service.source())
+        fetched = listings.url_fetch(spark, data_dir, f"{tmp_path}/out", source=source_of(service))
         assert tuples(fetched.select("ordinal", "outcome")) == [(0, "ok"), (1, "failed"), (2, "ok"), (3, "no_url")]
     assert service.requests() == {url("entity", 1): 1, url("entity", 2): 1}
 
@@ -135,14 +136,14 @@ def test_a_category_in_either_slot_is_requested_once(spark, tmp_path):
     entities = [entity(1, types=["leaf", "frost"]), entity(2, types=["frost"]), entity(3)]
     data_dir = write_catalog(tmp_path / "crawl", entity_docs=[response(row["url"], row) for row in entities])
     service = handmade_service(tmp_path)
-    fetched = listings.nullable_link_fetch(spark, data_dir, source=service.source())
+    fetched = listings.nullable_link_fetch(spark, data_dir, source=source_of(service))
     assert tuples(fetched.select("category_1", "category_2")) == [(None, None), ("frost", None), ("leaf", "frost")]
     assert service.requests() == {url("category", "leaf"): 1, url("category", "frost"): 1}
 
 
 def test_only_the_chosen_categorys_members_are_requested(spark, handmade_dir, tmp_path):
     service = handmade_service(tmp_path)
-    source = service.source()
+    source = source_of(service)
     answer = questions.category_max_experience(spark, handmade_dir, url("category", "plain"), source=source)
     assert tuples(answer) == [("end1", 200)]
     assert service.requests() == {url("entity", 1): 1, url("entity", 14): 1}
@@ -150,7 +151,7 @@ def test_only_the_chosen_categorys_members_are_requested(spark, handmade_dir, tm
 
 def test_a_stopped_store_keeps_its_finished_instalments(spark, tmp_path):
     service = Service(tmp_path / "journal")
-    source, calls = service.source(), []
+    source, calls = source_of(service), []
 
     class Stopping:
         def fetch(self, urls):
@@ -174,7 +175,7 @@ def test_pages_are_found_past_a_failure_and_up_to_the_end(spark, tmp_path):
         [(address,) for address in [*lists, f"{BASE}/unknown/"]], "collection_url string"
     )
 
-    pages = discover_pages(collections, service.source(), "results", page_size=2).collect()
+    pages = discover_pages(collections, source_of(service), "results", page_size=2).collect()
     assert Counter(page.collection_url for page in pages) == {f"{BASE}/long/": 30, f"{BASE}/even/": 8}
     assert [page.page_url for page in pages if page.body is None] == list(service.broken)
 
@@ -182,7 +183,7 @@ def test_pages_are_found_past_a_failure_and_up_to_the_end(spark, tmp_path):
 def test_a_crawl_from_the_base_url_answers_like_the_recorded_one(spark, handmade_dir, tmp_path):
     service, snapshot = handmade_service(tmp_path), f"{tmp_path}/snapshot"
     for _ in range(2):
-        manifest = crawling.crawl_service(spark, service.source(), snapshot, page_size=4)
+        manifest = crawling.crawl_service(spark, source_of(service), snapshot, page_size=4)
         assert tuples(manifest.groupBy("kind").count()) == [("category", 5), ("chain", 4), ("entity", 15)]
     assert set(service.requests().values()) == {1}
 
