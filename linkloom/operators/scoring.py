@@ -38,7 +38,7 @@ def naive_bayes_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFram
     An item never seen with a label needs no row: every item pays the label's price for an unseen item, and seen ones
     earn the difference back.
     """
-    seen = examples.select(F.explode("features").alias("feature"), F.col("label").alias("target"))
+    seen = examples.select(F.explode_outer("features").alias("feature"), F.col("label").alias("target"))
     counts = materialize(seen.groupBy("feature", "target").agg(F.count("*").alias("n")))
     vocabulary = counts.where(~F.col("feature").isin(_PRIOR, _ANY_ITEM)).agg(F.count_distinct("feature")).scalar()
     weight = (

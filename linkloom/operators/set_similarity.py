@@ -30,8 +30,7 @@ def similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
-    keyed = rows.where(F.size("items") > 0).withColumn("set", F.unhex(F.md5(F.to_json("items"))))
-    keyed = materialize(keyed)
+    keyed = materialize(rows.withColumn("set", F.unhex(F.md5(F.to_json("items"))))).where(F.size("items") > 0)
     sets = materialize(_rarest_first(keyed))
 
     signed = _signatures(sets.select("set", "tokens"), threshold)

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkloom.functions.arrays import array_length, field_at, flatten_pluck, nested_length, or_empty, pluck_or_empty
+from linkloom.functions.arrays import array_length, field_at, flatten_pluck, nested_length, or_empty
+from linkloom.functions.json_text import is_json_object
 
 _NODE = pa.struct([("position", pa.int32()), ("label", pa.string()), ("n_children", pa.int32())])
 _WALKED = pa.schema([("tree", pa.string()), ("trail", pa.list_(_NODE))])
 _NODES_PER_BATCH = 2048
+_SURELY_SHALLOW_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class TreeLayout:
             field_at(F.col(root), self.label).alias("_root"),
             broods.alias("_broods"),
             flatten_pluck(broods, self.label).alias("_grandchildren"),
-            pluck_or_empty(children, self.label).alias("_children"),
+            field_at(children, self.label).alias("_children"),
         ).select("*", F.posexplode("_children").alias("_at", "_child"))
 
         # Place 0 stands for the child itself; its own children follow those of its elder siblings.
@@ -96,7 +98,7 @@ class TreeLayout:
         )
 
     def walk_json(self, documents: DataFrame, id_column: str, text_column: str, root: str) -> DataFrame:
-        """One row per node of the tree under the key ``root`` of each valid JSON object, however deep it is.
+        """One row per node of the tree under the key ``root`` of each valid JSON object, thousands of levels deep.
 
         Rows hold ``id_column``, ``path`` (child positions joined with dots), ``depth``, ``label``, ``parent`` (its
         label), ``n_children`` and the ``trail`` of nodes from the root down to this one. Spark has no recursive type
@@ -110,7 +112,9 @@ class TreeLayout:
                 while chunk := list(islice(nodes, _NODES_PER_BATCH)):
                     yield pa.record_batch(list(zip(*chunk)), schema=_WALKED)
 
-        walked = documents.select(id_column, text_column).mapInArrow(walk, from_arrow_schema(_WALKED))
+        # Junk that is long enough to nest beyond Python's parser is weeded out first, so that it cannot fail the job.
+        plausible = (F.octet_length(text_column) < _SURELY_SHALLOW_BYTES) | is_json_object(F.col(text_column))
+        walked = documents.where(plausible).select(id_column, text_column).mapInArrow(walk, from_arrow_schema(_WALKED))
         trail = F.col("trail")
         depth = F.size(trail) - 1
         return walked.select(

@@ -25,8 +25,7 @@ def records_inferred(spark: SparkSession, data_dir: str, view: str = "inferred_e
     """
     responses = read_table(spark, data_dir, "entity_docs")
     fields = materialize(inference.infer_fields(responses.where(is_ok()), "body"))
-    documents = inference.as_table(responses.where(is_readable()), "body", inference.inferred_schema(fields))
-    documents.createOrReplaceTempView(view)
+    inference.as_table(responses.where(is_readable()), "body", fields).createOrReplaceTempView(view)
     return fields.select("field", "inferred_type", "n_values")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import MapType, StructType
 
 from linkloom import schemas
 from linkloom.functions.arrays import array_length
+from linkloom.functions.binding import with_column_once
 from linkloom.functions.json_text import distinct_entries
 from linkloom.operators.joins import lookup
 from linkloom.plans import terms
@@ -46,7 +47,7 @@ def records_as_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of every listing record with its value as text, so that undeclared keys show up too."""
     text_map = MapType(schemas.STRING, schemas.STRING)
     records = listing_records(read_table(spark, data_dir, "index_pages"), record_type=text_map)
-    records = records.withColumn("record", F.map_from_entries(distinct_entries(F.col("record"))))
+    records = with_column_once(records, "record", F.map_from_entries(distinct_entries(F.col("record"))))
     return records.select(
         "page_url",
         "ordinal",

@@ -129,8 +129,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(value["field"].alias("field"), json_type.alias("json_type"))
 
     log = read_table(spark, data_dir, "fetch_log").where(is_ok())
-    shape = F.transform(top_level_values(F.col("body")), field_and_type)
-    fetches = log.select("kind", "url", *EVENT_ORDER, shape.alias("shape")).distinct()
+    shaped = with_column_once(log, "shape", F.transform(top_level_values(F.col("body")), field_and_type))
+    fetches = shaped.select("kind", "url", *EVENT_ORDER, "shape").distinct()
     per_url = fetches.groupBy("kind", "url", "shape").agg(
         F.count("*").alias("n"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
     )

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from linkloom.functions.json_text import STRICT_OPTIONS, top_level_values
 
@@ -44,26 +44,22 @@ def infer_fields(rows: DataFrame, text_column: str) -> DataFrame:
     return fields.select("field", inferred_type.alias("inferred_type"), "n_values", "nested_type")
 
 
-def inferred_schema(fields: DataFrame) -> StructType:
-    """The schema that the result of ``infer_fields`` describes."""
-    described = fields.orderBy("field").limit(_MOST_COLUMNS + 1).collect()
-    if len(described) > _MOST_COLUMNS:
-        raise ValueError(f"the objects have over {_MOST_COLUMNS} different keys; read them as maps instead")
-    schema = StructType()
-    for row in described:
-        schema.add(row.field, _FLAT_TYPES.get(row.inferred_type) or _nested_type(row.nested_type))
-    return schema
+def as_table(rows: DataFrame, text_column: str, fields: DataFrame) -> DataFrame:
+    """The valid objects in ``text_column`` with one typed column for each of the ``fields`` from ``infer_fields``.
 
-
-def _nested_type(variant_type: str) -> ArrayType | StructType:
-    return DataType.fromDDL(_VARIANT_TYPE.sub(lambda match: _TABLE_SPELLING.get(match[1], match[0]), variant_type))
+    Names that differ only in case get trailing underscores. With too many fields for columns, the table has a single
+    column ``fields`` that maps each key to its value as text.
+    """
+    if fields.count() > _MOST_COLUMNS:
+        return rows.select(F.from_json(text_column, "map<string,string>", STRICT_OPTIONS).alias("fields"))
+    schema, names = StructType(), {}
+    for field, inferred_type, _, nested_type in sorted(fields.collect()):
+        schema.add(field, _FLAT_TYPES.get(inferred_type) or _nested_type(nested_type))
+        while field.lower() in names:
+            field += "_"
+        names[field.lower()] = field
+    return rows.select(F.inline(F.array(F.from_json(text_column, schema, STRICT_OPTIONS)))).toDF(*names.values())
 
 
-def as_table(rows: DataFrame, text_column: str, schema: StructType) -> DataFrame:
-    """The objects in ``text_column`` with one column per field. Names that differ only in case get underscores."""
-    names: dict[str, str] = {}
-    for name in schema.names:
-        while name.lower() in names:
-            name += "_"
-        names[name.lower()] = name
-    return rows.select(F.inline(F.array(F.from_json(text_column, schema, STRICT_OPTIONS)))).toDF(*names.values())
+def _nested_type(variant_type: str) -> DataType:
+    return DataType.fromDDL(_VARIANT_TYPE.sub(lambda match: _TABLE_SPELLING.get(match[1], match[0]), variant_type))

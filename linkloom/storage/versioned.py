@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,15 +27,21 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: StructType | None = None
+    _complete: set[str] = field(default_factory=set, init=False, repr=False)
 
     def versions(self) -> dict[int, str]:
         """The folder of every complete version, oldest first."""
         return {
             int(match[1]): f"{self.path}/{name}"
             for name in files.child_names(self.spark, self.path)
-            if (match := _VERSION_FOLDER.fullmatch(name)) and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+            if (match := _VERSION_FOLDER.fullmatch(name)) and self._is_complete(name)
         }
 
+    def _is_complete(self, name: str) -> bool:
+        if name not in self._complete and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            self._complete.add(name)
+        return name in self._complete
+
     def publish(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = (), rows_per_file: int = 0
     ) -> DataFrame:

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom import schemas
+from linkloom import schemas, tuning
 from linkloom.sources.tables import read_table, table_path
 from linkloom.storage import files
 from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import output_folder
 
 # The ids of all fetches ever seen outgrow any heap, so state goes to disk unless the session chose a store itself.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -75,41 +75,62 @@ class LogJob(ABC):
         """The answer as of the last stored batch."""
 
     def start(
-        self, log_dir: str, files_per_batch: int = _MOST_FILES_PER_BATCH, every: str | None = None
+        self,
+        log_dir: str,
+        files_per_batch: int = _MOST_FILES_PER_BATCH,
+        every: str | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
-        """Follow ``log_dir`` at the interval ``every``, such as ``"1 minute"``, or else until its files are used up."""
+        """Follow ``log_dir`` at the interval ``every``, such as ``"1 minute"``, or else until its files are used up.
+
+        The first start fixes the number of ``partitions`` of the job's state, by default that of any shuffle.
+        """
         rows = self.transform(read_log_stream(self.spark, log_dir, self.columns, files_per_batch))
         writer = rows.writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _state_settings(self.spark, partitions):
             return writer.start(checkpointLocation=f"{self.output_dir}/progress")
 
     def replay(self, data_dir: str) -> DataFrame:
         """Run the fetch log stored in ``data_dir`` through the job in several batches, and return the result."""
-        log, log_dir = read_table(self.spark, data_dir, "fetch_log", *self.columns), table_path(data_dir, "fetch_log")
-        if not files.is_folder(self.spark, log_dir):
-            log, log_dir = self._slice(log)
-        files_per_batch = min(max(math.ceil(len(log.inputFiles()) / _REPLAY_BATCHES), 1), _MOST_FILES_PER_BATCH)
-        self.start(log_dir, files_per_batch).awaitTermination()
+        log, path = read_table(self.spark, data_dir, "fetch_log", *self.columns), table_path(data_dir, "fetch_log")
+        if files.is_folder(self.spark, path):
+            query = self.start(path, _files_per_batch(log))
+        else:
+            query = self._start_on_slices(log)
+        query.awaitTermination()
         return self.result()
 
-    def _slice(self, log: DataFrame) -> tuple[DataFrame, str]:
-        """Copy a log that is one file into several, once, since a stream takes files whole."""
+    def _start_on_slices(self, log: DataFrame) -> StreamingQuery:
+        """A stream takes files whole, so a log that is one file is first copied into several. It cannot grow."""
+        n_rows = log.count()
         slices = VersionedTable(self.spark, f"{self.output_dir}/log", log.schema)
         if not slices.versions():
-            slices.publish(log, rows_per_file=math.ceil(log.count() / (_REPLAY_BATCHES * _SLICES_PER_BATCH)))
-        return slices.read(), slices.versions()[0]
+            slices.publish(log, rows_per_file=math.ceil(n_rows / (_REPLAY_BATCHES * _SLICES_PER_BATCH)))
+        needed = max(n_rows // tuning.rows_per_task(self.spark), self.spark.sparkContext.defaultParallelism)
+        partitions = min(needed, tuning.shuffle_partitions(self.spark))
+        return self.start(slices.versions()[0], _files_per_batch(slices.read()), partitions=partitions)
+
+
+def _files_per_batch(log: DataFrame) -> int:
+    return min(max(math.ceil(len(log.inputFiles()) / _REPLAY_BATCHES), 1), _MOST_FILES_PER_BATCH)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves unset. A query keeps the settings it was started with."""
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session for as long as it takes to start a query, which keeps the settings it started with."""
     with _STARTING:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

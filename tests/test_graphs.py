@@ -63,7 +63,9 @@ def test_a_tree_far_deeper_than_any_schema_is_walked_whole(spark, tmp_path):
     depth = 1200
     openings = "".join(f'{{"species":{{"name":"s{n}"}},"evolves_to":[' for n in range(depth))
     body = '{"chain":' + openings + "]}" * depth + "}"
-    edges = lineages.tree_edges(spark, write_catalog(tmp_path, chain_docs=[{"url": "u", "status": 200, "body": body}]))
+    # The endlessly opening body is junk made up for this test.
+    responses = [{"url": "deep", "status": 200, "body": body}, {"url": "junk", "status": 200, "body": "[" * 100_000}]
+    edges = lineages.tree_edges(spark, write_catalog(tmp_path, chain_docs=responses))
     assert tuples(edges.select("depth", "src", "dst")) == [(n, f"s{n - 1}", f"s{n}") for n in range(1, depth)]
 
 

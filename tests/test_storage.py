@@ -142,6 +142,13 @@ def test_documents_become_a_table_with_the_inferred_schema(spark, tmp_path):
     assert tuples(table.select("Size", "size_", "parts.VOID")) == [("3", 2.5, [1.5]), ("big", 1.0, [1.0])]
 
 
+def test_documents_with_too_many_keys_for_columns_become_maps(spark, tmp_path):
+    documents = [response(str(at), {f"key{at}-{n}": n for n in range(101)}) for at in range(100)]
+    fields = decoding.records_inferred(spark, write_catalog(tmp_path, entity_docs=documents), view="maps_in_test")
+    assert fields.count() == 10_100
+    assert spark.table("maps_in_test").dtypes == [("fields", "map<string,string>")]
+
+
 def test_a_listing_can_lie_anywhere_in_its_page(spark, tmp_path):
     page = {**index_page("entity", [], 40), "body": '{"data": {"rows": [{"rank": 7}, {"rank": "x"}]}}'}
     data_dir = write_catalog(tmp_path, index_pages=[page])
