@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[LookupTable] = []
     remaining, size = materialize_measured(_simple_undirected(edges), edges=F.count("*"))
     while size["edges"]:
-        merge = LookupTable(_lowest_neighbours(remaining, seed=len(merges)), ["node"])
+        merge = LookupTable(_merge_targets(remaining, len(merges)), ["node"])
         merges.append(merge)
         merged = join_link_lookup(remaining, ["src", "dst"], merge).select("component_1", "component_2")
         remaining, size = materialize_iteration(
@@ -46,10 +46,18 @@ def _simple_undirected(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name")) for end in ("src", "dst"))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("lowest"))
-    return offers.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
+def _merge_targets(edges: DataFrame, iteration: int) -> DataFrame:
+    """For each ``node``, the ``component`` it merges into: itself or a neighbour, whichever has the lowest hash."""
+    both_ways = edges.select(F.explode(F.create_map("src", "dst", "dst", "src")).alias("node", "neighbour"))
+    own, other = (
+        F.struct(F.xxhash64(name, F.lit(iteration)).alias("hash"), F.col(name).alias("name"))
+        for name in both_ways.columns
+    )
+    target = F.min(F.least(own, other))["name"]
+    if iteration % 2:
+        # Hashes only halve a star. Sending every leaf to its neighbour folds it at once, but would swap a lone pair.
+        target = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(target)
+    return both_ways.groupBy("node").agg(target.alias("component"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

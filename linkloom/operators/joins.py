@@ -97,16 +97,20 @@ def skew_safe_join(
     side of an outer join and keys with a small input but a huge output.
 
     Counting reads the keys of both sides once more, so pass stored or materialized rows; ``right_unique`` spares the
-    right side. Cells follow from a row's content, so a retried task sends its rows to the same place.
+    right side. Cells follow from a row's content, so a retried task sends its rows to the same place; keep a column
+    that tells repeated rows apart, or they all share one cell.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     keys = list(keys)
-    grids = _hot_key_grids(left, None if right_unique else right.dropna(subset=keys), keys)
+    right = right.dropna(subset=keys)
+    if how == "inner":
+        left = left.dropna(subset=keys)
+    grids = _hot_key_grids(left, None if right_unique else right, keys)
     if grids is None:
         return left.join(right, keys, how)
     left_cells = _place_on_grid(left, grids, keys, chosen="_grid_row", copied="_grid_column")
-    right_cells = _place_on_grid(right.dropna(subset=keys), grids, keys, chosen="_grid_column", copied="_grid_row")
+    right_cells = _place_on_grid(right, grids, keys, chosen="_grid_column", copied="_grid_row")
     matches = right_cells.drop("_grid_rows", "_grid_columns").withColumn("_matched", F.lit(True))
     joined = left_cells.join(matches, [*keys, "_grid_row", "_grid_column"], how)
     # A key gets several columns only if it has matches, so a copy that met an empty cell is not an unmatched row.

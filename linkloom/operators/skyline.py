@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom import tuning
 from linkloom.functions.scalars import row_total
 from linkloom.functions.vectors import to_matrix
 from linkloom.operators.joins import lookup, skew_safe_join
@@ -51,7 +52,9 @@ def _into_blocks(points: DataFrame, n_points: int, block_rows: int, seed: int) -
     else:
         sizes = points.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
         sized = lookup(points, sizes, ["group"])
-    return sized.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "vector"), F.col("n_blocks")))
+    blocked = sized.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "vector"), F.col("n_blocks")))
+    # Blocks are small in bytes but slow to thin, so adaptive execution must not merge them.
+    return blocked.repartition(2 * n_points // block_rows + 1, "group", "block")
 
 
 def _settle_between_blocks(points: DataFrame, width: int, n_blocks: int) -> DataFrame:
@@ -74,7 +77,9 @@ def _settle_between_blocks(points: DataFrame, width: int, n_blocks: int) -> Data
     seats = duels.select("group", "defender", "challenger", F.explode(F.lit([True, False])).alias("defends"))
     seats = seats.withColumn("block", F.when(F.col("defends"), F.col("defender")).otherwise(F.col("challenger")))
     seated = blocks.join(seats, ["group", "block"]).select("group", "defender", "challenger", "defends", "vector")
-    beaten = seated.groupBy("group", "defender", "challenger").applyInArrow(_beaten_defenders, seated.schema)
+    duel = ["group", "defender", "challenger"]
+    per_duel = seated.repartition(tuning.shuffle_partitions(points.sparkSession), *duel).groupBy(*duel)
+    beaten = per_duel.applyInArrow(_beaten_defenders, seated.schema)
     return blocks.select("group", "vector").join(beaten, ["group", "vector"], "left_anti")
 
 

@@ -1,7 +1,7 @@
 """Making a crawl: a snapshot of the service's pages and responses, in the layout that every other job reads.
 
-A snapshot folder holds one response per url, failures included. Running again on the same folder requests only what
-is missing, so a stopped crawl resumes; a fresh look at the service takes a fresh folder.
+Running again on the same folder requests only what is missing or failed for a passing reason, so a crawl resumes after
+a stop and heals after an outage. A fresh look at the service takes a fresh folder.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from linkloom.sources.http import HttpSource
 from linkloom.sources.links import distinct_urls
 from linkloom.sources.pages import discover_pages
 from linkloom.sources.responses import ResponseSource, ResponseStore, read_or_empty
-from linkloom.sources.tables import read_table, table_path
+from linkloom.sources.tables import table_path
 from linkloom.storage.workspace import output_folder
 
 
@@ -35,47 +35,54 @@ def live_catalog_crawl(
     Pass an ``HttpSource`` to ask the live service; by default the responses recorded in ``data_dir`` stand in for it.
     Returns one row per stored response: ``kind``, ``url``, ``status``, ``outcome`` and ``body_bytes``.
     """
-    output_dir = output_folder(spark, output_dir, "crawl")
-    crawl = Crawl(spark, data_dir, source)
-    stores = {
-        kind: ResponseStore(spark, table_path(output_dir, f"{kind}_docs"), crawl.source(kind), instalments)
-        for kind in schemas.DOCUMENTS
-    }
-    for kind in terms.LISTED_KINDS:
-        stores[kind].fill(distinct_urls(crawl.listing(kind), ["url"]))
-    entities = read_documents(spark, output_dir, "entity", terms.CATEGORY_URLS)
-    stores["category"].fill(distinct_urls(entities.select(F.explode(terms.CATEGORY_URLS).alias("url")), ["url"]))
-    return _manifest(spark, output_dir)
+    stores = _follow_listings(Crawl(spark, data_dir, source), output_folder(spark, output_dir, "crawl"), instalments)
+    return _manifest(stores)
 
 
 def crawl_service(
     spark: SparkSession, service: HttpSource, output_dir: str, page_size: int = 20, instalments: int = 10
 ) -> DataFrame:
-    """Crawl a service from its base url alone: its listings, their documents and each category's members."""
-    pages = ResponseStore(spark, table_path(output_dir, "page_responses"), service)
+    """Crawl a service from its base url alone: its listings, their documents and each category's members.
+
+    Returns the rows of ``live_catalog_crawl``, and one of the kind ``page`` for every page that was requested.
+    """
+    pages = ResponseStore(spark, table_path(output_dir, "page_responses"), service, retry_failures=True)
 
     def store_pages(table: str, collections: DataFrame, records_path: str) -> None:
         path, schema = table_path(output_dir, table), schemas.TABLES[table]
-        found = discover_pages(collections, pages, records_path, page_size).select(*schema.names)
+        found = discover_pages(collections, pages, records_path, page_size).select(*schema.names).dropna(subset="body")
         found.join(read_or_empty(spark, path, schema), "page_url", "left_anti").write.parquet(path, mode="append")
 
     listings = [(kind, f"{service.client.base_url.rstrip('/')}/{kind}/") for kind in terms.LISTED_KINDS]
     store_pages("index_pages", spark.createDataFrame(listings, "kind string, collection_url string"), "results")
-    live_catalog_crawl(spark, output_dir, output_dir, service, instalments)
+    crawl = Crawl(spark, output_dir, service)
+    stores = _follow_listings(crawl, output_dir, instalments)
 
     member_lists = read_documents(spark, output_dir, "category").select(
         F.col("url").alias("category_url"), F.concat("url", F.lit("members")).alias("collection_url")
     )
     store_pages("member_pages", member_lists, "members")
-    member_urls = distinct_urls(Crawl(spark, output_dir).members(), ["entity.url"])
-    ResponseStore(spark, table_path(output_dir, "entity_docs"), service).fill(member_urls)
-    return _manifest(spark, output_dir)
+    member_urls = distinct_urls(crawl.members(), ["entity.url"])
+    stores["entity"].fill(member_urls.join(stores["entity"].read(), "url", "left_anti"))
+    return _manifest({**stores, "page": pages})
 
 
-def _manifest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    per_kind = (
-        read_table(spark, snapshot_dir, f"{kind}_docs").withColumn("kind", F.lit(kind)) for kind in schemas.DOCUMENTS
-    )
+def _follow_listings(crawl: Crawl, output_dir: str, instalments: int) -> dict[str, ResponseStore]:
+    """Store the responses to all listed urls, and then to the category links inside the entities among them."""
+
+    def store(kind: str, links: DataFrame) -> ResponseStore:
+        path = table_path(output_dir, f"{kind}_docs")
+        responses = ResponseStore(crawl.spark, path, crawl.source(kind), instalments, retry_failures=True)
+        responses.fill(distinct_urls(links, ["url"]))
+        return responses
+
+    stores = {kind: store(kind, crawl.listing(kind)) for kind in terms.LISTED_KINDS}
+    entities = read_documents(crawl.spark, output_dir, "entity", terms.CATEGORY_URLS)
+    return {**stores, "category": store("category", entities.select(F.explode(terms.CATEGORY_URLS).alias("url")))}
+
+
+def _manifest(stores: dict[str, ResponseStore]) -> DataFrame:
+    per_kind = (store.read().withColumn("kind", F.lit(kind)) for kind, store in stores.items())
     return reduce(DataFrame.union, per_kind).select(
         "kind",
         "url",

@@ -54,7 +54,8 @@ def category_max_experience(
 def find_most_experienced(crawl: Crawl, category_url: str = DEFAULT_CATEGORY) -> DataFrame:
     """``name`` from the document and ``base_experience``. Only the category's own members are fetched."""
     view = View("entity", ["name", "is_default", "base_experience"])
-    members = crawl.follow(crawl.members(category_url).select("entity.url"), view, "member_links", sparse=True)
+    links = crawl.members(category_url).select("page_url", "position", "entity.url")
+    members = crawl.follow(links, view, "member_links", sparse=True)
     return rows_at_maximum(members.where("is_default"), "base_experience").select("name", "base_experience")
 
 
@@ -113,8 +114,8 @@ def find_largest_gains(crawl: Crawl, k: int = terms.TOP) -> DataFrame:
     stats = View("entity", ["is_default", terms.BASE_STATS], ["is_default", terms.stat_vector().alias("vector")])
     trees = View("chain", terms.CHAIN_NAMES)
     entities, chains = side_by_side(crawl.spark, lambda: crawl.listed(stats), lambda: crawl.listed(trees))
-    known_names = entities.select("name").distinct()
-    rooted = skew_safe_join(chains.select("chain.species.name", "chain"), known_names, ["name"], right_unique=True)
+    roots = chains.select("ordinal", "chain.species.name", "chain")
+    rooted = skew_safe_join(roots, entities.select("name").distinct(), ["name"], right_unique=True)
     steps = terms.EVOLUTION.level_pairs(rooted.select("chain"), "chain").select("src", "dst").toDF("pre_evo", "evolve")
     return top_gains(steps, entities.where("is_default").select("name", "vector"), k)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.scalars import row_argmax_label
-from linkloom.operators.joins import join_endpoints, lookup
+from linkloom.operators.joins import LookupTable, join_endpoints, lookup
 from linkloom.operators.ranking import top_k, top_k_per_group
 from linkloom.plans.terms import STAT_NAMES
 from linkloom.storage.workspace import materialize
@@ -46,11 +46,12 @@ def _reduce_crowded_names(forms: DataFrame, k: int) -> DataFrame:
     name's ``k`` highest, since otherwise ``k`` other combinations beat it. Blanking the values in between changes
     neither the winners nor the stat they are credited with, and leaves few different vectors.
     """
-    crowded = forms.groupBy("name").count().where(F.col("count") > 2 * k).select("name")
-    if crowded.isEmpty():
+    crowded = LookupTable(forms.groupBy("name").count().where(F.col("count") > 2 * k).select("name"), ["name"])
+    if crowded.is_empty:
         return forms.withColumn("copies", F.lit(1))
 
-    values = lookup(forms, crowded, ["name"], "inner").select("name", F.posexplode("vector").alias("stat", "value"))
+    forms = materialize(forms.groupBy("name", "vector").agg(F.count("*").alias("copies")))
+    values = crowded.attach(forms, "inner").select("name", F.posexplode("vector").alias("stat", "value"))
     signed = values.dropna().withColumn("sign", F.explode(F.lit([1, -1])))
     extremes = top_k_per_group(signed, ["name", "stat", "sign"], [F.col("value").cast("bigint") * F.col("sign")], k)
     bounds = extremes.groupBy("name", "stat").agg(
@@ -66,5 +67,5 @@ def _reduce_crowded_names(forms: DataFrame, k: int) -> DataFrame:
         own = F.col("bounds")[at]
         return F.when(own.isNull() | (value <= own["low"]) | (value >= own["high"]), value)
 
-    blanked = lookup(forms, per_name, ["name"]).select("name", F.transform("vector", blank_middle).alias("vector"))
-    return materialize(blanked.groupBy("name", "vector").agg(F.count("*").alias("copies")))
+    blanked = lookup(forms, per_name, ["name"]).withColumn("vector", F.transform("vector", blank_middle))
+    return materialize(blanked.groupBy("name", "vector").agg(F.sum("copies").alias("copies")))

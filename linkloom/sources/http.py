@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import urllib.error
 import urllib.request
+import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from http.client import HTTPException
 from time import sleep
 from typing import NamedTuple
@@ -22,6 +24,8 @@ from linkloom.schemas import RESPONSE
 from linkloom.sources.responses import ResponseSource
 from linkloom.storage.workspace import materialize
 
+_HEADERS = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "linkloom"}
+_TRANSPORT_ERRORS = (OSError, HTTPException, ValueError, EOFError, zlib.error)
 _URLS_PER_BATCH = 256
 _LONGEST_WAIT = 60.0
 
@@ -46,16 +50,31 @@ class _StayOnHost(urllib.request.HTTPRedirectHandler):
         return super().redirect_request(request, stream, status, reason, headers, target)
 
 
-def http_get(url: str, timeout: float) -> Reply:
-    """One GET request, redirected only within its host. An error status is a reply; a failed connection raises."""
-    request = urllib.request.Request(url, headers={"Accept": "application/json", "User-Agent": "linkloom"})
-    try:
-        response = urllib.request.build_opener(_StayOnHost).open(request, timeout=timeout)
-    except urllib.error.HTTPError as error_response:
-        response = error_response
-    with response:
-        body, pause = response.read().decode(errors="replace"), response.headers.get("Retry-After", "")
-        return Reply(response.status, body, float(pause) if pause.isdecimal() else 0.0)
+class HttpGet:
+    """The usual transport: one GET request, compressed if the service can, and redirected only within its host.
+
+    An error status is a reply like any other; a failed connection raises.
+    """
+
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        return urllib.request.build_opener(_StayOnHost)
+
+    def __reduce__(self):
+        """Leave the opener behind when sent to a task: it holds a TLS context, which cannot be pickled."""
+        return HttpGet, ()
+
+    def __call__(self, url: str, timeout: float) -> Reply:
+        try:
+            response = self._opener.open(urllib.request.Request(url, headers=_HEADERS), timeout=timeout)
+        except urllib.error.HTTPError as error_response:
+            response = error_response
+        with response:
+            content = response.read()
+        if response.headers.get("Content-Encoding") == "gzip":
+            content = gzip.decompress(content)
+        pause = response.headers.get("Retry-After", "")
+        return Reply(response.status, content.decode(errors="replace"), float(pause) if pause.isdecimal() else 0.0)
 
 
 @dataclass(frozen=True)
@@ -71,7 +90,7 @@ class Client:
     timeout: float = 10.0
     attempts: int = 3
     backoff: float = 0.5
-    transport: Callable[[str, float], Reply] = http_get
+    transport: Callable[[str, float], Reply] = field(default_factory=HttpGet)
 
     def __post_init__(self):
         if self.attempts < 1:
@@ -85,7 +104,7 @@ class Client:
             pause = self.backoff * 2 ** (attempt - 1) * random.uniform(1, 1.5)
             try:
                 reply = self.transport(url, self.timeout)
-            except (OSError, HTTPException, ValueError) as error:
+            except _TRANSPORT_ERRORS as error:
                 outcome = None, None, f"{type(error).__name__}: {error}"
             else:
                 outcome = reply.status, reply.body, None

@@ -46,7 +46,7 @@ def discover_pages(collections: DataFrame, source: ResponseSource, records_path:
 
     Following ``next`` links would fetch one page at a time. Pages are addressed by offset instead and fetched in
     waves of doubling size, until one is empty or not found, or a whole wave is unreadable. A page that failed before
-    the end is kept without a body, so that scans report it.
+    the end has no body.
     """
     waves = []
     unfinished, first_page, n_pages = collections, 0, _FIRST_WAVE

@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 
 from linkloom import schemas
 from linkloom.operators.joins import LookupTable, lookup
+from linkloom.operators.ranking import latest_rows
+from linkloom.sources.documents import is_transient_failure
 from linkloom.storage import files
 from linkloom.storage.workspace import materialize_counted
 
 _SMALLEST_INSTALMENT = 50
+_FAILURE = StructType([*schemas.RESPONSE, *schemas.record(failed_at=schemas.TIMESTAMP)])
 
 
 class ResponseSource(ABC):
@@ -22,7 +25,7 @@ class ResponseSource(ABC):
 
     @abstractmethod
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """The responses to exactly these ``urls``."""
+        """The responses to exactly these ``urls``. Reading them twice gives the same rows and requests nothing."""
 
     def covering(self, urls: DataFrame) -> DataFrame:
         """The responses to these ``urls`` and perhaps to others, for callers that go on to join by url."""
@@ -55,17 +58,23 @@ class ResponseStore(ResponseSource):
     """A Parquet table at ``path`` that keeps every response of ``upstream``, so that no url is requested twice.
 
     Missing urls are fetched and appended in ``instalments``. A stop loses at most one of them, and the next run asks
-    only for what is still missing. Urls that ``upstream`` has no row for are remembered beside the table.
+    only for what is still missing. Urls that ``upstream`` has no row for are remembered beside the table. So are, with
+    ``retry_failures``, the transient failures, and their urls are asked for again until they give something else.
     """
 
     spark: SparkSession
     path: str
     upstream: ResponseSource
     instalments: int = 1
+    retry_failures: bool = False
 
     def read(self) -> DataFrame:
-        """All stored responses."""
-        return read_or_empty(self.spark, self.path, schemas.RESPONSE)
+        """The last response of every url."""
+        settled = read_or_empty(self.spark, self.path, schemas.RESPONSE)
+        if not self.retry_failures:
+            return settled
+        failures = latest_rows(read_or_empty(self.spark, f"{self.path}.failures", _FAILURE), ["url"], ["failed_at"])
+        return settled.union(failures.drop("failed_at").join(settled, "url", "left_anti"))
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         return RecordedResponses(self.covering(urls)).fetch(urls)
@@ -75,18 +84,25 @@ class ResponseStore(ResponseSource):
         return self.read()
 
     def fill(self, urls: DataFrame) -> None:
-        """Request and store those of the ``urls`` that have not been asked for yet."""
+        """Request and store those of the ``urls`` that are not settled yet."""
         unanswered_path = f"{self.path}.unanswered"
-        asked = self.read().select("url").union(read_or_empty(self.spark, unanswered_path, urls.schema))
-        missing, n_missing = materialize_counted(urls.join(asked, "url", "left_anti"))
+        stored, unanswered = (read_or_empty(self.spark, path, urls.schema) for path in (self.path, unanswered_path))
+        missing, n_missing = materialize_counted(urls.join(stored.union(unanswered), "url", "left_anti"))
         if n_missing == 0 and files.exists(self.spark, self.path):
             return
         instalments = max(min(self.instalments, n_missing // _SMALLEST_INSTALMENT), 1)
         for number in range(instalments):
-            instalment = missing.where(F.pmod(F.xxhash64("url"), F.lit(instalments)) == number)
-            self.upstream.fetch(instalment).select(*schemas.RESPONSE.names).write.parquet(self.path, mode="append")
+            self._append(self.upstream.fetch(missing.where(F.pmod(F.xxhash64("url"), F.lit(instalments)) == number)))
         missing.join(self.read(), "url", "left_anti").write.parquet(unanswered_path, mode="append")
 
+    def _append(self, responses: DataFrame) -> None:
+        responses = responses.select(*schemas.RESPONSE.names)
+        if self.retry_failures:
+            failures = responses.where(is_transient_failure()).withColumn("failed_at", F.current_timestamp())
+            failures.write.parquet(f"{self.path}.failures", mode="append")
+            responses = responses.where(~is_transient_failure())
+        responses.write.parquet(self.path, mode="append")
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or no rows if it has not been started yet."""

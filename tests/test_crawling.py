@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import gzip
+import http.client
 import io
 import json
+import pickle
 import sys
 import time
-import urllib.error
-import urllib.request
 from collections import Counter
 from dataclasses import dataclass, field
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import parse_qs
 
 import pytest
 from pyspark import cloudpickle
 
 from linkloom.plans import crawling, listings, questions
-from linkloom.sources.http import Client, HttpSource, Reply, http_get
+from linkloom.sources.http import Client, HttpGet, HttpSource, Reply
 from linkloom.sources.pages import discover_pages
 from linkloom.sources.responses import ResponseStore
 from tests.support import handmade
@@ -104,12 +106,30 @@ def test_links_that_leave_the_service_are_refused(address):
     assert status is None and error.startswith("refused")
 
 
-def test_an_error_status_is_a_reply(monkeypatch):
-    def throttle(opener, request, timeout):
-        raise urllib.error.HTTPError(request.full_url, 429, "", {"Retry-After": "7"}, io.BytesIO("später".encode()))
+def raw_reply(status: int, body: bytes = b"", **headers: str) -> bytes:
+    lines = [f"HTTP/1.1 {status} X", *(f"{name.replace('_', '-')}: {value}" for name, value in headers.items())]
+    return "\r\n".join([*lines, "", ""]).encode() + body
 
-    monkeypatch.setattr(urllib.request.OpenerDirector, "open", throttle)
-    assert http_get(url("entity", 1), timeout=1) == Reply(429, "später", 7)
+
+@pytest.mark.parametrize(
+    ("wire", "reply"),
+    [
+        ([raw_reply(429, "später".encode(), Retry_After="7")], Reply(429, "später", 7)),
+        ([raw_reply(200, gzip.compress(b"{}"), Content_Encoding="gzip")], Reply(200, "{}")),
+        ([raw_reply(301, Location="/moved"), raw_reply(200, b"{}")], Reply(200, "{}")),
+        ([raw_reply(302, Location="http://other.example/")], Reply(302, "")),
+    ],
+)
+def test_replies_are_read_off_the_wire(monkeypatch, wire, reply):
+    def connect(connection):
+        incoming = io.BytesIO(wire.pop(0))
+        connection.sock = SimpleNamespace(sendall=len, makefile=lambda mode: incoming, close=lambda: None)
+
+    monkeypatch.setattr(http.client.HTTPConnection, "connect", connect)
+    transport = HttpGet()
+    assert transport("http://catalog.example/v2/", timeout=1) == reply
+    assert wire == []
+    assert isinstance(pickle.loads(cloudpickle.dumps(transport)), HttpGet)
 
 
 def test_requests_at_once_are_limited(spark, tmp_path):
@@ -180,12 +200,18 @@ def test_pages_are_found_past_a_failure_and_up_to_the_end(spark, tmp_path):
     assert [page.page_url for page in pages if page.body is None] == list(service.broken)
 
 
-def test_a_crawl_from_the_base_url_answers_like_the_recorded_one(spark, handmade_dir, tmp_path):
+def test_a_crawl_heals_after_an_outage_and_then_answers_like_the_recorded_one(spark, handmade_dir, tmp_path):
     service, snapshot = handmade_service(tmp_path), f"{tmp_path}/snapshot"
-    for _ in range(2):
-        manifest = crawling.crawl_service(spark, source_of(service), snapshot, page_size=4)
-        assert tuples(manifest.groupBy("kind").count()) == [("category", 5), ("chain", 4), ("entity", 15)]
-    assert set(service.requests().values()) == {1}
+    outage = service.broken = (url("entity", 5), f"{BASE}/entity/?offset=8&limit=4")
+    manifest = crawling.crawl_service(spark, source_of(service), snapshot, page_size=4)
+    assert {row.url for row in manifest.where("outcome <> 'ok'").collect()} == set(outage)
+
+    service.broken = ()
+    manifest = crawling.crawl_service(spark, source_of(service), snapshot, page_size=4)
+    counts = tuples(manifest.where("kind <> 'page'").groupBy("kind", "outcome").count())
+    assert counts == [("category", "ok", 5), ("chain", "ok", 4), ("entity", "ok", 15)]
+    repeated = {address: n for address, n in service.requests().items() if n > 1}
+    assert repeated == dict.fromkeys(outage, Client.attempts + 1)
 
     for scan in (listings.rest_index_scan, listings.rest_member_scan):
         crawled, recorded = (scan(spark, folder).drop("page_url", "position") for folder in (snapshot, handmade_dir))

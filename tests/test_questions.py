@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from linkloom import plain_sql
 from linkloom.plans import advantage, lineages, publishing, questions
+from linkloom.plans.stat_gains import top_gains
+from linkloom.plans.terms import STAT_NAMES
 from linkloom.storage.versioned import VersionedTable
 from tests.support.building import entity, index_page, move, response, url, write_catalog
 from tests.support.compare import run_sql, tuples
@@ -87,6 +91,25 @@ def test_exact_stat_gains_follow_true_steps_to_any_depth(spark, handmade_dir):
     ]
 
 
+@pytest.mark.parametrize("spread", [2, 6, 100])
+def test_crowded_names_give_the_gains_of_all_their_combinations(spark, spread):
+    draw = random.Random(spread)
+    forms = [(draw.choice("aaabbbc"), [draw.choice([None, *range(spread)]) for _ in STAT_NAMES]) for _ in range(150)]
+    steps = [("a", "b"), ("b", "b"), ("c", "a")]
+    candidates = []
+    for (parent, low), (child, high) in product(forms, forms):
+        gains = {name: b - a for name, a, b in zip(STAT_NAMES, low, high) if None not in (a, b)}
+        if gains and (parent, child) in steps:
+            candidates.append((parent, child, max(gains, key=gains.get), max(gains.values())))
+
+    found = top_gains(
+        spark.createDataFrame(steps, "pre_evo string, evolve string"),
+        spark.createDataFrame(forms, "name string, vector array<int>").checkpoint(),
+        k=12,
+    )
+    assert in_order(found) == sorted(candidates, key=lambda row: (-row[3], row))[:12]
+
+
 def test_advantage_counts_an_opponent_once_per_match_or_once_in_all(spark, handmade_dir):
     weighted = in_order(questions.category_advantage_ranking(spark, handmade_dir))
     assert weighted == [("tip1", 16), ("lin2", 13), ("tip2", 13), ("left1", 11), ("fork", 9), ("lin0", 9), ("lin1", 9)]
