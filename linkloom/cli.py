@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from linkloom.jobs import all_jobs
 from linkloom.plans.crawling import crawl_service
 from linkloom.plans.publishing import QUESTIONS, answer_all_questions
+from linkloom.plans.terms import LISTED_KINDS
 from linkloom.session import create_session
 from linkloom.sources.http import Client, HttpSource
 from linkloom.streaming.documents import DocumentIngest, LatestDocuments
@@ -71,7 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     crawl = commands.add_parser("crawl", help="snapshot a live service; resumes after a stop")
     crawl.add_argument("url", help="the service's base url")
     crawl.add_argument("--output", required=True, help="folder for the crawl")
-    crawl.add_argument("--page-size", type=int, default=20)
+    crawl.add_argument("--listings", nargs=2, default=LISTED_KINDS, metavar="PATH", help="of entities and of chains")
+    crawl.add_argument("--page-size", type=int, default=20, help="records per page")
     crawl.add_argument("--timeout", type=float, default=Client.timeout, help="seconds per request")
     crawl.add_argument("--attempts", type=int, default=Client.attempts, help="tries per url")
     crawl.add_argument("--tasks", type=int, default=HttpSource.tasks, help="Spark tasks that make requests")
@@ -115,7 +117,7 @@ def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
     client = Client(arguments.url, arguments.timeout, arguments.attempts)
     service = HttpSource(client, arguments.tasks, arguments.threads)
-    manifest = crawl_service(spark, service, arguments.output, arguments.page_size)
+    manifest = crawl_service(spark, service, arguments.output, arguments.page_size, listing_paths=arguments.listings)
     manifest.groupBy("kind", "outcome").count().orderBy("kind", "outcome").show()
 
 

@@ -3,6 +3,9 @@
 ``from_json`` alone is too forgiving in one direction and too harsh in the other. It returns the first fields of a
 cut-off text and ignores whatever follows the first value, yet one mistyped element makes it drop a whole list.
 Here a text counts only if all of it is one valid object, and a mistyped value is null while its neighbours stand.
+
+The expressions grow with the schema, so the private functions put them together as SQL text, which takes one call
+into the JVM instead of thousands.
 """
 
 from __future__ import annotations
@@ -20,8 +23,6 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from linkloom.functions.binding import let
-
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,22 +42,44 @@ _KEY_OR_MARKED_STRING = rf'("{_STRING_REST}:)|(") ({_STRING_REST})'
 _NEXT_NUMBER = rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the whole of ``text`` is one valid JSON object. Never null."""
-    return _decode_flawless(text, StructType()).isNotNull()
+def is_json_object(column: str) -> Column:
+    """Whether the whole text in ``column`` is one valid JSON object. Never null."""
+    return F.expr(_flawless(_name(column), StructType())).isNotNull()
 
 
-def json_decode(text: Column, schema: StructType) -> Column:
-    """``text`` as a struct of the declared fields, or null unless all of it is one valid JSON object.
+def json_decode(column: str, schema: StructType) -> Column:
+    """The text in ``column`` as a struct of the declared fields, or null unless all of it is one valid JSON object.
 
     Undeclared keys are skipped, missing and mistyped values are null, and any value in a string field is kept as
     JSON text. A well-typed text is parsed once; only the others take the slower way.
     """
-    piecewise = _decode_piecewise(_mark_strings(text), schema)
-    return F.coalesce(_decode_flawless(text, schema), F.when(is_json_object(text), piecewise))
+    piecewise = F.expr(_piecewise(_marked(_name(column)), schema))
+    return F.coalesce(F.expr(_flawless(_name(column), schema)), F.when(is_json_object(column), piecewise))
+
+
+def variant_members(column: str) -> Column:
+    """A valid object as a map of variants; null also if it is very deep or repeats an inner key."""
+    return F.expr(_flawless(_name(column), MapType(StringType(), VariantType()), _VARIANT_OPTIONS))
+
 
+def marked_members(column: str) -> Column:
+    """A valid object as a map of texts, in which strings, and only they, start with an added space."""
+    members = _from_json(_marked(_name(column)), MapType(StringType(), StringType()))
+    return F.when(is_json_object(column), F.expr(members))
 
-def _decode_flawless(text: Column, schema: StructType | MapType, options: dict[str, str] = STRICT_OPTIONS) -> Column:
+
+def text_as_written(column: str, key: str, decoded: Column) -> Column:
+    """Restore the spelling of a number, given the top-level ``key`` of ``column`` already ``decoded`` as a string.
+
+    The parser respells fractions, exponents and negative zero (``1.50`` becomes ``1.5``). Only for those rows is the
+    text parsed again, with its numbers in quotes.
+    """
+    quoted = F.regexp_replace(column, _NEXT_NUMBER, '$1"$2"')
+    verbatim = F.from_json(quoted, StructType().add(key, StringType()), STRICT_OPTIONS)[key]
+    return F.when(decoded.rlike(r'\A(0|-?[0-9]+\.[0-9E-]+|"-?Infinity")\z'), verbatim).otherwise(decoded)
+
+
+def _flawless(text: str, schema: StructType | MapType, options: dict[str, str] = STRICT_OPTIONS) -> str:
     """Decode ``text`` inside an envelope whose end the parser reaches only after exactly one whole value."""
     envelope = (
         StructType()
@@ -64,25 +87,22 @@ def _decode_flawless(text: Column, schema: StructType | MapType, options: dict[s
         .add("envelope_closed", BooleanType())
         .add("envelope_error", StringType())
     )
-    wrapped = F.concat(F.lit('{"envelope_values":['), text, F.lit(',null],"envelope_closed":true}'))
-
-    def unwrap(parsed: Column) -> Column:
-        values = parsed["envelope_values"]
-        intact = parsed["envelope_closed"] & parsed["envelope_error"].isNull()
-        return F.when(intact & (F.array_size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    wrapped = f"""concat('{{"envelope_values":[', {text}, ',null],"envelope_closed":true}}')"""
+    unwrapped = """
+        CASE WHEN it.envelope_closed AND it.envelope_error IS NULL
+            AND array_size(it.envelope_values) = 2 AND get(it.envelope_values, 1) IS NULL
+        THEN get(it.envelope_values, 0) END"""
+    return _with_it(_from_json(wrapped, envelope, options), unwrapped)
 
-    return let(F.from_json(wrapped, envelope, options), unwrap)
 
-
-def _mark_strings(text: Column) -> Column:
+def _marked(text: str) -> str:
     """Start every string value of valid JSON with a space, which keeps it apart from the value it may spell."""
-    return F.regexp_replace(text, _KEY_OR_STRING, "$1$2 $3")
+    return f"regexp_replace({text}, r'{_KEY_OR_STRING}', '$1$2 $3')"
 
 
-def _decode_piecewise(marked: Column, data_type: DataType) -> Column:
+def _piecewise(marked: str, data_type: DataType) -> str:
     """Decode a marked object or list with the elements of lists left as text, and then each element on its own."""
-    shallow = F.from_json(marked, _with_text_elements(data_type), STRICT_OPTIONS)
-    return let(shallow, lambda value: _finish(value, data_type))
+    return _with_it(_from_json(marked, _with_text_elements(data_type)), _finished("it", data_type))
 
 
 def _with_text_elements(data_type: DataType) -> DataType:
@@ -95,95 +115,42 @@ def _with_text_elements(data_type: DataType) -> DataType:
     return data_type
 
 
-def _finish(value: Column, data_type: DataType) -> Column:
+def _finished(value: str, data_type: DataType) -> str:
+    """Decode the elements that were left as text in ``value``, and take the marks off its strings."""
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _decode_element(element, data_type.elementType))
+        return f"transform({value}, element -> {_element('element', data_type.elementType)})"
     if isinstance(data_type, MapType):
-        return F.transform_values(value, lambda _, element: _decode_element(element, data_type.valueType))
+        return f"transform_values({value}, (key, element) -> {_element('element', data_type.valueType)})"
     if isinstance(data_type, StructType):
-        fields = (_finish(value[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return _decode_element(value, data_type) if isinstance(data_type, StringType) else value
+        fields = (
+            f"{_finished(f'{value}.{_name(field.name)}', field.dataType)} AS {_name(field.name)}" for field in data_type
+        )
+        return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    return _element(value, data_type) if isinstance(data_type, StringType) else value
 
 
-def _decode_element(text: Column, data_type: DataType) -> Column:
-    is_string = text.startswith(" ")
+def _element(text: str, data_type: DataType) -> str:
+    """The value of ``data_type`` that the marked ``text`` holds; null if it holds another type."""
+    is_string = f"startswith({text}, ' ')"
     if isinstance(data_type, StringType):
-        as_json = F.regexp_replace(text, _KEY_OR_MARKED_STRING, "$1$2$3")
-        return F.when(is_string, F.substr(text, F.lit(2))).otherwise(as_json)
+        return f"if({is_string}, substr({text}, 2), regexp_replace({text}, r'{_KEY_OR_MARKED_STRING}', '$1$2$3'))"
     if isinstance(data_type, (StructType, MapType, ArrayType)):
         opening = "[" if isinstance(data_type, ArrayType) else "{"
-        return F.when(text.startswith(opening), _decode_piecewise(text, data_type))
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(data_type), STRICT_OPTIONS)
-    return F.when(~is_string, F.get(alone, 0))
-
-
-def text_as_written(text: Column, key: str, decoded: Column) -> Column:
-    """Restore the spelling of a number, given the top-level ``key`` of ``text`` already ``decoded`` as a string.
-
-    The parser respells fractions, exponents and negative zero (``1.50`` becomes ``1.5``). Only for those rows is the
-    text parsed again, with its numbers in quotes.
-    """
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    verbatim = F.from_json(quoted, StructType().add(key, StringType()), STRICT_OPTIONS)[key]
-    return F.when(decoded.rlike(r'\A(0|-?[0-9]+\.[0-9E-]+|"-?Infinity")\z'), verbatim).otherwise(decoded)
+        return f"if(startswith({text}, '{opening}'), {_piecewise(text, data_type)}, NULL)"
+    in_list = _from_json(f"concat('[', {text}, ']')", ArrayType(data_type))
+    return f"if({is_string}, NULL, get({in_list}, 0))"
 
 
-def distinct_entries(mapping: Column) -> Column:
-    """The ``(key, value)`` entries of a decoded JSON object. Of a key written twice, the last value counts."""
+def _from_json(text: str, data_type: DataType, options: dict[str, str] = STRICT_OPTIONS) -> str:
+    schema = data_type.json().replace("'", r"\u0027")
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_json({text}, r'{schema}', map({settings}))"
 
-    def drop_shadowed(entries: Column) -> Column:
-        keys, size = entries["key"], F.array_size(entries)
-        last_only = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry["key"]))
-        return F.when(F.array_size(F.array_distinct(keys)) == size, entries).otherwise(last_only)
-
-    return let(F.map_entries(mapping), drop_shadowed)
-
-
-def top_level_values(text: Column) -> Column:
-    """Every key of ``text`` as ``(field, json_type, value)``, or null unless all of it is one valid JSON object.
-
-    The types are ``null``, ``boolean``, ``integer`` (of 64 bits), ``number``, ``string``, ``array`` and ``object``.
-    ``value`` is a variant. An object that variants cannot hold, for a repeated inner key or its depth, is typed from
-    its text instead and has no values.
-    """
-    variants = _decode_flawless(text, MapType(StringType(), VariantType()), _VARIANT_OPTIONS)
-    texts = F.when(is_json_object(text), F.from_json(_mark_strings(text), "map<string,string>", STRICT_OPTIONS))
 
-    def described(entry: Column, json_type: Column, value: Column) -> Column:
-        return F.struct(entry["key"].alias("field"), json_type.alias("json_type"), value.alias("value"))
+def _with_it(value: str, body: str) -> str:
+    """``body``, in which ``it`` stands for ``value`` computed once."""
+    return f"transform(array({value}), it -> {body})[0]"
 
-    def from_variant(entry: Column) -> Column:
-        return described(entry, _variant_type(entry["value"]), entry["value"])
 
-    def from_text(entry: Column) -> Column:
-        return described(entry, _marked_text_type(entry["value"]), F.lit(None).cast("variant"))
-
-    return F.coalesce(
-        F.transform(distinct_entries(variants), from_variant), F.transform(distinct_entries(texts), from_text)
-    )
-
-
-def _variant_type(value: Column) -> Column:
-    def scalar_type(name: Column) -> Column:
-        plain = F.when(name.isin("BOOLEAN", "STRING"), F.lower(name))
-        return plain.when(name == "BIGINT", "integer").when(name != "VOID", "number").otherwise("null")
-
-    # The casts look only at the outermost level, whereas the schema of a variant describes all of it.
-    return (
-        F.when(value.try_cast("struct<>").isNotNull(), "object")
-        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
-        .otherwise(let(F.schema_of_variant(value), scalar_type))
-    )
-
-
-def _marked_text_type(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.try_cast("bigint").isNotNull(), "integer")
-        .otherwise("number")
-    )
+def _name(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -143,15 +143,17 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) ->
         F.greatest(F.count_if("_is_left"), F.lit(1)).alias("_left"),
         F.count_if(~F.col("_is_left")).alias("_right"),
     )
-    work = F.col("_left").cast("double") * F.greatest("_right", F.lit(1))
-    cells = F.least(F.ceil(work / budget), F.lit(_CELLS_PER_PARTITION * tuning.shuffle_partitions(spark)))
+    work = counts.withColumn("_work", F.expr("double(_left) * greatest(_right, 1)"))
+    found = work.where(f"_work > {budget}").orderBy(F.desc("_work")).limit(_MOST_HOT_KEYS).toArrow()
+    if len(found) == 0:
+        return None
+
+    # The grid is shaped like the two sides, which makes the fewest copies.
+    cells = F.least(F.ceil(F.col("_work") / budget), F.lit(_CELLS_PER_PARTITION * tuning.shuffle_partitions(spark)))
     columns = F.least(F.greatest(F.rint(F.sqrt(cells * F.col("_right") / F.col("_left"))), F.lit(1)), cells)
-    grids = counts.where(work > budget).orderBy(work.desc()).limit(_MOST_HOT_KEYS)
-    grids = grids.select(
+    return spark.createDataFrame(found, work.schema).select(
         *keys, F.ceil(cells / columns).cast("int").alias("_grid_rows"), columns.cast("int").alias("_grid_columns")
     )
-    found = grids.toArrow()
-    return spark.createDataFrame(found, grids.schema) if len(found) else None
 
 
 def _place_on_grid(rows: DataFrame, grids: DataFrame, keys: list[str], chosen: str, copied: str) -> DataFrame:

@@ -113,7 +113,7 @@ class TreeLayout:
                     yield pa.record_batch(list(zip(*chunk)), schema=_WALKED)
 
         # Junk that is long enough to nest beyond Python's parser is weeded out first, so that it cannot fail the job.
-        plausible = (F.octet_length(text_column) < _SURELY_SHALLOW_BYTES) | is_json_object(F.col(text_column))
+        plausible = (F.octet_length(text_column) < _SURELY_SHALLOW_BYTES) | is_json_object(text_column)
         walked = documents.where(plausible).select(id_column, text_column).mapInArrow(walk, from_arrow_schema(_WALKED))
         trail = F.col("trail")
         depth = F.size(trail) - 1

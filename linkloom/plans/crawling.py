@@ -6,6 +6,7 @@ a stop and heals after an outage. A fresh look at the service takes a fresh fold
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,17 @@ def live_catalog_crawl(
 
 
 def crawl_service(
-    spark: SparkSession, service: HttpSource, output_dir: str, page_size: int = 20, instalments: int = 10
+    spark: SparkSession,
+    service: HttpSource,
+    output_dir: str,
+    page_size: int = 20,
+    instalments: int = 10,
+    listing_paths: Sequence[str] = terms.LISTED_KINDS,
 ) -> DataFrame:
     """Crawl a service from its base url alone: its listings, their documents and each category's members.
 
-    Returns the rows of ``live_catalog_crawl``, and one of the kind ``page`` for every page that was requested.
+    ``listing_paths`` says where below the base url the entities and the chains are listed. Returns the rows of
+    ``live_catalog_crawl``, and one of the kind ``page`` for every page that was requested.
     """
     pages = ResponseStore(spark, table_path(output_dir, "page_responses"), service, retry_failures=True)
 
@@ -53,7 +60,8 @@ def crawl_service(
         found = discover_pages(collections, pages, records_path, page_size).select(*schema.names).dropna(subset="body")
         found.join(read_or_empty(spark, path, schema), "page_url", "left_anti").write.parquet(path, mode="append")
 
-    listings = [(kind, f"{service.client.base_url.rstrip('/')}/{kind}/") for kind in terms.LISTED_KINDS]
+    base_url = service.client.base_url.rstrip("/")
+    listings = [(kind, f"{base_url}/{path}/") for kind, path in zip(terms.LISTED_KINDS, listing_paths, strict=True)]
     store_pages("index_pages", spark.createDataFrame(listings, "kind string, collection_url string"), "results")
     crawl = Crawl(spark, output_dir, service)
     stores = _follow_listings(crawl, output_dir, instalments)

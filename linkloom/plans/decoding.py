@@ -55,7 +55,7 @@ def json_partial_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         "name",
         "is_default",
         "base_experience",
-        text_as_written(F.col("body"), "height", F.col("height")).alias("height_text"),
+        text_as_written("body", "height", F.col("height")).alias("height_text"),
         F.col("abilities").alias("abilities_json"),
         F.col("sprites").alias("sprites_json"),
     )

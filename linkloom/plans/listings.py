@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType, StructType
 from linkloom import schemas
 from linkloom.functions.arrays import array_length
 from linkloom.functions.binding import with_column_once
-from linkloom.functions.json_text import distinct_entries
+from linkloom.functions.json_keys import distinct_entries
 from linkloom.operators.joins import lookup
 from linkloom.plans import terms
 from linkloom.plans.advantage import SLOT_URLS, TARGET_NAMES

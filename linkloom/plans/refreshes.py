@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.binding import with_column_once
-from linkloom.functions.json_text import top_level_values
+from linkloom.functions.json_keys import top_level_values
 from linkloom.operators.frequency import heavy_hitters
 from linkloom.operators.ordering import slice_in_order, with_neighbours
 from linkloom.plans.crawl import listing_records
@@ -129,7 +129,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(value["field"].alias("field"), json_type.alias("json_type"))
 
     log = read_table(spark, data_dir, "fetch_log").where(is_ok())
-    shaped = with_column_once(log, "shape", F.transform(top_level_values(F.col("body")), field_and_type))
+    shaped = with_column_once(log, "shape", F.transform(top_level_values("body"), field_and_type))
     fetches = shaped.select("kind", "url", *EVENT_ORDER, "shape").distinct()
     per_url = fetches.groupBy("kind", "url", "shape").agg(
         F.count("*").alias("n"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")

@@ -41,19 +41,19 @@ def is_transient_failure() -> Column:
 
 def is_readable() -> Column:
     """Whether a response holds a document. Never null."""
-    return F.when(is_ok(), is_json_object(F.col("body"))).otherwise(False)
+    return F.when(is_ok(), is_json_object("body")).otherwise(False)
 
 
 def with_documents(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add each response's ``document`` or, if it has none, its ``problem``: malformed, deleted or failed."""
-    decoded = with_column_once(responses, "document", F.when(is_ok(), json_decode(F.col("body"), schema)))
+    decoded = with_column_once(responses, "document", F.when(is_ok(), json_decode("body", schema)))
     problem = F.when(is_ok(), "malformed").when(is_deleted(), "deleted").otherwise("failed")
     return decoded.withColumn("problem", F.when(F.col("document").isNull(), problem))
 
 
 def readable_documents(responses: DataFrame, schema: StructType) -> DataFrame:
     """The readable responses, with the fields of ``schema`` as further columns."""
-    decoded = with_column_once(responses.where(is_ok()), "document", json_decode(F.col("body"), schema))
+    decoded = with_column_once(responses.where(is_ok()), "document", json_decode("body", schema))
     return decoded.where(F.col("document").isNotNull()).select(*responses.columns, "document.*")
 
 

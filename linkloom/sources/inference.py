@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-from linkloom.functions.json_text import STRICT_OPTIONS, top_level_values
+from linkloom.functions.json_keys import top_level_values
+from linkloom.functions.json_text import STRICT_OPTIONS
 
 # Objects with more keys than this use them as data and belong in a map, not in columns.
 _MOST_COLUMNS = 10_000
@@ -26,7 +27,7 @@ def infer_fields(rows: DataFrame, text_column: str) -> DataFrame:
     Returns ``field``, its ``inferred_type``, its number of non-null values ``n_values`` and the ``nested_type`` of
     its arrays and objects. A key whose values are of mixed types, or all null, is a string.
     """
-    values = rows.select(F.inline(top_level_values(F.col(text_column))))
+    values = rows.select(F.inline(top_level_values(text_column)))
     json_type = F.nullif(F.col("json_type"), F.lit("null"))
     fields = values.groupBy("field").agg(
         F.array_join(F.sort_array(F.collect_set(json_type)), " ").alias("seen"),

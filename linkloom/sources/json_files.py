@@ -26,5 +26,5 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     Spark's own JSON reader would turn a line that holds an array into several rows, and accept cut-off text in part.
     """
     lines = spark.read.text(path).where(F.col("value") != "")
-    decoded = with_column_once(lines, "record", json_decode(F.col("value"), schema))
+    decoded = with_column_once(lines, "record", json_decode("value", schema))
     return decoded.select("record", F.when(F.col("record").isNull(), F.col("value")).alias("bad_record"))

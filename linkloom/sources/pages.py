@@ -32,7 +32,7 @@ def scan_pages(pages: DataFrame, records_path: str, record_type: DataType) -> Da
     Rows keep the page's other columns and gain ``position`` and ``record``. A page that is not one valid JSON object
     gives no records, not even those before a cut, but a single row whose ``problem`` is not null.
     """
-    decoded = with_column_once(pages, "_page", json_decode(F.col("body"), _page_schema(records_path, record_type)))
+    decoded = with_column_once(pages, "_page", json_decode("body", _page_schema(records_path, record_type)))
     rows = decoded.select(
         *(name for name in pages.columns if name != "body"),
         F.posexplode_outer(f"_page.{records_path}").alias("position", "record"),

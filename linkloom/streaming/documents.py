@@ -40,7 +40,7 @@ class DocumentIngest(LogJob):
     def transform(self, log: DataFrame) -> DataFrame:
         rows = once_per_fetch(log.where(is_ok()).drop("status"))
         for kind, schema in schemas.DOCUMENTS.items():
-            rows = with_column_once(rows, kind, F.when(F.col("kind") == kind, json_decode(F.col("body"), schema)))
+            rows = with_column_once(rows, kind, F.when(F.col("kind") == kind, json_decode("body", schema)))
         decoded_as = (F.when(F.col(kind).isNotNull(), kind) for kind in schemas.DOCUMENTS)
         routed = rows.withColumn("destination", F.coalesce(*decoded_as, F.lit("quarantine")))
         return routed.withColumn("body", F.when(F.col("destination") == "quarantine", F.col("body")))

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
-from linkloom.functions.json_text import is_json_object, json_decode, text_as_written, top_level_values
+from linkloom.functions.json_keys import top_level_values
+from linkloom.functions.json_text import is_json_object, json_decode, text_as_written
 from linkloom.schemas import BOOLEAN, INT, STRING, narrow, record
 
 SCHEMA = record(
@@ -65,8 +66,7 @@ def expected(value, data_type):
 
 
 def test_only_one_whole_object_is_decoded(spark):
-    text = F.col("text")
-    results = evaluate(spark, NOT_OBJECTS, is_json_object(text) | json_decode(text, SCHEMA).isNotNull())
+    results = evaluate(spark, NOT_OBJECTS, is_json_object("text") | json_decode("text", SCHEMA).isNotNull())
     assert dict(zip(NOT_OBJECTS, results)) == dict.fromkeys(NOT_OBJECTS, False)
 
 
@@ -83,7 +83,7 @@ def test_only_one_whole_object_is_decoded(spark):
 )
 def test_mistyped_values_are_null_and_their_neighbours_stand(spark, document):
     texts = [json.dumps(document), f" \n{json.dumps(document, indent=2, sort_keys=True)}\r\n"]
-    assert evaluate(spark, texts, json_decode(F.col("text"), SCHEMA)) == [expected(document, SCHEMA)] * 2
+    assert evaluate(spark, texts, json_decode("text", SCHEMA)) == [expected(document, SCHEMA)] * 2
 
 
 KEYS = st.sampled_from(["n", "N", "flag", "inner", "items", "text"])
@@ -96,20 +96,27 @@ VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.di
 def test_any_object_decodes_as_python_reads_it_and_no_prefix_does(spark, documents):
     texts = [json.dumps(document) for document in documents]
     prefixes = [text[:end] for text in texts for end in range(len(text))]
-    decoded = evaluate(spark, texts + prefixes, json_decode(F.col("text"), SCHEMA))
+    decoded = evaluate(spark, texts + prefixes, json_decode("text", SCHEMA))
     assert decoded == [expected(document, SCHEMA) for document in documents] + [None] * len(prefixes)
 
 
+def test_keys_may_hold_any_character(spark):
+    key = "it's a.`b` \\ é"
+    texts = [json.dumps({key: [{key: 1}, other]}) for other in (None, "mistyped")]
+    schema = record(**{key: ArrayType(record(**{key: INT}))})
+    assert evaluate(spark, texts, json_decode("text", schema)) == [{key: [{key: 1}, None]}] * 2
+
+
 def test_very_deep_undeclared_values_are_skipped(spark):
     text = '{"deep": ' + "[" * 5000 + "]" * 5000 + ', "n": 1}'
-    assert evaluate(spark, [text], json_decode(F.col("text"), SCHEMA)["n"]) == [1]
+    assert evaluate(spark, [text], json_decode("text", SCHEMA)["n"]) == [1]
 
 
 def test_numbers_keep_their_spelling(spark):
     spellings = ["1.50", "1e3", "-0", "0", "12", "-2.5E-7", "1e999"]
     texts = ['{"a": "1.10 \\" 2", "b": {"size": 9.90}, "size": %s}' % spelling for spelling in spellings]
-    decoded = json_decode(F.col("text"), record(size=STRING))["size"]
-    assert evaluate(spark, texts, text_as_written(F.col("text"), "size", decoded)) == spellings
+    decoded = json_decode("text", record(size=STRING))["size"]
+    assert evaluate(spark, texts, text_as_written("text", "size", decoded)) == spellings
 
 
 @pytest.mark.parametrize(
@@ -118,7 +125,7 @@ def test_numbers_keep_their_spelling(spark):
 def test_top_level_values_are_told_apart(spark, inner):
     members = r'"a": 1, "a": "12", "b": 1.0, "c": 9223372036854775808, "d": "[", "e": ["x"], "f\"": -7, "": null'
     texts = [f'{{{members}, "g": true, "h": {inner}}}', f"{{{members}"]
-    typed = F.transform(top_level_values(F.col("text")), lambda value: value.dropFields("value"))
+    typed = F.transform(top_level_values("text"), lambda value: value.dropFields("value"))
     whole, cut_off = evaluate(spark, texts, typed)
     assert cut_off is None
     assert [tuple(value.values()) for value in whole] == [
