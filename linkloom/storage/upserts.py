@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import LookupTable, lookup
 from linkloom.operators.ranking import latest_rows
 from linkloom.storage.versioned import VersionedTable
 
@@ -28,34 +28,46 @@ class UpsertTable:
         self._keys, self._order, self._compact_every = list(keys), list(order), compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. Storing it again changes nothing."""
-        self._batches.publish(latest_rows(rows, self._keys, self._order), batch_id)
+        """Store a batch, numbered from 0. Storing it again changes nothing."""
+        self._batches.publish(self._resolve(rows), batch_id)
         if (batch_id + 1) % self._compact_every == 0:
             self._compacted.publish(self.read(batch_id), batch_id)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """The table as of a batch, by default the last."""
-        return latest_rows(self._candidates(batch_id), self._keys, self._order)
+        """The table as of a batch, by default the last. Where it can, this shuffles only recently touched keys."""
+        compacted, recent = self._layers(batch_id)
+        if recent is None:
+            return compacted
+        if compacted is None:
+            return self._resolve(recent)
+        touched = LookupTable(recent.select(*self._keys).distinct().withColumn("_touched", F.lit(True)), self._keys)
+        if not touched.fits_broadcast:
+            return self._resolve(compacted.unionByName(recent))
+        marked = touched.attach(compacted)
+        resolved = self._resolve(recent.unionByName(marked.where("_touched").drop("_touched")))
+        return resolved.unionByName(marked.where("_touched IS NULL").drop("_touched"))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The keys whose row the batch replaced or added, with the rows ``before`` (null if none) and ``after``."""
         batch = self._batches.read([batch_id])
         row = F.struct(*self._order, *(name for name in batch.columns if name not in self._keys + self._order))
         proposed = batch.select(*self._keys, row.alias("after"))
-        if batch_id == min(self._batches.versions()):
+        if batch_id == 0:
             return proposed.withColumn("before", F.lit(None).cast(proposed.schema["after"].dataType))
-        touched = lookup(self._candidates(batch_id - 1), batch.select(*self._keys), self._keys, "inner")
-        replaced = latest_rows(touched, self._keys, self._order).select(*self._keys, row.alias("before"))
+        earlier = (layer for layer in self._layers(batch_id - 1) if layer is not None)
+        touched = lookup(reduce(DataFrame.unionByName, earlier), batch.select(*self._keys), self._keys, "inner")
+        replaced = self._resolve(touched).select(*self._keys, row.alias("before"))
         before, after = (F.struct(*(F.col(side)[name] for name in self._order)) for side in ("before", "after"))
         return proposed.join(replaced, self._keys, "left").where(F.col("before").isNull() | (after > before))
 
-    def _candidates(self, last: int | None) -> DataFrame:
-        """The newest compacted table up to the batch ``last`` and the batches after it, not yet resolved."""
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self._keys, self._order)
+
+    def _layers(self, last: int | None) -> tuple[DataFrame | None, DataFrame | None]:
+        """The newest compacted table up to the batch ``last``, and the batches after it. One of them may be missing."""
         batches = [number for number in self._batches.versions() if last is None or number <= last]
         if not batches:
             raise FileNotFoundError(f"no batch has been stored at {self._batches.path}")
         base = max((number for number in self._compacted.versions() if number <= batches[-1]), default=-1)
-        parts = [self._compacted.read([base])] if base >= 0 else []
-        if batches[-1] > base:
-            parts.append(self._batches.read(number for number in batches if number > base))
-        return reduce(DataFrame.unionByName, parts)
+        recent = [number for number in batches if number > base]
+        return self._compacted.read([base]) if base >= 0 else None, self._batches.read(recent) if recent else None

@@ -12,9 +12,11 @@ from datetime import timedelta
 
 from tests.support.building import entity, fetch, index_page, link, member_page, move, node, url
 
-_NAMES = ["hub", "Hub", "hub ", "", "é", "é", "Ａ", "\U0001d49c", 'a,"b"', *(f"form{n}" for n in range(40))]
+_ACCENTED = ["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
+_ORDERED_BY_CODE_POINT = ["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{MATHEMATICAL SCRIPT CAPITAL A}"]
+_NAMES = ["hub", "Hub", "hub ", "", *_ACCENTED, *_ORDERED_BY_CODE_POINT, 'a,"b"', *(f"form{n}" for n in range(40))]
 _CATEGORIES = ["15", "leaf", "Leaf", "stone", "mist", "lost"]
-_MOVES = ["zap", "Zap", "", "Ａ", "\U0001d49c", *(f"move{n}" for n in range(6))]
+_MOVES = ["zap", "Zap", "", *_ORDERED_BY_CODE_POINT, *(f"move{n}" for n in range(6))]
 _METHODS = ["level-up", "level-up", "Level-Up", "scroll"]
 _STATUSES = [200] * 14 + [None, 304, 404, 410, 429, 503, 301]
 _MISTYPED = ["12", 1.5, 7, True, "true", "", [], [1], {}, {"name": 3}, 2**40]

@@ -35,7 +35,7 @@ def comparisons(request):
     selected = (getattr(item, "callspec", None) for item in request.session.items)
     names = [call.params["name"] for call in selected if call and call.params.get("comparisons") == request.param]
     with inspecting_intermediates(assert_scalable):
-        pool = ThreadPoolExecutor(4)
+        pool = ThreadPoolExecutor(6)
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

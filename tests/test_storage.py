@@ -43,13 +43,13 @@ def test_a_write_that_stops_leaves_the_old_version(spark, tmp_path):
     assert (table.read().count(), table.read_all().count()) == (5, 8)
 
 
-def test_upserts_keep_the_latest_row_through_replays_and_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], ["at"], compact_every=2)
-    batches = [[("a", 5), ("b", 1), ("b", 2)], [("a", 4), ("b", 3)], [("a", 5), ("b", 4), ("c", 1)]]
+def test_upserts_keep_the_latest_row_through_replays_and_compaction(any_spark, tmp_path):
+    table = UpsertTable(any_spark, str(tmp_path), ["key"], ["at"], compact_every=2)
+    batches = [[("a", 5), ("b", 1), ("b", 2), ("d", 1)], [("a", 4), ("b", 3)], [("a", 5), ("b", 4), ("c", 1)]]
     for batch_id in (0, 1, 1, 2):
-        table.upsert(spark.createDataFrame(batches[batch_id], "key string, at int"), batch_id)
-    assert tuples(table.read()) == [("a", 5), ("b", 4), ("c", 1)]
-    assert tuples(table.read(1)) == [("a", 5), ("b", 3)]
+        table.upsert(any_spark.createDataFrame(batches[batch_id], "key string, at int"), batch_id)
+    assert tuples(table.read()) == [("a", 5), ("b", 4), ("c", 1), ("d", 1)]
+    assert tuples(table.read(1)) == [("a", 5), ("b", 3), ("d", 1)]
     assert tuples(table.changes(2).select("key", "before.at", "after.at")) == [("b", 3, 4), ("c", None, 1)]
 
 

@@ -40,9 +40,9 @@ def test_a_stop_between_storing_and_committing_counts_nothing_twice(spark, tmp_p
                 raise RuntimeError("stopped")
 
     with pytest.raises(StreamingQueryException, match="stopped"):
-        Stopping(spark, *arguments).start(str(log_dir), files_per_batch=1).awaitTermination()
+        Stopping(spark, *arguments).start(str(log_dir), files_per_batch=1, partitions=3).awaitTermination()
     resumed = JOBS[name](spark, *arguments)
-    query = resumed.start(str(log_dir), files_per_batch=1)
+    query = resumed.start(str(log_dir), files_per_batch=1, partitions=3)
     query.awaitTermination()
 
     assert [progress.batchId for progress in query.recentProgress] == [1, 2]
@@ -55,7 +55,7 @@ def after_each_arrival(job, folder, *arrivals):
     log_dir.mkdir()
     for number, rows in enumerate(arrivals):
         write_table(log_dir / f"{number}.parquet", "fetch_log", rows)
-        job.start(str(log_dir)).awaitTermination()
+        job.start(str(log_dir), partitions=3).awaitTermination()
         yield job.result()
 
 
