@@ -1,4 +1,4 @@
-"""Moving columns of equally long number lists between Arrow and NumPy inside tasks."""
+"""Moving list columns between Arrow and NumPy inside tasks."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One matrix row for each of the lists, of which there is at least one."""
+    """One matrix row for each of the equally long lists, of which there is at least one."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
@@ -16,3 +16,10 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list for each matrix row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def known_entries(lists: pa.ListArray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each list element that is one of ``names``: the number of its list and its place among the names."""
+    indexes = pc.index_in(lists.flatten(), names).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return rows[indexes >= 0], indexes[indexes >= 0]

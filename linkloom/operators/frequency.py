@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import mark_first_copies
-from linkloom.operators.joins import LookupTable
 from linkloom.operators.ranking import top_k
-from linkloom.storage.workspace import materialize_measured
 
 # Sketches are merged in this many groups before the last merge, so no task receives one from every input split.
 _SKETCH_MERGE_GROUPS = 256
@@ -59,27 +57,3 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     estimates = merged.select(F.inline(leaders).alias(column, "n_estimate"), "n_total")
     return estimates.where(F.col("n_estimate") >= 0.75 * share * F.col("n_total"))
-
-
-def cooccurrence(rows: DataFrame, items: Column, min_count: int) -> DataFrame:
-    """Count the item pairs that share at least ``min_count`` rows, given each row's ``items`` as a sorted set.
-
-    Returns ``a < b``, ``n_both``, each item's ``n_a`` and ``n_b``, and the ``lift`` over chance among non-empty sets.
-    Equal sets are folded into one weighted set, and pairs stream straight into each task's partial counts, so what
-    is shuffled is bounded by the vocabulary and not by the rows.
-    """
-    folded = rows.groupBy(items.alias("items")).agg(F.count("*").alias("copies"))
-    sets, totals = materialize_measured(folded, n=F.sum(F.when(F.size("items") > 0, F.col("copies"))))
-    members = sets.select("items", "copies", F.posexplode("items").alias("position", "a"))
-    singles = LookupTable(members.groupBy("a").agg(F.sum("copies").alias("n_a")), ["a"])
-
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    pairs = (
-        members.select("a", F.explode(later_items).alias("b"), "copies")
-        .groupBy("a", "b")
-        .agg(F.sum("copies").alias("n_both"))
-        .where(F.col("n_both") >= min_count)
-    )
-    counted = singles.attach(singles.attach(pairs), rename={"a": "b", "n_a": "n_b"})
-    lift = F.col("n_both") * float(totals["n"] or 0) / (F.col("n_a").cast("double") * F.col("n_b"))
-    return counted.select("a", "b", "n_both", "n_a", "n_b", lift.alias("lift"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
@@ -20,7 +20,7 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     counts = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("n"))
     counts = materialize(counts.withColumn("band", F.shiftright(value, _BAND_BITS)))
 
-    def holds_middle(before: str, size: str):
+    def holds_middle(before: str, size: str) -> Column:
         return (2 * F.col(before) <= F.col("total")) & (F.col("total") <= 2 * (F.col(before) + F.col(size)))
 
     in_group = Window.partitionBy(group)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import tuning
+from linkloom.functions.vectors import known_entries
 from linkloom.operators.joins import lookup, skew_safe_join
 from linkloom.operators.ranking import top_k_per_group
 from linkloom.storage.workspace import materialize, materialize_measured
@@ -120,13 +121,13 @@ class _DenseModel:
     def _best(self, features: pa.ListArray, barred: pa.ListArray, k: int) -> pa.ListArray:
         losses = np.zeros((len(features), len(self.targets)), dtype=np.int64)
         allowed = np.zeros(losses.shape, dtype=bool)
-        rows, indexes = _known_entries(features, self.features)
+        rows, indexes = known_entries(features, self.features)
         places = np.arange(len(rows)) - np.searchsorted(rows, rows)
         for place in np.unique(places):
             at_place = places == place
             losses[rows[at_place]] -= self.weights[indexes[at_place]]
             allowed[rows[at_place]] |= self.present[indexes[at_place]]
-        allowed[_known_entries(barred, self.targets)] = False
+        allowed[known_entries(barred, self.targets)] = False
         losses[~allowed] = _BARRED
 
         leaders = _lowest_columns(losses, min(k, len(self.targets)))
@@ -143,10 +144,3 @@ def _lowest_columns(values: np.ndarray, k: int) -> np.ndarray:
     columns = np.nonzero(chosen)[1].reshape(-1, k)
     order = np.argsort(np.take_along_axis(values, columns, axis=1), axis=1, kind="stable")
     return np.take_along_axis(columns, order, axis=1)
-
-
-def _known_entries(lists: pa.ListArray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each list element that is one of ``names``: the number of its list and its place among the names."""
-    indexes = pc.index_in(lists.flatten(), names).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    return rows[indexes >= 0], indexes[indexes >= 0]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkloom import schemas
 from linkloom.functions.arrays import as_set, or_empty
 from linkloom.operators import joins
-from linkloom.operators.frequency import cooccurrence, count_elements
+from linkloom.operators.cooccurrence import cooccurrence
+from linkloom.operators.frequency import count_elements
 from linkloom.operators.ranking import top_k_per_group
 from linkloom.plans import terms
 from linkloom.sources.tables import read_default_forms, read_table

@@ -74,8 +74,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     unreadable go to ``quarantine``.
     """
     output_dir = output_folder(spark, output_dir, "merged-snapshot")
-    schema = schemas.TABLES["entities"]
-    target = VersionedTable(spark, f"{output_dir}/entities", schema)
+    target = VersionedTable(spark, f"{output_dir}/entities", schemas.TABLES["entities"])
     current, arrivals = side_by_side(
         spark,
         lambda: target.read() if target.versions() else target.publish(read_table(spark, data_dir, "entities")),
@@ -85,7 +84,12 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     quarantine = arrivals.where(unreadable).select("fetch_id", "url", "fetched_at", "body")
     VersionedTable(spark, f"{output_dir}/quarantine").publish(quarantine)
 
-    changes = arrivals.where(~unreadable)
+    merged = target.publish(_merge(current, arrivals.where(~unreadable)))
+    return merged.select("url", "action", "fetch_id", "name", *_MEASURES, array_length(F.col("moves")).alias("n_moves"))
+
+
+def _merge(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """The entities after the ``changes``, each with its ``action`` and ``fetch_id``. Listing positions are kept."""
     marked = lookup(current, changes.select("url", "fetch_id"), ["url"])
     kept = marked.where(F.col("fetch_id").isNull()).withColumn("action", F.lit("kept"))
     replaced = marked.where(F.col("fetch_id").isNotNull()).select("url", "ordinal", F.lit("updated").alias("action"))
@@ -96,8 +100,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         .join(replaced, "url", "left")
         .fillna({"action": "inserted"})
     )
-    merged = target.publish(kept.unionByName(written).select(*schema.names, "action", "fetch_id"))
-    return merged.select("url", "action", "fetch_id", "name", *_MEASURES, array_length(F.col("moves")).alias("n_moves"))
+    return kept.unionByName(written).select(*current.columns, "action", "fetch_id")
 
 
 def _latest_or_unreadable(log: DataFrame) -> DataFrame:

@@ -92,21 +92,28 @@ class LogJob(ABC):
             return writer.start(checkpointLocation=f"{self.output_dir}/progress")
 
     def replay(self, data_dir: str) -> DataFrame:
-        """Run the fetch log stored in ``data_dir`` through the job in several batches, and return the result."""
+        """Run the fetch log stored in ``data_dir`` through the job in several batches, and return the result.
+
+        An output folder belongs to one log. A later replay resumes, and takes in files added to a log that is a folder.
+        """
         log, path = read_table(self.spark, data_dir, "fetch_log", *self.columns), table_path(data_dir, "fetch_log")
         if files.is_folder(self.spark, path):
             query = self.start(path, _files_per_batch(log))
         else:
             query = self._start_on_slices(log)
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
     def _start_on_slices(self, log: DataFrame) -> StreamingQuery:
-        """A stream takes files whole, so a log that is one file is first copied into several. It cannot grow."""
+        """A stream takes files whole, so a log that is one file is first copied into several."""
         n_rows = log.count()
         slices = VersionedTable(self.spark, f"{self.output_dir}/log", log.schema)
         if not slices.versions():
             slices.publish(log, rows_per_file=math.ceil(n_rows / (_REPLAY_BATCHES * _SLICES_PER_BATCH)))
+        # This log cannot grow, so its state needs no more partitions than its rows fill.
         needed = max(n_rows // tuning.rows_per_task(self.spark), self.spark.sparkContext.defaultParallelism)
         partitions = min(needed, tuning.shuffle_partitions(self.spark))
         return self.start(slices.versions()[0], _files_per_batch(slices.read()), partitions=partitions)

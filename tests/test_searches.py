@@ -1,14 +1,17 @@
-"""Skylines, nearest neighbours and similar sets, against comparing everything with everything."""
+"""Skylines, nearest neighbours, similar sets and pair counts, against comparing everything with everything."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from linkloom.operators.cooccurrence import cooccurrence
 from linkloom.operators.neighbours import nearest_neighbours
 from linkloom.operators.set_similarity import similar_sets
 from linkloom.operators.skyline import skyline
@@ -86,3 +89,16 @@ def test_similar_sets_of_all_lengths(spark, threshold):
     ]
     rows = spark.createDataFrame([(at, sorted(items)) for at, items in enumerate(sets)], "id int, items array<int>")
     assert tuples(similar_sets(rows, threshold)) == expected
+
+
+def test_long_and_short_sets_count_in_full(any_spark):
+    draw = random.Random(0)
+    names = ["", "Z", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{MATHEMATICAL SCRIPT CAPITAL A}", *map(str, range(90))]
+    sets = [sorted(draw.sample(names, draw.choice([0, 1, 5, 32, 33, 90]))) for _ in range(60)]
+    sets += sets[:20]
+    singles = Counter(name for items in sets for name in items)
+    pairs = Counter(pair for items in sets for pair in combinations(items, 2))
+
+    found = cooccurrence(any_spark.createDataFrame(zip(sets), "items array<string>"), F.col("items"), min_count=2)
+    expected = sorted((a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= 2)
+    assert tuples(found.drop("lift")) == expected
