@@ -26,25 +26,15 @@ def similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
     Returns ``id_a < id_b`` with the exact ``n_shared`` and ``similarity``. Equal sets are folded into one before the
     search and always pair up. Different sets are compared only if they share a signature: for short sets that loses
-    nothing, and for long ones at most one pair in a thousand.
+    nothing, and a pair of long ones is missed with a chance below one in a thousand.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
     keyed = materialize(rows.withColumn("set", F.unhex(F.md5(F.to_json("items"))))).where(F.size("items") > 0)
     sets = materialize(_rarest_first(keyed))
 
-    signed = _signatures(sets.select("set", "tokens"), threshold)
-    candidates = skew_safe_join(
-        signed.toDF("signature", "set_a", "tokens_a"), signed.toDF("signature", "set_b", "tokens_b"), ["signature"]
-    )
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    compared = candidates.where(F.col("set_a") < F.col("set_b")).select(
-        "set_a", "set_b", shared.alias("n_shared"), (F.size("tokens_a") + F.size("tokens_b") - shared).alias("n_union")
-    )
-    close = compared.where(F.col("n_shared") * threshold.denominator >= F.col("n_union") * threshold.numerator)
     equal = sets.where(F.col("copies") > 1).select("set", "set", F.size("tokens"), F.size("tokens"))
-
-    set_pairs = materialize(close.distinct().union(equal))
+    set_pairs = materialize(_close_pairs(sets, threshold).distinct().union(equal))
     pairs = join_endpoints(set_pairs, keyed.select("set", "id"), "set", {"set_a": "a", "set_b": "b"}, "inner")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a.id") < F.col("b.id"))).select(
         F.least("a.id", "b.id").alias("id_a"),
@@ -54,6 +44,20 @@ def similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _close_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs of different sets, once for every signature they share."""
+    # The larger set of a similar pair can spare this share of its items, and the smaller one only about half as many.
+    larger = _signatures(sets, threshold, spare_share=1 - threshold).toDF("signature", "set_a", "tokens_a")
+    smaller = _signatures(sets, threshold, (1 - threshold) / (1 + threshold)).toDF("signature", "set_b", "tokens_b")
+    candidates = skew_safe_join(larger, smaller, ["signature"])
+    size_a, size_b = F.size("tokens_a"), F.size("tokens_b")
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    compared = candidates.where((size_a > size_b) | ((size_a == size_b) & (F.col("set_a") > F.col("set_b")))).select(
+        "set_a", "set_b", shared.alias("n_shared"), (size_a + size_b - shared).alias("n_union")
+    )
+    return compared.where(F.col("n_shared") * threshold.denominator >= F.col("n_union") * threshold.numerator)
+
+
 def _rarest_first(keyed: DataFrame) -> DataFrame:
     """Each distinct ``set`` with its number of ``copies`` and its items as 64-bit ``tokens``, rare ones first."""
     distinct = keyed.groupBy("set", "items").agg(F.count("*").alias("copies"))
@@ -63,20 +67,20 @@ def _rarest_first(keyed: DataFrame) -> DataFrame:
     return lookup(members, frequencies, ["item"]).groupBy("set", "copies").agg(ranked["token"].alias("tokens"))
 
 
-def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _signatures(sets: DataFrame, threshold: Fraction, spare_share: Fraction) -> DataFrame:
     """Rows ``(signature, set, tokens)``. Sets that could match both a short and a long set are signed both ways."""
     size = F.size("tokens")
     least_overlap = math.ceil(threshold / (1 - threshold))
     shortest_long = math.ceil((_MOST_SPARE_ITEMS + 1) / (1 - threshold))
     short = sets.where(size.between(least_overlap, shortest_long - 1))
     long = sets.where(size >= math.ceil(threshold * shortest_long))
-    exact = _subset_signatures(short, threshold, min(least_overlap, _ITEMS_PER_SIGNATURE))
+    exact = _subset_signatures(short, spare_share, min(least_overlap, _ITEMS_PER_SIGNATURE))
     return exact.union(_band_signatures(long, threshold))
 
 
-def _subset_signatures(sets: DataFrame, threshold: Fraction, length: int) -> DataFrame:
+def _subset_signatures(sets: DataFrame, spare_share: Fraction, length: int) -> DataFrame:
     """A set that may lose ``spare`` items has its first ``length`` shared items among its first ``spare + length``."""
-    spare = F.floor(F.size("tokens") * (1 - threshold).numerator / (1 - threshold).denominator).cast("int")
+    spare = F.floor(F.size("tokens") * spare_share.numerator / spare_share.denominator).cast("int")
     chosen = sets.withColumns({"signature": F.lit(0), "rest": F.slice("tokens", 1, spare + length)})
     for _ in range(length):
         extended = chosen.select("*", F.posexplode("rest").alias("at", "token"))

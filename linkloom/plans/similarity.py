@@ -15,7 +15,10 @@ from linkloom.sources.tables import read_default_forms, read_table
 
 
 def similar_movesets(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """The pairs of entities whose shared moves make up at least ``threshold`` of all their moves together."""
+    """The pairs of entities whose shared moves make up at least ``threshold`` of all their moves together.
+
+    Every returned pair is exact. Among entities with dozens of moves, a pair near the threshold is very rarely missed.
+    """
     entities = read_table(spark, data_dir, "entities", "id", terms.MOVE_NAMES)
     sets = entities.select("id", as_set(F.col(terms.MOVE_NAMES)).alias("items"))
     return similar_sets(sets, Fraction(threshold).limit_denominator(1000))

@@ -73,6 +73,16 @@ def test_nearest_by_stats(spark, request, catalog):
     assert_nearly_nearest(similarity.nearest_by_stats(spark, data_dir), ids, vectors)
 
 
+def assert_all_similar_pairs(spark, sets: list[set], threshold: Fraction) -> None:
+    expected = [
+        (a, b, len(one & other), len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if one and len(one & other) >= threshold * len(one | other)
+    ]
+    rows = spark.createDataFrame([(at, sorted(items)) for at, items in enumerate(sets)], "id int, items array<int>")
+    assert tuples(similar_sets(rows, threshold)) == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_similar_sets_of_all_lengths(spark, threshold):
     draw = random.Random(0)
@@ -82,13 +92,21 @@ def test_similar_sets_of_all_lengths(spark, threshold):
         sets += [set(base[:size]), set(base[:size]), set(base[1:size])]
         sets += [set(base[: size + extra]) for extra in (1, size // 4, size // 4 + 1)]
         sets.append(set(base[size // 9 : size + size // 9]))
-    expected = [
-        (a, b, len(one & other), len(one & other) / len(one | other))
-        for (a, one), (b, other) in combinations(enumerate(sets), 2)
-        if one and len(one & other) >= threshold * len(one | other)
-    ]
-    rows = spark.createDataFrame([(at, sorted(items)) for at, items in enumerate(sets)], "id int, items array<int>")
-    assert tuples(similar_sets(rows, threshold)) == expected
+    assert_all_similar_pairs(spark, sets, threshold)
+
+
+@pytest.mark.parametrize(("threshold", "n_items"), [(Fraction(4, 5), 14), (Fraction(4, 5), 29), (Fraction(1, 2), 11)])
+def test_no_pair_of_short_sets_is_ever_missed(spark, threshold, n_items):
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(n_items), draw.randint(0, n_items))) for _ in range(250)]
+    assert_all_similar_pairs(spark, sets, threshold)
+
+
+def test_hardly_any_pair_of_long_sets_at_the_threshold_is_missed(spark):
+    n_pairs = 5000
+    shorter_or_longer = "sequence(id DIV 2 * 100 + 1, id DIV 2 * 100 + if(id % 2 = 0, 32, 40)) AS items"
+    found = similar_sets(spark.range(2 * n_pairs).selectExpr("id", shorter_or_longer), Fraction(4, 5))
+    assert 0.997 * n_pairs <= found.count() <= n_pairs
 
 
 def test_long_and_short_sets_count_in_full(any_spark):
