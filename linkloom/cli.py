@@ -40,8 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
-    if arguments.command == "follow" and _STREAMS[arguments.job] is AdvantageScores and not arguments.input:
-        parser.error(f"{arguments.job} needs --input for the population and the categories")
+    _check(parser, arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
     arguments.handler(create_session(arguments.master), arguments)
@@ -90,6 +89,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    """Refuse arguments that do not fit the chosen job, before a session is started for it."""
+    if arguments.command == "follow" and _STREAMS[arguments.job] is AdvantageScores and not arguments.input:
+        parser.error(f"{arguments.job} needs --input for the population and the categories")
+    if arguments.command == "run":
+        try:
+            inspect.signature(all_jobs()[arguments.job]).bind(None, arguments.input, **dict(arguments.options))
+        except TypeError as mismatch:
+            parser.error(f"{arguments.job}: {mismatch}")
+
+
 def _option(text: str) -> tuple[str, Any]:
     """``NAME=VALUE``, with the value read as JSON if it is JSON and as text otherwise."""
     name, equals, value = text.partition("=")

@@ -16,6 +16,20 @@ def test_list_names_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("run stat_sheet --input somewhere --set colour=red", "colour"),
+        ("run stat_sheet --input somewhere --set colour", "NAME=VALUE"),
+        ("follow stream_advantage_scores --log here --output there", "needs --input"),
+    ],
+)
+def test_unfit_arguments_are_refused(capsys, command, complaint):
+    with pytest.raises(SystemExit):
+        main(command.split())
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_run_passes_parameters_and_never_overwrites(spark, handmade_dir, tmp_path):
     command = ["run", "limit_rows", "--input", handmade_dir, "--set", "n=2", "--save", f"{tmp_path}/rows"]
     main(command)
