@@ -38,6 +38,9 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _KEY_OR_STRING = rf'("{_STRING_REST}\s*+:)|(")({_STRING_REST})'
 _KEY_OR_MARKED_STRING = rf'("{_STRING_REST}:)|(") ({_STRING_REST})'
 
+# A string, a bracket, or whatever lies between those.
+_PIECE = rf'"{_STRING_REST}|[\[\]{{}}]|[^"\[\]{{}}]++'
+
 # Everything up to the next number outside a string, and then that number.
 _NEXT_NUMBER = rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
@@ -63,8 +66,8 @@ def variant_members(column: str) -> Column:
 
 
 def marked_members(column: str) -> Column:
-    """A valid object as a map of texts, in which strings, and only they, start with an added space."""
-    members = _from_json(_marked(_name(column)), MapType(StringType(), StringType()))
+    """A valid object as a map of texts: strings, and only they, start with a space; lists and objects are emptied."""
+    members = _from_json(_marked(_hollowed(_name(column))), MapType(StringType(), StringType()))
     return F.when(is_json_object(column), F.expr(members))
 
 
@@ -95,6 +98,16 @@ def _flawless(text: str, schema: StructType | MapType, options: dict[str, str] =
     return _with_it(_from_json(wrapped, envelope, options), unwrapped)
 
 
+def _hollowed(text: str) -> str:
+    """Valid JSON with its inner lists and objects emptied, since Spark cannot copy out very deep ones."""
+    opens, closes = "int(piece IN ('[', '{'))", "int(piece IN (']', '}'))"
+    step = f"""struct(
+        so_far.depth + {opens} - {closes} AS depth,
+        if(so_far.depth - {closes} <= 1, so_far.kept || piece, so_far.kept) AS kept)"""
+    pieces = f"regexp_extract_all({text}, r'{_PIECE}', 0)"
+    return f"aggregate({pieces}, struct(0 AS depth, '' AS kept), (so_far, piece) -> {step}).kept"
+
+
 def _marked(text: str) -> str:
     """Start every string value of valid JSON with a space, which keeps it apart from the value it may spell."""
     return f"regexp_replace({text}, r'{_KEY_OR_STRING}', '$1$2 $3')"

@@ -120,7 +120,9 @@ def test_numbers_keep_their_spelling(spark):
 
 
 @pytest.mark.parametrize(
-    "inner", ["{}", '{"twice": 1, "twice": 2}', '{"deep": ' + "[" * 900 + "]" * 900 + "}"], ids=len
+    "inner",
+    ["{}", '{"twice": "]}", "twice": 2}', *('{"deep": ' + "[" * depth + "]" * depth + "}" for depth in (900, 20_000))],
+    ids=len,
 )
 def test_top_level_values_are_told_apart(spark, inner):
     members = r'"a": 1, "a": "12", "b": 1.0, "c": 9223372036854775808, "d": "[", "e": ["x"], "f\"": -7, "": null'
