@@ -63,18 +63,24 @@ def materialize_iteration(rows: DataFrame, iteration: int, **metrics: Column) ->
     A checkpoint inherits the size estimate of its plan, and estimates multiply at every join, so their digits double
     with each iteration until planning stalls. Every few iterations a Parquet table brings them back to the truth.
     """
-    return _measure(rows, materialize if iteration % _ITERATIONS_PER_TABLE else _write_table, metrics)
+    return _measure(rows, materialize if iteration % _ITERATIONS_PER_TABLE else store, metrics)
 
 
-def _write_table(rows: DataFrame) -> DataFrame:
-    folder = output_folder(rows.sparkSession, None, "iteration")
-    rows.write.parquet(folder)
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: far smaller for many rows, and later reads can skip columns."""
+    folder = output_folder(rows.sparkSession, None, "intermediate")
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` and take the named aggregates over them in the same pass."""
+    return _measure(rows, store, metrics)
+
+
 def _measure(
-    rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
-    stored = store(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    stored = keep(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return stored, observation.get
