@@ -20,7 +20,7 @@ from linkloom.llm.batches import broadcast_object, concatenated, lists_by_row, m
 from linkloom.llm.corpus import lower_ascii
 from linkloom.llm.fm_index import NO_SYMBOL, FmIndex
 from linkloom.llm.spans import SPANS, cut_words, merge_spans, merged_spans
-from linkloom.storage.workspace import materialize_measured
+from linkloom.storage.workspace import materialize_measured, store
 
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"

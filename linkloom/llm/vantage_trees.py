@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import LookupTable, lookup
-from linkloom.storage.workspace import materialize_counted, materialize_iteration
+from linkloom.storage.workspace import materialize, materialize_counted, materialize_iteration
 
 _BITS = 64
 _LEAF_SIZE = 64
@@ -42,7 +42,7 @@ def close_pairs(
         return pa.table({"src": src[src < dst], "dst": dst[src < dst]})
 
     points, n_points = materialize_counted(fingerprints.select("fingerprint").dropna().distinct())
-    shards = _split_into_shards(_plant_forest(points, radius, n_points / tree_size), radius, shard_size)
+    shards = _split_into_shards(materialize(_plant_forest(points, radius, n_points / tree_size)), radius, shard_size)
     return shards.groupBy("node").applyInArrow(searched, "src long, dst long").distinct()
 
 
