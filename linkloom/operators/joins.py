@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import tuning
-from linkloom.storage.workspace import materialize_measured
+from linkloom.storage.workspace import materialize_counted, materialize_if_costly, materialize_measured
 
-# Only the heaviest keys are split. Any other holds under a thousandth of the work and is joined the ordinary way.
-_MOST_HOT_KEYS = 1000
+# Only the heaviest keys are split, this many for each partition. Any other key then holds less than that part of an
+# average partition's work, so it cannot hold up a stage.
+_HOT_KEYS_PER_PARTITION = 16
 
 # Cells are hashed to partitions, so it takes a few cells per partition to fill them evenly.
 _CELLS_PER_PARTITION = 4
@@ -79,11 +80,19 @@ def lookup_sum(rows: DataFrame, id_column: str, list_column: str, weights: DataF
 def join_endpoints(edges: DataFrame, nodes: DataFrame, key: str, ends: Mapping[str, str], how: str) -> DataFrame:
     """Match every end of an edge to the ``nodes`` with that ``key``, giving one row per combination of matches.
 
-    ``ends`` maps each end's column to the name of the struct that receives the node's other columns.
+    ``ends`` maps each end's column to the name of the struct that receives the node's other columns. The keys of all
+    ends are counted together, from the inputs; only if one could be hot are the joins split and stored one by one.
     """
+    edges, nodes = materialize_if_costly(edges), materialize_if_costly(nodes)
+    used = edges.select(F.explode(F.array(*ends)).alias("key"), F.lit(True).alias("is_end"))
+    counts = used.union(nodes.select(key, F.lit(False)).dropna()).groupBy("key", "is_end").count()
+    most = dict(counts.groupBy("is_end").agg(F.max("count")).collect())
+    is_even = most.get(True, 0) * most.get(False, 1) ** len(ends) <= tuning.rows_per_task(edges.sparkSession)
+
     attributes = F.struct(*(name for name in nodes.columns if name != key))
     for end, role in ends.items():
-        edges = skew_safe_join(edges, nodes.select(F.col(key).alias(end), attributes.alias(role)), [end], how)
+        matches = nodes.select(F.col(key).alias(end), attributes.alias(role))
+        edges = edges.join(matches, end, how) if is_even else skew_safe_join(edges, matches, [end], how)
     return edges
 
 
@@ -96,9 +105,9 @@ def skew_safe_join(
     column, and every pair meets in exactly one cell. Unlike Spark's adaptive skew handling this also covers the right
     side of an outer join and keys with a small input but a huge output.
 
-    Counting reads the keys of both sides once more, so pass stored or materialized rows; ``right_unique`` spares the
-    right side. Cells follow from a row's content, so a retried task sends its rows to the same place; keep a column
-    that tells repeated rows apart, or they all share one cell.
+    Counting reads the keys once more, so a side that is costly to compute is materialized first; ``right_unique``
+    spares the right side both. Cells follow from a row's content, so a retried task sends its rows to the same place;
+    keep a column that tells repeated rows apart, or they all share one cell.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -106,6 +115,7 @@ def skew_safe_join(
     right = right.dropna(subset=keys)
     if how == "inner":
         left = left.dropna(subset=keys)
+    left, right = materialize_if_costly(left), right if right_unique else materialize_if_costly(right)
     grids = _hot_key_grids(left, None if right_unique else right, keys)
     if grids is None:
         return left.join(right, keys, how)
@@ -133,7 +143,7 @@ def _evenly_salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how:
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
-    """The grid size of each hot key, at most ``_MOST_HOT_KEYS`` rows, or None if no key is hot."""
+    """The grid size of each hot key, a few rows per partition at most, or None if no key is hot."""
     spark = left.sparkSession
     budget = tuning.rows_per_task(spark)
     sides = left.select(*keys, F.lit(True).alias("_is_left"))
@@ -144,14 +154,15 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) ->
         F.count_if(~F.col("_is_left")).alias("_right"),
     )
     work = counts.withColumn("_work", F.expr("double(_left) * greatest(_right, 1)"))
-    found = work.where(f"_work > {budget}").orderBy(F.desc("_work")).limit(_MOST_HOT_KEYS).toArrow()
-    if len(found) == 0:
+    most_keys = _HOT_KEYS_PER_PARTITION * tuning.shuffle_partitions(spark)
+    hot, n_hot = materialize_counted(work.where(f"_work > {budget}").orderBy(F.desc("_work")).limit(most_keys))
+    if n_hot == 0:
         return None
 
     # The grid is shaped like the two sides, which makes the fewest copies.
     cells = F.least(F.ceil(F.col("_work") / budget), F.lit(_CELLS_PER_PARTITION * tuning.shuffle_partitions(spark)))
     columns = F.least(F.greatest(F.rint(F.sqrt(cells * F.col("_right") / F.col("_left"))), F.lit(1)), cells)
-    return spark.createDataFrame(found, work.schema).select(
+    return hot.select(
         *keys, F.ceil(cells / columns).cast("int").alias("_grid_rows"), columns.cast("int").alias("_grid_columns")
     )
 

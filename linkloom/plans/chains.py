@@ -99,8 +99,8 @@ def join_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed change in each stat along every step between default forms, and the largest of them."""
-    forms = read_default_forms(spark, data_dir, "name", terms.BASE_STATS)
-    forms = forms.select("name", terms.stat_vector().alias("vector"))
+    forms = read_default_forms(spark, data_dir, "id", "name", terms.BASE_STATS)
+    forms = forms.select("id", "name", terms.stat_vector().alias("vector"))
     pairs = joins.join_endpoints(_read_steps(spark, data_dir), forms, "name", STEP_ENDS, "inner")
     return with_gains(pairs).select("url", "pre_evo", "evolve", *terms.STAT_NAMES, "stats", "value")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -17,6 +18,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CHOOSING_FOLDER = threading.Lock()
 _ITERATIONS_PER_TABLE = 6
 
+# The steps of a logical plan that shuffle, run Python or parse JSON.
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|\w*(Arrow|Python)\w*) |from_json\(", re.MULTILINE)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -46,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_if_costly(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to read twice. A plain scan already is, and can skip columns each time."""
+    return materialize(rows) if _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()) else rows
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and take the named aggregates over them in the same pass."""
     return _measure(rows, materialize, metrics)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.linkloom.rowsPerTask"
 MATRIX_LIMIT = "spark.linkloom.maxMatrixBytes"
+UPSERT_BUCKETS = "spark.linkloom.upsertBuckets"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -25,7 +26,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def matrix_limit(spark: SparkSession) -> int:
-    """The most bytes a model may take as a dense matrix in one process. Larger ones stay tables."""
+    """The most bytes that a dense matrix or a Bloom filter may take in one process."""
     return _parse_bytes(spark.conf.get(MATRIX_LIMIT, "64m"))
 
 
@@ -34,6 +35,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
+def upsert_buckets(spark: SparkSession) -> int:
+    """The number of buckets of a new upsert table."""
+    return int(spark.conf.get(UPSERT_BUCKETS, str(spark.sparkContext.defaultParallelism)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle that must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,8 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import LookupTable, skew_safe_join
+from linkloom import tuning
+from linkloom.operators.joins import LookupTable, join_endpoints, skew_safe_join
+from linkloom.operators.membership import narrow_to_keys
 from tests.support.compare import tuples
+from tests.support.plans import inspecting_intermediates, physical_plan
 
 
 def keyed(spark, counts: dict, value: str):
@@ -35,6 +38,27 @@ def test_no_task_produces_most_of_a_hot_key(cramped_spark, n_left, n_right):
     assert max(per_task) <= sum(per_task) / 2
 
 
+def test_no_join_runs_twice_for_the_count_of_the_next(cramped_spark):
+    edges = cramped_spark.range(40).selectExpr("id % 2 AS src", "id AS dst").checkpoint()
+    plans = []
+    with inspecting_intermediates(lambda rows: plans.append(physical_plan(rows))):
+        nodes = cramped_spark.range(40).selectExpr("id", "-id AS value")
+        joined = join_endpoints(edges, nodes, "id", {"src": "a", "dst": "b"}, "inner")
+    assert joined.count() == 40
+    assert "".join([*plans, physical_plan(joined)]).count("SortMergeJoin [src") == 1
+
+
+@pytest.mark.parametrize(("filter_limit", "most_others", "shuffles"), [("1m", 900, False), ("1k", 0, True)])
+def test_rows_are_narrowed_to_keys_that_fit_no_broadcast(spark, filter_limit, most_others, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(tuning.MATRIX_LIMIT, filter_limit)
+    narrowed = narrow_to_keys(session.range(100_000), session.range(10_000), "id")
+    assert ("Exchange" in physical_plan(narrowed)) is shuffles
+    assert narrowed.where("id < 10000").count() == 10_000
+    assert narrowed.where("id >= 10000").count() <= most_others
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
