@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 from linkloom.functions.binding import let
-from linkloom.functions.json_text import marked_members, variant_members
+from linkloom.functions.json_text import STRICT_OPTIONS, flawless_decode, is_json_object, json_tokens
+
+# Spark builds variants and nested types recursively, so below this many levels a list or object counts as text.
+TYPED_LEVELS = 100
+
+# What the parser does not copy faithfully: a string that starts like a list or object, half a surrogate pair, any
+# other value that is no list or object, and fractions.
+_AMBIGUOUS_STRING = r':\s*+"(?:[\[{]|\\u00[57][bB])|\\u[dD][89a-fA-F]'
+_DOUBTFUL_COPY = r"\A(?![\[{])|[0-9]\.[0-9]|Infinity"
 
 
 def distinct_entries(mapping: Column) -> Column:
     """The ``(key, value)`` entries of a decoded JSON object. Of a key written twice, the last value counts."""
+    return _last_of_each_key(F.map_entries(mapping))
+
 
+def _last_of_each_key(all_entries: Column) -> Column:
     def drop_shadowed(entries: Column) -> Column:
         keys, size = entries["key"], F.array_size(entries)
         last_only = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry["key"]))
         return F.when(F.array_size(F.array_distinct(keys)) == size, entries).otherwise(last_only)
 
-    return let(F.map_entries(mapping), drop_shadowed)
+    return let(all_entries, drop_shadowed)
 
 
 def top_level_values(column: str) -> Column:
     """Every key of the text in ``column`` as ``(field, json_type, value)``; null unless it is a valid JSON object.
 
     The types are ``null``, ``boolean``, ``integer`` (of 64 bits), ``number``, ``string``, ``array`` and ``object``.
-    ``value`` is a variant. An object that variants cannot hold, for a repeated inner key or its depth, is typed from
-    its text instead and has no values.
+    ``value`` is a variant of its first ``TYPED_LEVELS`` levels; a list or object that repeats an inner key is empty.
     """
 
     def described(entry: Column, json_type: Column, value: Column) -> Column:
@@ -34,15 +47,81 @@ def top_level_values(column: str) -> Column:
     def from_variant(entry: Column) -> Column:
         return described(entry, _variant_type(entry["value"]), entry["value"])
 
-    def from_text(entry: Column) -> Column:
-        return described(entry, _marked_text_type(entry["value"]), F.lit(None).cast("variant"))
+    def from_source(entry: Column) -> Column:
+        source = entry["value"]
+        emptied = F.parse_json(F.when(source.startswith("["), "[]").when(source.startswith("{"), "{}"))
+        return described(entry, _source_type(source), F.coalesce(F.try_parse_json(source), emptied))
+
+    member_by_member = F.transform(_last_of_each_key(_member_sources(column, TYPED_LEVELS)), from_source)
+    return F.coalesce(
+        F.transform(_variant_members(column), from_variant), F.when(is_json_object(column), member_by_member)
+    )
+
+
+def json_sources(column: str, keys: Sequence[str]) -> Column:
+    """A struct of JSON texts that parse to the top-level ``keys`` of the valid object in ``column``; null for null.
+
+    The parser's copy of a list or object serves unless it may have lost something. The value's own tokens do then.
+    """
 
+    def if_faithful(copies: Column) -> Column:
+        doubts = (F.coalesce(copies[key].rlike(_DOUBTFUL_COPY), F.lit(False)) for key in keys)
+        return F.when(~F.array_contains(F.array(*doubts), True), copies)
+
+    def from_tokens(members: Column) -> Column:
+        return F.struct(*(F.when(members[key] != "null", members[key]).alias(key) for key in keys))
+
+    copied = flawless_decode(column, StructType([StructField(key, StringType()) for key in keys]))
     return F.coalesce(
-        F.transform(distinct_entries(variant_members(column)), from_variant),
-        F.transform(distinct_entries(marked_members(column)), from_text),
+        F.when(~F.col(column).rlike(_AMBIGUOUS_STRING), let(copied, if_faithful)),
+        let(F.map_from_entries(_last_of_each_key(_member_sources(column))), from_tokens),
     )
 
 
+def canonical_json(column: str) -> Column:
+    """A text that is the same for equal objects, whatever their key order, spacing and escapes; null if invalid.
+
+    In an object that no variant can hold, only the spacing is evened out.
+    """
+    members = F.transform(_variant_members(column), lambda entry: F.array(entry["key"], F.to_json(entry["value"])))
+    unspaced = F.when(is_json_object(column), F.array_join(json_tokens(column), ""))
+    return F.coalesce(F.to_json(F.sort_array(members)), unspaced)
+
+
+def _variant_members(column: str) -> Column:
+    return distinct_entries(flawless_decode(column, MapType(StringType(), VariantType()), TYPED_LEVELS))
+
+
+def _member_sources(column: str, max_depth: int = 2**31 - 1) -> Column:
+    """The ``key`` and the JSON text ``value`` of each member of a valid object, put together from its tokens.
+
+    Lists and objects more than ``max_depth`` levels deep give way to an empty string.
+    """
+
+    def state(depth: Column, text: Column, parts: Column) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"), parts.alias("parts"))
+
+    def read(so_far: Column, token: Column) -> Column:
+        before, text, parts = so_far["depth"], so_far["text"], so_far["parts"]
+        after = before + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_key = token.endswith(":")
+        ends_value = token.isin(",", "}") & (text != "")
+        kept = F.when(F.greatest(before, after) <= max_depth, token).when(before == max_depth, '""')
+        return (
+            F.when((before == 1) & is_key, state(after, text, F.array_append(parts, F.btrim(token, F.lit(":")))))
+            .when((before == 1) & ends_value, state(after, F.lit(""), F.array_append(parts, text)))
+            .otherwise(state(after, F.coalesce(F.when(before > 0, F.concat(text, kept)), text), parts))
+        )
+
+    def members(parts: Column) -> Column:
+        keys, values = F.filter(parts, lambda _, at: at % 2 == 0), F.filter(parts, lambda _, at: at % 2 == 1)
+        names = F.from_json(F.concat(F.lit("["), F.array_join(keys, ","), F.lit("]")), "array<string>", STRICT_OPTIONS)
+        return F.zip_with(names, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
+
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    return let(F.aggregate(json_tokens(column), start, read)["parts"], members)
+
+
 def _variant_type(value: Column) -> Column:
     def scalar_type(name: Column) -> Column:
         plain = F.when(name.isin("BOOLEAN", "STRING"), F.lower(name))
@@ -56,10 +135,10 @@ def _variant_type(value: Column) -> Column:
     )
 
 
-def _marked_text_type(value: Column) -> Column:
+def _source_type(value: Column) -> Column:
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
+        F.when(value == "null", "null")
+        .when(value.startswith('"'), "string")
         .when(value.startswith("["), "array")
         .when(value.startswith("{"), "object")
         .when(value.isin("true", "false"), "boolean")

@@ -10,36 +10,37 @@ into the JVM instead of thousands.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
+
+_UNLIMITED = str(2**31 - 1)
 
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": "1000000",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
     "columnNameOfCorruptRecord": "envelope_error",
 }
 
-# Variants are built recursively, so a text of unlimited depth could overflow an executor's stack.
-_VARIANT_OPTIONS = {**STRICT_OPTIONS, "maxNestingDepth": "100"}
+# A word that no text can know, and so cannot use to imitate the marks that are put around and into it.
+_SEAL = f"seal_{secrets.token_hex(12)}"
+_ENVELOPE_LEVELS = 2
 
 # What follows the opening quote of a JSON string, and with that a key or else a string value, without and with a mark.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _KEY_OR_STRING = rf'("{_STRING_REST}\s*+:)|(")({_STRING_REST})'
 _KEY_OR_MARKED_STRING = rf'("{_STRING_REST}:)|(") ({_STRING_REST})'
 
-# A string, a bracket, or whatever lies between those.
-_PIECE = rf'"{_STRING_REST}|[\[\]{{}}]|[^"\[\]{{}}]++'
+# A key with its colon, a string, a bracket or comma, or any other value.
+_TOKEN = rf'"{_STRING_REST}(?:\s*+:)?|[\[\]{{}},]|[^\s"\[\]{{}},]++'
+
+# A fraction, an exponent or a negative zero where a value can start. Some strings look like that too.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
 # Everything up to the next number outside a string, and then that number.
 _NEXT_NUMBER = rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
@@ -60,15 +61,29 @@ def json_decode(column: str, schema: StructType) -> Column:
     return F.coalesce(F.expr(_flawless(_name(column), schema)), F.when(is_json_object(column), piecewise))
 
 
-def variant_members(column: str) -> Column:
-    """A valid object as a map of variants; null also if it is very deep or repeats an inner key."""
-    return F.expr(_flawless(_name(column), MapType(StringType(), VariantType()), _VARIANT_OPTIONS))
+def flawless_decode(column: str, schema: StructType | MapType, max_depth: int | None = None) -> Column:
+    """The valid object in ``column``; null also if a value is mistyped, or lies more than ``max_depth`` levels deep."""
+    depth_limit = {"maxNestingDepth": str(max_depth + _ENVELOPE_LEVELS)} if max_depth else {}
+    return F.expr(_flawless(_name(column), schema, STRICT_OPTIONS | depth_limit))
 
 
-def marked_members(column: str) -> Column:
-    """A valid object as a map of texts: strings, and only they, start with a space; lists and objects are emptied."""
-    members = _from_json(_marked(_hollowed(_name(column))), MapType(StringType(), StringType()))
-    return F.when(is_json_object(column), F.expr(members))
+def json_tokens(column: str) -> Column:
+    """The tokens of the valid JSON in ``column``, as written. A key is one token together with its colon."""
+    return F.regexp_extract_all(column, F.lit(_TOKEN), 0)
+
+
+def with_numbers_sealed(column: str) -> Column:
+    """The text in ``column``, rewritten so that numbers keep their spelling when it is decoded into strings.
+
+    ``unseal_numbers`` has to be applied to each of those strings.
+    """
+    sealed = F.regexp_replace(column, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
+    return F.when(F.col(column).rlike(_RESPELLED_NUMBER) & is_json_object(column), sealed).otherwise(F.col(column))
+
+
+def unseal_numbers(decoded: Column) -> Column:
+    """A string decoded after ``with_numbers_sealed``, with the numbers in it as they were written."""
+    return F.regexp_replace(decoded, f'"{_SEAL}([^"]*)"|{_SEAL}', "$1")
 
 
 def text_as_written(column: str, key: str, decoded: Column) -> Column:
@@ -83,31 +98,19 @@ def text_as_written(column: str, key: str, decoded: Column) -> Column:
 
 
 def _flawless(text: str, schema: StructType | MapType, options: dict[str, str] = STRICT_OPTIONS) -> str:
-    """Decode ``text`` inside an envelope whose end the parser reaches only after exactly one whole value."""
-    envelope = (
-        StructType()
-        .add("envelope_values", ArrayType(schema))
-        .add("envelope_closed", BooleanType())
-        .add("envelope_error", StringType())
-    )
-    wrapped = f"""concat('{{"envelope_values":[', {text}, ',null],"envelope_closed":true}}')"""
-    unwrapped = """
-        CASE WHEN it.envelope_closed AND it.envelope_error IS NULL
-            AND array_size(it.envelope_values) = 2 AND get(it.envelope_values, 1) IS NULL
-        THEN get(it.envelope_values, 0) END"""
+    """Decode ``text`` in a list whose sealed second element the parser reaches only after exactly one whole value."""
+    value = f"get(it.{_SEAL}, 0)"
+    if isinstance(schema, StructType):
+        fields = ", ".join(f"{value}.{_name(name)} AS {_name(name)}" for name in schema.names)
+        value = f"if({value} IS NULL, NULL, struct({fields}))"
+        schema = StructType([*schema, StructField(_SEAL, BooleanType())])
+    envelope = StructType().add(_SEAL, ArrayType(schema)).add("envelope_error", StringType())
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    is_sealed = f"array_size(it.{_SEAL}) = 2 AND get(it.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL"
+    unwrapped = f"CASE WHEN it.envelope_error IS NULL AND {is_sealed} THEN {value} END"
     return _with_it(_from_json(wrapped, envelope, options), unwrapped)
 
 
-def _hollowed(text: str) -> str:
-    """Valid JSON with its inner lists and objects emptied, since Spark cannot copy out very deep ones."""
-    opens, closes = "int(piece IN ('[', '{'))", "int(piece IN (']', '}'))"
-    step = f"""struct(
-        so_far.depth + {opens} - {closes} AS depth,
-        if(so_far.depth - {closes} <= 1, so_far.kept || piece, so_far.kept) AS kept)"""
-    pieces = f"regexp_extract_all({text}, r'{_PIECE}', 0)"
-    return f"aggregate({pieces}, struct(0 AS depth, '' AS kept), (so_far, piece) -> {step}).kept"
-
-
 def _marked(text: str) -> str:
     """Start every string value of valid JSON with a space, which keeps it apart from the value it may spell."""
     return f"regexp_replace({text}, r'{_KEY_OR_STRING}', '$1$2 $3')"

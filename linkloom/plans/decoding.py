@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.functions.binding import with_column_once
+from linkloom.functions.json_keys import json_sources
 from linkloom.functions.json_text import text_as_written
 from linkloom.plans import terms
 from linkloom.sources import inference
@@ -18,14 +20,19 @@ from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import materialize, output_folder
 
 
-def records_inferred(spark: SparkSession, data_dir: str, view: str = "inferred_entities") -> DataFrame:
+def records_inferred(
+    spark: SparkSession, data_dir: str, view: str = "inferred_entities", as_map: bool = False
+) -> DataFrame:
     """The top-level fields of the entity documents, with the types that their values suggest.
 
-    The documents become available under the name ``view``, as a table with the whole inferred schema.
+    The documents become available under the name ``view``, as a table with the whole inferred schema, however many
+    fields that has. For documents that use their keys as data, ``as_map`` makes it a single map of texts instead.
     """
     responses = read_table(spark, data_dir, "entity_docs")
     fields = materialize(inference.infer_fields(responses.where(is_ok()), "body"))
-    inference.as_table(responses.where(is_readable()), "body", fields).createOrReplaceTempView(view)
+    readable = responses.where(is_readable())
+    table = inference.as_map(readable, "body") if as_map else inference.as_table(readable, "body", fields)
+    table.createOrReplaceTempView(view)
     return fields.select("field", "inferred_type", "n_values")
 
 
@@ -47,15 +54,14 @@ def records_typed(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def json_partial_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity documents with three fields typed, three carried along as text and all others discarded."""
-    schema = schemas.narrow(schemas.ENTITY, "name", "is_default", "base_experience")
-    for opaque in ("height", "abilities", "sprites"):
-        schema.add(opaque, schemas.STRING)
-    return readable_documents(read_table(spark, data_dir, "entity_docs"), schema).select(
+    schema = schemas.narrow(schemas.ENTITY, "name", "is_default", "base_experience").add("height", schemas.STRING)
+    documents = readable_documents(read_table(spark, data_dir, "entity_docs"), schema)
+    return with_column_once(documents, "opaque", json_sources("body", ["abilities", "sprites"])).select(
         "url",
         "name",
         "is_default",
         "base_experience",
         text_as_written("body", "height", F.col("height")).alias("height_text"),
-        F.col("abilities").alias("abilities_json"),
-        F.col("sprites").alias("sprites_json"),
+        F.col("opaque.abilities").alias("abilities_json"),
+        F.col("opaque.sprites").alias("sprites_json"),
     )

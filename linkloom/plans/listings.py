@@ -10,6 +10,7 @@ from linkloom import schemas
 from linkloom.functions.arrays import array_length
 from linkloom.functions.binding import with_column_once
 from linkloom.functions.json_keys import distinct_entries
+from linkloom.functions.json_text import unseal_numbers, with_numbers_sealed
 from linkloom.operators.joins import lookup
 from linkloom.plans import terms
 from linkloom.plans.advantage import SLOT_URLS, TARGET_NAMES
@@ -46,8 +47,10 @@ def rest_member_scan(spark: SparkSession, data_dir: str, report_dir: str | None
 def records_as_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of every listing record with its value as text, so that undeclared keys show up too."""
     text_map = MapType(schemas.STRING, schemas.STRING)
-    records = listing_records(read_table(spark, data_dir, "index_pages"), record_type=text_map)
-    records = with_column_once(records, "record", F.map_from_entries(distinct_entries(F.col("record"))))
+    pages = with_column_once(read_table(spark, data_dir, "index_pages"), "body", with_numbers_sealed("body"))
+    entries = F.map_from_entries(distinct_entries(F.col("record")))
+    as_written = F.transform_values(entries, lambda _, value: unseal_numbers(value))
+    records = with_column_once(listing_records(pages, record_type=text_map), "record", as_written)
     return records.select(
         "page_url",
         "ordinal",

@@ -11,9 +11,6 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, Strin
 from linkloom.functions.json_keys import top_level_values
 from linkloom.functions.json_text import STRICT_OPTIONS
 
-# Objects with more keys than this use them as data and belong in a map, not in columns.
-_MOST_COLUMNS = 10_000
-
 _FLAT_TYPES = {"boolean": BooleanType(), "long": LongType(), "double": DoubleType(), "string": StringType()}
 
 # How the types that Spark reports for variants are spelt in a table, matched outside quoted field names.
@@ -48,11 +45,8 @@ def infer_fields(rows: DataFrame, text_column: str) -> DataFrame:
 def as_table(rows: DataFrame, text_column: str, fields: DataFrame) -> DataFrame:
     """The valid objects in ``text_column`` with one typed column for each of the ``fields`` from ``infer_fields``.
 
-    Names that differ only in case get trailing underscores. With too many fields for columns, the table has a single
-    column ``fields`` that maps each key to its value as text.
+    Names that differ only in case get trailing underscores.
     """
-    if fields.count() > _MOST_COLUMNS:
-        return rows.select(F.from_json(text_column, "map<string,string>", STRICT_OPTIONS).alias("fields"))
     schema, names = StructType(), {}
     for field, inferred_type, _, nested_type in sorted(fields.collect()):
         schema.add(field, _FLAT_TYPES.get(inferred_type) or _nested_type(nested_type))
@@ -62,5 +56,10 @@ def as_table(rows: DataFrame, text_column: str, fields: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.from_json(text_column, schema, STRICT_OPTIONS)))).toDF(*names.values())
 
 
+def as_map(rows: DataFrame, text_column: str) -> DataFrame:
+    """The valid objects in ``text_column`` as one column ``fields`` of texts, for objects whose keys are data."""
+    return rows.select(F.from_json(text_column, "map<string,string>", STRICT_OPTIONS).alias("fields"))
+
+
 def _nested_type(variant_type: str) -> DataType:
     return DataType.fromDDL(_VARIANT_TYPE.sub(lambda match: _TABLE_SPELLING.get(match[1], match[0]), variant_type))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
-from linkloom.functions.json_keys import top_level_values
+from linkloom.functions.json_keys import json_sources, top_level_values
 from linkloom.functions.json_text import is_json_object, json_decode, text_as_written
 from linkloom.schemas import BOOLEAN, INT, STRING, narrow, record
 
@@ -28,6 +28,9 @@ NOT_OBJECTS = [
     "[]",
     '[{"n": 1}]',
     "<html>",
+    '{"n": 1},null],"x":[1',
+    '{"n": 1},{}],"x":[1',
+    '{"n": 1},{}]}',
     '{"n": 1',
     '{"n": 1, "inner": {"text": "cu',
     '{"n": 1, "undeclared": [1, 2',
@@ -112,6 +115,34 @@ def test_very_deep_undeclared_values_are_skipped(spark):
     assert evaluate(spark, [text], json_decode("text", SCHEMA)["n"]) == [1]
 
 
+def test_a_very_long_number_is_valid_and_spoils_no_neighbour(spark):
+    texts = ['{"%s": %s, "flag": true}' % (key, "9" * 1100) for key in ("other", "n")]
+    decoded = evaluate(spark, texts, json_decode("text", narrow(SCHEMA, "n", "flag")))
+    assert decoded == [{"n": None, "flag": True}] * 2
+
+
+def test_opaque_values_that_the_parser_would_alter_keep_their_source(spark):
+    sources = ['"none"', '"7"', '"[1]"', "1e400", "[0.10000000000000000001]", r'["\ud800"]', "[" * 1200 + "]" * 1200]
+    texts = ['{"kept": [], "inner": {"kept": 1}, "kept" : %s, "last": {}}' % source for source in [*sources, "null"]]
+    found = evaluate(spark, texts, json_sources("text", ["kept", "last", "absent"]))
+    assert found == [{"kept": source, "last": "{}", "absent": None} for source in [*sources, None]]
+
+
+any_json = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(), st.floats(allow_nan=False, allow_infinity=False), st.text()),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    max_leaves=6,
+)
+
+
+@settings(deadline=None, max_examples=10)
+@given(st.lists(any_json, min_size=20, max_size=40))
+def test_opaque_text_parses_back_to_its_value(spark, values):
+    texts = [json.dumps({"kept": value}, indent=at % 2 or None) for at, value in enumerate(values)]
+    found = evaluate(spark, texts, json_sources("text", ["kept"])["kept"])
+    assert [json.loads(source or "null") for source in found] == values
+
+
 def test_numbers_keep_their_spelling(spark):
     spellings = ["1.50", "1e3", "-0", "0", "12", "-2.5E-7", "1e999"]
     texts = ['{"a": "1.10 \\" 2", "b": {"size": 9.90}, "size": %s}' % spelling for spelling in spellings]
