@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import tuning
 from linkloom.operators.joins import LookupTable, join_link_lookup, lookup, skew_safe_join
-from linkloom.storage.workspace import materialize, materialize_counted, materialize_iteration, materialize_measured
+from linkloom.storage.workspace import materialize_counted, materialize_iteration, materialize_measured
 
 # A path search extends by several edges at once while that makes at most this many candidates per known path.
 _CANDIDATES_PER_PATH = 4
@@ -100,49 +96,3 @@ def _extend_longest(known: DataFrame, reach: int, budget: int) -> tuple[DataFram
     fits_one_task = max(spent, budget) <= tuning.rows_per_task(known.sparkSession)
     longer = frontier.join(onward, "via") if fits_one_task else skew_safe_join(frontier, onward, ["via"])
     return longer.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("n_steps") + reach), reach + stride
-
-
-def random_walk_mass(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
-    """The long-run share ``mass`` of a random walk at each ``node`` (PageRank with a prior).
-
-    ``nodes`` holds ``(node, prior)`` with priors that sum to 1, and ``edges`` holds ``(src, dst, share)``. The walk
-    follows an edge with probability ``damping * share`` and otherwise restarts by the priors, so a node's shares may
-    sum to less than 1. A graph within the matrix limit is solved directly, and any other by iteration.
-    """
-    if not 0 < damping < 1:
-        raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
-    nodes, n_nodes = materialize_counted(nodes.select("node", "prior"))
-    edges = edges.groupBy("src", "dst").agg(F.sum("share").alias("share"))
-    if n_nodes == 0:
-        return nodes.toDF("node", "mass")
-    if 8 * n_nodes**2 <= tuning.matrix_limit(nodes.sparkSession):
-        return _solve_walk(nodes, edges, damping)
-    return _iterate_walk(nodes, materialize(edges), damping, tolerance)
-
-
-def _solve_walk(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    def code(name: str) -> Column:
-        return F.xxhash64(F.to_json(F.array(name)))
-
-    known = nodes.withColumn("code", code("node")).toArrow().sort_by("code")
-    src, dst, share = (column.to_numpy() for column in edges.select(code("src"), code("dst"), "share").toArrow())
-    codes = known["code"].to_numpy()
-    system = np.eye(len(codes))
-    system[np.searchsorted(codes, dst), np.searchsorted(codes, src)] -= damping * share
-    visits = np.linalg.solve(system, known["prior"].to_numpy())
-    return nodes.sparkSession.createDataFrame(pa.table({"node": known["node"], "mass": visits / visits.sum()}))
-
-
-def _iterate_walk(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Add up the expected visits between two restarts, one more step at a time, and scale them to sum to 1."""
-    start = nodes.toDF("node", "mass")
-    visits, total = start, 1.0
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        moved = skew_safe_join(edges, visits.toDF("src", "mass"), ["src"], right_unique=True)
-        arrived = moved.select("dst", damping * F.col("share") * F.col("mass"))
-        summed = start.union(arrived).groupBy("node").agg(F.sum("mass").alias("mass"))
-        visits, measured = materialize_measured(summed, total=F.sum("mass"))
-        growth, total = measured["total"] - total, measured["total"]
-        if growth < tolerance:
-            break
-    return visits.withColumn("mass", F.col("mass") / total)

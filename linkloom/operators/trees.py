@@ -1,25 +1,13 @@
-"""Trees held in one row each: typed ones of a fixed depth, and JSON ones of any depth."""
+"""Typed trees of a fixed depth, held in one row each. For JSON trees of any depth, see ``tree_walk``."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkloom.functions.arrays import array_length, field_at, flatten_pluck, nested_length, or_empty
-from linkloom.functions.json_text import is_json_object
-
-_NODE = pa.struct([("position", pa.int32()), ("label", pa.string()), ("n_children", pa.int32())])
-_WALKED = pa.schema([("tree", pa.string()), ("trail", pa.list_(_NODE))])
-_NODES_PER_BATCH = 2048
-_SURELY_SHALLOW_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -96,75 +84,3 @@ class TreeLayout:
             "dst",
             (from_root | own).alias("in_tree"),
         )
-
-    def walk_json(self, documents: DataFrame, id_column: str, text_column: str, root: str) -> DataFrame:
-        """One row per node of the tree under the key ``root`` of each valid JSON object, thousands of levels deep.
-
-        Rows hold ``id_column``, ``path`` (child positions joined with dots), ``depth``, ``label``, ``parent`` (its
-        label), ``n_children`` and the ``trail`` of nodes from the root down to this one. Spark has no recursive type
-        and its JSON functions give up on subtrees nested a thousand deep, so this one step runs in Python.
-        """
-
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                nodes = ((tree, trail) for tree, text in texts for trail in self._trails(_member(_parse(text), root)))
-                while chunk := list(islice(nodes, _NODES_PER_BATCH)):
-                    yield pa.record_batch(list(zip(*chunk)), schema=_WALKED)
-
-        # Junk that is long enough to nest beyond Python's parser is weeded out first, so that it cannot fail the job.
-        plausible = (F.octet_length(text_column) < _SURELY_SHALLOW_BYTES) | is_json_object(text_column)
-        walked = documents.where(plausible).select(id_column, text_column).mapInArrow(walk, from_arrow_schema(_WALKED))
-        trail = F.col("trail")
-        depth = F.size(trail) - 1
-        return walked.select(
-            F.col("tree").alias(id_column),
-            path_along(trail, depth).alias("path"),
-            depth.alias("depth"),
-            F.get(trail, depth)["label"].alias("label"),
-            F.get(trail, depth - 1)["label"].alias("parent"),
-            F.get(trail, depth)["n_children"].alias("n_children"),
-            trail,
-        )
-
-    def _trails(self, root: Any) -> Iterator[list[tuple]]:
-        label_path = self.label.split(".")
-        pending = [(root, None, [])] if isinstance(root, dict) else []
-        while pending:
-            node, position, above = pending.pop()
-            children = _member(node, self.children)
-            if not isinstance(children, list):
-                children = []
-            trail = [*above, (position, _as_text(_member(node, *label_path)), len(children))]
-            yield trail
-            pending.extend((child, at, trail) for at, child in enumerate(children))
-
-
-def path_along(trail: Column, depth: Column) -> Column:
-    """The dotted child positions that lead along ``trail`` to its node at ``depth``; empty for the root."""
-    return F.array_join(F.slice(trail["position"], 2, depth).cast("array<string>"), ".")
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _parse(text: str | None) -> Any:
-    try:
-        return json.loads(text or "", parse_constant=_reject)
-    except ValueError:
-        return None
-
-
-def _member(value: Any, *keys: str) -> Any:
-    for key in keys:
-        value = value.get(key) if isinstance(value, dict) else None
-    return value
-
-
-def _as_text(value: Any) -> bytes | None:
-    """A value as Spark reads it into a string: other values as JSON text, and a lone surrogate as ``?``."""
-    if value is None:
-        return None
-    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    return text.encode(errors="replace")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from linkloom.functions.arrays import join_present
 from linkloom.operators import joins
 from linkloom.operators.frequency import count_across_columns
-from linkloom.operators.graphs import random_walk_mass
 from linkloom.operators.joins import LookupTable, lookup
+from linkloom.operators.walks import random_walk_mass
 from linkloom.plans import terms
 from linkloom.sources.documents import read_documents
 from linkloom.sources.tables import read_default_forms

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graphs import connected_components, shortest_paths
 from linkloom.operators.joins import LookupTable, lookup
-from linkloom.operators.trees import path_along
+from linkloom.operators.tree_walk import walk_trees
 from linkloom.plans import terms
 from linkloom.plans.stat_gains import top_gains
 from linkloom.sources.documents import is_ok, read_documents
@@ -15,56 +15,47 @@ from linkloom.sources.tables import read_table
 from linkloom.storage.workspace import materialize
 
 
-def _read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_nodes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     responses = read_table(spark, data_dir, "chain_docs").where(is_ok())
-    return terms.EVOLUTION.walk_json(responses, "url", "body", root="chain")
+    return walk_trees(responses, "url", "body", "chain", terms.EVOLUTION, **options)
+
+
+def _read_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``src`` and ``dst`` of every step between two named species."""
+    return _read_nodes(spark, data_dir).select("parent", "label").toDF("src", "dst").dropna()
 
 
 def tree_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parent and child in every chain document, with the child's place in its tree."""
-    children = _read_nodes(spark, data_dir).where(F.col("depth") > 0)
+    children = _read_nodes(spark, data_dir, traces=["path"]).where(F.col("depth") > 0)
     return children.select("url", "path", "depth", F.col("parent").alias("src"), F.col("label").alias("dst"))
 
 
 def branching_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage with more than one evolution, at any depth, with the number of final stages below it."""
-    leaves = _read_nodes(spark, data_dir).where(F.col("n_children") == 0)
-    above = leaves.select("url", "trail", F.posexplode("trail").alias("depth", "node")).where("node.n_children > 1")
-    forks = above.select(
-        "url",
-        path_along(F.col("trail"), F.col("depth")).alias("path"),
-        F.col("node.label").alias("species"),
-        "node.n_children",
-    )
-    return forks.groupBy(*forks.columns).agg(F.count("*").alias("n_leaves"))
+    forks = _read_nodes(spark, data_dir, only="forks", traces=["path"])
+    return forks.select("url", "path", F.col("label").alias("species"), "n_children", "n_leaves")
 
 
 def largest_stat_gains_exact(spark: SparkSession, data_dir: str, k: int = terms.TOP) -> DataFrame:
     """The largest gains in a single stat over true evolution steps between default forms, at any depth."""
     documents = read_documents(spark, data_dir, "entity", "name", "is_default", terms.BASE_STATS)
     forms = materialize(documents.where("is_default").select("name", terms.stat_vector().alias("vector")))
-    return top_gains(tree_edges(spark, data_dir).select("src", "dst").toDF("pre_evo", "evolve"), forms, k)
+    return top_gains(_read_steps(spark, data_dir).toDF("pre_evo", "evolve"), forms, k)
 
 
 def evolution_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete line from a root to a final stage, with the gain in total stats along it."""
-    names = F.col("trail.label")
-    lines = (
-        _read_nodes(spark, data_dir)
-        .where(F.col("n_children") == 0)
-        .select(
-            "url",
-            "path",
-            F.col("depth").alias("n_steps"),
-            F.array_join(names, ">", null_replacement="?").alias("lineage"),
-            F.get(names, 0).alias("root"),
-            F.col("label").alias("leaf"),
-        )
+    lines = _read_nodes(spark, data_dir, only="leaves", traces=["path", "lineage"]).select(
+        "url",
+        "path",
+        F.col("depth").alias("n_steps"),
+        F.array_join("lineage", ">", null_replacement="?").alias("lineage"),
+        F.get("lineage", 0).alias("root"),
+        F.col("label").alias("leaf"),
     )
     forms = read_documents(spark, data_dir, "entity", "name", "is_default", terms.BASE_STATS).where("is_default")
     totals = LookupTable(forms.groupBy("name").agg(F.max(terms.stat_total()).alias("total")).dropna(), ["name"])
-    if not totals.fits_broadcast:
-        lines = materialize(lines)
     for end in ("root", "leaf"):
         lines = totals.attach(lines, rename={"name": end, "total": f"{end}_total"})
     total_gain = F.col("leaf_total") - F.col("root_total")
@@ -73,7 +64,7 @@ def evolution_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each species can eventually evolve into, across all chains, with the fewest steps."""
-    return shortest_paths(tree_edges(spark, data_dir)).toDF("ancestor", "descendant", "n_steps")
+    return shortest_paths(_read_steps(spark, data_dir)).toDF("ancestor", "descendant", "n_steps")
 
 
 def evolution_families(spark: SparkSession, data_dir: str) -> DataFrame:

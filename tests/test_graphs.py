@@ -8,7 +8,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from linkloom.operators.graphs import connected_components, random_walk_mass, shortest_paths
+from linkloom.operators.graphs import connected_components, shortest_paths
+from linkloom.operators.walks import random_walk_mass
 from linkloom.plans import advantage, lineages
 from tests.support.building import write_catalog
 from tests.support.compare import run_terms, tuples
@@ -60,7 +61,7 @@ def test_a_very_long_path_is_one_component(spark):
 
 
 def test_a_tree_far_deeper_than_any_schema_is_walked_whole(spark, tmp_path):
-    depth = 1200
+    depth = 10_000
     openings = "".join(f'{{"species":{{"name":"s{n}"}},"evolves_to":[' for n in range(depth))
     body = '{"chain":' + openings + "]}" * depth + "}"
     # The endlessly opening body is junk made up for this test.
@@ -69,13 +70,32 @@ def test_a_tree_far_deeper_than_any_schema_is_walked_whole(spark, tmp_path):
     assert tuples(edges.select("depth", "src", "dst")) == [(n, f"s{n - 1}", f"s{n}") for n in range(1, depth)]
 
 
-def test_iterating_a_walk_agrees_with_solving_it(spark, cramped_spark):
-    def masses(session):
-        nodes = session.createDataFrame([(0, 0.5), (1, 0.3), (2, 0.2)], "node int, prior double")
-        edges = session.createDataFrame([(0, 1, 0.7), (1, 0, 0.5), (1, 1, 0.5)], "src int, dst int, share double")
-        return [mass for _, mass in tuples(random_walk_mass(nodes, edges, damping=0.3, tolerance=1e-8))]
-
-    assert masses(cramped_spark) == pytest.approx(masses(spark), abs=1e-7)
+@pytest.mark.parametrize("padding", ["", " " * 5000], ids=len)
+def test_only_the_tree_itself_is_walked_however_it_is_written(spark, tmp_path, padding):
+    decoy = '{"species": {"name": "decoy"}, "evolves_to": [{}]}'
+    children = [
+        r'{"evolves_to": [null, {"species": {"name": "a\"]\u00e9"}}], "species": {"name": 1.50}}',
+        f"[{decoy}]",
+        f'{{"species": {{"name": {{"x": [1, 2]}}}}, "details": [{decoy}], "evolves_to": {decoy}}}',
+    ]
+    root = rf'{{"evolves_to": [{decoy}], "species": {{"name": ""}}, "\u0065volves_to" : [{", ".join(children)}]}}'
+    body = f'{{"id": {"9" * 1100}, "evolves_to": [{decoy}],{padding} "chain": {root}}}'
+    data_dir = write_catalog(tmp_path, chain_docs=[{"url": "odd", "status": 200, "body": body}])
+    assert tuples(lineages.tree_edges(spark, data_dir).select("path", "src", "dst")) == [
+        ("0", "", "1.50"), ("0.0", "1.50", None), ("0.1", "1.50", 'a"]é'), ("1", "", None), ("2", "", '{"x":[1,2]}')
+    ]
+    assert tuples(lineages.branching_nodes(spark, data_dir).drop("url")) == [("", "", 3, 4), ("0", "1.50", 2, 2)]
+
+
+def test_a_walk_over_several_blocks_agrees_with_solving_it(spark):
+    draw = np.random.default_rng(0)
+    priors, shares = draw.dirichlet(np.ones(7)), draw.dirichlet(np.ones(7), 7) * (draw.random((7, 7)) < 0.5)
+    visits = np.linalg.solve(np.eye(7) - 0.85 * shares.T, priors)
+    nodes = spark.createDataFrame(list(enumerate(priors.tolist())), "node int, prior double")
+    listed = [(*pair, float(share)) for pair, share in np.ndenumerate(shares) if share]
+    edges = spark.createDataFrame(listed, "src int, dst int, share double")
+    masses = [mass for _, mass in tuples(random_walk_mass(nodes, edges, damping=0.85, block_size=3))]
+    assert masses == pytest.approx(visits / visits.sum(), rel=1e-9)
 
 
 @pytest.mark.parametrize("catalog", ["handmade_dir", "awkward_dir", "sample_dir", "empty_dir"])
