@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.vectors import to_lists, to_matrix
-from linkloom.storage.workspace import materialize_measured
+from linkloom.operators.ordering import with_global_position
+from linkloom.storage.workspace import materialize, materialize_measured
 
 # A task scans one stretch of a curve in memory. Stretches are kept long so that few points lie near their ends.
 _LONGEST_STRETCH = 500_000
 _SHORTEST_STRETCH = 5_000
+_FEW_STRETCHES = 8
 
 _POINTS_PER_STEP = 128
 
@@ -27,7 +29,7 @@ def nearest_neighbours(points: DataFrame, k: int, curves: int = 5, reach: int =
     Returns ``id``, ``neighbour_id``, ``position`` from 1 and the exact ``squared_distance``. Points are sorted along
     several randomly rotated and shifted Z-order ``curves``, and compared with the ``reach`` points on either side.
     Two close points are rarely far apart on every curve. Sorting splits the work evenly however the points cluster,
-    even if most of them coincide.
+    even if most of them coincide. The cuts lie at exact positions, so the result follows from the points alone.
     """
     points, extent = materialize_measured(
         points.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>")),
@@ -36,18 +38,18 @@ def nearest_neighbours(points: DataFrame, k: int, curves: int = 5, reach: int =
         high=F.coalesce(F.max(F.array_max("vector")), F.lit(0)),
     )
     n_placed = extent["n"] * curves
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    stretches = max(math.ceil(n_placed / _LONGEST_STRETCH), min(n_placed // _SHORTEST_STRETCH, cores), 1)
+    n_stretches = max(math.ceil(n_placed / _LONGEST_STRETCH), min(n_placed // _SHORTEST_STRETCH, _FEW_STRETCHES), 1)
+    stretch = F.floor((F.col("position") - 1) / max(n_placed, 1) * n_stretches).cast("int").alias("stretch")
+
+    def scan(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_scan_stretch(rows.sort_by("position"), k, max(reach, k * curves)))
 
     place = partial(_place_on_curves, curves=curves, low=extent["low"], high=extent["high"])
-    scan = partial(_scan_stretch, k=k, reach=max(reach, k * curves))
-    found = (
-        points.mapInArrow(place, "place binary, id bigint, vector array<bigint>")
-        .repartitionByRange(stretches, "place", "id")
-        .sortWithinPartitions("place", "id")
-        .select("id", "vector")
-        .mapInArrow(scan, "id bigint, squared_distance array<bigint>, neighbour_id array<bigint>")
-    )
+    placed = materialize(points.mapInArrow(place, "place binary, id bigint, vector array<bigint>"))
+    stretches = with_global_position(placed, ["place", "id"]).select(stretch, "position", "id", "vector")
+    # An explicit count keeps adaptive execution from merging stretches that are small to read but long to scan.
+    spread = stretches.repartitionById(n_stretches, "stretch").groupBy("stretch")
+    found = spread.applyInArrow(scan, "id bigint, squared_distance array<bigint>, neighbour_id array<bigint>")
     candidates = F.flatten(F.collect_list(F.arrays_zip("squared_distance", "neighbour_id")))
     best = found.groupBy("id").agg(F.slice(F.sort_array(F.array_distinct(candidates)), 1, k).alias("best"))
     ranked = best.select("id", F.posexplode("best").alias("at", "match"))
@@ -71,11 +73,7 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, low: int, h
             yield batch.add_column(0, "place", places.cast(pa.binary()))
 
 
-def _scan_stretch(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:
-    filled = list(filter(len, batches))
-    if not filled:
-        return
-    stretch = pa.Table.from_batches(filled)
+def _scan_stretch(stretch: pa.Table, k: int, reach: int) -> Iterator[pa.RecordBatch]:
     ids, vectors = stretch.column("id").to_numpy(), to_matrix(stretch.column("vector"))
     for start in range(0, len(ids), _POINTS_PER_STEP):
         own = slice(start, start + _POINTS_PER_STEP)

@@ -11,22 +11,16 @@ from pyspark.sql import functions as F
 from linkloom.operators.joins import join_endpoints, lookup, skew_safe_join
 from linkloom.storage.workspace import materialize
 
-# A short set is signed by every choice of this many of its rarest items, as long as it can spare at most five of
-# its items and still be similar to another. That makes at most 126 signatures.
+# A signature is a choice of this many items. More would make fewer chance matches, but many more signatures.
 _ITEMS_PER_SIGNATURE = 4
-_MOST_SPARE_ITEMS = 5
-
-# For two long sets exactly at the threshold: the chance that one MinHash band matches, and that none does.
-_BAND_MATCH = 1 / 6
-_MISS = 0.001
 
 
 def similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``rows`` ``(id, items)`` whose non-empty sorted sets are at least ``threshold`` similar.
 
     Returns ``id_a < id_b`` with the exact ``n_shared`` and ``similarity``. Equal sets are folded into one before the
-    search and always pair up. Different sets are compared only if they share a signature: for short sets that loses
-    nothing, and a pair of long ones is missed with a chance below one in a thousand.
+    search and always pair up. Different sets are compared only if they share a signature, which every similar pair of
+    any length does.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
@@ -34,7 +28,7 @@ def similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
     sets = materialize(_rarest_first(keyed))
 
     equal = sets.where(F.col("copies") > 1).select("set", "set", F.size("tokens"), F.size("tokens"))
-    set_pairs = materialize(_close_pairs(sets, threshold).distinct().union(equal))
+    set_pairs = materialize(_close_pairs(sets, threshold).union(equal))
     pairs = join_endpoints(set_pairs, keyed.select("set", "id"), "set", {"set_a": "a", "set_b": "b"}, "inner")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a.id") < F.col("b.id"))).select(
         F.least("a.id", "b.id").alias("id_a"),
@@ -45,17 +39,23 @@ def similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _close_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs of different sets, once for every signature they share."""
-    # The larger set of a similar pair can spare this share of its items, and the smaller one only about half as many.
-    larger = _signatures(sets, threshold, spare_share=1 - threshold).toDF("signature", "set_a", "tokens_a")
-    smaller = _signatures(sets, threshold, (1 - threshold) / (1 + threshold)).toDF("signature", "set_b", "tokens_b")
-    candidates = skew_safe_join(larger, smaller, ["signature"])
-    size_a, size_b = F.size("tokens_a"), F.size("tokens_b")
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    compared = candidates.where((size_a > size_b) | ((size_a == size_b) & (F.col("set_a") > F.col("set_b")))).select(
-        "set_a", "set_b", shared.alias("n_shared"), (size_a + size_b - shared).alias("n_union")
-    )
-    return compared.where(F.col("n_shared") * threshold.denominator >= F.col("n_union") * threshold.numerator)
+    """The similar pairs of different sets."""
+    larger = _signatures(sets, threshold, as_larger=True).toDF("signature", "set_a", "size_a", "sketch_a")
+    smaller = _signatures(sets, threshold, as_larger=False).toDF("signature", "set_b", "size_b", "sketch_b")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+
+    def is_enough(shared: Column) -> Column:
+        return shared * threshold.denominator >= (size_a + size_b - shared) * threshold.numerator
+
+    # Every bit in which two sketches differ stands for an item that only one of the sets has.
+    unshared = F.greatest(size_a - size_b, F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))))
+    in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("set_a") > F.col("set_b")))
+    met = skew_safe_join(larger, smaller, ["signature"]).where(in_order & is_enough((size_a + size_b - unshared) / 2))
+    candidates = met.select("set_a", "set_b", "size_a", "size_b").distinct()
+    both = join_endpoints(candidates, sets.select("set", "tokens"), "set", {"set_a": "a", "set_b": "b"}, "inner")
+    shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    n_union = (size_a + size_b - shared).alias("n_union")
+    return both.where(is_enough(shared)).select("set_a", "set_b", shared.alias("n_shared"), n_union)
 
 
 def _rarest_first(keyed: DataFrame) -> DataFrame:
@@ -67,39 +67,36 @@ def _rarest_first(keyed: DataFrame) -> DataFrame:
     return lookup(members, frequencies, ["item"]).groupBy("set", "copies").agg(ranked["token"].alias("tokens"))
 
 
-def _signatures(sets: DataFrame, threshold: Fraction, spare_share: Fraction) -> DataFrame:
-    """Rows ``(signature, set, tokens)``. Sets that could match both a short and a long set are signed both ways."""
+def _signatures(sets: DataFrame, threshold: Fraction, as_larger: bool) -> DataFrame:
+    """Rows ``(signature, set, size, sketch)`` for each set as the larger, or as the smaller, of a pair.
+
+    Items are hashed to colours, more of them the longer the smaller set is. Among any ``(length - 1) * colours + 1``
+    shared items, ``length`` have one colour. A set that may lack ``spare`` items in its partner has that many shared
+    ones among its rarest few, so every one-coloured choice of ``length`` from those is a signature.
+    """
     size = F.size("tokens")
-    least_overlap = math.ceil(threshold / (1 - threshold))
-    shortest_long = math.ceil((_MOST_SPARE_ITEMS + 1) / (1 - threshold))
-    short = sets.where(size.between(least_overlap, shortest_long - 1))
-    long = sets.where(size >= math.ceil(threshold * shortest_long))
-    exact = _subset_signatures(short, spare_share, min(least_overlap, _ITEMS_PER_SIGNATURE))
-    return exact.union(_band_signatures(long, threshold))
-
-
-def _subset_signatures(sets: DataFrame, spare_share: Fraction, length: int) -> DataFrame:
-    """A set that may lose ``spare`` items has its first ``length`` shared items among its first ``spare + length``."""
-    spare = F.floor(F.size("tokens") * spare_share.numerator / spare_share.denominator).cast("int")
-    chosen = sets.withColumns({"signature": F.lit(0), "rest": F.slice("tokens", 1, spare + length)})
+    odds = threshold / (1 - threshold)
+    length = min(math.ceil(odds), _ITEMS_PER_SIGNATURE)
+    # The larger set of a similar pair can spare about twice the share of its items that the smaller one can.
+    spare_share = 1 - threshold if as_larger else (1 - threshold) / (1 + threshold)
+    spare = F.floor(size * spare_share.numerator / spare_share.denominator).cast("int")
+    shortest_partner = F.ceil(size * threshold.numerator / threshold.denominator) if as_larger else size
+
+    def doublings(smaller_size: Column) -> Column:
+        return F.length(F.bin(F.floor(smaller_size / math.ceil(2 * odds)))) - 1
+
+    def of_colour(colour: Column) -> Column:
+        rarest = F.slice("tokens", 1, spare + (length - 1) * F.col("colours") + 1)
+        return F.filter(rarest, lambda token: F.pmod(token, F.col("colours")) == colour)
+
+    sketch = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(shiftrightunsigned(token, 58))))")
+    palettes = F.transform(F.sequence(doublings(shortest_partner), doublings(size)), lambda n: F.pow(2, n).cast("int"))
+    coloured = sets.withColumns({"size": size, "sketch": sketch}).withColumn("colours", F.explode(palettes))
+    by_colour = F.transform(F.sequence(F.lit(0), F.col("colours") - 1), of_colour)
+    kept = ["set", "size", "sketch"]
+    chosen = coloured.select(*kept, F.col("colours").alias("signature"), F.explode(by_colour).alias("rest"))
     for _ in range(length):
         extended = chosen.select("*", F.posexplode("rest").alias("at", "token"))
-        chosen = extended.select(
-            "set",
-            "tokens",
-            F.xxhash64("signature", "token").alias("signature"),
-            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-        )
-    return chosen.select("signature", "set", "tokens")
-
-
-def _band_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    hashes_per_band = max(round(math.log(_BAND_MATCH, threshold)), 1)
-    n_bands = math.ceil(math.log(_MISS, 1 - threshold**hashes_per_band))
-
-    def min_hash(number: Column) -> Column:
-        return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, "band", number)))
-
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-    signature = F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(hashes_per_band)), min_hash))
-    return banded.select(signature.alias("signature"), "set", "tokens")
+        rest = F.slice("rest", F.col("at") + 2, F.size("rest"))
+        chosen = extended.select(*kept, F.xxhash64("signature", "token").alias("signature"), rest.alias("rest"))
+    return chosen.select("signature", *kept)

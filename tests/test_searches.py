@@ -102,11 +102,11 @@ def test_no_pair_of_short_sets_is_ever_missed(spark, threshold, n_items):
     assert_all_similar_pairs(spark, sets, threshold)
 
 
-def test_hardly_any_pair_of_long_sets_at_the_threshold_is_missed(spark):
+def test_no_pair_of_long_sets_at_the_threshold_is_missed(spark):
     n_pairs = 5000
     shorter_or_longer = "sequence(id DIV 2 * 100 + 1, id DIV 2 * 100 + if(id % 2 = 0, 32, 40)) AS items"
     found = similar_sets(spark.range(2 * n_pairs).selectExpr("id", shorter_or_longer), Fraction(4, 5))
-    assert 0.997 * n_pairs <= found.count() <= n_pairs
+    assert found.count() == n_pairs
 
 
 def test_long_and_short_sets_count_in_full(any_spark):
