@@ -11,6 +11,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom import schemas, tuning
@@ -32,25 +33,31 @@ _REPLAY_BATCHES = 3
 _SLICES_PER_BATCH = 4
 _MOST_FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file that is a week older than the newest, such as one from a restored backlog.
+_ANY_FILE_AGE = "365000d"
+
 
 def read_log_stream(spark: SparkSession, log_dir: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
     """The ``columns`` of the Parquet files that lie or arrive in ``log_dir``, as a stream."""
     schema = schemas.narrow(schemas.TABLES["fetch_log"], *columns)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(log_dir)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(schema).parquet(log_dir)
 
 
 def once_per_fetch(rows: DataFrame) -> DataFrame:
     """Keep one copy of each ``fetch_id``, however far apart the copies arrive.
 
     Spark sends all copies of a row to the task that holds its id. Copies that arrive together are dropped before
-    that, so a flood of one row does not pile up there.
+    that, so a flood of one row does not pile up there. Only the ids leave the JVM for this.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch.column("fetch_id").to_numpy(), return_index=True)[1])
+    def is_first_copy(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(["fetch_id"])
+    thinning = F.arrow_udf(is_first_copy, "boolean").asNondeterministic()
+    return rows.where(thinning("fetch_id")).dropDuplicates(["fetch_id"])
 
 
 class LogJob(ABC):

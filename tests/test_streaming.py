@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+import re
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkloom import plain_sql
+from linkloom.sources.tables import read_table
 from linkloom.streaming.documents import DocumentIngest, LatestDocuments
 from linkloom.streaming.monitoring import FailureBursts, FetchHealth
 from linkloom.streaming.standings import AdvantageScores, MoveFrequency, TallestEntities
 from tests.support import awkward
 from tests.support.building import entity, fetch, move, write_catalog, write_table
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.plans import physical_plan
 
 JOBS = {
     "stream_document_ingest": DocumentIngest,
@@ -92,6 +98,22 @@ def test_a_replaced_document_takes_its_moves_along(spark, tmp_path):
     assert list(map(tuples, results)) == [[("cut", 1, 1), ("zap", 3, 2)], [("zap", 2, 2)]]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, tmp_path):
+    job, log_dir = LatestDocuments(spark, f"{tmp_path}/out"), tmp_path / "log"
+    log_dir.mkdir()
+    for number, days_old in enumerate([0, 400]):
+        write_table(log_dir / f"{number}.parquet", "fetch_log", [fetch(number, str(number), 0, {})])
+        os.utime(log_dir / f"{number}.parquet", (time.time() - days_old * 86_400,) * 2)
+        job.start(str(log_dir), partitions=3).awaitTermination()
+    assert tuples(job.result().select("url")) == [("0",), ("1",)]
+
+
+def test_only_ids_are_sent_to_python(spark, handmade_dir):
+    plan = physical_plan(DocumentIngest(spark).transform(read_table(spark, handmade_dir, "fetch_log")))
+    assert re.findall(r"(?:Python|Arrow|Pandas) \[?\w+\((\w+)#\d+L?\)", plan) == ["fetch_id"]
+    assert "MapIn" not in plan
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     def failure(fetch_id, address, seconds):
         return fetch(fetch_id, address, seconds, status=503)
