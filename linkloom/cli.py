@@ -12,9 +12,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from linkloom.jobs import all_jobs
-from linkloom.plans.crawling import crawl_service
+from linkloom.plans.crawling import LiveCatalog, MemberKeys, crawl_catalog
+from linkloom.plans.direct import ask_category
 from linkloom.plans.publishing import QUESTIONS, answer_all_questions
-from linkloom.plans.terms import LISTED_KINDS
 from linkloom.session import create_session
 from linkloom.sources.http import Client, HttpSource
 from linkloom.streaming.documents import DocumentIngest, LatestDocuments
@@ -68,17 +68,29 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("--jobs", nargs="+", choices=QUESTIONS, default=list(QUESTIONS), metavar="JOB")
     answer.set_defaults(handler=_answer)
 
-    crawl = commands.add_parser("crawl", help="snapshot a live service; resumes after a stop")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--timeout", type=float, default=Client.timeout, help="seconds per request")
+    live.add_argument("--attempts", type=int, default=Client.attempts, help="tries per url")
+    live.add_argument("--tasks", type=int, default=HttpSource.tasks, help="Spark tasks that make requests")
+    live.add_argument("--threads", type=int, default=HttpSource.threads, help="requests at once in each task")
+    live.add_argument("--member-keys", nargs=2, default=MemberKeys(), metavar="KEY", help="of the list and its links")
+
+    crawl = commands.add_parser("crawl", parents=[live], help="snapshot a live service; resumes after a stop")
     crawl.add_argument("url", help="the service's base url")
     crawl.add_argument("--output", required=True, help="folder for the crawl")
-    crawl.add_argument("--listings", nargs=2, default=LISTED_KINDS, metavar="PATH", help="of entities and of chains")
-    crawl.add_argument("--page-size", type=int, default=20, help="records per page")
-    crawl.add_argument("--timeout", type=float, default=Client.timeout, help="seconds per request")
-    crawl.add_argument("--attempts", type=int, default=Client.attempts, help="tries per url")
-    crawl.add_argument("--tasks", type=int, default=HttpSource.tasks, help="Spark tasks that make requests")
-    crawl.add_argument("--threads", type=int, default=HttpSource.threads, help="requests at once in each task")
+    crawl.add_argument(
+        "--listings", nargs=2, default=LiveCatalog.listing_paths, metavar="PATH", help="of entities and of chains"
+    )
+    crawl.add_argument("--page-size", type=int, default=LiveCatalog.page_size, help="0 asks for each list at once")
+    crawl.add_argument(
+        "--members-path", default=LiveCatalog.members_path, help="below a category's url; '' if its document lists them"
+    )
     crawl.set_defaults(handler=_crawl)
 
+    category = commands.add_parser("category", parents=[live], help="ask a live service for one category's best forms")
+    category.add_argument("url", help="the url of a category document that lists its members")
+    category.set_defaults(handler=_category)
+
     follow = commands.add_parser("follow", help="keep a stream job running on a folder that log files arrive in")
     follow.add_argument("job", choices=_STREAMS, metavar="JOB", help="one of the stream jobs")
     follow.add_argument("--log", required=True, help="folder of fetch log files")
@@ -124,11 +136,26 @@ def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
     published.groupBy("job").count().orderBy("job").show(truncate=False)
 
 
+def _http_source(arguments: argparse.Namespace) -> HttpSource:
+    return HttpSource(Client(arguments.url, arguments.timeout, arguments.attempts), arguments.tasks, arguments.threads)
+
+
 def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    client = Client(arguments.url, arguments.timeout, arguments.attempts)
-    service = HttpSource(client, arguments.tasks, arguments.threads)
-    manifest = crawl_service(spark, service, arguments.output, arguments.page_size, listing_paths=arguments.listings)
-    manifest.groupBy("kind", "outcome").count().orderBy("kind", "outcome").show()
+    service = LiveCatalog(
+        _http_source(arguments),
+        arguments.page_size or None,
+        arguments.listings,
+        arguments.members_path or None,
+        MemberKeys(*arguments.member_keys),
+    )
+    responses = crawl_catalog(spark, service, arguments.output, instalments=10, retry_failures=True)
+    responses.groupBy("kind", "status").count().orderBy("kind", "status").show(100)
+
+
+def _category(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    service = LiveCatalog(_http_source(arguments))
+    members = ask_category(spark, service.source, arguments.url, MemberKeys(*arguments.member_keys))
+    members.where("is_answer").select("name", "base_experience").show(truncate=False)
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:

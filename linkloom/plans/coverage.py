@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from linkloom.plans import terms
 from linkloom.plans.crawl import listing_records
 from linkloom.sources.documents import is_readable
+from linkloom.sources.pages import count_pages
 from linkloom.sources.tables import read_table
 
 
+def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "index_pages").where(F.col("kind").isin(*terms.LISTED_KINDS))
+
+
 def _listed_and_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity or chain ``url`` that is listed or fetched, with its ``n_records`` and whether it is ``readable``."""
-    pages = read_table(spark, data_dir, "index_pages").where(F.col("kind").isin(*terms.LISTED_KINDS))
-    sightings = listing_records(pages).where(F.col("problem").isNull())
+    sightings = listing_records(_listing_pages(spark, data_dir)).where(F.col("problem").isNull())
     sightings = sightings.select("kind", "record.url", F.lit(1).alias("n_records"), F.lit(False).alias("readable"))
     for kind in terms.LISTED_KINDS:
         responses = read_table(spark, data_dir, f"{kind}_docs")
@@ -24,7 +28,10 @@ def _listed_and_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listing: its records, how many repeat an earlier url, and what share of them leads to a document."""
+    """Per listing: its pages and records, those that are lost or repeated, and the share that leads to a document.
+
+    ``coverage`` takes an unreadable page to have held as many records as the average readable one.
+    """
     n_records, readable = F.col("n_records"), F.col("readable")
     per_kind = _listed_and_fetched(spark, data_dir).groupBy("kind")
     counts = per_kind.agg(
@@ -33,7 +40,9 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(readable, n_records).otherwise(0)).alias("n_answered"),
         F.count_if(readable & (n_records == 0)).alias("n_unlisted"),
     )
-    return counts.withColumn("coverage", F.try_divide("n_answered", "n_records"))
+    both = count_pages(_listing_pages(spark, data_dir), "kind").join(counts, "kind", "full").fillna(0)
+    readable_share = 1 - F.try_divide("n_unreadable_pages", "n_pages")
+    return both.withColumn("coverage", readable_share * F.try_divide("n_answered", "n_records"))
 
 
 def unlisted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

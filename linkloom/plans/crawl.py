@@ -13,7 +13,7 @@ from linkloom import schemas
 from linkloom.sources.documents import with_documents
 from linkloom.sources.links import distinct_urls, join_documents
 from linkloom.sources.pages import scan_pages
-from linkloom.sources.problems import set_problems_aside
+from linkloom.sources.problems import count_without_problems, set_problems_aside
 from linkloom.sources.responses import RecordedResponses, ResponseSource
 from linkloom.sources.tables import read_table
 
@@ -67,33 +67,56 @@ class Crawl:
 
     def listing(self, kind: str) -> DataFrame:
         """The records that list a ``kind``: ``page_url``, ``ordinal``, ``name`` and ``url``."""
+        return self.counted_listing(kind)[0]
+
+    def counted_listing(self, kind: str) -> tuple[DataFrame, int]:
+        """The ``listing`` of a ``kind``, and its number of records."""
         pages = read_table(self.spark, self.data_dir, "index_pages").where(F.col("kind") == kind)
         records = listing_records(pages).select("page_url", "ordinal", "record.*", "problem")
-        return set_problems_aside(records, "page_url", f"{kind}_pages", self.report_dir)
+        return count_without_problems(records, "page_url", f"{kind}_pages", self.report_dir)
 
     def members(self, category_url: str | None = None) -> DataFrame:
         """The members of one category or all: ``page_url``, ``position``, ``category_url``, ``entity``, ``slot``."""
-        pages = read_table(self.spark, self.data_dir, "member_pages")
-        if category_url is not None:
-            pages = pages.where(F.col("category_url") == category_url)
-        records = member_records(pages).select("page_url", "position", "category_url", "record.*", "problem")
-        return set_problems_aside(records, "page_url", "member_pages", self.report_dir)
-
-    def listed(self, view: View) -> DataFrame:
-        """Each listed record that has a document: its ``ordinal``, ``name`` and ``url``, and the view's columns."""
-        return self.follow(self.listing(view.kind).drop("page_url"), view, f"{view.kind}_links")
-
-    def follow(self, links: DataFrame, view: View, subject: str, sparse: bool = False) -> DataFrame:
+        return self._counted_members(category_url)[0]
+
+    def listed(self, view: View, keep: Sequence[str] = ("ordinal", "name")) -> DataFrame:
+        """Each listed record that has a document: the columns to ``keep``, its ``url`` and the view's columns."""
+        records, n_records = self.counted_listing(view.kind)
+        return self.follow(records.select(*keep, "url"), view, f"{view.kind}_links", most_per_url=n_records)
+
+    def default_forms(self, view: View) -> DataFrame:
+        """The ``listed`` entities that are default forms. The others' columns are never computed or shuffled."""
+        form = F.when(F.col("is_default"), F.struct(*view.columns)).alias("form")
+        listed = self.listed(View(view.kind, [*view.fields, "is_default"], [form]))
+        return listed.where("form IS NOT NULL").select("ordinal", "name", "url", "form.*")
+
+    def listed_members(self, category_url: str, view: View) -> DataFrame:
+        """Each member of one category that has a document, with the view's columns. Other documents go unparsed."""
+        members, n_members = self._counted_members(category_url)
+        links = members.select("page_url", "position", "entity.url")
+        return self.follow(links, view, "member_links", sparse=True, most_per_url=n_members)
+
+    def follow(
+        self, links: DataFrame, view: View, subject: str, sparse: bool = False, most_per_url: int | None = None
+    ) -> DataFrame:
         """The ``links`` whose ``url`` leads to a document, with the view's columns. The result is materialized.
 
-        ``subject`` names the links in reports, and ``sparse`` says that they reach only few of the documents.
+        ``subject`` names the links in reports, ``sparse`` says that they reach only few of the documents, and
+        ``most_per_url`` bounds how many of them share a url, if that is known.
         """
         decoded = self._decoded(distinct_urls(links, ["url"]), view, sparse)
         if view.columns:
             reduced = F.when(F.col("problem").isNull(), F.struct(*view.columns))
             decoded = decoded.select("url", "problem", "document.*").withColumn("document", reduced)
-        readable = set_problems_aside(join_documents(links, "url", decoded), "url", subject, self.report_dir)
-        return readable.select(*links.columns, "document.*")
+        joined = join_documents(links, "url", decoded, most_per_url)
+        return set_problems_aside(joined, "url", subject, self.report_dir).select(*links.columns, "document.*")
+
+    def _counted_members(self, category_url: str | None) -> tuple[DataFrame, int]:
+        pages = read_table(self.spark, self.data_dir, "member_pages")
+        if category_url is not None:
+            pages = pages.where(F.col("category_url") == category_url)
+        records = member_records(pages).select("page_url", "position", "category_url", "record.*", "problem")
+        return count_without_problems(records, "page_url", "member_pages", self.report_dir)
 
     def _decoded(self, urls: DataFrame, view: View, sparse: bool) -> DataFrame:
         return with_documents(self.source(view.kind, sparse).covering(urls), view.schema)

@@ -1,100 +1,166 @@
 """Making a crawl: a snapshot of the service's pages and responses, in the layout that every other job reads.
 
-Running again on the same folder requests only what is missing or failed for a passing reason, so a crawl resumes after
-a stop and heals after an outage. A fresh look at the service takes a fresh folder.
+Running again on the same folder requests only what is unfinished, so a crawl resumes after a stop. A fresh look at the
+service takes a fresh folder.
 """
 
 from __future__ import annotations
 
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from linkloom import schemas
+from linkloom.functions.json_text import json_decode
 from linkloom.plans import terms
 from linkloom.plans.crawl import Crawl
-from linkloom.sources.documents import is_deleted, is_ok, read_documents
+from linkloom.sources.documents import is_ok, is_readable, read_documents
 from linkloom.sources.http import HttpSource
 from linkloom.sources.links import distinct_urls
-from linkloom.sources.pages import discover_pages
-from linkloom.sources.responses import ResponseSource, ResponseStore, read_or_empty
-from linkloom.sources.tables import table_path
+from linkloom.sources.pages import count_pages, discover_pages
+from linkloom.sources.responses import ResponseSource, ResponseStore
+from linkloom.sources.tables import published_table, read_table, table_path
+from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import output_folder
 
+logger = logging.getLogger(__name__)
 
-def live_catalog_crawl(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    source: ResponseSource | None = None,
-    instalments: int = 1,
-) -> DataFrame:
-    """Snapshot every entity and chain that the listing pages name, and the categories those entities link to.
+# The kinds of request, and the table that keeps the responses to each.
+RESPONSE_TABLES = {
+    "index": "index_responses",
+    "members": "member_responses",
+    "entity": "entity_docs",
+    "chain": "chain_docs",
+    "category": "category_docs",
+}
+
+
+class MemberKeys(NamedTuple):
+    """What a service calls the ``list`` of a category's members, and the ``link`` to the entity in each."""
+
+    list: str = "members"
+    link: str = "entity"
+
+    @property
+    def member(self) -> StructType:
+        """One element of the list."""
+        return schemas.record(**{self.link: schemas.LINK}, slot=schemas.INT)
 
-    Pass an ``HttpSource`` to ask the live service; by default the responses recorded in ``data_dir`` stand in for it.
-    Returns one row per stored response: ``kind``, ``url``, ``status``, ``outcome`` and ``body_bytes``.
-    """
-    stores = _follow_listings(Crawl(spark, data_dir, source), output_folder(spark, output_dir, "crawl"), instalments)
-    return _manifest(stores)
 
+class CatalogService(ABC):
+    """A catalog as the crawl sees it: what answers its requests, and how its lists are paged."""
 
-def crawl_service(
+    @abstractmethod
+    def source(self, kind: str) -> ResponseSource:
+        """What answers requests of a ``kind`` in ``RESPONSE_TABLES``."""
+
+    @abstractmethod
+    def index_pages(self, spark: SparkSession, source: ResponseSource) -> DataFrame:
+        """The table ``index_pages``, requested through ``source``."""
+
+    @abstractmethod
+    def member_pages(self, categories: DataFrame, source: ResponseSource) -> DataFrame:
+        """The table ``member_pages``, given the responses of the ``categories`` and requested through ``source``."""
+
+
+@dataclass(frozen=True)
+class LiveCatalog(CatalogService):
+    """The service behind ``http``, which lists entities and chains at the ``listing_paths`` below its base url.
+
+    Lists are asked for in pages of ``page_size``, or in one request each if that is None. A category's members are
+    listed at ``members_path`` below its url, or in its own document if that is None.
+    """
+
+    http: HttpSource
+    page_size: int | None = 20
+    listing_paths: Sequence[str] = ("entity/", "chain/")
+    members_path: str | None = "members"
+    member_keys: MemberKeys = MemberKeys()
+
+    @property
+    def listing_urls(self) -> dict[str, str]:
+        """Where each listed kind is listed."""
+        base_url = self.http.client.base_url.rstrip("/")
+        return {kind: f"{base_url}/{path}" for kind, path in zip(terms.LISTED_KINDS, self.listing_paths, strict=True)}
+
+    def source(self, kind: str) -> ResponseSource:
+        return self.http
+
+    def index_pages(self, spark: SparkSession, source: ResponseSource) -> DataFrame:
+        listings = spark.createDataFrame(list(self.listing_urls.items()), "kind string, collection_url string")
+        return discover_pages(listings, source, "results", self.page_size)
+
+    def member_pages(self, categories: DataFrame, source: ResponseSource) -> DataFrame:
+        category_url = F.col("url").alias("category_url")
+        if self.members_path is None:
+            body = F.when(is_ok(), F.col("body")).alias("body")
+            pages = categories.select(F.col("url").alias("page_url"), category_url, body)
+        else:
+            list_url = F.concat("url", F.lit(self.members_path)).alias("collection_url")
+            lists = categories.where(is_readable()).select(category_url, list_url)
+            pages = discover_pages(lists, source, self.member_keys.list, self.page_size)
+        if self.member_keys == MemberKeys():
+            return pages
+        theirs = json_decode("body", schemas.record(**{self.member_keys.list: ArrayType(self.member_keys.member)}))
+        return pages.withColumn("body", F.to_json(theirs.cast(schemas.record(members=ArrayType(schemas.MEMBER)))))
+
+
+def crawl_catalog(
     spark: SparkSession,
-    service: HttpSource,
-    output_dir: str,
-    page_size: int = 20,
-    instalments: int = 10,
-    listing_paths: Sequence[str] = terms.LISTED_KINDS,
+    service: CatalogService,
+    output_dir: str | None = None,
+    instalments: int = 1,
+    retry_failures: bool = False,
 ) -> DataFrame:
-    """Crawl a service from its base url alone: its listings, their documents and each category's members.
+    """Snapshot the listings, the documents they name, the entities' categories and those categories' members.
 
-    ``listing_paths`` says where below the base url the entities and the chains are listed. Returns the rows of
-    ``live_catalog_crawl``, and one of the kind ``page`` for every page that was requested.
+    Returns one row per stored response: its ``kind``, ``url``, ``attempts``, ``status`` and ``body_sha256``. The table
+    ``listings`` in ``output_dir`` tells for every list whether it is ``complete``. A stop loses at most one of a
+    kind's ``instalments``. With ``retry_failures``, a later run asks again for the urls that used up their attempts,
+    so the crawl also heals after an outage.
     """
-    pages = ResponseStore(spark, table_path(output_dir, "page_responses"), service, retry_failures=True)
-
-    def store_pages(table: str, collections: DataFrame, records_path: str) -> None:
-        path, schema = table_path(output_dir, table), schemas.TABLES[table]
-        found = discover_pages(collections, pages, records_path, page_size).select(*schema.names).dropna(subset="body")
-        found.join(read_or_empty(spark, path, schema), "page_url", "left_anti").write.parquet(path, mode="append")
-
-    base_url = service.client.base_url.rstrip("/")
-    listings = [(kind, f"{base_url}/{path}/") for kind, path in zip(terms.LISTED_KINDS, listing_paths, strict=True)]
-    store_pages("index_pages", spark.createDataFrame(listings, "kind string, collection_url string"), "results")
-    crawl = Crawl(spark, output_dir, service)
-    stores = _follow_listings(crawl, output_dir, instalments)
-
-    member_lists = read_documents(spark, output_dir, "category").select(
-        F.col("url").alias("category_url"), F.concat("url", F.lit("members")).alias("collection_url")
-    )
-    store_pages("member_pages", member_lists, "members")
-    member_urls = distinct_urls(crawl.members(), ["entity.url"])
-    stores["entity"].fill(member_urls.join(stores["entity"].read(), "url", "left_anti"))
-    return _manifest({**stores, "page": pages})
-
-
-def _follow_listings(crawl: Crawl, output_dir: str, instalments: int) -> dict[str, ResponseStore]:
-    """Store the responses to all listed urls, and then to the category links inside the entities among them."""
-
-    def store(kind: str, links: DataFrame) -> ResponseStore:
-        path = table_path(output_dir, f"{kind}_docs")
-        responses = ResponseStore(crawl.spark, path, crawl.source(kind), instalments, retry_failures=True)
-        responses.fill(distinct_urls(links, ["url"]))
-        return responses
-
-    stores = {kind: store(kind, crawl.listing(kind)) for kind in terms.LISTED_KINDS}
-    entities = read_documents(crawl.spark, output_dir, "entity", terms.CATEGORY_URLS)
-    return {**stores, "category": store("category", entities.select(F.explode(terms.CATEGORY_URLS).alias("url")))}
-
-
-def _manifest(stores: dict[str, ResponseStore]) -> DataFrame:
-    per_kind = (store.read().withColumn("kind", F.lit(kind)) for kind, store in stores.items())
-    return reduce(DataFrame.union, per_kind).select(
-        "kind",
-        "url",
-        "status",
-        F.when(is_ok(), "ok").when(is_deleted(), "deleted").otherwise("failed").alias("outcome"),
-        F.octet_length("body").cast("bigint").alias("body_bytes"),
-    )
+    output_dir = output_folder(spark, output_dir, "crawl")
+    stores = {
+        kind: ResponseStore(spark, table_path(output_dir, table), service.source(kind), instalments, retry_failures)
+        for kind, table in RESPONSE_TABLES.items()
+    }
+    crawl = Crawl(spark, output_dir)
+
+    def publish(name: str, pages: DataFrame) -> None:
+        published_table(spark, output_dir, name).publish(pages.select(*schemas.TABLES[name].names))
+
+    def fetch_categories() -> int:
+        slots = read_documents(spark, output_dir, "entity", terms.CATEGORY_URLS).select(*terms.slot_urls())
+        return stores["category"].fill(distinct_urls(slots, slots.columns))
+
+    def fetch_members() -> int:
+        publish("member_pages", service.member_pages(stores["category"].read(), stores["members"]))
+        return stores["entity"].fill(distinct_urls(crawl.members(), ["entity.url"]))
+
+    publish("index_pages", service.index_pages(spark, stores["index"]))
+    for kind in terms.LISTED_KINDS:
+        stores[kind].fill(distinct_urls(crawl.listing(kind), ["url"]))
+    fetch_categories()
+    while fetch_members() and fetch_categories():
+        logger.info("Members that no listing names led to further categories")
+
+    _report_listings(spark, output_dir)
+    stored = reduce(DataFrame.union, (store.read().withColumn("kind", F.lit(kind)) for kind, store in stores.items()))
+    return stored.select("kind", "url", "attempts", "status", F.sha2("body", 256).alias("body_sha256"))
+
+
+def _report_listings(spark: SparkSession, output_dir: str) -> None:
+    listings = read_table(spark, output_dir, "index_pages").select(F.col("kind").alias("listing"), "body")
+    pages = listings.union(read_table(spark, output_dir, "member_pages").select("category_url", "body"))
+    counts = count_pages(pages, "listing").withColumn("complete", F.col("n_unreadable_pages") == 0)
+    report = VersionedTable(spark, f"{output_dir}/listings")
+    n_incomplete, example = report.publish(counts).where("NOT complete").agg(F.count("*"), F.min("listing")).first()
+    if n_incomplete:
+        logger.warning("%d listings are incomplete (for example %s); see %s", n_incomplete, example, report.path)

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.concurrency import side_by_side
+from linkloom.operators.joins import lookup
+from linkloom.operators.ranking import latest_rows
 from linkloom.plans import advantage, questions, terms
 from linkloom.plans.crawl import Crawl, View
-from linkloom.sources.documents import with_documents
-from linkloom.sources.tables import read_table
+from linkloom.sources.documents import is_deleted, is_readable, with_documents
+from linkloom.sources.fetch_log import EVENT_ORDER
+from linkloom.sources.tables import published_table, read_table
 from linkloom.storage.versioned import VersionedTable
-from linkloom.storage.workspace import output_folder
+from linkloom.storage.workspace import output_folder, store
 
 logger = logging.getLogger(__name__)
 
@@ -64,12 +67,12 @@ _FIELDS = {
 class _DecodedCrawl(Crawl):
     """A crawl whose listings have been scanned and whose documents decoded beforehand, for all questions to share."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, listings: dict[str, DataFrame], job: str):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, listings: dict[str, tuple], job: str):
         super().__init__(spark, data_dir, report_dir=f"{output_dir}/skipped/{job}")
         self._output_dir = output_dir
         self._listings = listings
 
-    def listing(self, kind: str) -> DataFrame:
+    def counted_listing(self, kind: str) -> tuple[DataFrame, int]:
         return self._listings[kind]
 
     def _decoded(self, urls: DataFrame, view: View, sparse: bool) -> DataFrame:
@@ -80,25 +83,31 @@ class _DecodedCrawl(Crawl):
 
 
 def answer_all_questions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, jobs: Sequence[str] = tuple(QUESTIONS)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    jobs: Sequence[str] = tuple(QUESTIONS),
+    resume: bool = True,
 ) -> DataFrame:
     """Publish the answers to the standing questions, and return each published row as ``job``, ``label``, ``value``.
 
     ``output_dir`` belongs to one crawl. It receives each answer in ``answers/<job>``, the pages and links that had to
     be left out in ``skipped``, and the documents in ``decoded``, with unreadable responses set aside by their reason.
-    Whatever an earlier run finished there is kept, so a second run does only what is missing.
+    Whatever an earlier run finished there is kept, so a second run does only what is missing. Without ``resume`` it
+    replaces everything instead, as is needed once the crawl has changed.
     """
     if not jobs or not set(jobs) <= set(QUESTIONS):
         raise ValueError(f"jobs must be one or more of {', '.join(QUESTIONS)}; got {list(jobs)}")
     output_dir = output_folder(spark, output_dir, "answers")
     tables = {job: VersionedTable(spark, f"{output_dir}/answers/{job}") for job in jobs}
-    unfinished = [job for job, table in tables.items() if not table.versions()]
+    unfinished = [job for job, table in tables.items() if not (resume and table.versions())]
     logger.info("Answering %d of %d questions in %s", len(unfinished), len(tables), output_dir)
 
     kinds = {kind for job in unfinished for kind in QUESTIONS[job].kinds}
     listed = [kind for kind in terms.LISTED_KINDS if kind in kinds]
-    scans = [partial(Crawl(spark, data_dir, report_dir=f"{output_dir}/skipped").listing, kind) for kind in listed]
-    decodings = [partial(_decode_once, spark, data_dir, output_dir, kind) for kind in kinds]
+    crawl = Crawl(spark, data_dir, report_dir=f"{output_dir}/skipped")
+    scans = [partial(crawl.counted_listing, kind) for kind in listed]
+    decodings = [partial(_decode_once, spark, data_dir, output_dir, kind, resume) for kind in kinds]
     listings = dict(zip(listed, side_by_side(spark, *scans, *decodings)))
 
     def publish(job: str) -> None:
@@ -108,9 +117,48 @@ def answer_all_questions(
     return reduce(DataFrame.union, (_summary(job, table.read()) for job, table in tables.items()))
 
 
-def _decode_once(spark: SparkSession, data_dir: str, output_dir: str, kind: str) -> None:
+def refresh_answer_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the crawl up to date from the log, publish the current answers, and report what changed in them.
+
+    Each url's latest readable download or deletion replaces its response. ``output_dir`` receives the refreshed crawl
+    in ``crawl``, which any job can read, and the folders of ``answer_all_questions``; a rerun replaces both. Returns
+    each ``job``, ``label`` and ``value`` that occurs ``n_before`` times in the old answers and a different ``n_after``
+    times in the new ones.
+    """
+    output_dir = output_folder(spark, output_dir, "refreshed-answers")
+
+    def current_answers() -> DataFrame:
+        _refresh_crawl(spark, data_dir, f"{output_dir}/crawl")
+        return answer_all_questions(spark, f"{output_dir}/crawl", output_dir, resume=False)
+
+    before, after = side_by_side(spark, partial(answer_all_questions, spark, data_dir), current_answers)
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    counts = both.groupBy(*before.columns).agg(
+        F.count_if(~F.col("is_new")).alias("n_before"), F.count_if("is_new").alias("n_after")
+    )
+    return counts.where("n_before != n_after")
+
+
+def _refresh_crawl(spark: SparkSession, data_dir: str, crawl_dir: str) -> None:
+    log = read_table(spark, data_dir, "fetch_log", "kind", *EVENT_ORDER, *schemas.RESPONSE.names)
+    latest = store(latest_rows(log.where(is_deleted() | is_readable()), ["kind", "url"], EVENT_ORDER))
+
+    def copy_pages(name: str) -> None:
+        published_table(spark, crawl_dir, name).publish(read_table(spark, data_dir, name))
+
+    def refresh_responses(kind: str) -> None:
+        fresh = latest.where(F.col("kind") == kind).select(*schemas.RESPONSE.names)
+        replaced = fresh.select("url", F.lit(True).alias("is_replaced"))
+        kept = lookup(read_table(spark, data_dir, f"{kind}_docs"), replaced, ["url"]).where("is_replaced IS NULL")
+        published_table(spark, crawl_dir, f"{kind}_docs").publish(fresh.unionByName(kept.drop("is_replaced")))
+
+    copies = (partial(copy_pages, name) for name in ("index_pages", "member_pages"))
+    side_by_side(spark, *copies, *(partial(refresh_responses, kind) for kind in schemas.DOCUMENTS))
+
+
+def _decode_once(spark: SparkSession, data_dir: str, output_dir: str, kind: str, resume: bool) -> None:
     table = VersionedTable(spark, f"{output_dir}/decoded/{kind}")
-    if not table.versions():
+    if not (resume and table.versions()):
         decoded = with_documents(read_table(spark, data_dir, f"{kind}_docs"), View(kind, _FIELDS[kind]).schema)
         unreadable_body = F.when(F.col("problem").isNotNull(), F.col("body"))
         table.publish(decoded.withColumn("body", unreadable_body), partition_by=["problem"])

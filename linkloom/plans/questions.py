@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.concurrency import side_by_side
-from linkloom.functions.arrays import count_matching, join_present
+from linkloom.functions.arrays import count_matching, flatten_pluck, join_present
 from linkloom.operators.frequency import most_frequent
-from linkloom.operators.joins import skew_safe_join
 from linkloom.operators.ranking import rows_at_maximum, top_k
 from linkloom.plans import advantage, terms
 from linkloom.plans.crawl import Crawl, View
-from linkloom.plans.stat_gains import top_gains
+from linkloom.plans.stat_gains import top_level_gains
 from linkloom.sources.links import distinct_urls
 
 DEFAULT_CATEGORY = "https://catalog.example/v2/category/15/"
@@ -54,8 +53,7 @@ def category_max_experience(
 def find_most_experienced(crawl: Crawl, category_url: str = DEFAULT_CATEGORY) -> DataFrame:
     """``name`` from the document and ``base_experience``. Only the category's own members are fetched."""
     view = View("entity", ["name", "is_default", "base_experience"])
-    links = crawl.members(category_url).select("page_url", "position", "entity.url")
-    members = crawl.follow(links, view, "member_links", sparse=True)
+    members = crawl.listed_members(category_url, view)
     return rows_at_maximum(members.where("is_default"), "base_experience").select("name", "base_experience")
 
 
@@ -72,8 +70,8 @@ def list_level_up_moves(crawl: Crawl) -> DataFrame:
         join_present(F.col(terms.MOVE_NAMES), ",").alias("moves"),
         join_present(terms.level_up_names(), ",").alias("lvl_method_moves"),
     ]
-    view = View("entity", ["is_default", terms.BASE_STATS, terms.MOVE_NAMES, terms.MOVE_METHODS], columns)
-    return crawl.listed(view).where("is_default").drop("ordinal", "url")
+    view = View("entity", [terms.BASE_STATS, terms.MOVE_NAMES, terms.MOVE_METHODS], columns)
+    return crawl.default_forms(view).drop("ordinal", "url")
 
 
 def most_learned_move(spark: SparkSession, data_dir: str, per_entity: bool = False, **options) -> DataFrame:
@@ -91,9 +89,9 @@ def find_most_learned(crawl: Crawl, per_entity: bool = False) -> DataFrame:
         versions = count_matching(entry["version_group_details"], terms.is_level_up)
         return F.struct(F.when(versions > 0, entry["move"]["name"]).alias("move"), versions.alias("copies"))
 
-    columns = ["is_default", F.transform("moves", name_and_count).alias("entries")]
-    forms = crawl.listed(View("entity", ["is_default", terms.MOVE_NAMES, terms.MOVE_METHODS], columns))
-    entries = forms.where("is_default").select("*", F.posexplode("entries").alias("position", "entry"))
+    columns = [F.transform("moves", name_and_count).alias("entries")]
+    forms = crawl.default_forms(View("entity", [terms.MOVE_NAMES, terms.MOVE_METHODS], columns))
+    entries = forms.select("*", F.posexplode("entries").alias("position", "entry"))
     is_first_entry = F.array_position("entries.move", F.col("entry.move")) == F.col("position") + 1
     copies = is_first_entry.cast("int") if per_entity else F.col("entry.copies")
     counted = entries.select("ordinal", "position", "entry.move", copies.alias("copies"))
@@ -112,12 +110,13 @@ def find_largest_gains(crawl: Crawl, k: int = terms.TOP) -> DataFrame:
     whose root is no entity is left out. For true steps at any depth, see ``lineages.largest_stat_gains_exact``.
     """
     stats = View("entity", ["is_default", terms.BASE_STATS], ["is_default", terms.stat_vector().alias("vector")])
-    trees = View("chain", terms.CHAIN_NAMES)
-    entities, chains = side_by_side(crawl.spark, lambda: crawl.listed(stats), lambda: crawl.listed(trees))
-    roots = chains.select("ordinal", "chain.species.name", "chain")
-    rooted = skew_safe_join(roots, entities.select("name").distinct(), ["name"], right_unique=True)
-    steps = terms.EVOLUTION.level_pairs(rooted.select("chain"), "chain").select("src", "dst").toDF("pre_evo", "evolve")
-    return top_gains(steps, entities.where("is_default").select("name", "vector"), k)
+    children = F.col("chain.evolves_to")
+    grandchildren = flatten_pluck(children["evolves_to"], "species.name")
+    names = [F.array("chain.species.name"), children["species"]["name"], grandchildren]
+    trees = View("chain", terms.CHAIN_NAMES, [F.array(*names).alias("levels")])
+    place = ["page_url", "ordinal"]
+    entities, chains = side_by_side(crawl.spark, lambda: crawl.listed(stats), lambda: crawl.listed(trees, place))
+    return top_level_gains(chains.select(F.struct(*place).alias("chain"), "levels"), len(names), entities, k)
 
 
 def category_advantage_ranking(spark: SparkSession, data_dir: str, k: int = terms.TOP, **options) -> DataFrame:
@@ -127,10 +126,9 @@ def category_advantage_ranking(spark: SparkSession, data_dir: str, k: int = term
 
 def rank_by_advantage(crawl: Crawl, k: int = terms.TOP) -> DataFrame:
     """``name`` as listed and ``value``, the advantage score that ``advantage.relation_score`` explains."""
-    columns = ["is_default", *terms.slot_names(), *terms.slot_urls()]
-    view = View("entity", ["is_default", terms.CATEGORY_NAMES, terms.CATEGORY_URLS], columns)
-    forms = crawl.listed(view).where("is_default")
+    columns = [*terms.slot_names(), *terms.slot_urls()]
+    forms = crawl.default_forms(View("entity", [terms.CATEGORY_NAMES, terms.CATEGORY_URLS], columns))
     links = distinct_urls(forms, advantage.SLOT_URLS)
-    categories = crawl.follow(links, View("category", [advantage.TARGET_NAMES]), "category_links")
+    categories = crawl.follow(links, View("category", [advantage.TARGET_NAMES]), "category_links", most_per_url=1)
     scored = advantage.with_scores(forms, advantage.category_scores(categories, forms))
     return top_k(scored.select("name", "value"), "value", k, ["name"])

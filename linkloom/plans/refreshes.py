@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.binding import with_column_once
-from linkloom.functions.json_keys import top_level_values
+from linkloom.functions.json_keys import canonical_json, top_level_values
 from linkloom.operators.frequency import heavy_hitters
 from linkloom.operators.ordering import slice_in_order, with_neighbours
 from linkloom.plans.crawl import listing_records
@@ -82,13 +82,14 @@ def redundant_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every url that is not deleted, how often it changes and the chance that it has since its last check.
 
-    Refreshing in descending order of ``stale_chance`` finds the most changes per request. Changes are taken to come
-    at random at a steady rate, and the chance is as of the last fetch in the log.
+    A check is a readable download, a 304 or a deletion. It is a change if it finds another JSON value than the last
+    one did, whatever the key order, spacing and escapes; vanishing is a change, and so is returning. Changes are taken
+    to come at random at a steady rate, and the chance is as of the last fetch in the log. Refreshing in descending
+    order of ``stale_chance`` finds the most changes per request.
     """
     log = read_table(spark, data_dir, "fetch_log")
-    digested = with_column_once(log, "digest", F.when(is_readable(), F.sha2("body", 256)))
-    is_download = F.col("digest").isNotNull()
-    checks = digested.where(is_download | is_deleted() | (F.col("status") == UNCHANGED))
+    state = F.when(is_deleted(), "deleted").when(is_ok(), F.sha2(canonical_json("body"), 256))
+    checks = with_column_once(log, "digest", state).where(F.col("digest").isNotNull() | (F.col("status") == UNCHANGED))
     per_url = _with_previous_digest(checks.select("url", *EVENT_ORDER, "status", "digest")).groupBy("url")
     watched = per_url.agg(
         F.count("*").alias("checks"),

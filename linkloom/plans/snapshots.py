@@ -1,4 +1,4 @@
-"""Keeping typed snapshots of the catalog: loading them, refreshing them and tracking what changed."""
+"""Typed snapshots of the catalog: loading them and tracking what changed."""
 
 from __future__ import annotations
 
@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
-from linkloom.concurrency import side_by_side
 from linkloom.functions.arrays import array_length, nested_length, or_empty
 from linkloom.functions.scalars import labels_where
-from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import slice_in_order, with_neighbours
-from linkloom.operators.ranking import latest_rows
 from linkloom.plans import terms
-from linkloom.sources.documents import Load, is_ok, is_readable, store_documents, with_documents
-from linkloom.sources.fetch_log import EVENT_ORDER, entity_versions, settles_entity
+from linkloom.sources.documents import Load, store_documents, with_documents
+from linkloom.sources.fetch_log import EVENT_ORDER, entity_versions
 from linkloom.sources.tables import read_table
 from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import materialize, output_folder
@@ -66,53 +63,6 @@ def _describe(load: Load, *details: Column) -> DataFrame:
     return loaded.unionByName(load.quarantine.select("url", outcome.alias("outcome")), allowMissingColumns=True)
 
 
-def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the log's latest word on each entity into the snapshot: insert, replace or remove it.
-
-    The merged table is ``entities`` in ``output_dir``; it starts as a copy of the stored snapshot and gains a version
-    with every merge. Logs must be merged in the order of their time spans. Bodies that came with status 200 but are
-    unreadable go to ``quarantine``.
-    """
-    output_dir = output_folder(spark, output_dir, "merged-snapshot")
-    target = VersionedTable(spark, f"{output_dir}/entities", schemas.TABLES["entities"])
-    current, arrivals = side_by_side(
-        spark,
-        lambda: target.read() if target.versions() else target.publish(read_table(spark, data_dir, "entities")),
-        lambda: _latest_or_unreadable(read_table(spark, data_dir, "fetch_log")),
-    )
-    unreadable = F.col("problem").eqNullSafe("malformed")
-    quarantine = arrivals.where(unreadable).select("fetch_id", "url", "fetched_at", "body")
-    VersionedTable(spark, f"{output_dir}/quarantine").publish(quarantine)
-
-    merged = target.publish(_merge(current, arrivals.where(~unreadable)))
-    return merged.select("url", "action", "fetch_id", "name", *_MEASURES, array_length(F.col("moves")).alias("n_moves"))
-
-
-def _merge(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The entities after the ``changes``, each with its ``action`` and ``fetch_id``. Listing positions are kept."""
-    marked = lookup(current, changes.select("url", "fetch_id"), ["url"])
-    kept = marked.where(F.col("fetch_id").isNull()).withColumn("action", F.lit("kept"))
-    replaced = marked.where(F.col("fetch_id").isNotNull()).select("url", "ordinal", F.lit("updated").alias("action"))
-    written = (
-        changes.where(F.col("document").isNotNull())
-        .select("url", "fetch_id", "document.*")
-        .withColumnRenamed("order", "sort_order")
-        .join(replaced, "url", "left")
-        .fillna({"action": "inserted"})
-    )
-    return kept.unionByName(written).select(*current.columns, "action", "fetch_id")
-
-
-def _latest_or_unreadable(log: DataFrame) -> DataFrame:
-    """Each entity's latest document or deletion, and each unreadable download once. Only these are decoded."""
-    # An unreadable download forms a group of its own, so one shuffle finds the latest rows and drops the copies.
-    rows = log.where(settles_entity()).select(
-        "url", *EVENT_ORDER, "status", "body", F.when(is_ok() & ~is_readable(), F.col("fetch_id")).alias("unreadable")
-    )
-    decoded = with_documents(latest_rows(rows, ["url", "unreadable"], EVENT_ORDER), schemas.ENTITY)
-    return materialize(decoded.withColumn("body", F.when(F.col("document").isNull(), F.col("body"))))
-
-
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities that were added, removed or changed between the snapshot and the crawl, or whose fate is unknown."""
     scalars = ("name", *_MEASURES)

@@ -1,8 +1,13 @@
-WITH checks AS (
+WITH contents AS (
+    SELECT doc, list((fullkey, type[1], atom) ORDER BY fullkey)::VARCHAR AS content
+    FROM (SELECT DISTINCT doc FROM fetches), json_tree(doc)
+    GROUP BY doc
+),
+checks AS (
     SELECT
-        url, status, fetch_id, epoch_us(fetched_at) AS moment,
-        doc::VARCHAR <> lag(doc::VARCHAR IGNORE NULLS) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS changed
-    FROM fetches
+        url, status, fetch_id, epoch_us(fetched_at) AS moment, if(status IN (404, 410), 'deleted', content) AS state,
+        state <> lag(state IGNORE NULLS) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS changed
+    FROM fetches LEFT JOIN contents USING (doc)
     WHERE doc IS NOT NULL OR status IN (304, 404, 410)
 ),
 watched AS (

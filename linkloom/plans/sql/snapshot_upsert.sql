@@ -8,3 +8,4 @@ UNION ALL
 SELECT url, 'kept', NULL, name, is_default, height, weight, base_experience, len(move_names)::INT
 FROM stored_entities
 WHERE url NOT IN (SELECT url FROM current_entities)
+QUALIFY id = min(id) OVER (PARTITION BY url)

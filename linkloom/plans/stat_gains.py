@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.binding import let
 from linkloom.functions.scalars import row_argmax_label
 from linkloom.operators.joins import LookupTable, join_endpoints, lookup
 from linkloom.operators.ranking import top_k, top_k_per_group
@@ -29,8 +30,63 @@ def top_gains(steps: DataFrame, forms: DataFrame, k: int) -> DataFrame:
     """
     steps = materialize(steps.dropna().groupBy("pre_evo", "evolve").agg(F.count("*").alias("copies")))
     forms = _reduce_crowded_names(forms.where(F.col("name").isNotNull()), k)
-    candidates = with_gains(join_endpoints(steps, forms, "name", STEP_ENDS, "inner"))
+    return _top_pairs(join_endpoints(steps, forms, "name", STEP_ENDS, "inner"), k)
 
+
+def top_level_gains(chains: DataFrame, n_levels: int, entities: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest gains from any default form on one level of a chain to any on the next.
+
+    ``chains`` holds a distinct ``chain`` with the names on each of its ``levels``, and ``entities`` holds ``name``,
+    ``is_default`` and ``vector``. A chain whose root is no entity is left out. Names are matched first, and each level
+    is cut down to the forms that can still win, so a wide chain never has all its pairs built.
+    """
+    named = entities.where(F.col("name").isNotNull())
+    forms = _reduce_crowded_names(named.where("is_default").select("name", "vector"), k)
+    known = forms.select("name", F.struct("*").alias("form")).union(named.select("name", F.lit(None)))
+    by_name = known.groupBy("name").agg(F.collect_list("form").alias("forms"))
+    members = chains.select("chain", F.posexplode("levels").alias("level", "names"))
+    matched = lookup(members.select("chain", "level", F.explode("names").alias("name")), by_name, ["name"], "inner")
+
+    levels = (F.flatten(F.collect_list(F.when(F.col("level") == level, F.col("forms")))) for level in range(n_levels))
+    gathered = matched.groupBy("chain").agg(F.min("level").alias("top"), F.array(*levels).alias("levels"))
+    steps = gathered.where("top = 0").withColumn("level", F.explode(F.lit(list(range(1, n_levels)))))
+    sides = steps.select(
+        _contenders(F.col("levels")[F.col("level") - 1], 1, k).alias("parents"),
+        _contenders(F.col("levels")[F.col("level")], -1, k).alias("children"),
+    )
+    pairs = sides.withColumn("parent", F.explode("parents")).withColumn("child", F.explode("children"))
+    ends = {end: F.col(role)["name"] for end, role in STEP_ENDS.items()}
+    return _top_pairs(pairs.withColumns({**ends, "copies": F.lit(1)}), k)
+
+
+def _contenders(forms: Column, sign: int, k: int) -> Column:
+    """The ``forms`` that are among the first ``k`` by ``sign`` times some stat, or by name alone; equal ones folded.
+
+    Any other form loses to ``k`` of these, whichever form it is paired with and whichever stat gains most.
+    """
+    # The position after the last stat is missing in every form, which leaves the name to decide.
+    stats = F.lit(list(range(len(STAT_NAMES) + 1)))
+
+    def rank(form: Column, stat: Column) -> Column:
+        value = F.get(form["vector"], stat).cast("bigint") * sign
+        return F.struct(value.isNull().alias("is_missing"), value.alias("value"), form["name"].alias("name"))
+
+    def cutoff(stat: Column) -> Column:
+        return F.get(F.sort_array(F.transform(forms, lambda form: rank(form, stat))), k - 1)
+
+    def within(cutoffs: Column) -> Column:
+        return F.filter(forms, lambda form: F.exists(stats, lambda stat: rank(form, stat) <= cutoffs[stat]))
+
+    def folded(form: Column) -> Column:
+        return form.withField("copies", form["copies"] * F.size(F.filter(forms, lambda other: other == form)))
+
+    reduced = F.transform(F.array_distinct(let(F.transform(stats, cutoff), within)), folded)
+    return F.when(F.size(forms) > k, reduced).otherwise(forms)
+
+
+def _top_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest gains, given that a pair and its ``parent`` and ``child`` each stand for ``copies``."""
+    candidates = with_gains(pairs)
     tie_break = ["pre_evo", "evolve", "stats"]
     copies = F.least(F.col("copies").cast("double") * F.col("parent.copies") * F.col("child.copies"), F.lit(k))
     repeated = top_k(candidates, "value", k, tie_break).select(

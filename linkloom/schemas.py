@@ -99,6 +99,7 @@ CATEGORY = record(
 DOCUMENTS = {"entity": ENTITY, "chain": chain_document(), "category": CATEGORY}
 
 RESPONSE = record(url=STRING, status=INT, body=STRING, error=STRING)
+COUNTED_RESPONSE = StructType([*RESPONSE, *record(attempts=INT)])
 
 TABLES = {
     "index_pages": record(page_url=STRING, kind=STRING, first_ordinal=BIGINT, body=STRING),

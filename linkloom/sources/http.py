@@ -4,38 +4,54 @@ from __future__ import annotations
 
 import gzip
 import random
-import urllib.error
-import urllib.request
+import threading
 import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from functools import cached_property, partial
-from http.client import HTTPException
+from dataclasses import dataclass, field, replace
+from functools import partial
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
+from itertools import chain, repeat
 from time import sleep
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkloom.schemas import RESPONSE
+from linkloom.schemas import COUNTED_RESPONSE
 from linkloom.sources.responses import ResponseSource
 from linkloom.storage.workspace import materialize
 
 _HEADERS = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "linkloom"}
 _TRANSPORT_ERRORS = (OSError, HTTPException, ValueError, EOFError, zlib.error)
+_REDIRECTS = (301, 302, 303, 307, 308)
+_MOST_REDIRECTS = 10
 _URLS_PER_BATCH = 256
 _LONGEST_WAIT = 60.0
 
 
 class Reply(NamedTuple):
-    """What the service answered, and the seconds it asked to be left alone for."""
+    """What the service answered and the seconds it asked to be left alone for, or the ``error`` that came instead."""
 
-    status: int
+    status: int | None
     body: str | None
     retry_after: float = 0.0
+    error: str | None = None
+
+    @property
+    def is_transient_failure(self) -> bool:
+        return self.status is None or self.status == 429 or self.status >= 500
+
+
+class Outcome(NamedTuple):
+    """The last reply to a request, and how many ``attempts`` it took."""
+
+    status: int | None
+    body: str | None
+    error: str | None
+    attempts: int
 
 
 def _same_host(url: str, other: str) -> bool:
@@ -43,39 +59,50 @@ def _same_host(url: str, other: str) -> bool:
     return url.startswith(f"{scheme}://{host}/")
 
 
-class _StayOnHost(urllib.request.HTTPRedirectHandler):
-    def redirect_request(self, request, stream, status, reason, headers, target):
-        if not _same_host(target, request.full_url):
-            return None
-        return super().redirect_request(request, stream, status, reason, headers, target)
-
-
 class HttpGet:
     """The usual transport: one GET request, compressed if the service can, and redirected only within its host.
 
-    An error status is a reply like any other; a failed connection raises.
+    Each thread keeps its connection open for the next url. An error status is a reply like any other; a failed
+    connection raises.
     """
 
-    @cached_property
-    def _opener(self) -> urllib.request.OpenerDirector:
-        return urllib.request.build_opener(_StayOnHost)
+    def __init__(self):
+        self._per_thread = threading.local()
 
     def __reduce__(self):
-        """Leave the opener behind when sent to a task: it holds a TLS context, which cannot be pickled."""
+        """Leave the connections behind when sent to a task."""
         return HttpGet, ()
 
     def __call__(self, url: str, timeout: float) -> Reply:
-        try:
-            response = self._opener.open(urllib.request.Request(url, headers=_HEADERS), timeout=timeout)
-        except urllib.error.HTTPError as error_response:
-            response = error_response
-        with response:
-            content = response.read()
+        for _ in range(_MOST_REDIRECTS + 1):
+            response, content = self._exchange(url, timeout)
+            target = urljoin(url, response.headers.get("Location", ""))
+            if response.status not in _REDIRECTS or target == url or not _same_host(target, url):
+                break
+            url = target
         if response.headers.get("Content-Encoding") == "gzip":
             content = gzip.decompress(content)
         pause = response.headers.get("Retry-After", "")
         return Reply(response.status, content.decode(errors="replace"), float(pause) if pause.isdecimal() else 0.0)
 
+    def _exchange(self, url: str, timeout: float) -> tuple[HTTPResponse, bytes]:
+        scheme, host, path, query, _ = urlsplit(url)
+        connections, origin = vars(self._per_thread), f"{scheme}://{host}"
+        if origin not in connections:
+            connections[origin] = (HTTPSConnection if scheme == "https" else HTTPConnection)(host, timeout=timeout)
+        connection = connections[origin]
+        was_idle = connection.sock is not None
+        try:
+            connection.request("GET", urlunsplit(("", "", path, query, "")), headers=_HEADERS)
+            response = connection.getresponse()
+            return response, response.read()
+        except _TRANSPORT_ERRORS as error:
+            connection.close()
+            # A service may drop an idle connection at any time, which is no failure of this request.
+            if was_idle and isinstance(error, ConnectionError):
+                return self._exchange(url, timeout)
+            raise
+
 
 @dataclass(frozen=True)
 class Client:
@@ -83,10 +110,10 @@ class Client:
 
     A request that times out, is throttled or meets a server error is tried up to ``attempts`` times, with growing
     pauses that start at ``backoff`` seconds. Links come from fetched data, so any that lead away from the service's
-    host are refused.
+    host are refused. Only a transport that opens no connections should go without a ``base_url``.
     """
 
-    base_url: str
+    base_url: str | None
     timeout: float = 10.0
     attempts: int = 3
     backoff: float = 0.5
@@ -96,31 +123,27 @@ class Client:
         if self.attempts < 1:
             raise ValueError(f"attempts must be at least 1, not {self.attempts}")
 
-    def request(self, url: str) -> tuple[int | None, str | None, str | None]:
-        """The final status, body and transport error of one url."""
-        if not _same_host(url, self.base_url):
-            return None, None, "refused: not on the service's host"
+    def request(self, url: str) -> Outcome:
+        """Ask for ``url`` until it gives something other than a transient failure, or the attempts are used up."""
+        if self.base_url is not None and not _same_host(url, self.base_url):
+            return Outcome(None, None, "refused: not on the service's host", 0)
         for attempt in range(1, self.attempts + 1):
-            pause = self.backoff * 2 ** (attempt - 1) * random.uniform(1, 1.5)
             try:
                 reply = self.transport(url, self.timeout)
             except _TRANSPORT_ERRORS as error:
-                outcome = None, None, f"{type(error).__name__}: {error}"
-            else:
-                outcome = reply.status, reply.body, None
-                if reply.status != 429 and reply.status < 500:
-                    break
-                pause = max(pause, reply.retry_after)
-            if attempt < self.attempts:
-                sleep(min(pause, _LONGEST_WAIT))
-        return outcome
+                reply = Reply(None, None, error=f"{type(error).__name__}: {error}")
+            if not reply.is_transient_failure or attempt == self.attempts:
+                break
+            pause = self.backoff * 2 ** (attempt - 1) * random.uniform(1, 1.5)
+            sleep(min(max(pause, reply.retry_after), _LONGEST_WAIT))
+        return Outcome(reply.status, reply.body, reply.error, attempt)
 
 
 @dataclass(frozen=True)
 class HttpSource(ResponseSource):
     """Requests urls from ``tasks`` Spark tasks with ``threads`` connections each, and never more at once.
 
-    Whatever a request ends with becomes a row, so no response fails the job.
+    Whatever a request ends with becomes a row, with its number of ``attempts``, so no response fails the job.
     """
 
     client: Client
@@ -129,13 +152,40 @@ class HttpSource(ResponseSource):
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Request the urls now and keep the responses, so that reading them again requests nothing."""
-        request_all = partial(_request_all, client=self.client, threads=self.threads)
-        return materialize(urls.select("url").repartition(self.tasks, "url").mapInArrow(request_all, RESPONSE))
+        return _request_all(urls.select("url").repartition(self.tasks, "url"), self.client.request, self.threads)
+
+
+@dataclass(frozen=True)
+class ScriptedSource(ResponseSource):
+    """Rehearses requests without a network: the ``client`` retries as usual, but each url answers from a script.
+
+    ``scripts`` holds distinct ``url`` with their ``replies``, a list of ``(status, body, error)`` whose last one
+    repeats. A url without a script is not found.
+    """
+
+    scripts: DataFrame
+    client: Client = field(default_factory=partial(Client, None, backoff=0))
+
+    def fetch(self, urls: DataFrame) -> DataFrame:
+        scripted = urls.select("url").join(self.scripts.select("url", "replies").hint("merge"), "url", "left")
+        return _request_all(scripted, partial(_rehearse, self.client), threads=1)
+
+
+def _rehearse(client: Client, url: str, script: list[dict] | None) -> Outcome:
+    replies = [Reply(**reply) for reply in script] if script else [Reply(404, None)]
+    upcoming = chain(replies, repeat(replies[-1]))
+    return replace(client, transport=lambda *_: next(upcoming)).request(url)
+
+
+def _request_all(requests: DataFrame, request: Callable[..., Outcome], threads: int) -> DataFrame:
+    """Call ``request`` with the columns of each row, the first of which is its url."""
 
+    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(COUNTED_RESPONSE)
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _URLS_PER_BATCH):
+                    columns = [column.to_pylist() for column in batch.slice(start, _URLS_PER_BATCH).columns]
+                    yield pa.record_batch([columns[0], *zip(*pool.map(request, *columns))], schema=schema)
 
-def _request_all(batches: Iterator[pa.RecordBatch], client: Client, threads: int) -> Iterator[pa.RecordBatch]:
-    with ThreadPoolExecutor(threads) as pool:
-        for batch in batches:
-            for start in range(0, len(batch), _URLS_PER_BATCH):
-                urls = batch.column("url").slice(start, _URLS_PER_BATCH).to_pylist()
-                yield pa.record_batch([urls, *zip(*pool.map(client.request, urls))], schema=to_arrow_schema(RESPONSE))
+    return materialize(requests.mapInArrow(outcomes, COUNTED_RESPONSE))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom import schemas
+from linkloom import schemas, tuning
 from linkloom.operators.joins import LookupTable, join_link_lookup, skew_safe_join
 from linkloom.sources.documents import with_documents
 from linkloom.sources.responses import ResponseSource
@@ -41,10 +41,16 @@ def attach_documents(rows: DataFrame, url_column: str, source: ResponseSource, s
     return join_documents(rows, url_column, with_documents(responses, schema))
 
 
-def join_documents(rows: DataFrame, url_column: str, decoded: DataFrame) -> DataFrame:
-    """Like ``attach_documents``, for responses that ``with_documents`` has already ``decoded``."""
+def join_documents(rows: DataFrame, url_column: str, decoded: DataFrame, most_per_url: int | None = None) -> DataFrame:
+    """Like ``attach_documents``, for responses that ``with_documents`` has already ``decoded``.
+
+    The urls are not counted if no more than ``most_per_url`` rows can share one, and a task can take that many.
+    """
     documents = decoded.select(F.col("url").alias(url_column), "document", "problem")
-    joined = skew_safe_join(rows, documents, [url_column], "left", right_unique=True)
+    if most_per_url is not None and most_per_url <= tuning.rows_per_task(rows.sparkSession):
+        joined = rows.join(documents, url_column, "left")
+    else:
+        joined = skew_safe_join(rows, documents, [url_column], "left", right_unique=True)
     unanswered = F.when(F.col(url_column).isNull(), "no_url").when(F.col("document").isNull(), "absent")
     return joined.withColumn("problem", F.coalesce("problem", unanswered))
 

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from linkloom import schemas
 from linkloom.functions.arrays import array_length
 from linkloom.functions.binding import with_column_once
-from linkloom.functions.json_text import json_decode
+from linkloom.functions.json_text import is_json_object, json_decode
 from linkloom.operators.joins import lookup
 from linkloom.sources.documents import is_deleted, is_ok, with_documents
 from linkloom.sources.links import attach_responses
 from linkloom.sources.responses import ResponseSource
-from linkloom.storage.workspace import materialize, materialize_counted
+from linkloom.storage.workspace import materialize, materialize_iteration
 
 _FIRST_WAVE, _LARGEST_WAVE = 8, 1 << 20
+_NEXT_LINK = schemas.record(next=schemas.STRING)
 
 
 def _page_schema(records_path: str, record_type: DataType) -> StructType:
@@ -41,34 +42,94 @@ def scan_pages(pages: DataFrame, records_path: str, record_type: DataType) -> Da
     return rows.where(F.col("position").isNotNull() | F.col("problem").isNotNull())
 
 
-def discover_pages(collections: DataFrame, source: ResponseSource, records_path: str, page_size: int) -> DataFrame:
+def count_pages(pages: DataFrame, by: str) -> DataFrame:
+    """``n_pages`` and ``n_unreadable_pages`` of each list. A list is complete if none of its pages is unreadable."""
+    unreadable = F.count_if(~is_json_object("body"))
+    return pages.groupBy(by).agg(F.count("*").alias("n_pages"), unreadable.alias("n_unreadable_pages"))
+
+
+def discover_pages(
+    collections: DataFrame, source: ResponseSource, records_path: str, page_size: int | None
+) -> DataFrame:
     """Fetch all pages of each distinct ``collection_url``, adding ``page_url``, ``first_ordinal`` and ``body``.
 
-    Following ``next`` links would fetch one page at a time. Pages are addressed by offset instead and fetched in
-    waves of doubling size, until one is empty or not found, or a whole wave is unreadable. A page that failed before
-    the end has no body.
+    Following ``next`` links would fetch one page at a time. Pages are addressed by offset instead, in waves of doubling
+    size that step by the number of records the service really grants. Without a ``page_size``, each list is requested
+    once, at its url as given.
+
+    No records are lost in silence. Wherever some may be missing, because a page failed, a whole wave did, or the
+    service ignores offsets yet holds more, the result has a page without a readable body.
     """
-    waves = []
-    unfinished, first_page, n_pages = collections, 0, _FIRST_WAVE
+    if page_size is None:
+        return _single_pages(collections, source)
+    start = {"start": F.lit(0).cast("long"), "step": F.lit(page_size), "n_asked": F.lit(1), "has_links": F.lit(False)}
+    unfinished, waves = materialize(collections.withColumns(start)), []
     while True:
-        first, last = (F.lit(page * page_size).cast("bigint") for page in (first_page, first_page + n_pages - 1))
-        wanted = unfinished.withColumn("first_ordinal", F.explode(F.sequence(first, last, F.lit(page_size))))
-        page_url = F.format_string(f"%s?offset=%d&limit={page_size}", "collection_url", "first_ordinal")
-        fetched = attach_responses(wanted.withColumn("page_url", page_url), "page_url", source)
-        decoded = with_documents(fetched, _page_schema(records_path, StructType()))
-        n_records = F.when(F.col("problem").isNull(), array_length(F.col(f"document.{records_path}")))
-        wave = materialize(decoded.withColumn("n_records", n_records).drop("document"))
-
-        is_past_end = (F.col("n_records") == 0) | is_deleted() | F.col("answered").isNull()
-        progress = wave.groupBy(*collections.columns).agg(
-            F.min(F.when(is_past_end, F.col("first_ordinal"))).alias("end"), (F.count("n_records") > 0).alias("alive")
+        wave = _fetch_wave(unfinished, source, records_path, page_size)
+        judged, totals = materialize_iteration(
+            _judge_wave(wave, unfinished.columns, page_size), len(waves) + 1, n_unfinished=F.count("onward")
         )
-        bounded = lookup(wave, progress.select("collection_url", "end"), ["collection_url"])
-        within = bounded.where(F.col("end").isNull() | (F.col("first_ordinal") < F.col("end")))
-        body = F.when(is_ok(), F.col("body")).alias("body")
-        waves.append(within.select(*collections.columns, "page_url", "first_ordinal", body))
-
-        unfinished, n_unfinished = materialize_counted(progress.where("alive AND end IS NULL").drop("end", "alive"))
-        if not n_unfinished:
+        within = lookup(wave, judged.select("collection_url", "last_kept", "is_stuck"), ["collection_url"])
+        body = F.when(is_ok() & ~F.col("is_stuck"), F.col("body")).alias("body")
+        kept = within.where("first_ordinal <= last_kept")
+        waves.append(kept.select(*collections.columns, "page_url", "first_ordinal", body))
+        if not totals["n_unfinished"]:
             return reduce(DataFrame.unionByName, waves)
-        first_page, n_pages = first_page + n_pages, min(2 * n_pages, _LARGEST_WAVE)
+        unfinished = judged.where("onward IS NOT NULL").select(*collections.columns, "onward.*")
+
+
+def _single_pages(collections: DataFrame, source: ResponseSource) -> DataFrame:
+    """Each list's one response and, if that points to a ``next`` page, this page as a missing one."""
+    fetched = materialize(with_documents(attach_responses(collections, "collection_url", source), _NEXT_LINK))
+
+    def page(rows: DataFrame, url: str, body: Column) -> DataFrame:
+        own = {"page_url": F.col(url), "first_ordinal": F.lit(0).cast("long"), "body": body}
+        return rows.withColumns(own).select(*collections.columns, *own)
+
+    unfetched = page(fetched.where("document.next IS NOT NULL"), "document.next", F.lit(None))
+    return page(fetched, "collection_url", F.when(is_ok(), F.col("body"))).union(unfetched)
+
+
+def _fetch_wave(unfinished: DataFrame, source: ResponseSource, records_path: str, page_size: int) -> DataFrame:
+    """``n_asked`` pages of each list, ``step`` apart from ``start`` on. Readable ones have ``n_records``."""
+    offsets = F.expr("sequence(start, start + (n_asked - 1) * bigint(step), bigint(step))")
+    joiner = F.when(F.col("collection_url").contains("?"), "&").otherwise("?")
+    page_url = F.format_string(f"%s%soffset=%d&limit={page_size}", "collection_url", joiner, "first_ordinal")
+    wanted = unfinished.withColumn("first_ordinal", F.explode(offsets)).withColumn("page_url", page_url)
+    schema = StructType([*_page_schema(records_path, StructType()), *_NEXT_LINK])
+    decoded = with_documents(attach_responses(wanted, "page_url", source), schema)
+    n_records = F.when(F.col("problem").isNull(), array_length(F.col(f"document.{records_path}")))
+    described = decoded.withColumns({"n_records": n_records, "has_next": F.col("document.next").isNotNull()})
+    return materialize(described.drop("document"))
+
+
+def _judge_wave(wave: DataFrame, list_columns: list[str], page_size: int) -> DataFrame:
+    """Per list: the offset of the ``last_kept`` page of this wave, and how to go ``onward``, or null at the end."""
+    offset, n_records, start, step = map(F.col, ("first_ordinal", "n_records", "start", "step"))
+    # After a page of another length the offsets of the wave no longer fit, and after the last link nothing follows.
+    is_turn = (n_records != step) | (n_records.isNotNull() & F.col("has_links") & ~F.col("has_next"))
+    content = F.when(n_records.isNotNull(), F.xxhash64("body"))
+    facts = wave.groupBy(*list_columns).agg(
+        F.min(F.when(is_turn, F.struct(offset.alias("at"), n_records, "has_next"))).alias("turn"),
+        F.max(F.when(F.col("answered") & ~is_deleted(), offset)).alias("last_found"),
+        F.count(n_records).alias("n_readable"),
+        F.bool_or(F.col("has_links") | F.col("has_next")).alias("is_linked"),
+        ((F.count_if(n_records > 0) > _FIRST_WAVE // 2) & (F.min(content) == F.max(content))).alias("is_stuck"),
+    )
+    turn, last_found, is_linked = map(F.col, ("turn", "last_found", "is_linked"))
+
+    def outcome(last_kept: Column, goes_on: Column | bool, stride: Column = step, n_asked: Column | int = 0) -> Column:
+        state = {"start": last_kept + stride, "step": stride, "n_asked": F.lit(n_asked), "has_links": is_linked}
+        onward = F.when(F.lit(goes_on), F.struct(*(value.alias(name) for name, value in state.items())))
+        return F.struct(last_kept.alias("last_kept"), onward.alias("onward"))
+
+    # A service that gives one answer at every offset has shown all it has, unless it linked on or filled the page.
+    stuck = outcome(F.when(is_linked | (step == page_size), start), False)
+    has_records = turn["n_records"] > 0
+    up_to_turn = F.when(has_records | (turn["at"] == 0), turn["at"]).otherwise(turn["at"] - 1)
+    turned = outcome(up_to_turn, has_records & (turn["has_next"] | ~F.col("has_links")), turn["n_records"], _FIRST_WAVE)
+    steady = outcome(last_found, True, step, F.expr(f"least(greatest(2 * n_asked, {_FIRST_WAVE}), {_LARGEST_WAVE})"))
+    # A wave that is not found at all lies past the end, unless it is the first or the page before it linked on.
+    silent = outcome(F.coalesce(last_found, F.when(is_linked | (start == 0), start)), False)
+    chosen = F.when(F.col("is_stuck"), stuck).when(turn.isNotNull(), turned).when(F.col("n_readable") > 0, steady)
+    return facts.withColumn("outcome", chosen.otherwise(silent)).select(*list_columns, "is_stuck", "outcome.*")

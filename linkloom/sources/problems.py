@@ -21,9 +21,17 @@ def set_problems_aside(rows: DataFrame, url_column: str, subject: str, report_di
     The others are counted in the same pass and logged. With a ``report_dir`` each of their urls is also published,
     with its problem and number of rows, as the table ``subject`` in that folder.
     """
+    return count_without_problems(rows, url_column, subject, report_dir)[0]
+
+
+def count_without_problems(
+    rows: DataFrame, url_column: str, subject: str, report_dir: str | None = None
+) -> tuple[DataFrame, int]:
+    """The rows of ``set_problems_aside``, and their number."""
     problem = F.col("problem")
     stored, counts = materialize_measured(
         rows,
+        n_kept=F.count_if(problem.isNull()),
         example=F.min(F.when(problem.isNotNull(), F.col(url_column))),
         **{name: F.count_if(problem == name) for name in PROBLEMS},
     )
@@ -33,4 +41,4 @@ def set_problems_aside(rows: DataFrame, url_column: str, subject: str, report_di
     if report_dir:
         skipped = stored.where(problem.isNotNull()).groupBy(F.col(url_column).alias("url"), "problem")
         VersionedTable(rows.sparkSession, f"{report_dir}/{subject}").publish(skipped.agg(F.count("*").alias("n")))
-    return stored.where(problem.isNull()).drop("problem")
+    return stored.where(problem.isNull()).drop("problem"), counts["n_kept"]

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom import schemas
-from linkloom.operators.joins import LookupTable, lookup
+from linkloom.operators.joins import lookup
+from linkloom.operators.membership import narrow_to_keys
 from linkloom.operators.ranking import latest_rows
 from linkloom.sources.documents import is_transient_failure
 from linkloom.storage import files
 from linkloom.storage.workspace import materialize_counted
 
 _SMALLEST_INSTALMENT = 50
-_FAILURE = StructType([*schemas.RESPONSE, *schemas.record(failed_at=schemas.TIMESTAMP)])
+_FAILURE = StructType([*schemas.COUNTED_RESPONSE, *schemas.record(failed_at=schemas.TIMESTAMP, run=schemas.STRING)])
 
 
 class ResponseSource(ABC):
@@ -37,8 +39,8 @@ class RecordedResponses(ResponseSource):
     """A table of earlier responses that stands in for the service.
 
     Picking rows by url would shuffle raw bodies, so ``covering`` offers the whole table and lets the caller shrink the
-    bodies before its own join. Set ``sparse`` if few of the rows will be asked for: when the urls fit a broadcast, the
-    other bodies are then skipped unparsed.
+    bodies before its own join. Set ``sparse`` if few of the rows will be asked for: the other bodies are then skipped
+    unparsed, however many urls there are.
     """
 
     table: DataFrame
@@ -48,9 +50,7 @@ class RecordedResponses(ResponseSource):
         return lookup(self.table, urls, ["url"], "inner")
 
     def covering(self, urls: DataFrame) -> DataFrame:
-        if self.sparse and (wanted := LookupTable(urls, ["url"])).fits_broadcast:
-            return wanted.attach(self.table, "inner")
-        return self.table
+        return narrow_to_keys(self.table, urls, "url") if self.sparse else self.table
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class ResponseStore(ResponseSource):
 
     Missing urls are fetched and appended in ``instalments``. A stop loses at most one of them, and the next run asks
     only for what is still missing. Urls that ``upstream`` has no row for are remembered beside the table. So are, with
-    ``retry_failures``, the transient failures, and their urls are asked for again until they give something else.
+    ``retry_failures``, the transient failures, and each later run asks for their urls once more.
     """
 
     spark: SparkSession
@@ -67,14 +67,15 @@ class ResponseStore(ResponseSource):
     upstream: ResponseSource
     instalments: int = 1
     retry_failures: bool = False
+    _run: str = field(default_factory=lambda: uuid.uuid4().hex, init=False)
 
     def read(self) -> DataFrame:
         """The last response of every url."""
-        settled = read_or_empty(self.spark, self.path, schemas.RESPONSE)
+        settled = read_or_empty(self.spark, self.path, schemas.COUNTED_RESPONSE)
         if not self.retry_failures:
             return settled
-        failures = latest_rows(read_or_empty(self.spark, f"{self.path}.failures", _FAILURE), ["url"], ["failed_at"])
-        return settled.union(failures.drop("failed_at").join(settled, "url", "left_anti"))
+        failures = latest_rows(self._failures(), ["url"], ["failed_at"])
+        return settled.union(failures.select(*settled.columns).join(settled, "url", "left_anti"))
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         return RecordedResponses(self.covering(urls)).fetch(urls)
@@ -83,22 +84,28 @@ class ResponseStore(ResponseSource):
         self.fill(urls)
         return self.read()
 
-    def fill(self, urls: DataFrame) -> None:
-        """Request and store those of the ``urls`` that are not settled yet."""
+    def fill(self, urls: DataFrame) -> int:
+        """Request and store those of the ``urls`` that are not finished yet, and tell how many they were."""
         unanswered_path = f"{self.path}.unanswered"
         stored, unanswered = (read_or_empty(self.spark, path, urls.schema) for path in (self.path, unanswered_path))
-        missing, n_missing = materialize_counted(urls.join(stored.union(unanswered), "url", "left_anti"))
+        finished = stored.union(unanswered).union(self._failures().where(F.col("run") == self._run).select("url"))
+        missing, n_missing = materialize_counted(urls.join(finished, "url", "left_anti"))
         if n_missing == 0 and files.exists(self.spark, self.path):
-            return
+            return 0
         instalments = max(min(self.instalments, n_missing // _SMALLEST_INSTALMENT), 1)
         for number in range(instalments):
             self._append(self.upstream.fetch(missing.where(F.pmod(F.xxhash64("url"), F.lit(instalments)) == number)))
         missing.join(self.read(), "url", "left_anti").write.parquet(unanswered_path, mode="append")
+        return n_missing
+
+    def _failures(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}.failures", _FAILURE)
 
     def _append(self, responses: DataFrame) -> None:
-        responses = responses.select(*schemas.RESPONSE.names)
+        responses = responses.to(schemas.COUNTED_RESPONSE)
         if self.retry_failures:
-            failures = responses.where(is_transient_failure()).withColumn("failed_at", F.current_timestamp())
+            stamp = {"failed_at": F.current_timestamp(), "run": F.lit(self._run)}
+            failures = responses.where(is_transient_failure()).withColumns(stamp)
             failures.write.parquet(f"{self.path}.failures", mode="append")
             responses = responses.where(~is_transient_failure())
         responses.write.parquet(self.path, mode="append")
@@ -108,4 +115,4 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The Parquet table at ``path``, or no rows if it has not been started yet."""
     if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))

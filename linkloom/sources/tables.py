@@ -1,10 +1,14 @@
-"""The catalog's stored tables: one Parquet file or folder called ``<name>.parquet`` each."""
+"""The catalog's stored tables: one Parquet file or folder called ``<name>.parquet`` each.
+
+A table that a job replaces as a whole is published under ``<name>.versions`` instead, and its last version is read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom import schemas
+from linkloom.storage.versioned import VersionedTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,10 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def published_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """Where jobs publish whole versions of the table ``name`` in ``data_dir``."""
+    return VersionedTable(spark, f"{data_dir}/{name}.versions")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *fields: str) -> DataFrame:
     """Read a table with its declared schema, narrowed to the dotted ``fields`` if any are given."""
     schema = schemas.narrow(schemas.TABLES[name], *fields) if fields else schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    versions = published_table(spark, data_dir, name).versions()
+    return spark.read.schema(schema).parquet(versions[max(versions)] if versions else table_path(data_dir, name))
 
 
 def read_default_forms(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

@@ -1,73 +1,176 @@
-"""A keyed table that takes upserts at a cost set by the batch and not by the table."""
+"""A keyed table that takes upserts without rewriting, or even reading, the parts that a batch does not touch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from linkloom import tuning
 from linkloom.operators.joins import LookupTable, lookup
 from linkloom.operators.ranking import latest_rows
+from linkloom.storage import files
 from linkloom.storage.versioned import VersionedTable
 
+_LAYER_FOLDER = re.compile(r"layer=(\d+)-of-(\d+)-since-(\d+)")
+
+
+class _Layer(NamedTuple):
+    """One Parquet ``folder`` with the latest rows that the batches ``first`` to ``last`` brought to a ``bucket``."""
+
+    bucket: int
+    n_buckets: int
+    first: int
+    last: int
+    folder: str
+
 
 class UpsertTable:
     """Holds, for each of its ``keys``, the row that comes last in ``order``, whichever batch brought it.
 
-    A batch is stored as it is and resolved against older ones on reading. Every ``compact_every`` batches the table is
-    written out whole, which bounds the number of batches that a reader has to resolve.
+    Keys are hashed to ``n_buckets``, by default one per core; the first rows stored fix that number. A batch adds a
+    layer to each bucket that it touches. A bucket with more than ``max_layers`` merges its newest ones, and takes in
+    an older, larger one only once they rival it in size. A row is thus rewritten a logarithmic number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        n_buckets: int | None = None,
+        max_layers: int = 12,
     ):
-        self._batches = VersionedTable(spark, f"{path}/batches")
-        self._compacted = VersionedTable(spark, f"{path}/compacted")
-        self._keys, self._order, self._compact_every = list(keys), list(order), compact_every
+        self._spark = spark
+        self._batches, self._merges = (VersionedTable(spark, f"{path}/{name}") for name in ("batches", "merges"))
+        self._no_rows = VersionedTable(spark, f"{path}/columns")
+        self._keys, self._order, self._max_layers = list(keys), list(order), max_layers
+        self._wanted_buckets = n_buckets or tuning.upsert_buckets(spark)
+        self._listed: dict[str, list[_Layer]] = {}
+        self._schema: StructType | None = None
+
+    def next_batch_id(self) -> int:
+        """The number after that of the last stored batch; 0 for a new table."""
+        return max(self._batches.versions(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, numbered from 0. Storing it again changes nothing."""
-        self._batches.publish(self._resolve(rows), batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._compacted.publish(self.read(batch_id), batch_id)
+        self._schema = rows.schema
+        if batch_id not in self._batches.versions():
+            self._write(self._batches, rows, F.lit(batch_id), batch_id)
+        stacks = self._stacks(batch_id)
+        if not stacks:
+            self._no_rows.publish(rows.limit(0))
+        crowded = [self._worth_merging(stack) for stack in stacks.values() if len(stack) > self._max_layers]
+        if crowded:
+            firsts = F.create_map(*(F.lit(part) for top in crowded for part in (top[-1].bucket, top[-1].first)))
+            merged = self._read(layer for top in crowded for layer in top)
+            self._write(self._merges, merged, firsts[self._bucket()], batch_id)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The table as of a batch, by default the last. Where it can, this shuffles only recently touched keys."""
-        compacted, recent = self._layers(batch_id)
-        if recent is None:
-            return compacted
-        if compacted is None:
-            return self._resolve(recent)
+        stacks = self._stacks(batch_id).values()
+        settled = self._read(stack[0] for stack in stacks if len(stack) == 1)
+        layered = [stack for stack in stacks if len(stack) > 1]
+        if not layered:
+            return settled
+        oldest = self._read(stack[-1] for stack in layered)
+        recent = self._read(layer for stack in layered for layer in stack[:-1])
         touched = LookupTable(recent.select(*self._keys).distinct().withColumn("_touched", F.lit(True)), self._keys)
-        if not touched.fits_broadcast:
-            return self._resolve(compacted.unionByName(recent))
-        marked = touched.attach(compacted)
-        resolved = self._resolve(recent.unionByName(marked.where("_touched").drop("_touched")))
-        return resolved.unionByName(marked.where("_touched IS NULL").drop("_touched"))
+        if touched.fits_broadcast:
+            marked = touched.attach(oldest)
+            settled = settled.unionByName(marked.where("_touched IS NULL").drop("_touched"))
+            oldest = marked.where("_touched").drop("_touched")
+        return settled.unionByName(self._resolve(recent.unionByName(oldest)))
+
+    def history(self, keys: DataFrame) -> DataFrame:
+        """All rows still stored for the distinct ``keys``, superseded ones included, read from their buckets only."""
+        buckets = {row[0] for row in keys.select(self._bucket()).distinct().collect()}
+        return self._rows_for(keys, buckets, None)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The keys whose row the batch replaced or added, with the rows ``before`` (null if none) and ``after``."""
-        batch = self._batches.read([batch_id])
+        layers = self._layers_in(batch_id, self._batches.versions()[batch_id])
+        batch = self._read(layers)
         row = F.struct(*self._order, *(name for name in batch.columns if name not in self._keys + self._order))
         proposed = batch.select(*self._keys, row.alias("after"))
         if batch_id == 0:
             return proposed.withColumn("before", F.lit(None).cast(proposed.schema["after"].dataType))
-        earlier = (layer for layer in self._layers(batch_id - 1) if layer is not None)
-        touched = lookup(reduce(DataFrame.unionByName, earlier), batch.select(*self._keys), self._keys, "inner")
-        replaced = self._resolve(touched).select(*self._keys, row.alias("before"))
+        earlier = self._rows_for(batch, {layer.bucket for layer in layers}, batch_id - 1)
+        replaced = self._resolve(earlier).select(*self._keys, row.alias("before"))
         before, after = (F.struct(*(F.col(side)[name] for name in self._order)) for side in ("before", "after"))
         return proposed.join(replaced, self._keys, "left").where(F.col("before").isNull() | (after > before))
 
+    def expired_folders(self, keep_batches: int = 2) -> list[str]:
+        """What the owner may remove while the table stays readable as of each of its last ``keep_batches``.
+
+        A stream needs two, since it may repeat its last batch.
+        """
+        kept = list(self._batches.versions())[-keep_batches:]
+        live = (layer for batch_id in kept for stack in self._stacks(batch_id).values() for layer in stack)
+        needed = {layer.folder.rpartition("/")[0] for layer in live}
+        return [folder for batch_id, folder in self._writes() if batch_id < kept[0] and folder not in needed]
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self._keys, self._order)
 
-    def _layers(self, last: int | None) -> tuple[DataFrame | None, DataFrame | None]:
-        """The newest compacted table up to the batch ``last``, and the batches after it. One of them may be missing."""
-        batches = [number for number in self._batches.versions() if last is None or number <= last]
-        if not batches:
-            raise FileNotFoundError(f"no batch has been stored at {self._batches.path}")
-        base = max((number for number in self._compacted.versions() if number <= batches[-1]), default=-1)
-        recent = [number for number in batches if number > base]
-        return self._compacted.read([base]) if base >= 0 else None, self._batches.read(recent) if recent else None
+    def _n_buckets(self) -> int:
+        return next((layer.n_buckets for layer in self._layers()), self._wanted_buckets)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._keys), F.lit(self._n_buckets()))
+
+    def _write(self, table: VersionedTable, rows: DataFrame, first: Column, last: int) -> None:
+        resolved, n_buckets = self._resolve(rows), self._n_buckets()
+        # Buckets use the hash of Spark's shuffles, so after one into a fitting number each lies in a single task.
+        if n_buckets % tuning.shuffle_partitions(rows.sparkSession):
+            resolved = resolved.repartition(n_buckets, *self._keys)
+        layer = F.format_string(f"%d-of-{n_buckets}-since-%d", self._bucket(), first)
+        table.publish(resolved.withColumn("layer", layer), last, partition_by=["layer"])
+
+    def _read(self, layers: Iterable[_Layer]) -> DataFrame:
+        if self._schema is None:
+            stored = self._layers()
+            self._schema = (self._spark.read.parquet(stored[-1].folder) if stored else self._no_rows.read()).schema
+        folders = [layer.folder for layer in layers]
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return rows if folders else rows.limit(0)
+
+    def _rows_for(self, keys: DataFrame, buckets: set[int], batch_id: int | None) -> DataFrame:
+        stacks = self._stacks(batch_id)
+        stored = self._read(layer for bucket in buckets for layer in stacks.get(bucket, ()))
+        return lookup(stored, keys.select(*self._keys), self._keys, "inner")
+
+    def _worth_merging(self, stack: list[_Layer]) -> list[_Layer]:
+        """The newest layers, down to the oldest one that is no larger than all above it together; at least two."""
+        sizes = [files.total_bytes(self._spark, layer.folder) for layer in stack]
+        deepest = max((depth for depth in range(1, len(stack)) if sizes[depth] <= sum(sizes[:depth])), default=1)
+        return stack[: deepest + 1]
+
+    def _stacks(self, batch_id: int | None) -> dict[int, list[_Layer]]:
+        """By bucket, the layers that make it up as of a batch, newest first."""
+        stacks = defaultdict(list)
+        for layer in sorted(self._layers(), key=lambda layer: (-layer.last, layer.first)):
+            if batch_id is None or layer.last <= batch_id:
+                stack = stacks[layer.bucket]
+                if not stack or layer.last < stack[-1].first:
+                    stack.append(layer)
+        return dict(stacks)
+
+    def _writes(self) -> list[tuple[int, str]]:
+        return [*self._merges.versions().items(), *self._batches.versions().items()]
+
+    def _layers(self) -> list[_Layer]:
+        return [layer for batch_id, folder in self._writes() for layer in self._layers_in(batch_id, folder)]
+
+    def _layers_in(self, batch_id: int, folder: str) -> list[_Layer]:
+        if folder not in self._listed:
+            names = filter(None, map(_LAYER_FOLDER.fullmatch, files.child_names(self._spark, folder)))
+            self._listed[folder] = [_Layer(*map(int, name.groups()), batch_id, f"{folder}/{name[0]}") for name in names]
+        return self._listed[folder]

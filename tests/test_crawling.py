@@ -11,6 +11,7 @@ import sys
 import time
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import parse_qs
@@ -18,10 +19,12 @@ from urllib.parse import parse_qs
 import pytest
 from pyspark import cloudpickle
 
-from linkloom.plans import crawling, listings, questions
-from linkloom.sources.http import Client, HttpGet, HttpSource, Reply
+from linkloom.plans import direct, listings, questions
+from linkloom.plans.crawling import LiveCatalog, MemberKeys, crawl_catalog
+from linkloom.sources.http import Client, HttpGet, HttpSource, Reply, ScriptedSource
 from linkloom.sources.pages import discover_pages
 from linkloom.sources.responses import ResponseStore
+from linkloom.storage.versioned import VersionedTable
 from tests.support import handmade
 from tests.support.building import BASE, entity, index_page, response, url, write_catalog
 from tests.support.compare import tuples
@@ -29,13 +32,34 @@ from tests.support.compare import tuples
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass
+class PagedList:
+    """Serves ``records`` under ``key``, with the quirks that services have."""
+
+    key: str
+    records: list
+    largest_page: int = 1000
+    short_pages: tuple[int, ...] = ()
+    links: bool = False
+    ignored: tuple[str, ...] = ()
+    status_past_end: int = 200
+
+    def reply(self, collection: str, query: str) -> Reply:
+        asked = {name: int(value) for name, (value,) in parse_qs(query).items() if name not in self.ignored}
+        offset = asked.get("offset", 0)
+        end = offset + min(asked.get("limit", 1000), 1 if offset in self.short_pages else self.largest_page)
+        link = {"next": f"{collection}?offset={end}" if end < len(self.records) else None} if self.links else {}
+        status = self.status_past_end if offset >= len(self.records) else 200
+        return Reply(status, json.dumps({self.key: self.records[offset:end], **link}))
+
+
 @dataclass
 class Service:
     """A transport that serves documents and paged lists, and notes each request in the file ``journal``."""
 
     journal: Path
     documents: dict[str, str] = field(default_factory=dict)
-    lists: dict[str, tuple[str, list]] = field(default_factory=dict)
+    lists: dict[str, PagedList] = field(default_factory=dict)
     broken: tuple[str, ...] = ()
     delay: float = 0.0
 
@@ -48,9 +72,7 @@ class Service:
         if address in self.broken:
             return Reply(503, "busy")
         if collection in self.lists:
-            key, records = self.lists[collection]
-            offset, limit = (int(parse_qs(query)[name][0]) for name in ("offset", "limit"))
-            return Reply(200, json.dumps({key: records[offset : offset + limit]}))
+            return self.lists[collection].reply(collection, query)
         return Reply(200, self.documents[address]) if address in self.documents else Reply(404, "not found")
 
     def requests(self) -> Counter:
@@ -64,8 +86,9 @@ def source_of(service: Service, **limits) -> HttpSource:
 def handmade_service(folder: Path) -> Service:
     tables = handmade.tables()
     documents = {row["url"]: row["body"] for kind in ("entity", "chain", "category") for row in tables[f"{kind}_docs"]}
-    lists = {f"{BASE}/{page['kind']}/": json.loads(page["body"]).popitem() for page in tables["index_pages"]}
-    lists |= {f"{page['category_url']}members": json.loads(page["body"]).popitem() for page in tables["member_pages"]}
+    bodies = {f"{BASE}/{page['kind']}/": page["body"] for page in tables["index_pages"]}
+    bodies |= {f"{page['category_url']}members": page["body"] for page in tables["member_pages"]}
+    lists = {address: PagedList(*json.loads(body).popitem(), links=True) for address, body in bodies.items()}
     return Service(folder / "journal", documents, lists)
 
 
@@ -89,7 +112,7 @@ def test_only_transient_failures_are_retried_and_not_forever(script, outcome):
             raise reply
         return reply
 
-    assert Client(BASE, timeout=2, backoff=0, transport=transport).request(url("entity", 1)) == outcome
+    assert Client(BASE, timeout=2, backoff=0, transport=transport).request(url("entity", 1)) == (*outcome, len(script))
     assert replies == []
 
 
@@ -102,7 +125,7 @@ def test_pauses_grow_and_respect_the_service(monkeypatch):
 
 @pytest.mark.parametrize("address", ["file:///etc/hosts", "https://catalog.example.other.example/v2/", "nonsense"])
 def test_links_that_leave_the_service_are_refused(address):
-    status, _, error = Client(BASE, transport=lambda *_: pytest.fail("requested")).request(address)
+    status, _, error, _ = Client(BASE, transport=lambda *_: pytest.fail("requested")).request(address)
     assert status is None and error.startswith("refused")
 
 
@@ -132,6 +155,32 @@ def test_replies_are_read_off_the_wire(monkeypatch, wire, reply):
     assert isinstance(pickle.loads(cloudpickle.dumps(transport)), HttpGet)
 
 
+def test_a_thread_keeps_its_connection_until_the_service_drops_it(monkeypatch):
+    replies, connections = [raw_reply(200, b"{}", Content_Length="2")] * 3, []
+    replies.insert(2, b"")
+
+    def connect(connection):
+        connections.append(connection)
+        connection.sock = SimpleNamespace(sendall=len, makefile=lambda _: io.BytesIO(replies.pop(0)), close=list)
+
+    monkeypatch.setattr(http.client.HTTPConnection, "connect", connect)
+    transport, opened = HttpGet(), []
+    for number in range(3):
+        assert transport(f"http://catalog.example/v2/{number}", timeout=1) == Reply(200, "{}")
+        opened.append(len(connections))
+    assert opened == [1, 1, 2]
+
+
+def test_scripted_replies_go_through_the_retries(spark):
+    busy, lost, fine = (503, "busy", None), (None, None, "timeout"), (200, "{}", None)
+    scripts = [("heals", [lost, busy, fine]), ("too late", [busy, busy, lost, fine]), ("stays down", [busy])]
+    columns = "url string, replies array<struct<status: int, body: string, error: string>>"
+    urls = spark.createDataFrame([(name,) for name in (*dict(scripts), "unknown")], "url string")
+    assert tuples(ScriptedSource(spark.createDataFrame(scripts, columns)).fetch(urls)) == [
+        ("heals", *fine, 3), ("stays down", *busy, 3), ("too late", *lost, 3), ("unknown", 404, None, None, 1)
+    ]
+
+
 def test_requests_at_once_are_limited(spark, tmp_path):
     service = Service(tmp_path / "journal", delay=0.05)
     urls = spark.createDataFrame([(url("entity", n),) for n in range(60)], "url string")
@@ -187,29 +236,66 @@ def test_a_stopped_store_keeps_its_finished_instalments(spark, tmp_path):
     assert ResponseStore(spark, f"{tmp_path}/store", source).fetch(urls).count() == service.requests().total() == 200
 
 
-def test_pages_are_found_past_a_failure_and_up_to_the_end(spark, tmp_path):
-    lengths = {"long": 59, "even": 16, "empty": 0}
-    lists = {f"{BASE}/{name}/": ("results", list(range(length))) for name, length in lengths.items()}
-    service = Service(tmp_path / "journal", lists=lists, broken=(f"{BASE}/long/?offset=14&limit=2",))
-    collections = spark.createDataFrame(
-        [(address,) for address in [*lists, f"{BASE}/unknown/"]], "collection_url string"
-    )
+# By name: a list's length, its quirks, the offsets that fail, and the records that are then missing. Pages hold four.
+QUIRKY_LISTS = {
+    "long": (119, {}, (), ()),
+    "even": (36, {}, (), ()),
+    "empty": (0, {}, (), ()),
+    "linked": (36, {"links": True}, (), ()),
+    "capped": (50, {"largest_page": 3}, (), ()),
+    "uneven": (40, {"short_pages": (12,), "links": True}, (), ()),
+    "not-found-past-end": (12, {"status_past_end": 404}, (), ()),
+    "unpaged": (9, {"ignored": ("offset", "limit")}, (), ()),
+    "stuck-on-full-page": (9, {"ignored": ("offset",)}, (), range(4, 9)),
+    "stuck-with-link": (9, {"ignored": ("offset",), "largest_page": 2, "links": True}, (), range(2, 9)),
+    "failed-page": (59, {}, (16,), range(16, 20)),
+    "failed-last-page": (10, {"links": True}, (8,), range(8, 10)),
+    "failed-wave": (99, {}, range(4, 36), range(4, 99)),
+    "failed-start": (99, {}, (0,), range(99)),
+}
+
+
+@pytest.fixture(scope="module")
+def quirky_pages(spark, tmp_path_factory):
+    service = Service(tmp_path_factory.mktemp("quirky") / "journal")
+    for name, (length, quirks, failing, _) in QUIRKY_LISTS.items():
+        service.lists[f"{BASE}/{name}/"] = PagedList("results", list(range(length)), **quirks)
+        service.broken += tuple(f"{BASE}/{name}/?offset={offset}&limit=4" for offset in failing)
+    rows = [(name, f"{BASE}/{name}/") for name in (*QUIRKY_LISTS, "unknown")]
+    collections = spark.createDataFrame(rows, "name string, collection_url string")
+    return discover_pages(collections, source_of(service), "results", page_size=4).collect()
+
+
+@pytest.mark.parametrize("name", QUIRKY_LISTS)
+def test_a_list_gives_every_record_once_or_shows_a_missing_page(quirky_pages, name):
+    length, *_, missing = QUIRKY_LISTS[name]
+    pages = [page for page in quirky_pages if page.name == name]
+    placed = (enumerate(json.loads(page.body)["results"], page.first_ordinal) for page in pages if page.body)
+    assert sorted(chain.from_iterable(placed)) == [(n, n) for n in range(length) if n not in missing]
+    assert pages and any(page.body is None for page in pages) == bool(missing)
 
-    pages = discover_pages(collections, source_of(service), "results", page_size=2).collect()
-    assert Counter(page.collection_url for page in pages) == {f"{BASE}/long/": 30, f"{BASE}/even/": 8}
-    assert [page.page_url for page in pages if page.body is None] == list(service.broken)
+
+def test_a_list_that_is_not_found_is_not_taken_for_empty(quirky_pages):
+    assert [page.body for page in quirky_pages if page.name == "unknown"] == [None]
+
+
+def incomplete_listings(spark, snapshot: str) -> list:
+    return tuples(VersionedTable(spark, f"{snapshot}/listings").read().where("NOT complete").select("listing"))
 
 
 def test_a_crawl_heals_after_an_outage_and_then_answers_like_the_recorded_one(spark, handmade_dir, tmp_path):
     service, snapshot = handmade_service(tmp_path), f"{tmp_path}/snapshot"
-    outage = service.broken = (url("entity", 5), f"{BASE}/entity/?offset=8&limit=4")
-    manifest = crawling.crawl_service(spark, source_of(service), snapshot, page_size=4)
-    assert {row.url for row in manifest.where("outcome <> 'ok'").collect()} == set(outage)
+    catalog = LiveCatalog(source_of(service), page_size=8)
+    outage = service.broken = (url("entity", 5), f"{BASE}/entity/?offset=8&limit=8")
+    manifest = crawl_catalog(spark, catalog, snapshot, retry_failures=True)
+    assert tuples(manifest.where("status <> 200").select("url", "attempts")) == [(address, 3) for address in outage]
+    assert incomplete_listings(spark, snapshot) == [("entity",)]
 
     service.broken = ()
-    manifest = crawling.crawl_service(spark, source_of(service), snapshot, page_size=4)
-    counts = tuples(manifest.where("kind <> 'page'").groupBy("kind", "outcome").count())
-    assert counts == [("category", "ok", 5), ("chain", "ok", 4), ("entity", "ok", 15)]
+    manifest = crawl_catalog(spark, catalog, snapshot, retry_failures=True)
+    counts = tuples(manifest.where("kind NOT IN ('index', 'members')").groupBy("kind", "status").count())
+    assert counts == [("category", 200, 5), ("chain", 200, 4), ("entity", 200, 15)]
+    assert incomplete_listings(spark, snapshot) == []
     repeated = {address: n for address, n in service.requests().items() if n > 1}
     assert repeated == dict.fromkeys(outage, Client.attempts + 1)
 
@@ -217,3 +303,53 @@ def test_a_crawl_heals_after_an_outage_and_then_answers_like_the_recorded_one(sp
         crawled, recorded = (scan(spark, folder).drop("page_url", "position") for folder in (snapshot, handmade_dir))
         assert tuples(crawled) == tuples(recorded)
     assert tuples(questions.tallest_entities(spark, snapshot)) == [("end2", 99), ("tip1", 99)]
+
+
+EMBEDDED = MemberKeys("creatures", "creature")
+
+
+def embedding_service(folder: Path) -> Service:
+    """The handmade catalog, with each category's members inside its own document and under other keys."""
+    service = handmade_service(folder)
+    for address in [address for address in service.lists if address.endswith("members")]:
+        records, category = service.lists.pop(address).records, address.removesuffix("members")
+        members = [{"creature": record["entity"], "slot": record.get("slot")} for record in records]
+        service.documents[category] = json.dumps({**json.loads(service.documents[category]), "creatures": members})
+    return service
+
+
+def test_an_unpaged_crawl_finds_embedded_members_and_resumes_without_requests(spark, handmade_dir, tmp_path):
+    service, snapshot = embedding_service(tmp_path), f"{tmp_path}/snapshot"
+    service.broken = (url("entity", 5),)
+    catalog = LiveCatalog(source_of(service), page_size=None, members_path=None, member_keys=EMBEDDED)
+    manifest = tuples(crawl_catalog(spark, catalog, snapshot))
+    assert tuples(crawl_catalog(spark, catalog, snapshot)) == manifest
+    assert service.requests() == {address: attempts for _, address, attempts, *_ in manifest}
+    assert not any("?" in address for address in service.requests())
+    crawled, recorded = (listings.rest_member_scan(spark, folder) for folder in (snapshot, handmade_dir))
+    assert tuples(crawled.drop("page_url")) == tuples(recorded.drop("page_url"))
+
+
+def test_one_category_is_answered_straight_from_the_service(spark, tmp_path):
+    service = embedding_service(tmp_path)
+    catalog, category = LiveCatalog(source_of(service)), url("category", "plain")
+    members = direct.ask_category(spark, catalog.source, category, EMBEDDED)
+    assert tuples(members.where("is_answer").select("name", "base_experience", "n_listed")) == [("end1", 200, 1)]
+    assert service.requests() == {category: 1, url("entity", 1): 1, url("entity", 14): 1}
+    with pytest.raises(direct.IncompleteListError):
+        direct.ask_category(spark, catalog.source, url("category", "unknown"), EMBEDDED)
+
+
+def test_a_whole_listing_takes_one_request(spark, tmp_path):
+    records = [{"name": "one", "url": url("entity", 1)}, None, {"url": url("entity", 2)}, {"url": url("entity", 1)}]
+    listing = f"{BASE}/entity/?limit=-1"
+    documents = {listing: json.dumps({"results": records}), url("entity", 1): '{"id": 1}'}
+    service = Service(tmp_path / "journal", documents, {f"{BASE}/chain/": PagedList("results", records, 2, links=True)})
+    source_for = LiveCatalog(source_of(service)).source
+    fetched = direct.fetch_collection(spark, source_for, "entity", listing, ["id"])
+    assert tuples(fetched.select("ordinal", "name", "status", "document.id")) == [
+        (0, "one", 200, 1), (1, None, None, None), (2, None, 404, None), (3, None, 200, 1)
+    ]
+    assert service.requests() == {listing: 1, url("entity", 1): 1, url("entity", 2): 1}
+    with pytest.raises(direct.IncompleteListError):
+        direct.fetch_collection(spark, source_for, "chain", f"{BASE}/chain/")

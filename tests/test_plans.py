@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs import all_jobs
 from linkloom.plans.publishing import QUESTIONS
-from tests.support.plans import assert_scalable, inspecting_intermediates
+from tests.support.plans import assert_scalable, inspecting_intermediates, physical_plan
 
 BODY_READERS = [
     *QUESTIONS,
@@ -55,6 +55,14 @@ def test_large_tables_of_bodies_are_read_once_in_the_jvm_and_not_shuffled(shuffl
     assert not [block for block in operators if re.search(r"\) \w*(Python|Arrow|Pandas)", block)]
 
 
+def test_other_categories_bodies_are_dropped_before_parsing_without_a_broadcast(shuffling_spark, awkward_dir):
+    plans = []
+    with inspecting_intermediates(lambda rows: plans.append(physical_plan(rows))):
+        all_jobs()["category_max_experience"](shuffling_spark, awkward_dir)
+    (plan,) = (plan for plan in plans if "entity_docs" in plan)
+    assert re.search(r"from_json.*Filter [^\n]*xxhash64\(url.*entity_docs", plan, re.DOTALL)
+
+
 def test_fields_read_inside_lambdas_are_pruned(shuffling_spark, handmade_dir, capsys):
     plan = formatted(all_jobs()["element_frequency"](shuffling_spark, handmade_dir), capsys)
     assert re.search(r"ReadSchema: (.*)", plan)[1] == (

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkloom import schemas
-from linkloom.plans import decoding, listings, moves, snapshots
+from linkloom.plans import decoding, exporting, listings, merging, moves, snapshots
 from linkloom.sources.documents import Load
 from linkloom.storage.upserts import UpsertTable
 from linkloom.storage.versioned import VersionedTable
@@ -44,7 +45,7 @@ def test_a_write_that_stops_leaves_the_old_version(spark, tmp_path):
 
 
 def test_upserts_keep_the_latest_row_through_replays_and_compaction(any_spark, tmp_path):
-    table = UpsertTable(any_spark, str(tmp_path), ["key"], ["at"], compact_every=2)
+    table = UpsertTable(any_spark, str(tmp_path), ["key"], ["at"], n_buckets=2, max_layers=1)
     batches = [[("a", 5), ("b", 1), ("b", 2), ("d", 1)], [("a", 4), ("b", 3)], [("a", 5), ("b", 4), ("c", 1)]]
     for batch_id in (0, 1, 1, 2):
         table.upsert(any_spark.createDataFrame(batches[batch_id], "key string, at int"), batch_id)
@@ -53,6 +54,28 @@ def test_upserts_keep_the_latest_row_through_replays_and_compaction(any_spark, t
     assert tuples(table.changes(2).select("key", "before.at", "after.at")) == [("b", 3, 4), ("c", None, 1)]
 
 
+def test_small_batches_touch_one_bucket_and_never_rewrite_the_large_layer(spark, tmp_path):
+    def reopened(n_buckets: int) -> UpsertTable:
+        return UpsertTable(spark, str(tmp_path), ["id"], ["at"], n_buckets, max_layers=2)
+
+    def rows(n_keys: int, at: int):
+        return spark.range(n_keys).selectExpr("id", f"{at} AS at", "sha2(string(id), 256) AS body")
+
+    reopened(n_buckets=4).upsert(rows(4000, 0), 0)
+    table = reopened(n_buckets=9)
+    for batch_id in range(1, 5):
+        table.upsert(rows(1, batch_id), batch_id)
+    layers = [folder.name.split("-since-") for folder in tmp_path.glob("*/v0000000[1-9]-*/layer=*")]
+    ((bucket,), firsts) = map(set, zip(*layers))
+    assert bucket.endswith("-of-4") and "0" not in firsts
+    assert all(bucket in path for path in table.changes(4).inputFiles())
+    assert tuples(table.read().groupBy("at").count()) == [(0, 3999), (4, 1)]
+
+    expired = table.expired_folders()
+    still_read = [path for batch_id in (3, 4) for path in table.read(batch_id).inputFiles()]
+    assert len(expired) == 3 and not [path for path in still_read for folder in expired if folder in path]
+
+
 def test_a_rerun_replaces_table_and_quarantine_and_a_strict_run_neither(spark, tmp_path):
     good = response("good", entity(1, "one", moves=[move("zap", "scroll")]))
     data_dir = write_catalog(tmp_path / "crawl", entity_docs=[good, CUT_OFF, response("busy", {}, status=503)])
@@ -93,8 +116,8 @@ def test_merging_a_log_twice_changes_nothing_more(spark, tmp_path):
     ]
     data_dir = write_catalog(tmp_path / "in", entities=[entity(n, "old") for n in (1, 2, 3)], fetch_log=log * 2)
     for _ in range(2):
-        snapshots.snapshot_upsert(spark, data_dir, f"{tmp_path}/out")
-        merged = VersionedTable(spark, f"{tmp_path}/out/entities").read()
+        merging.snapshot_upsert(spark, data_dir, f"{tmp_path}/out")
+        merged = merging.read_merged_entities(spark, f"{tmp_path}/out")
         assert tuples(
             merged.select("id", "ordinal", "name", "sort_order", F.col("moves.move.name").alias("moves"))
         ) == [
@@ -105,6 +128,47 @@ def test_merging_a_log_twice_changes_nothing_more(spark, tmp_path):
         assert tuples(VersionedTable(spark, f"{tmp_path}/out/quarantine").read().select("fetch_id")) == [(2,)]
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_logs_merge_alike_in_either_order_and_a_late_row_undoes_no_deletion(spark, tmp_path, order):
+    logs = [
+        [fetch(1, url("entity", 1), 5, entity(1, "stale")), fetch(2, url("entity", 2), 5, status=404)],
+        [fetch(3, url("entity", 1), 20, status=404), fetch(4, url("entity", 2), 20, entity(2, "back"))],
+    ]
+    for number in order:
+        data_dir = write_catalog(tmp_path / str(number), entities=[entity(1), entity(2)], fetch_log=logs[number])
+        merging.snapshot_upsert(spark, data_dir, f"{tmp_path}/out")
+    merged = merging.read_merged_entities(spark, f"{tmp_path}/out")
+    assert tuples(merged.select("name", "ordinal", "action", "fetch_id")) == [("back", 2, "updated", 4)]
+
+
+def test_the_table_at_a_moment_holds_what_was_fetched_until_then(spark, tmp_path):
+    log = [
+        fetch(1, url("entity", 1), 60, entity(1, "then", moves=[move("zap", "scroll", "mentor")])),
+        fetch(2, url("entity", 1), 61, entity(1, "later")),
+        fetch(3, url("entity", 2), 10, status=404),
+    ]
+    stored = [*(entity(n, "old") for n in (1, 2, 3)), entity(9, "twin", url=url("entity", 3))]
+    data_dir = write_catalog(tmp_path / "in", entities=stored, fetch_log=log)
+    brief = merging.entities_as_of(spark, data_dir, "2026-03-02T01:01+01:00", f"{tmp_path}/out")
+    assert tuples(brief.select("id", "name", "fetch_id", "n_details")) == [(1, "then", 1, 2), (3, "old", None, 0)]
+    assert tuples(VersionedTable(spark, f"{tmp_path}/out").read().select("moves.move.name")) == [([],), (["zap"],)]
+
+
+def test_an_export_keeps_links_without_url_and_shows_conflicting_names(spark, tmp_path):
+    def entry(name: str | None, address: str | None = "zap-url") -> dict:
+        return {"move": {"name": name, "url": address}}
+
+    documents = {"a": [entry("zap"), entry(None), entry(None), None], "b": [entry("Zap"), entry("loose", None)]}
+    responses = [CUT_OFF, *(response(address, {"moves": entries}) for address, entries in documents.items())]
+    data_dir, output_dir = write_catalog(tmp_path / "in", entity_docs=responses), f"{tmp_path}/out"
+    for _ in range(2):
+        assert tuples(exporting.catalog_relational_export(spark, data_dir, output_dir)) == [
+            ("move", "zap-url", "Zap", 2, 4, 2)
+        ]
+    assert VersionedTable(spark, f"{output_dir}/tables/move_entries").read().count() == 6
+    assert tuples(VersionedTable(spark, f"{output_dir}/skipped/entity_docs").read()) == [("cut", "malformed", 1)]
+
+
 def test_the_learnset_is_read_one_version_at_a_time(spark, tmp_path):
     versions = ["rel-01", "REL-01", "01", "", "a/b", "é" * 300, None]
     details = [{"level_learned_at": at, "version_group": {"name": name}} for at, name in enumerate(versions)]
@@ -142,11 +206,21 @@ def test_documents_become_a_table_with_the_inferred_schema(spark, tmp_path):
     assert tuples(table.select("Size", "size_", "parts.VOID")) == [("3", 2.5, [1.5]), ("big", 1.0, [1.0])]
 
 
-def test_documents_with_too_many_keys_for_columns_become_maps(spark, tmp_path):
-    documents = [response(str(at), {f"key{at}-{n}": n for n in range(101)}) for at in range(100)]
-    fields = decoding.records_inferred(spark, write_catalog(tmp_path, entity_docs=documents), view="maps_in_test")
-    assert fields.count() == 10_100
-    assert spark.table("maps_in_test").dtypes == [("fields", "map<string,string>")]
+def test_very_wide_documents_stay_typed_unless_a_map_is_asked_for(spark, tmp_path):
+    data_dir = write_catalog(tmp_path, entity_docs=[response("wide", {f"key{n}": n for n in range(10_001)})])
+    decoding.records_inferred(spark, data_dir, view="wide_in_test")
+    assert [kind for _, kind in spark.table("wide_in_test").dtypes] == ["bigint"] * 10_001
+    decoding.records_inferred(spark, data_dir, view="wide_in_test", as_map=True)
+    assert spark.table("wide_in_test").dtypes == [("fields", "map<string,string>")]
+
+
+def test_a_very_deep_document_stays_typed_and_whole(spark, tmp_path):
+    deep = json.loads("[" * 150 + "7" + "]" * 150)
+    data_dir = write_catalog(tmp_path, entity_docs=[response("deep", {"deep": deep, "arr": [1]})])
+    decoding.records_inferred(spark, data_dir, view="deep_in_test")
+    table = spark.table("deep_in_test")
+    assert dict(table.dtypes)["arr"] == "array<bigint>"
+    assert tuples(table.selectExpr("arr", "deep" + "[0]" * 99 + " AS rest")) == [([1], "[" * 51 + "7" + "]" * 51)]
 
 
 def test_a_listing_can_lie_anywhere_in_its_page(spark, tmp_path):
