@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.binding import with_column_once
 from linkloom.llm.anchors import window_hashes
 from linkloom.llm.batches import bounded_slices, broadcast_object, concatenated, expand_ranges, map_texts
+from linkloom.operators.joins import LookupTable
 from linkloom.storage.workspace import materialize
 
 UNDETERMINED = "und"
@@ -133,7 +134,7 @@ class LanguageModels:
 
 
 def fit_language_models(
-    docs: DataFrame, order: int = 4, discount: float = 0.75, max_grams: int = 1_000_000, false_rejections: float = 1e-4
+    docs: DataFrame, order: int = 4, discount: float = 0.75, max_grams: int = 1_000_000, false_rejections: float = 1e-3
 ) -> LanguageModels:
     """Learn a model for each ``lang`` from the whole ``text`` of all ``docs``.
 
@@ -154,10 +155,12 @@ def fit_language_models(
     )
     counts = materialize(_counts_of_all_orders(partial_counts, order))
     trial = LanguageModels(order, _estimate(counts.withColumn("n", F.col("n_trial")), order, discount, max_grams))
-    habits = _usual_entropies(trial, labelled.where("held_back"))
+    guessed = labelled.where("held_back").select("lang", trial.guess(docs.sparkSession, F.col("text")).alias("guess"))
+    own_texts = materialize(guessed).where("lang = guess.lang").select("guess.*")
+    habits, tolerance = _calibrate(own_texts, false_rejections)
     languages = _estimate(counts, order, discount, max_grams)
     calibrated = [replace(language, **habits.get(language.name, {})) for language in languages]
-    return LanguageModels(order, calibrated, NormalDist().inv_cdf(1 - false_rejections))
+    return LanguageModels(order, calibrated, tolerance)
 
 
 def _normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,15 +245,23 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> _HashArray:
     return _HashArray(distinct, np.bincount(key_of, values))
 
 
-def _usual_entropies(trial: LanguageModels, held_back: DataFrame) -> dict[str, dict[str, float]]:
-    """By language, the mean cross-entropy of its own texts, and their variance regressed on one over their length."""
-    guessed = with_column_once(held_back, "guess", trial.guess(held_back.sparkSession, F.col("text")))
-    entropy, brevity = F.col("guess.cross_entropy"), 1 / F.col("guess.n_chars")
+def _calibrate(own_texts: DataFrame, false_rejections: float) -> tuple[dict[str, dict[str, float]], float]:
+    """How each language scores its own texts, and the deviations within which all but ``false_rejections`` stay.
+
+    The variance is regressed on one over the length. The tolerance is the observed quantile, but no less than that of
+    a normal distribution, since a few texts show nothing of the tail.
+    """
+    entropy, brevity = F.col("cross_entropy"), 1 / F.col("n_chars")
     slope = F.regr_slope(entropy**2, brevity) - 2 * F.avg(entropy) * F.regr_slope(entropy, brevity)
     habit = F.struct(
         F.avg(entropy).alias("usual_entropy"),
         F.var_samp(entropy).alias("variance"),
         F.greatest(slope, F.lit(0.0)).alias("char_variance"),
     )
-    habits = guessed.where("lang = guess.lang").groupBy("lang").agg(habit, F.count(entropy))
-    return {lang: habit.asDict() for lang, habit, n_texts in habits.collect() if n_texts >= _LEAST_CALIBRATION_TEXTS}
+    by_language = own_texts.groupBy("lang").agg(habit.alias("habit"), F.count(entropy).alias("n_texts"))
+    habits = LookupTable(by_language.where(F.col("n_texts") >= _LEAST_CALIBRATION_TEXTS), ["lang"])
+    deviation = F.sqrt(F.col("habit.variance") + F.col("habit.char_variance") * brevity)
+    excess = F.round(F.try_divide(entropy - F.col("habit.usual_entropy"), deviation), 2)
+    observed = habits.attach(own_texts, "inner").agg(F.percentile(excess, 1 - false_rejections)).first()[0]
+    tolerance = max(observed or 0.0, NormalDist().inv_cdf(1 - false_rejections))
+    return {row["lang"]: row["habit"].asDict() for row in habits.rows.collect()}, tolerance
