@@ -89,10 +89,12 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 def _round_fractions(fractions: DataFrame, most_docs: int, fan_in: int, seed: int) -> DataFrame:
     """The ``doc_id`` of the documents whose fractional copy, worth ``mass`` words, becomes a whole one."""
     leaf = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("n_docs") / fan_in))
-    undecided = fractions.select("group", leaf.alias("node"), F.struct("doc_id", "size", "mass").alias("held"))
+    undecided = fractions.select("group", leaf.alias("node"), F.struct("size", "doc_id", "mass").alias("held"))
+    # Large documents trade first, so that the one left to round at the end tends to be small.
+    largest_first = F.sort_array(F.collect_list("held"), asc=False)
     winners = []
     while not winners or most_docs > 1:
-        entrants = undecided.groupBy("group", "node").agg(F.sort_array(F.collect_list("held")).alias("entrants"))
+        entrants = undecided.groupBy("group", "node").agg(largest_first.alias("entrants"))
         outcome = _trade_in_turn(F.col("entrants"), F.lit(f"{seed}/{len(winners)}"))
         nodes = materialize(entrants.select("group", "node", outcome.alias("outcome")))
         winners.append(nodes.select(F.explode("outcome.winners").alias("doc_id")))
