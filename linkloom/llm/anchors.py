@@ -70,7 +70,9 @@ def recurring_anchors(
             stays[order[opens & np.roll(opens, -1)]] = False
             yield block.append_column("is_delegate", pa.array(is_delegate)).append_column("stays", pa.array(stays))
 
-    found = rows.mapInArrow(marked, f"anchor long, {columns}, is_delegate boolean, stays boolean")
+    # Where a row is sent depends on its block, so a task that is run again must see its rows in the same order.
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    found = ordered.mapInArrow(marked, f"anchor long, {columns}, is_delegate boolean, stays boolean")
     own_columns = found.columns[:-2]
     meeting = Window.partitionBy("anchor", F.when(~F.col("is_delegate"), F.hash(*own_columns)))
     return found.withColumn("n_met", F.count("*").over(meeting)).where("stays OR n_met > 1").select(*own_columns)
