@@ -1,7 +1,7 @@
 """Exact deduplication by a tree-merge of sorted digest runs, in built-in functions only.
 
 Texts are read once and never shuffled. Their digests are dealt to lanes, and each lane holds them as sorted runs, one
-per range of digests. In every round a lane takes over the runs of its next neighbours, as in a binomial tree, and
+per range of digests. At every level a lane takes over the runs of its next neighbours, as in a binomial tree, and
 merges them. A run holds each text once, so even a text that makes up a third of the corpus adds one entry to a merge.
 """
 

@@ -60,7 +60,7 @@ def test_a_pruned_model_still_sums_to_one(spark):
 
 def test_known_languages_are_told_apart_and_an_unknown_one_is_rejected(spark):
     alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "абвгдежз"}
-    rows = [(0, prose((lang, n), 10 + n, letters), lang, None) for lang, letters in alphabets.items() for n in range(150)]
+    rows = [(0, prose((lang, n), 10 + n, alphabets[lang]), lang, None) for lang in alphabets for n in range(150)]
     models = fit_language_models(table(spark, rows), order=3)
     own = [prose("unseen", 40, letters) for letters in alphabets.values()]
     found = guesses(spark, models, [*own, own[0].upper().replace(" ", "!! 7 "), prose("foreign", 40, "aeuvwxyz")])
