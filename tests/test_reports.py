@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
-from linkloom import plain_sql
+from linkloom import plain_sql, schemas
 from linkloom.plans import coverage, decoding, listings, publishing, questions, refreshes, snapshots
 from linkloom.storage.versioned import VersionedTable
+from tests.support import awkward
 from tests.support.building import entity, fetch, index_page, node, response, url, write_catalog
-from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.compare import assert_same_rows, run_sql, run_terms, tuples
 
 
 def test_coverage_counts_the_page_that_was_cut_off(spark, tmp_path):
@@ -121,3 +123,25 @@ def test_a_refresh_reports_the_changed_answers_and_a_rerun_replaces_them(spark,
     ]
     assert tuples(VersionedTable(spark, f"{output_dir}/answers/tallest_entities").read()) == [("short", 5)]
     assert tuples(questions.tallest_entities(spark, f"{output_dir}/crawl")) == [("short", 5)]
+
+
+def answers_by_sql(data_dir: str) -> Counter:
+    statements = plain_sql.statements()
+    summaries = (
+        f"SELECT '{job}', ({question.label})::VARCHAR, {question.value} FROM ({statements[job]})"
+        for job, question in publishing.QUESTIONS.items()
+    )
+    return Counter(row for summary in summaries for row in tuples(run_sql(summary, data_dir)))
+
+
+def test_the_changes_are_those_between_the_answers_of_two_crawls(spark, awkward_dir, tmp_path):
+    latest_responses = """
+        FROM responses
+        WHERE kind = '{}' AND (origin = 'crawl' OR doc IS NOT NULL OR status IN (404, 410))
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC) = 1
+    """
+    refreshed = {f"{kind}_docs": run_terms(latest_responses.format(kind), awkward_dir) for kind in schemas.DOCUMENTS}
+    before = answers_by_sql(awkward_dir)
+    after = answers_by_sql(write_catalog(tmp_path, **awkward.tables(seed=1) | refreshed))
+    expected = {(*answer, before[answer], after[answer]) for answer in (before - after) + (after - before)}
+    assert expected and set(tuples(publishing.refresh_answer_changes(spark, awkward_dir))) == expected
