@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.anchors import recurring_anchors, window_hashes, window_maxima, window_minima
-from linkloom.llm.batches import bounded_slices, each_as_bytes, expand_ranges, map_records
+from linkloom.llm.batches import bounded_slices, each_as_bytes, expand_ranges, map_records, run_starts
 from linkloom.llm.chaining import align_chain, chain_matches
 from linkloom.llm.corpus import WHITE_SPACE, identified, packed
 from linkloom.llm.spans import cut_words, merged_spans
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import lookup, skew_safe_join
 from linkloom.storage.workspace import store
 
 _PASSAGE = "struct<start: int, end: int, source_id: long, source_start: int, source_end: int, identity: double>"
@@ -71,18 +71,20 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     texts = identified(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     seeds = store(recurring_anchors(texts, partial(_pick_seeds, rule=rule), "doc_id long, start int"))
     led = _with_earliest(seeds, "anchor")
-    match = F.when(F.col("source_id") < F.col("doc_id"), F.struct("source_id", "start", "source_start"))
+    match = F.when(F.col("source_id") < F.col("doc_id"), F.struct("start", "source_id", "source_start"))
     leads = store(
         led.groupBy("doc_id").agg(
-            F.collect_list(match).alias("matches"),
+            F.sort_array(F.collect_list(match)).alias("matches"),
             F.collect_list(F.when(F.col("is_crowded"), F.col("start"))).alias("crowded"),
         )
     )
 
-    matched = leads.where(F.size("matches") > 0).select("doc_id", "matches")
+    match_lists = (F.col("matches")[name].alias(f"{name}s") for name in ("start", "source_id", "source_start"))
+    matched = leads.where(F.size("matches") > 0).select("doc_id", *match_lists)
     requests = map_records(matched, partial(_chain, rule=rule), f"doc_id long, chains array<struct<{_CHAIN}>>")
     excerpt_columns = f"{_CHAIN}, source_id long, source_start int, words binary"
-    excerpts = map_records(requests.join(texts, "doc_id"), partial(_excerpt, rule=rule), excerpt_columns)
+    sources = skew_safe_join(requests, texts, ["doc_id"], right_unique=True)
+    excerpts = map_records(sources, partial(_excerpt, rule=rule), excerpt_columns)
     evidence = excerpts.select("doc_id", F.struct(*excerpts.columns[1:]).alias("chain")).unionByName(
         leads.where(F.size("crowded") > 0).select("doc_id", "crowded"), allowMissingColumns=True
     )
@@ -137,7 +139,7 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _pick_seeds(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The shingles that have the least hash in some window of their document; in a tie, all of them."""
+    """The shingles that have the least hash in some window of their document."""
     for rows in bounded_slices(docs["text"], _BYTES_PER_SLICE):
         texts = each_as_bytes(docs["text"][rows])
         words = [np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), np.uint64) for text in texts]
@@ -148,17 +150,26 @@ def _pick_seeds(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBa
         least[windows + rule.seed_window - 1] = window_minima(shingles, rule.seed_window)[windows]
         picked = np.flatnonzero(window_maxima(least, rule.seed_window) == shingles)
         owner = np.searchsorted(offsets, picked, side="right") - 1
-        columns = [shingles[picked], docs["doc_id"][rows].take(owner), (picked - offsets[owner]).astype(np.int32)]
-        yield pa.record_batch(columns, names=["anchor", "doc_id", "start"])
+        starts = (picked - offsets[owner]).astype(np.int32)
+        # Of equal seeds less than a window apart, the first and the last lie in every window that the others do.
+        opens = run_starts(shingles[picked]) | run_starts(picked - starts % rule.seed_window)
+        seeds = {"anchor": shingles[picked], "doc_id": docs["doc_id"][rows].take(owner), "start": starts}
+        yield pa.record_batch(seeds).filter(opens | np.roll(opens, -1))
 
 
 def _chain(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """Chain each target's matches, and bundle the chains by source so that a much-copied one gets few requests."""
+    """Chain each target's matches, and bundle the chains by source so that a much-copied one gets few requests.
+
+    A seed that comes again within a passage's length is an echo, as in a text that loops. Each echo would make a chain
+    of its own to the same source words, and its seed is crowded anyway, so the comparison of windows takes it over.
+    """
     requests = defaultdict(list)
     for target in targets:
-        by_source = defaultdict(list)
-        for match in target["matches"]:
-            by_source[match["source_id"]].append((match["start"], match["source_start"]))
+        by_source, last_seen = defaultdict(list), {}
+        for start, source_id, source_start in zip(target["starts"], target["source_ids"], target["source_starts"]):
+            if start - last_seen.get((source_id, source_start), -rule.min_words) >= rule.min_words:
+                by_source[source_id].append((start, source_start))
+            last_seen[source_id, source_start] = start
         for source_id, matches in by_source.items():
             requests[source_id] += [(target["doc_id"], *zip(*chain)) for chain in chain_matches(matches, rule.max_gap)]
     return ({"doc_id": source_id, "chains": chains} for source_id, chains in requests.items())

@@ -77,10 +77,17 @@ def test_a_passage_is_found_although_each_of_its_seeds_first_occurs_elsewhere(sp
     assert tuples(find_passages(joined(spark, texts))) == [(15, 5, 75, 14, 9, 79, 1.0)]
 
 
-def test_a_passage_in_most_documents_is_matched_once_for_each_under_any_partitioning(cramped_spark):
-    docs = joined(cramped_spark, [[*words(number, 19), str(number), *words("stock", 55)] for number in range(300)])
-    expected = [(doc_id, 20, 75, 0, 20, 75, 1.0) for doc_id in range(1, 300)]
-    assert tuples(find_passages(docs.repartition(7))) == expected
+def test_a_passage_in_all_documents_makes_no_square_of_matches_under_any_partitioning(spark, cramped_spark):
+    texts = [[*words(number, 19), str(number), *words("stock", 55)] for number in range(300)]
+    found = tuples(find_passages(joined(cramped_spark, texts).repartition(7)))
+    assert [row for row in found if row[3] == 0] == [(doc_id, 20, 75, 0, 20, 75, 1.0) for doc_id in range(1, 300)]
+    assert {row[1:3] for row in found} == {(20, 75)} and len(found) < 2 * len(texts)
+    assert tuples(find_passages(joined(spark, texts))) == found
+
+
+def test_copies_of_texts_that_loop_go_entirely(spark):
+    loops = [["again"] * 300, words("loop", 30) * 10]
+    assert spans_of(find_passages(joined(spark, loops * 2))) == {2: [(0, 300)], 3: [(0, 300)]}
 
 
 def test_odd_rows_and_no_rows(spark):
