@@ -45,7 +45,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     ``close_pairs``.
     """
     hashed = materialize(identified(docs).select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    components = connected_components(close_pairs(hashed, max_distance, **tree_options))
+    components = connected_components(close_pairs(hashed, max_distance, spanning=True, **tree_options))
     linked = lookup(hashed, components.toDF("fingerprint", "component"), ["fingerprint"])
     grouped = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = grouped.groupBy("component").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))

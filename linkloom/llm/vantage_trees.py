@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +25,24 @@ from linkloom.storage.workspace import materialize, materialize_counted, materia
 
 _BITS = 64
 _LEAF_SIZE = 64
+_LEAVES_AT_ONCE = 32
 
 
 def close_pairs(
-    fingerprints: DataFrame, radius: int, shard_size: int = 100_000, tree_size: int = 2_000_000
+    fingerprints: DataFrame, radius: int, shard_size: int = 100_000, tree_size: int = 2_000_000, spanning: bool = False
 ) -> DataFrame:
     """Every pair ``src < dst`` of values in the column ``fingerprint`` that differ in ``radius`` bits or fewer.
 
-    A task holds about ``shard_size`` fingerprints at most, and a tree about ``tree_size``. Neither changes the result.
+    With ``spanning``, each shard gives at most one link per fingerprint instead, and these connect just what the pairs
+    connect. A task holds about ``shard_size`` fingerprints at most, and a tree about ``tree_size``.
     """
     if not 0 <= radius < _BITS:
         raise ValueError(f"radius must lie between 0 and {_BITS - 1}, not {radius}")
 
     def searched(shard: pa.Table) -> pa.Table:
-        members = shard["fingerprint"].to_numpy().view(np.uint64)
-        src, dst = np.concatenate(list(_search(members, members, radius)), axis=1).view(np.int64)
+        members = np.sort(shard["fingerprint"].to_numpy())
+        found = (pairs.view(np.int64) for pairs in _search(members.view(np.uint64), members.view(np.uint64), radius))
+        src, dst = (_least_connected(members, found), members) if spanning else np.concatenate(list(found), axis=1)
         return pa.table({"src": src[src < dst], "dst": dst[src < dst]})
 
     points, n_points = materialize_counted(fingerprints.select("fingerprint").dropna().distinct())
@@ -94,3 +98,16 @@ def _search(members: np.ndarray, queries: np.ndarray, radius: int) -> Iterator[n
         # By the triangle inequality, close points are about equally far from the vantage point.
         in_reach = (query_distances >= nearest - radius) & (query_distances <= farthest + radius)
         yield from _search(members[branch], queries[in_reach], radius)
+
+
+def _least_connected(members: np.ndarray, found: Iterator[np.ndarray]) -> np.ndarray:
+    """For each of the sorted ``members``, the least one that the pairs connect it to. No pair is kept for long."""
+    root = np.arange(len(members))
+    for leaves in batched(found, _LEAVES_AT_ONCE):
+        pairs = np.searchsorted(members, np.concatenate(leaves, axis=1))
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            ends = root[pairs]
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+    return members[root]

@@ -54,6 +54,13 @@ def test_a_cluster_that_cannot_be_split_ends_the_tree(spark):
     assert close_pairs(rows, 2, shard_size=3).count() == 190
 
 
+def test_dense_clusters_are_spanned_by_one_link_for_each_fingerprint(spark):
+    clusters = [range(first, first + 4096) for first in (-(2**40), 2**20)]
+    rows = table(spark, [(value,) for cluster in clusters for value in cluster], "fingerprint long")
+    expected = [(cluster[0], value) for cluster in clusters for value in cluster[1:]]
+    assert tuples(close_pairs(rows, 2, spanning=True)) == expected
+
+
 def test_a_short_text_is_one_shingle_hashed_as_spark_hashes(spark):
     rows = corpus(spark, [" Two\tWÖRDS "]).select(simhash(F.col("text")) == F.xxhash64(F.lit("two wÖrds")))
     assert rows.first()[0]
