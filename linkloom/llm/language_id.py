@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.binding import with_column_once
 from linkloom.llm.anchors import window_hashes
 from linkloom.llm.batches import bounded_slices, broadcast_object, concatenated, expand_ranges, map_texts
+from linkloom.llm.selection import heaviest_rows
 from linkloom.operators.joins import LookupTable
 from linkloom.storage.workspace import materialize
 
@@ -102,7 +102,7 @@ class LanguageModels:
         the first language by code point wins.
         """
         shared = broadcast_object(spark, self)
-        return map_texts(text, lambda texts: shared.value._guess(texts), _GUESS, _BYTES_PER_SLICE)
+        return map_texts(F.make_valid_utf8(text), lambda texts: shared.value._guess(texts), _GUESS, _BYTES_PER_SLICE)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each language, the probability of the last code point in each row of ``grams`` after the others."""
@@ -149,7 +149,7 @@ def fit_language_models(
     if order < 1 or not 0 < discount < 1:
         raise ValueError("order must be positive, and discount must lie strictly between 0 and 1")
     is_held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    labelled = docs.select("lang", "text").dropna().withColumn("held_back", is_held_back)
+    labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"), is_held_back.alias("held_back")).dropna()
     partial_counts = labelled.mapInArrow(
         lambda batches: _count_grams(batches, order), "lang string, held_back boolean, gram binary, n long"
     )
@@ -175,6 +175,7 @@ def _normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if category in "LM":
             folding[code], is_letter[code] = ord(chr(code).lower()[0]), category == "L"
     chars = folding.take(raw)
+    # A space stays only after a letter, or as the one character of a text without any.
     stays = chars != _SPACE
     stays[1:] |= stays[:-1].copy()
     stays[offsets[:-1]] |= ~np.logical_or.reduceat(stays, offsets[:-1])
@@ -206,26 +207,24 @@ def _counts_of_all_orders(partial_counts: DataFrame, order: int) -> DataFrame:
 
     The longest n-grams count their occurrences, and shorter ones the different characters that precede them.
     """
-    longest = partial_counts.groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"), F.sum(F.when(~F.col("held_back"), F.col("n")).otherwise(0)).alias("n_trial")
-    )
-    longest = materialize(longest)
-    endings = F.array(*(F.substring("gram", -_BYTES_PER_CHAR * size, 2**30) for size in range(2, order + 1)))
+    n_trial = F.sum(F.when(~F.col("held_back"), F.col("n")).otherwise(0)).alias("n_trial")
+    longest = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), n_trial))
+    width = _BYTES_PER_CHAR * order
+    endings = F.array(*(F.substring("gram", -_BYTES_PER_CHAR * size, width) for size in range(2, order + 1)))
     extended = longest.select("lang", F.explode(endings.cast("array<binary>")).alias("gram"), "n_trial")
     distinct = extended.groupBy("lang", "gram").agg(F.max("n_trial").alias("n_trial"))
-    shorter = distinct.groupBy("lang", F.substring("gram", _BYTES_PER_CHAR + 1, 2**30).alias("gram"))
+    shorter = distinct.groupBy("lang", F.substring("gram", _BYTES_PER_CHAR + 1, width).alias("gram"))
     return longest.union(shorter.agg(F.count("*"), F.count_if(F.col("n_trial") > 0)))
 
 
 def _estimate(counts: DataFrame, order: int, discount: float, max_grams: int) -> list[_Language]:
-    """Discount the counts against the totals of their contexts, and bring the most frequent ones to the driver."""
+    """Discount the counts against the totals of their contexts, and build the arrays from the most frequent."""
     context = F.substring("gram", F.lit(1), F.length("gram") - _BYTES_PER_CHAR)
     seen = counts.where("n > 0").withColumn("context", context)
     totals = seen.groupBy("lang", "context").agg(F.sum("n").alias("total"))
-    stored = seen.orderBy(F.desc("n"), "lang", "gram").limit(max_grams)
+    stored = heaviest_rows(seen, F.col("n"), max_grams, ["lang", "gram"])
     share = ((F.col("n") - discount) / F.col("total")).alias("share")
-    table = totals.join(F.broadcast(stored), ["lang", "context"]).select("lang", "gram", share).toArrow()
-    table = table.sort_by("gram")
+    table = stored.join(totals, ["lang", "context"]).select("lang", "gram", share).toArrow().sort_by("gram")
 
     languages = []
     for name in sorted(table["lang"].unique().to_pylist()):
