@@ -62,8 +62,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, numbered from 0. Storing it again changes nothing."""
         self._schema = rows.schema
-        if batch_id not in self._batches.versions():
-            self._write(self._batches, rows, F.lit(batch_id), batch_id)
+        # A replayed batch is written again, since a stream commits its state only when the rows are computed.
+        self._write(self._batches, rows, F.lit(batch_id), batch_id)
         stacks = self._stacks(batch_id)
         if not stacks:
             self._no_rows.publish(rows.limit(0))
