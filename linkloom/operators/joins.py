@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,9 +114,10 @@ def skew_safe_join(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     keys = list(keys)
-    right = right.dropna(subset=keys)
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    right = right.where(has_key)
     if how == "inner":
-        left = left.dropna(subset=keys)
+        left = left.where(has_key)
     left, right = materialize_if_costly(left), right if right_unique else materialize_if_costly(right)
     grids = _hot_key_grids(left, None if right_unique else right, keys)
     if grids is None:
