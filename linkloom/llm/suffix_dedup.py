@@ -13,7 +13,7 @@ A window is a string of ``length`` bytes within one document. Only the earliest
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,15 @@ from linkloom.llm.batches import bounded_slices, concatenated, expand_ranges, ru
 from linkloom.llm.corpus import identified
 from linkloom.llm.spans import SPANS, merge_spans
 from linkloom.llm.suffixes import common_prefixes, suffix_array
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import LookupTable
 from linkloom.storage.workspace import store_measured
 
+# The length of an anchor's substring as a share of the window. Shorter ones make longer runs but recur more by chance.
+_ANCHOR_SHARE = 0.25
+
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 100, shard_bytes: int = 250_000, bucket_windows: int = 250_000
+    docs: DataFrame, length: int = 100, shard_bytes: int = 125_000, bucket_windows: int = 250_000
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
@@ -65,16 +68,24 @@ def remove_repeated_bytes(
         recurring_anchors(_segments(texts, length, shard_bytes), shard_runs, run_columns),
         in_doubt=F.sum(F.when(F.col("anchor").isNotNull(), F.col("n"))),
     )
-    n_buckets = math.ceil((totals["in_doubt"] or 1) / bucket_windows)
-    pieces = _route_pieces(texts, runs.where("anchor IS NOT NULL"), length, n_buckets, bucket_windows)
-    survivors = pieces.groupBy("bucket").applyInArrow(merged, run_columns)
-
-    def signed(sign: int) -> Column:
-        return F.struct("start", "n", F.lit(sign).alias("sign")).alias("run")
-
-    balance = runs.select("doc_id", signed(1)).union(survivors.select("doc_id", signed(-1)))
-    marked = texts.join(balance.groupBy("doc_id").agg(F.collect_list("run").alias("runs")), "doc_id", "left")
-    return marked.mapInArrow(cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
+    sizes = runs.where("anchor IS NOT NULL").groupBy("anchor").agg(F.ceil(F.sum("n") / bucket_windows).alias("n_parts"))
+    hot = LookupTable(sizes.where("n_parts > 1"), ["anchor"])
+    listed = F.collect_list(F.struct("start", "n", "anchor", "n_parts")).alias("runs")
+    # Every later step starts from this same join, so Spark shuffles the texts once and reuses that.
+    marked = texts.join(hot.attach(runs).groupBy("doc_id").agg(listed), "doc_id", "left")
+
+    def bucket(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(math.ceil((totals["in_doubt"] or 1) / bucket_windows)))
+
+    whole = _pieces(marked, lambda run: run["anchor"].isNotNull() & run["n_parts"].isNull(), length)
+    routed = whole.select(bucket("anchor"), "doc_id", "start", "content", F.lit(None).cast("array<int>"))
+    if not hot.is_empty:
+        split = _split_by_window(_pieces(marked, lambda run: run["n_parts"].isNotNull(), length), length)
+        routed = routed.union(split.select(bucket("anchor", "part"), "place.*", "content", "owns"))
+    buckets = routed.toDF("bucket", "doc_id", "start", "content", "owns").groupBy("bucket")
+    survivors = buckets.applyInArrow(merged, run_columns).groupBy("doc_id")
+    settled = marked.join(survivors.agg(F.collect_list(F.struct("start", "n")).alias("survivors")), "doc_id", "left")
+    return settled.mapInArrow(cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
 
 
 def _segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -88,33 +99,37 @@ def _segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     return texts.where(F.length("content") >= length).select("doc_id", F.inline(F.transform(starts, segment)))
 
 
-def _route_pieces(texts: DataFrame, runs: DataFrame, length: int, n_buckets: int, bucket_windows: int) -> DataFrame:
-    """The bytes of ``runs``, each with a ``bucket`` and the offsets of the windows that this bucket ``owns``.
+def _pieces(marked: DataFrame, is_wanted: Callable[[Column], Column], length: int) -> DataFrame:
+    """One row for each wanted run of the ``marked`` documents, with the ``content`` that its windows span."""
 
-    Of equal pieces only the earliest can hold survivors, so the others are dropped before the shuffle. An anchor with
-    more windows than a bucket should hold, such as a stock line in ever new surroundings, is split by whole windows.
-    """
-    shares = runs.groupBy("anchor").agg(F.ceil(F.sum("n") / bucket_windows).alias("n_parts")).where("n_parts > 1")
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
-
-    def with_bytes(run: Column) -> Column:
+    def filled(run: Column) -> Column:
         return run.withField("content", F.substring("content", run["start"] + 1, run["n"] + length - 1))
 
-    pieces = texts.join(wanted, "doc_id").select("doc_id", F.inline(F.transform("runs", with_bytes)))
-    earliest = pieces.groupBy("anchor", "n", "content").agg(F.min(F.struct("doc_id", "start")).alias("place"))
+    return marked.select("doc_id", F.inline(F.transform(F.filter("runs", is_wanted), filled)))
+
+
+def _split_by_window(pieces: DataFrame, length: int) -> DataFrame:
+    """Spread an anchor that would overfill its bucket, such as a stock line, over ``n_parts`` by whole windows.
+
+    A part gets a piece cut down to the windows that it owns. Of equal cuts only the earliest can hold survivors, so
+    each task drops the others before the shuffle, and even a window that every shard holds does not pile up.
+    """
 
     def part_of(offset: Column) -> Column:
         return F.pmod(F.xxhash64(F.substring("content", offset + 1, F.lit(length))), F.col("n_parts"))
 
     offsets = F.sequence(F.lit(0), F.col("n") - 1)
-    is_split = F.col("n_parts").isNotNull()
-    split = lookup(earliest, shares, ["anchor"]).withColumn("parts", F.when(is_split, F.transform(offsets, part_of)))
-    return split.withColumn("part", F.explode_outer(F.array_distinct("parts"))).select(
-        F.pmod(F.xxhash64("anchor", "part"), F.lit(n_buckets)).alias("bucket"),
-        "place.*",
-        "content",
-        F.when(is_split, F.filter(offsets, lambda offset: F.col("parts")[offset] == F.col("part"))).alias("owns"),
+    dealt = pieces.withColumn("parts", F.transform(offsets, part_of))
+    dealt = dealt.withColumn("part", F.explode(F.array_distinct("parts")))
+    dealt = dealt.withColumn("owned", F.filter(offsets, lambda offset: F.col("parts")[offset] == F.col("part")))
+    first, last = F.element_at("owned", 1), F.element_at("owned", -1)
+    cuts = dealt.groupBy(
+        "anchor",
+        "part",
+        F.substring("content", first + 1, last - first + length).alias("content"),
+        F.transform("owned", lambda offset: offset - first).alias("owns"),
     )
+    return cuts.agg(F.min(F.struct("doc_id", (F.col("start") + first).alias("start"))).alias("place"))
 
 
 class _Shard:
@@ -141,7 +156,7 @@ class _Shard:
         """All windows as runs with one anchor, which is null for those that repeat an earlier one of the shard."""
         windows = expand_ranges(self.offsets[:-1], self.n_windows)
         earliest = self.earliest_windows(windows)
-        width = math.ceil(self.length * 0.32)
+        width = math.ceil(self.length * _ANCHOR_SHARE)
         minima = window_minima(window_hashes(self.data, width), self.length - width + 1)
         is_earliest = np.zeros(len(minima), bool)
         is_earliest[earliest] = True
@@ -175,6 +190,9 @@ def _in_corpus_order(pieces: pa.RecordBatch) -> pa.RecordBatch:
 def _merge_bucket(bucket: pa.Table, length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows in ``bucket`` that no earlier piece of it holds."""
     pieces = _in_corpus_order(pa.concat_batches(bucket.to_batches()))
+    # Contents are numbered in order of appearance. A whole piece that repeats an earlier one needs no sorting.
+    numbers = pieces["content"].dictionary_encode().indices.to_numpy()
+    pieces = pieces.filter(run_starts(np.maximum.accumulate(numbers)) | np.asarray(pieces["owns"].is_valid()))
     seen = np.empty(0, f"S{length}")
     for rows in bounded_slices(pieces["content"], shard_bytes):
         shard = _Shard(pieces[rows], length)
@@ -187,14 +205,19 @@ def _merge_bucket(bucket: pa.Table, length: int, shard_bytes: int) -> Iterator[p
 
 
 def _cut_documents(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Cut out the windows that lie in one of a document's ``runs`` of sign 1 and in none of sign -1."""
+    """Cut out the windows that lie in one of a document's ``runs`` but are not among its ``survivors``."""
     data, offsets = concatenated(docs["content"])
-    start, n, sign = (field.to_numpy() for field in docs["runs"].flatten().flatten())
     # One spare position after each document keeps its spans apart from those of the next.
     origins = offsets + np.arange(len(offsets))
-    start = start + origins[docs["runs"].value_parent_indices().to_numpy()]
-    edges, edge_of = np.unique(np.r_[start, start + n], return_inverse=True)
-    repeated = np.flatnonzero(np.cumsum(np.bincount(edge_of, np.r_[sign, -sign])) > 0)
+
+    def bounds(name: str) -> tuple[np.ndarray, np.ndarray]:
+        runs = docs[name].flatten()
+        first = runs.field("start").to_numpy() + origins[docs[name].value_parent_indices().to_numpy()]
+        return first, first + runs.field("n").to_numpy()
+
+    (run_start, run_end), (survivor_start, survivor_end) = bounds("runs"), bounds("survivors")
+    edges, edge_of = np.unique(np.r_[run_start, survivor_end, run_end, survivor_start], return_inverse=True)
+    repeated = np.flatnonzero(np.cumsum(np.bincount(edge_of, np.repeat([1, -1], len(edge_of) // 2))) > 0)
     starts, ends = merge_spans(edges[repeated], edges[repeated + 1] + length - 1)
 
     rows = np.searchsorted(origins, starts, side="right") - 1

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkloom.llm import queries
+from linkloom.llm import queries, suffix_dedup
 from linkloom.llm.suffix_dedup import remove_repeated_bytes
 from linkloom.llm.suffixes import common_prefixes, suffix_array
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, odd_corpus, prose, sample_texts
@@ -72,6 +72,20 @@ def test_a_hundred_bytes_repeat_but_not_fewer_or_across_documents(spark):
     assert spans == {0: [], 1: [], 2: [], 3: [], 4: [(1, 101)], 5: [(0, 200)]}
 
 
+def test_a_stock_line_in_every_shard_does_not_pile_up_in_one_bucket(spark, monkeypatch):
+    merge = suffix_dedup._merge_bucket
+
+    def bounded_merge(bucket, *arguments):
+        if len(bucket) > 200:
+            raise MemoryError(f"{len(bucket)} pieces in one bucket")
+        return merge(bucket, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "_merge_bucket", bounded_merge)
+    texts = [f"{prose(n, 4)} all rights are reserved {prose(-n, 4)}" for n in range(500)]
+    found = remove_repeated_bytes(corpus(spark, texts), length=20, shard_bytes=100, bucket_windows=30)
+    assert outcome(found) == brute_force(dict(enumerate(texts)), 20)
+
+
 def test_odd_rows_and_no_rows(spark):
     assert outcome(remove_repeated_bytes(odd_corpus(spark))) == brute_force(ODD_TEXTS, 100)
     assert remove_repeated_bytes(corpus(spark, [])).collect() == []
