@@ -30,6 +30,7 @@ from linkloom.operators.joins import lookup, skew_safe_join
 from linkloom.storage.workspace import store
 
 _PASSAGE = "struct<start: int, end: int, source_id: long, source_start: int, source_end: int, identity: double>"
+_WINDOW = "struct<digest: binary, starts: array<int>>"
 _CHAIN = "doc_id long, positions array<int>, source_positions array<int>"
 _BYTES_PER_SLICE = 1 << 20
 
@@ -91,7 +92,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     by_target = evidence.groupBy("doc_id").agg(
         F.collect_list("chain").alias("chains"), F.flatten(F.collect_list("crowded")).alias("crowded")
     )
-    aligned_columns = f"doc_id long, passages array<{_PASSAGE}>, starts array<int>, digests array<binary>"
+    aligned_columns = f"doc_id long, passages array<{_PASSAGE}>, windows array<{_WINDOW}>"
     aligned = store(map_records(by_target.join(texts, "doc_id"), partial(_align, rule=rule), aligned_columns))
     return aligned.select("doc_id", F.inline("passages")).union(_verbatim_passages(aligned, rule))
 
@@ -124,8 +125,8 @@ def _with_earliest(occurrences: DataFrame, key: str) -> DataFrame:
 
 def _verbatim_passages(aligned: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages from the leftover windows that equal one of an earlier document, consecutive ones joined."""
-    windows = aligned.select("doc_id", F.inline(F.arrays_zip("starts", "digests")).alias("start", "digest"))
-    repeats = _with_earliest(windows, "digest").where("source_id < doc_id")
+    windows = aligned.select("doc_id", F.inline("windows")).withColumn("start", F.get("starts", 0))
+    repeats = _with_earliest(windows, "digest").where("source_id < doc_id").withColumn("start", F.explode("starts"))
     window = F.struct("start", (F.col("start") + rule.min_words).alias("end"))
     diagonals = repeats.groupBy("doc_id", "source_id", (F.col("source_start") - F.col("start")).alias("shift"))
     joined = diagonals.agg(merged_spans(F.collect_list(window)).alias("spans")).select("*", F.inline("spans"))
@@ -190,14 +191,15 @@ def _excerpt(sources: list[dict], rule: PassageRule) -> Iterator[dict]:
 
 
 def _align(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """Each target's aligned passages, and the starts and digests of the windows that are still in doubt."""
+    """Each target's aligned passages, and the distinct windows that are still in doubt with all their starts."""
     for target in targets:
         words = _words(target["text"])
         passages = sorted({passage for chain in target["chains"] for passage in _passages_along(chain, words, rule)})
-        starts = _doubtful_windows(len(words), target["crowded"], passages, rule)
-        digests = [xxhash.xxh3_128_digest(b" ".join(words[start : start + rule.min_words])) for start in starts]
-        if passages or starts:
-            yield {"doc_id": target["doc_id"], "passages": passages, "starts": starts, "digests": digests}
+        windows = defaultdict(list)
+        for start in _doubtful_windows(len(words), target["crowded"], passages, rule):
+            windows[xxhash.xxh3_128_digest(b" ".join(words[start : start + rule.min_words]))].append(start)
+        if passages or windows:
+            yield {"doc_id": target["doc_id"], "passages": passages, "windows": list(windows.items())}
 
 
 def _passages_along(chain: dict, words: list[bytes], rule: PassageRule) -> Iterator[tuple]:
