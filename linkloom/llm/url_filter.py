@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import lower_ascii
+from linkloom.llm.selection import hash_sample
 from linkloom.operators.joins import LookupTable, lookup
 from linkloom.storage.workspace import materialize, materialize_measured
 
@@ -66,8 +67,8 @@ def mine_block_rules(
     ``tokens_per_example`` of its frequent tokens that are most often blocked, since a popular site with long paths
     would otherwise make exponentially many itemsets. Rows with a null are ignored, and no examples give no rules.
     """
-    distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-    chosen = distinct.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples).repartition("url")
+    usable = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
+    chosen = hash_sample(usable, max_examples).repartition("url")
     examples, totals = materialize_measured(chosen, n=F.count("*"), n_blocked=F.count_if("blocked"))
     least_count = max(min_support * totals["n"], min_count, 1)
     if totals["n_blocked"] < least_count:
