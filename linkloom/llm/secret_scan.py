@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.batches import bounded_slices, map_records
 from linkloom.llm.corpus import identified, packed
+from linkloom.llm.selection import hash_sample, heaviest_rows
 from linkloom.llm.spans import merged_spans, replace_spans
 from linkloom.storage.workspace import materialize_measured, output_folder
 
@@ -72,19 +73,19 @@ class SecretScanner:
         return judged.withColumn("is_secret", F.col("probability") >= self.threshold)
 
     def scan(self, docs: DataFrame, path_column: str | None = None) -> DataFrame:
-        """The rows of ``find_candidates``, judged."""
-        return self.judge(find_candidates(docs, path_column))
+        """The rows of ``find_candidates``, judged. They are dealt out anew, since one dump can hold most of them."""
+        return self.judge(find_candidates(docs, path_column).repartition("doc_id", "start"))
 
 
 def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
-    """One row for each string that could be a credential, as reviewers label them and the forest judges them.
+    """One row for each string that could be a credential, to be labelled by hand or judged by the forest.
 
     Returns ``doc_id``, the code point positions ``start`` and ``end``, the ``candidate``, the text just ``before`` and
     ``after`` it, and the document's ``path``. Null and empty texts have no candidates, and a null path is an empty
     one. Ids follow ``corpus.identified``, other columns are ignored, and no documents give no rows.
     """
-    path = F.col(path_column) if path_column else F.lit(None)
-    rows = identified(docs).select(F.col("doc_id").cast("long"), "text", path.cast("string").alias("path"))
+    path = (F.col(path_column) if path_column else F.lit(None)).cast("string").alias("path")
+    rows = identified(docs).select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"), path)
     columns = "doc_id long, start long, end long, candidate string, before string, after string, path string"
     return map_records(rows, _candidates_of, columns)
 
@@ -93,7 +94,7 @@ def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
     """The ``size`` most frequent words of ASCII letters in all texts, lower-cased; ties go by the alphabet."""
     partial_counts = docs.select("text").mapInArrow(_count_words, "word string, n long")
     counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    return [row["word"] for row in heaviest_rows(counts, F.col("n"), size, ["word"]).collect()]
 
 
 def fit_secret_scanner(
@@ -112,8 +113,7 @@ def fit_secret_scanner(
     The forest is saved in the new folder ``model_dir``, by default one under ``spark.checkpoint.dir``.
     """
     columns = ["candidate", "before", "after", "path", "is_secret"]
-    usable = findings.select(*columns).dropna(subset=["candidate", "is_secret"]).distinct()
-    chosen = usable.orderBy(F.xxhash64(*columns, F.lit(seed))).limit(max_findings)
+    chosen = hash_sample(findings.select(*columns).dropna(subset=["candidate", "is_secret"]), max_findings, seed)
     # Bagging draws by position, so the rows get a fixed one.
     arranged = chosen.repartition(_TRAINING_PARTITIONS, *columns).sortWithinPartitions(*columns)
     label = F.col("row.is_secret").cast("boolean").cast("double").alias("label")
