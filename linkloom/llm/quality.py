@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.binding import with_column_once
 from linkloom.llm.batches import each_as_bytes, map_texts
+from linkloom.llm.selection import hash_sample
 
 # A document is kept from this score on.
 KEEP_SCORE = 0.3
@@ -148,8 +149,7 @@ def _labelled_examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int
         return pa.array([_features(text) for text in each_as_bytes(texts)], pa.list_(pa.float64()))
 
     graded = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("grade")).dropna()
-    present = graded.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(limit)
+    chosen = hash_sample(graded.join(docs.select("doc_id").distinct(), "doc_id"), limit, seed)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = examples.withColumn("features", map_texts(F.col("text"), features, "array<double>", _BYTES_PER_SLICE))
     table = described.groupBy("doc_id", "grade").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
