@@ -78,7 +78,7 @@ def remove_repeated_bytes(
         return F.pmod(F.xxhash64(*columns), F.lit(math.ceil((totals["in_doubt"] or 1) / bucket_windows)))
 
     whole = _pieces(marked, lambda run: run["anchor"].isNotNull() & run["n_parts"].isNull(), length)
-    routed = whole.select(bucket("anchor"), "doc_id", "start", "content", F.lit(None).cast("array<int>"))
+    routed = whole.select(bucket("anchor"), "doc_id", "start", "content", F.array().cast("array<int>"))
     if not hot.is_empty:
         split = _split_by_window(_pieces(marked, lambda run: run["n_parts"].isNotNull(), length), length)
         routed = routed.union(split.select(bucket("anchor", "part"), "place.*", "content", "owns"))
@@ -165,9 +165,9 @@ class _Shard:
         return runs.add_column(0, "anchor", pa.array(anchors[opens], mask=anchors[opens] == 0))
 
     def owned_windows(self) -> np.ndarray:
-        """The windows at the offsets that each piece ``owns``, or all of its windows if that is null."""
+        """The windows at the offsets that each piece ``owns``, or all of its windows if it lists none."""
         owns = self.pieces["owns"]
-        whole = np.flatnonzero(owns.is_null())
+        whole = np.flatnonzero(owns.value_lengths().to_numpy() == 0)
         listed = self.offsets[owns.value_parent_indices().to_numpy()] + owns.flatten().to_numpy()
         return np.r_[expand_ranges(self.offsets[whole], self.n_windows[whole]), listed]
 
@@ -192,7 +192,7 @@ def _merge_bucket(bucket: pa.Table, length: int, shard_bytes: int) -> Iterator[p
     pieces = _in_corpus_order(pa.concat_batches(bucket.to_batches()))
     # Contents are numbered in order of appearance. A whole piece that repeats an earlier one needs no sorting.
     numbers = pieces["content"].dictionary_encode().indices.to_numpy()
-    pieces = pieces.filter(run_starts(np.maximum.accumulate(numbers)) | np.asarray(pieces["owns"].is_valid()))
+    pieces = pieces.filter(run_starts(np.maximum.accumulate(numbers)) | (pieces["owns"].value_lengths().to_numpy() > 0))
     seen = np.empty(0, f"S{length}")
     for rows in bounded_slices(pieces["content"], shard_bytes):
         shard = _Shard(pieces[rows], length)
