@@ -1,7 +1,11 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Tasks count the character n-grams of their texts, and Spark adds them up and derives the continuation counts of the
-lower orders. The model is a few sorted arrays of hashes per language, of bounded size, and is broadcast for scoring.
+lower orders. The bits that a character costs are a sum of terms: one for each of its contexts, which is the price of
+backing off, and one for each n-gram that it ends, which is what knowing that n-gram saves.
+
+A sum can be taken in parts, so the models keep every n-gram however many there are. The most used terms are broadcast
+as sorted hash arrays of bounded size. The others stay in a table, and texts fetch the few that they need by a join.
 """
 
 from __future__ import annotations
@@ -11,22 +15,28 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.binding import with_column_once
 from linkloom.llm.anchors import window_hashes
-from linkloom.llm.batches import bounded_slices, broadcast_object, concatenated, expand_ranges, map_texts
-from linkloom.llm.selection import heaviest_rows
-from linkloom.operators.joins import LookupTable
+from linkloom.llm.batches import bounded_slices, broadcast_object, concatenated, expand_ranges, lists_by_row, map_texts
+from linkloom.llm.selection import split_heaviest
+from linkloom.operators.joins import LookupTable, lookup
 from linkloom.storage.workspace import materialize
 
 UNDETERMINED = "und"
 
-_GUESS = "struct<lang: string, score: double, cross_entropy: double, n_chars: long, rejected: boolean>"
+_MEASURED = "struct<costs: array<long>, n_chars: long, has_letter: boolean>"
+
+# Costs are whole numbers of these, so that a sum does not depend on its order.
+_UNITS_PER_BIT = 1 << 24
 
 # One past the last code point. It pads the start of a text, and an unseen character is one of this many.
 _START = 0x110000
@@ -49,22 +59,14 @@ class _HashArray:
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each of ``keys``, or 0."""
         if len(self.keys) == 0:
-            return np.zeros(len(keys))
+            return np.zeros(len(keys), self.values.dtype)
         slots = np.searchsorted(self.keys, keys)
         return self.values.take(slots, mode="clip") * (self.keys.take(slots, mode="clip") == keys)
 
 
-@dataclass(frozen=True)
-class _Language:
-    """By n-gram length: each n-gram's discounted probability, and how much of a context's mass these have ``spent``.
+class _Habit(NamedTuple):
+    """A language's own texts of n characters cost ``usual_entropy``, varying by ``variance + char_variance / n``."""
 
-    Its own texts of n characters have a cross-entropy of ``usual_entropy``, with a variance of ``variance`` plus
-    ``char_variance / n``.
-    """
-
-    name: str
-    discounted: list[_HashArray]
-    spent: list[_HashArray]
     usual_entropy: float = math.inf
     variance: float = 0.0
     char_variance: float = 0.0
@@ -84,64 +86,136 @@ class _Grams:
         example[self.which] = starts
         self.distinct = padded[example[:, None] + np.arange(order)]
 
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of all terms, and for each kind of term which of these keys each distinct n-gram has."""
+        endings = [self.distinct[:, start:] for start in range(self.distinct.shape[1])]
+        kinds = [_term_keys(ending, is_context) for ending in endings for is_context in (False, True)]
+        keys, key_of = np.unique(kinds, return_inverse=True)
+        return keys, key_of.reshape(len(kinds), -1)
+
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """Character models of one ``order``. A text is rejected if it scores ``tolerance`` deviations worse than usual."""
+class _CommonTerms:
+    """What every task holds of the models: which terms are ``present``, and their ``costs`` in each language."""
 
     order: int
-    languages: list[_Language]
+    present: _HashArray
+    costs: list[_HashArray]
+
+    def measure(self, texts: pa.Array) -> pa.StructArray:
+        """What each text costs in each language as far as these terms go, its length, and whether it has a letter."""
+        grams = _Grams(texts, self.order)
+        keys, kinds = grams.terms()
+        firsts = np.cumsum(grams.lengths) - grams.lengths
+        totals = np.empty((len(texts), len(self.costs)), np.int64)
+        for total, language in zip(totals.T, self.costs):
+            per_gram = round(math.log2(_START) * _UNITS_PER_BIT) + language.get(keys)[kinds].sum(axis=0)
+            total[:] = np.add.reduceat(per_gram.take(grams.which), firsts)
+        costs = lists_by_row(np.repeat(np.arange(len(texts)), len(self.costs)), pa.array(totals.ravel()), len(texts))
+        return pa.StructArray.from_arrays([costs, grams.lengths, grams.has_letter], ["costs", "n_chars", "has_letter"])
+
+    def missing(self, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """By the ``digest`` of each ``text``, the ``key`` of every absent term and the ``times`` it occurs."""
+        grams = _Grams(texts["text"], self.order)
+        keys, kinds = grams.terms()
+        is_missing = ~self.present.get(keys)
+        rows = np.repeat(np.arange(len(texts)), grams.lengths)
+        for kind in kinds:
+            positions = np.flatnonzero(is_missing[kind].take(grams.which))
+            pairs, times = np.unique(rows[positions] * len(keys) + kind[grams.which[positions]], return_counts=True)
+            row, term = np.divmod(pairs, len(keys))
+            yield pa.record_batch({"digest": texts["digest"].take(row), "key": keys[term], "times": times})
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """The ``languages`` by code point, with their ``common`` terms and, if there are more, the ``rare`` ones.
+
+    A text is rejected if it scores ``tolerance`` deviations worse than is usual for its language.
+    """
+
+    languages: dict[str, _Habit]
+    common: _CommonTerms
+    rare: LookupTable | None
     tolerance: float = 0.0
 
-    def guess(self, spark: SparkSession, text: Column) -> Column:
-        """A struct with the ``lang`` that has the lowest ``cross_entropy``, in bits for each of ``n_chars``.
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """Add the struct ``guess``: the ``lang`` with the lowest ``cross_entropy``, in bits for each of ``n_chars``.
 
         ``score`` is that language's posterior probability among the known ones. ``rejected`` tells that the text fits
         it worse than its own texts plausibly do, as one in an unknown language would. A text that is null or has no
         letter, and any text if no language was learned, is ``UNDETERMINED`` and rejected, with a score of 0. In a tie
         the first language by code point wins.
+
+        Each row is judged by its own ``text``, so null and repeated ids do not matter. A column that is already called
+        ``guess`` is replaced, and no documents give no rows.
         """
-        shared = broadcast_object(spark, self)
-        return map_texts(F.make_valid_utf8(text), lambda texts: shared.value._guess(texts), _GUESS, _BYTES_PER_SLICE)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each language, the probability of the last code point in each row of ``grams`` after the others."""
-        found = np.full((len(self.languages), len(grams)), 1 / _START)
-        for size in range(1, self.order + 1):
-            keys, key_of = np.unique(_row_hashes(grams[:, -size:]), return_inverse=True)
-            contexts, context_of = np.unique(_row_hashes(grams[:, -size:-1]), return_inverse=True)
-            for row, language in zip(found, self.languages):
-                row *= 1 - language.spent[size - 1].get(contexts)[context_of]
-                row += language.discounted[size - 1].get(keys)[key_of]
-        return found
-
-    def _guess(self, texts: pa.Array) -> pa.StructArray:
-        grams = _Grams(texts, self.order)
-        firsts = np.cumsum(grams.lengths) - grams.lengths
-        bits = [np.add.reduceat(-np.log2(row).take(grams.which), firsts) for row in self.probabilities(grams.distinct)]
-        bits = np.array(bits or [np.zeros(len(texts))])
-        best, entropy = bits.argmin(axis=0), bits.min(axis=0) / grams.lengths
-        known = grams.has_letter & bool(self.languages)
-        names, rejected = [UNDETERMINED] * len(texts), ~known
-        for row in np.flatnonzero(known):
-            language = self.languages[best[row]]
-            deviation = math.sqrt(language.variance + language.char_variance / grams.lengths[row])
-            names[row] = language.name
-            rejected[row] = entropy[row] > language.usual_entropy + self.tolerance * deviation
-        score = known / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-        fields = [pa.array(names, pa.string()), score, pa.array(entropy, mask=~known), grams.lengths, rejected]
-        return pa.StructArray.from_arrays(fields, ["lang", "score", "cross_entropy", "n_chars", "rejected"])
+        shared = broadcast_object(docs.sparkSession, self.common)
+        text, row = F.coalesce(F.make_valid_utf8("text"), F.lit("")), F.struct("*").alias("row")
+        measured = map_texts(text, lambda texts: shared.value.measure(texts), _MEASURED, _BYTES_PER_SLICE)
+        if self.rare is None:
+            rows = with_column_once(docs.select(row, "text"), "measured", measured)
+        else:
+            digest = F.unhex(F.sha2(text, 256)).alias("digest")
+            partial = docs.select(digest, measured.alias("measured")).distinct()
+            rare_costs = self._rare_costs(docs.select(digest, text.alias("text")), shared)
+            rows = lookup(docs.select(row, digest), self._completed(partial, rare_costs), ["digest"])
+        return rows.select(F.col("row").withField("guess", self._guess(F.col("measured"))).alias("row")).select("row.*")
+
+    def _rare_costs(self, texts: DataFrame, common: Broadcast) -> DataFrame:
+        """Per ``digest``, a map from language to what the text's rare terms cost. Copies of a text ask only once."""
+
+        def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in bounded_slices(batch["text"], _BYTES_PER_SLICE):
+                    yield from common.value.missing(batch[rows])
+
+        asked = texts.mapInArrow(missing, "digest binary, key long, times long").distinct()
+        found = self.rare.attach(asked, "inner").select("digest", "times", F.inline("costs"))
+        totals = found.groupBy("digest", "lang").agg(F.sum(F.col("times") * F.col("cost")).alias("cost"))
+        return totals.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("lang", "cost"))).alias("rare"))
+
+    def _completed(self, partial: DataFrame, rare_costs: DataFrame) -> DataFrame:
+        def whole_cost(cost: Column, lang: Column) -> Column:
+            return cost + F.coalesce(F.try_element_at("rare", lang), F.lit(0))
+
+        whole = F.col("measured").withField("costs", F.zip_with("measured.costs", self._names(), whole_cost))
+        return partial.join(rare_costs, "digest", "left").select("digest", whole.alias("measured"))
+
+    def _names(self) -> Column:
+        return F.lit(list(self.languages)).cast("array<string>")
+
+    def _guess(self, measured: Column) -> Column:
+        costs, n_chars = F.when(measured["has_letter"], measured["costs"]), measured["n_chars"]
+        least = F.array_min(costs)
+        best = (F.array_position(costs, least) - 1).cast("int")
+        odds = F.aggregate(costs, F.lit(0.0), lambda so_far, cost: so_far + F.pow(2.0, (least - cost) / _UNITS_PER_BIT))
+        habit = F.get(F.lit([list(habit) for habit in self.languages.values()]).cast("array<array<double>>"), best)
+        usual_entropy, variance, char_variance = (habit[number] for number in range(len(_Habit._fields)))
+        entropy = least / _UNITS_PER_BIT / n_chars
+        limit = usual_entropy + self.tolerance * F.sqrt(variance + char_variance / n_chars)
+        return F.struct(
+            F.coalesce(F.get(self._names(), best), F.lit(UNDETERMINED)).alias("lang"),
+            F.coalesce(F.try_divide(F.lit(1), odds), F.lit(0.0)).alias("score"),
+            entropy.alias("cross_entropy"),
+            n_chars.alias("n_chars"),
+            F.coalesce(entropy > limit, F.lit(True)).alias("rejected"),
+        )
 
 
 def fit_language_models(
-    docs: DataFrame, order: int = 4, discount: float = 0.75, max_grams: int = 1_000_000, false_rejections: float = 1e-3
+    docs: DataFrame,
+    order: int = 4,
+    discount: float = 0.75,
+    false_rejections: float = 1e-3,
+    broadcast_terms: int = 2_000_000,
 ) -> LanguageModels:
-    """Learn a model for each ``lang`` from the whole ``text`` of all ``docs``.
+    """Learn a model for each ``lang`` from every n-gram in the whole ``text`` of all ``docs``.
 
-    Texts are lower-cased, and whatever lies between letters is one space. To bound the broadcast, the models store
-    the ``max_grams`` most frequent n-grams and pass the mass of the others to the next lower order. The rejection
-    limit is calibrated on held-back texts to turn away a share of about ``false_rejections`` of a language's own;
-    a language with too few texts for that rejects nothing.
+    Texts are lower-cased, and whatever lies between letters is one space. The rejection limit is calibrated on
+    held-back texts to turn away a share of about ``false_rejections`` of a language's own; a language with too few
+    texts for that rejects nothing. At most ``broadcast_terms`` terms, of 25 bytes or fewer each, are broadcast; that
+    bound does not change the result.
 
     Rows with a null ``lang`` or without a letter teach nothing, and repeated rows count again. With no rows at all,
     the models know no language.
@@ -154,13 +228,12 @@ def fit_language_models(
         lambda batches: _count_grams(batches, order), "lang string, held_back boolean, gram binary, n long"
     )
     counts = materialize(_counts_of_all_orders(partial_counts, order))
-    trial = LanguageModels(order, _estimate(counts.withColumn("n", F.col("n_trial")), order, discount, max_grams))
-    guessed = labelled.where("held_back").select("lang", trial.guess(docs.sparkSession, F.col("text")).alias("guess"))
+    trial = _assemble(_terms(counts.withColumn("n", F.col("n_trial")), discount), order, broadcast_terms)
+    guessed = trial.identify(labelled.where("held_back")).select("lang", "guess")
     own_texts = materialize(guessed).where("lang = guess.lang").select("guess.*")
     habits, tolerance = _calibrate(own_texts, false_rejections)
-    languages = _estimate(counts, order, discount, max_grams)
-    calibrated = [replace(language, **habits.get(language.name, {})) for language in languages]
-    return LanguageModels(order, calibrated, tolerance)
+    models = _assemble(_terms(counts, discount), order, broadcast_terms)
+    return replace(models, languages=models.languages | habits, tolerance=tolerance)
 
 
 def _normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,9 +256,23 @@ def _normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return chars.take(kept), np.searchsorted(kept, offsets), np.logical_or.reduceat(is_letter.take(raw), offsets[:-1])
 
 
-def _row_hashes(grams: np.ndarray) -> np.ndarray:
-    width = grams.shape[1]
-    return window_hashes(grams.T, width)[0] if width else np.zeros(len(grams), np.int64)
+def _term_keys(grams: np.ndarray, is_context: bool) -> np.ndarray:
+    """The key of each row of code points, or with ``is_context`` that of the context which its last one follows."""
+    chars = grams[:, :-1] if is_context else grams
+    hashes = window_hashes(chars.T, chars.shape[1])[0] if chars.shape[1] else np.zeros(len(chars), np.int64)
+    # Window hashes are only distinct within one width: "abc" hashes like "abbc".
+    return hashes ^ (2 * grams.shape[1] + is_context)
+
+
+def _spelled_term_keys(grams: pa.Array, is_context: pa.Array) -> pa.Array:
+    """``_term_keys`` for n-grams of any lengths in UTF-32."""
+    data, offsets = concatenated(grams)
+    sizes, keys = np.diff(offsets), np.empty(len(grams), np.int64)
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        chars = data[offsets[rows, None] + np.arange(size)].view("<u4")
+        keys[rows] = np.where(is_context.take(rows), _term_keys(chars, True), _term_keys(chars, False))
+    return pa.array(keys)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -203,7 +290,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _counts_of_all_orders(partial_counts: DataFrame, order: int) -> DataFrame:
-    """``n`` per ``lang`` and ``gram``, and ``n_trial`` without the held-back texts.
+    """``n`` per ``lang`` and ``gram``, ``n_trial`` without the held-back texts, and the n-gram's ``uses`` in all texts.
 
     The longest n-grams count their occurrences, and shorter ones the different characters that precede them.
     """
@@ -211,40 +298,65 @@ def _counts_of_all_orders(partial_counts: DataFrame, order: int) -> DataFrame:
     longest = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), n_trial))
     width = _BYTES_PER_CHAR * order
     endings = F.array(*(F.substring("gram", -_BYTES_PER_CHAR * size, width) for size in range(2, order + 1)))
-    extended = longest.select("lang", F.explode(endings.cast("array<binary>")).alias("gram"), "n_trial")
-    distinct = extended.groupBy("lang", "gram").agg(F.max("n_trial").alias("n_trial"))
+    extended = longest.withColumn("gram", F.explode(endings.cast("array<binary>")))
+    distinct = extended.groupBy("lang", "gram").agg(F.max("n_trial").alias("n_trial"), F.sum("n").alias("uses"))
     shorter = distinct.groupBy("lang", F.substring("gram", _BYTES_PER_CHAR + 1, width).alias("gram"))
-    return longest.union(shorter.agg(F.count("*"), F.count_if(F.col("n_trial") > 0)))
-
+    continued = shorter.agg(F.count("*"), F.count_if(F.col("n_trial") > 0), F.sum("uses"))
+    return longest.withColumn("uses", F.col("n")).union(continued)
 
-def _estimate(counts: DataFrame, order: int, discount: float, max_grams: int) -> list[_Language]:
-    """Discount the counts against the totals of their contexts, and build the arrays from the most frequent."""
-    context = F.substring("gram", F.lit(1), F.length("gram") - _BYTES_PER_CHAR)
-    seen = counts.where("n > 0").withColumn("context", context)
-    totals = seen.groupBy("lang", "context").agg(F.sum("n").alias("total"))
-    stored = heaviest_rows(seen, F.col("n"), max_grams, ["lang", "gram"])
-    share = ((F.col("n") - discount) / F.col("total")).alias("share")
-    table = stored.join(totals, ["lang", "context"]).select("lang", "gram", share).toArrow().sort_by("gram")
 
-    languages = []
-    for name in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], name))
-        language = _Language(name, [], [])
-        for size in range(1, order + 1):
-            rows = own.filter(pc.equal(pc.binary_length(own["gram"]), _BYTES_PER_CHAR * size))
-            grams = concatenated(rows["gram"].combine_chunks())[0].view("<u4").reshape(-1, size)
-            language.discounted.append(_summed(_row_hashes(grams), rows["share"].to_numpy()))
-            language.spent.append(_summed(_row_hashes(grams[:, :-1]), rows["share"].to_numpy()))
-        languages.append(language)
-    return languages
+def _terms(counts: DataFrame, discount: float) -> DataFrame:
+    """The ``key`` of every term, its ``uses``, and its ``costs`` in each language that has it.
 
+    An n-gram's probability is its discounted ``share`` plus its context's ``backoff`` times the probability of the
+    next shorter n-gram. Its logarithm is that of the shorter one, plus that of the backoff, plus a gain that is zero
+    for an n-gram that was never seen.
+    """
+    length = F.length("gram")
+    seen = counts.where("n > 0").withColumn("context", F.substring("gram", F.lit(1), length - _BYTES_PER_CHAR))
+    summed = seen.groupBy("lang", "context").agg(
+        F.sum("n").alias("total"),
+        (discount * F.count("*") / F.sum("n")).alias("backoff"),
+        F.sum("uses").alias("context_uses"),
+        F.min("gram").alias("example"),
+    )
+    contexts = LookupTable(summed, ["lang", "context"])
+    step = F.struct(length, ((F.col("n") - discount) / F.col("total")).alias("share"), "backoff")
+    steps = LookupTable(contexts.attach(seen, "inner").select("lang", "gram", step.alias("step")), ["lang", "gram"])
+
+    starts = F.sequence(F.lit(1), length, F.lit(_BYTES_PER_CHAR))
+    ending = F.explode(F.transform(starts, lambda start: F.substring("gram", start, length)))
+    endings = steps.attach(seen.select("lang", "uses", F.col("gram").alias("whole"), ending.alias("gram")), "inner")
+    ladders = endings.groupBy("lang", "whole", "uses").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    own, lower = F.element_at("steps", -1), F.slice("steps", 1, F.size("steps") - 1)
+    shorter = F.aggregate(lower, F.lit(1 / _START), lambda below, step: step["share"] + step["backoff"] * below)
+    gain = 1 + own["share"] / (own["backoff"] * shorter)
+    factors = ladders.select("lang", "whole", "uses", F.lit(False).alias("is_context"), gain.alias("factor")).union(
+        contexts.rows.select("lang", "example", "context_uses", F.lit(True), "backoff")
+    )
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> _HashArray:
-    distinct, key_of = np.unique(keys, return_inverse=True)
-    return _HashArray(distinct, np.bincount(key_of, values))
+    keyed = factors.withColumn("key", F.arrow_udf(_spelled_term_keys, "long")("whole", "is_context"))
+    cost = F.rint(-F.log2("factor") * _UNITS_PER_BIT).cast("long").alias("cost")
+    return keyed.groupBy("key").agg(F.sum("uses").alias("uses"), F.collect_list(F.struct("lang", cost)).alias("costs"))
+
+
+def _assemble(terms: DataFrame, order: int, broadcast_terms: int) -> LanguageModels:
+    """Models that reject nothing yet. A term is common in all languages or in none."""
+    terms = materialize(terms)
+    names = sorted(lang for (lang,) in terms.select(F.explode("costs.lang")).distinct().collect())
+    common, rare = split_heaviest(terms, F.col("uses"), F.size("costs"), broadcast_terms)
+    table = common.select("key", F.inline("costs")).toArrow().sort_by("key")
+    by_language = (table.filter(pc.equal(table["lang"], name)) for name in names)
+    costs = [_HashArray(own["key"].to_numpy(), own["cost"].to_numpy()) for own in by_language]
+    keys = table["key"].unique().to_numpy()
+    return LanguageModels(
+        dict.fromkeys(names, _Habit()),
+        _CommonTerms(order, _HashArray(keys, np.ones(len(keys), bool)), costs),
+        None if rare is None else LookupTable(rare.drop("uses"), ["key"]),
+    )
 
 
-def _calibrate(own_texts: DataFrame, false_rejections: float) -> tuple[dict[str, dict[str, float]], float]:
+def _calibrate(own_texts: DataFrame, false_rejections: float) -> tuple[dict[str, _Habit], float]:
     """How each language scores its own texts, and the deviations within which all but ``false_rejections`` stay.
 
     The variance is regressed on one over the length. The tolerance is the observed quantile, but no less than that of
@@ -263,4 +375,4 @@ def _calibrate(own_texts: DataFrame, false_rejections: float) -> tuple[dict[str,
     excess = F.round(F.try_divide(entropy - F.col("habit.usual_entropy"), deviation), 2)
     observed = habits.attach(own_texts, "inner").agg(F.percentile(excess, 1 - false_rejections)).first()[0]
     tolerance = max(observed or 0.0, NormalDist().inv_cdf(1 - false_rejections))
-    return {row["lang"]: row["habit"].asDict() for row in habits.rows.collect()}, tolerance
+    return {row["lang"]: _Habit(*row["habit"]) for row in habits.rows.collect()}, tolerance

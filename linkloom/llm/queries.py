@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.binding import with_column_once
 from linkloom.llm.corpus import is_held_out, read_corpus_table
 from linkloom.llm.decontamination import mark_contamination
 from linkloom.llm.exact_dedup import find_exact_copies
@@ -108,6 +107,5 @@ def language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from the documents that are not held out, and whether it fits."""
     docs = read_corpus_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", "lang", "text", is_held_out(F.col("doc_id")).alias("held_out"))
-    guess = fit_language_models(docs.where("NOT held_out")).guess(spark, F.col("text"))
-    guessed = with_column_once(docs, "guess", guess).select("doc_id", "held_out", "guess.*")
+    guessed = fit_language_models(docs.where("NOT held_out")).identify(docs).select("doc_id", "held_out", "guess.*")
     return guessed.select("doc_id", "held_out", F.col("lang").alias("lang_pred"), "score", "cross_entropy", "rejected")

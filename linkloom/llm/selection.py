@@ -19,7 +19,7 @@ _BANDS_PER_DOUBLING = 8
 def heaviest_rows(rows: DataFrame, weight: Column, limit: int, tie_break: Sequence[str]) -> DataFrame:
     """The ``limit`` rows with the greatest positive ``weight``, and in a tie the first by ``tie_break``."""
     rows = materialize_if_costly(rows)
-    band = F.floor(F.log2(weight) * _BANDS_PER_DOUBLING)
+    band = _band(weight)
     n_heavier = 0
     for lightest, size in sorted(rows.groupBy(band).count().collect(), reverse=True):
         n_heavier += size
@@ -29,7 +29,22 @@ def heaviest_rows(rows: DataFrame, weight: Column, limit: int, tie_break: Sequen
     return rows.orderBy(weight.desc(), *tie_break).limit(limit)
 
 
+def split_heaviest(rows: DataFrame, weight: Column, size: Column, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of the greatest positive ``weight`` whose ``size`` adds up to at most ``limit``, and the others if any."""
+    band = _band(weight)
+    taken = 0
+    for lightest, band_size in sorted(rows.groupBy(band).agg(F.sum(size)).collect(), reverse=True):
+        taken += band_size
+        if taken > limit:
+            return rows.where(band > lightest), rows.where(band <= lightest)
+    return rows, None
+
+
 def hash_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     """At most ``limit`` of the distinct ``rows``, chosen evenly and by their content alone."""
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns, F.lit(seed)), 11) + 1
     return heaviest_rows(rows.distinct(), 1 / draw, limit, rows.columns)
+
+
+def _band(weight: Column) -> Column:
+    return F.floor(F.log2(weight) * _BANDS_PER_DOUBLING)

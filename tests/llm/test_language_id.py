@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import queries
 from linkloom.llm.language_id import fit_language_models
-from tests.llm.corpora import by_id, corpus, odd_corpus, prose, sample_rows, table
+from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, by_id, corpus, odd_corpus, prose, sample_rows, table
 
 N_CODE_POINTS = 0x110000
 
 
 def guesses(spark, models, texts) -> list:
-    guessed = by_id(corpus(spark, texts).select("doc_id", models.guess(spark, F.col("text")).alias("guess")))
+    guessed = by_id(models.identify(corpus(spark, texts)).select("doc_id", "guess"))
     return [guessed[doc_id].guess for doc_id in range(len(texts))]
 
 
@@ -51,11 +51,27 @@ def test_cross_entropies_are_those_of_interpolated_kneser_ney(spark, order):
     assert [guess.cross_entropy for guess in found] == pytest.approx(expected)
 
 
-def test_a_pruned_model_still_sums_to_one(spark):
-    models = fit_language_models(corpus(spark, [prose(n, 30, "abc") for n in range(9)]), order=3, max_grams=25)
-    assert sum(len(level.keys) for level in models.languages[0].discounted) == 25
-    (found,) = models.probabilities(np.array([[ord(char) for char in f"ab{last}"] for last in "abc z"]))
-    assert found[:4].sum() + found[4] * (N_CODE_POINTS - 4) == pytest.approx(1)
+@pytest.mark.parametrize("broadcast_terms", [0, 60])
+def test_terms_that_are_not_broadcast_count_all_the_same(spark, cramped_spark, broadcast_terms):
+    alphabets = {"aa": "abcé", "bb": "cdé"}
+    rows = [(0, prose((lang, n), 12, letters), lang, None) for lang, letters in alphabets.items() for n in range(70)]
+    texts = [prose("unseen", 15, "abcéz"), None, "", "12", *[rows[-1][1]] * 30, *(row[1] for row in rows[::4])]
+    split = fit_language_models(table(cramped_spark, rows), broadcast_terms=broadcast_terms)
+    assert broadcast_terms / 2 <= sum(len(language.keys) for language in split.common.costs) <= broadcast_terms
+    found = guesses(cramped_spark, split, texts)
+    assert found == guesses(spark, fit_language_models(table(spark, rows)), texts)
+    assert found[0].cross_entropy == pytest.approx(textbook_entropy([row[1] for row in rows[:70]], texts[0], 4))
+
+
+@pytest.mark.parametrize("broadcast_terms", [50, 1_000_000])
+def test_every_row_keeps_its_columns(spark, broadcast_terms):
+    docs = odd_corpus(spark).withColumns({name: F.lit("mine") for name in ("digest", "measured", "guess")})
+    models = fit_language_models(docs, order=2, broadcast_terms=broadcast_terms)
+    guessed = models.identify(docs).checkpoint()
+    assert guessed.columns == docs.columns
+    assert_columns_untouched(guessed)
+    assert Counter(row.guess.lang for row in guessed.collect()) == {"und": 3, "yy": 1, "xx": len(ODD_ROWS) - 4}
+    assert models.identify(corpus(spark, [])).collect() == []
 
 
 def test_known_languages_are_told_apart_and_an_unknown_one_is_rejected(spark):
