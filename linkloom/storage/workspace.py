@@ -6,7 +6,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _CHOOSING_FOLDER = threading.Lock()
 _ITERATIONS_PER_TABLE = 6
@@ -87,6 +89,21 @@ def store_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[
     return _measure(rows, store, metrics)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark frees the shuffle output of each query of the session as soon as that query ends.
+
+    Otherwise it lies on the executors' disks until a garbage collection happens to find it. Use this around a ``store``
+    whose large shuffle should be gone before the next one is written.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _measure(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
