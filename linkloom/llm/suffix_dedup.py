@@ -26,7 +26,7 @@ from linkloom.llm.corpus import identified
 from linkloom.llm.spans import SPANS, merge_spans
 from linkloom.llm.suffixes import common_prefixes, suffix_array
 from linkloom.operators.joins import LookupTable
-from linkloom.storage.workspace import store_measured
+from linkloom.storage.workspace import releasing_shuffles, store_measured
 
 # The length of an anchor's substring as a share of the window. Shorter ones make longer runs but recur more by chance.
 _ANCHOR_SHARE = 0.25
@@ -64,10 +64,11 @@ def remove_repeated_bytes(
 
     # Runs of ``n`` windows from ``start`` on: repeats within a shard if the anchor is null, else in doubt.
     run_columns = "doc_id long, start int, n int"
-    runs, totals = store_measured(
-        recurring_anchors(_segments(texts, length, shard_bytes), shard_runs, run_columns),
-        in_doubt=F.sum(F.when(F.col("anchor").isNotNull(), F.col("n"))),
-    )
+    with releasing_shuffles(docs.sparkSession):
+        runs, totals = store_measured(
+            recurring_anchors(_segments(texts, length, shard_bytes), shard_runs, run_columns),
+            in_doubt=F.sum(F.when(F.col("anchor").isNotNull(), F.col("n"))),
+        )
     sizes = runs.where("anchor IS NOT NULL").groupBy("anchor").agg(F.ceil(F.sum("n") / bucket_windows).alias("n_parts"))
     hot = LookupTable(sizes.where("n_parts > 1"), ["anchor"])
     listed = F.collect_list(F.struct("start", "n", "anchor", "n_parts")).alias("runs")
