@@ -26,7 +26,9 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
         mixed += right
         return mixed
 
-    return (_fold_windows(symbols.astype(np.uint64), width, combine) * np.uint64(_MIXER)).view(np.int64)
+    # A zero would pass through the mixing unchanged and let the symbols after it swap places unnoticed.
+    nonzero = np.add(symbols, np.uint64(_MIXER), dtype=np.uint64)
+    return (_fold_windows(nonzero, width, combine) * np.uint64(_MIXER)).view(np.int64)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

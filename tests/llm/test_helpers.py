@@ -6,12 +6,12 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkloom.llm.anchors import window_hashes, window_minima
-from linkloom.llm.selection import hash_sample, heaviest_rows
+from linkloom.llm.selection import hash_sample, heaviest_rows, split_heaviest
 from linkloom.llm.spans import SPANS, merge_spans, merged_spans
 from tests.support.compare import tuples
 
@@ -23,6 +23,13 @@ def test_the_heaviest_rows_are_those_of_a_full_sort(spark, limit):
     assert heaviest_rows(rows, F.col("n"), limit, ["id"]).collect() == expected.collect()
 
 
+@pytest.mark.parametrize(("limit", "n_heavy"), [(0, 0), (7, 3), (20, 10)])
+def test_a_split_keeps_to_its_limit_and_loses_no_row(spark, limit, n_heavy):
+    heavy, others = split_heaviest(spark.range(10), F.pow(2.0, -F.col("id")), F.lit(2), limit)
+    assert tuples(heavy) == [(n,) for n in range(n_heavy)]
+    assert ([] if others is None else tuples(others)) == [(n,) for n in range(n_heavy, 10)]
+
+
 def test_a_sample_is_even_and_ignores_repeats_and_partitions(spark):
     rows = spark.range(10_000)
     sample = tuples(hash_sample(rows, 500))
@@ -31,6 +38,8 @@ def test_a_sample_is_even_and_ignores_repeats_and_partitions(spark):
 
 
 @given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 11))
+@example([0, 0, 1, 0, 0], 4)
+@example([0] * 30 + [1] + [0] * 30, 25)
 def test_windows_have_their_minimum_and_equal_hashes_only_if_they_are_equal(values, width):
     windows = [tuple(values[start : start + width]) for start in range(len(values) - width + 1)]
     symbols = np.array(values, np.uint8)
