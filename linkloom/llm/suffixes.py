@@ -13,19 +13,20 @@ _WORDS_PER_STEP = 1 << 14
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The start positions of all suffixes of the non-negative ``symbols``, in lexicographic order.
+    """The start positions of all suffixes of the small non-negative ``symbols``, in lexicographic order.
 
     Larsson and Sadakane's refinement: suffixes that agree on their first ``depth`` symbols form a group, and each pass
     sorts only the groups of more than one, by the group of the suffix ``depth`` further on. That doubles the depth.
     """
     size = len(symbols)
-    order = np.arange(size)
     if size < 2:
-        return order
-    position_bits, symbol_bits = size.bit_length(), (int(symbols.max()) + 1).bit_length()
+        return np.arange(size)
+    # Numbering only the symbols that occur lets more of them fit into the first key.
+    numbers = np.cumsum(np.bincount(symbols) > 0)
+    position_bits, symbol_bits = size.bit_length(), int(numbers[-1]).bit_length()
     depth = max(1, (_KEY_BITS - position_bits) // symbol_bits)
     padded = np.zeros(size + depth, np.int64)
-    np.add(symbols, 1, out=padded[:size], dtype=np.int64)
+    numbers.take(symbols, out=padded[:size], mode="clip")
     keys = padded[:size].copy()
     for step in range(1, depth):
         keys <<= symbol_bits
@@ -36,7 +37,6 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     slots = suffixes = np.arange(size)
     while len(slots):
         keys, suffixes = _sort_together(keys, suffixes, position_bits)
-        order[slots] = suffixes
         opens = run_starts(keys)
         groups = np.maximum.accumulate(slots * opens)
         groups += 1
@@ -47,7 +47,9 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         keys <<= position_bits
         keys |= group_of.take(suffixes + depth, mode="clip")
         depth *= 2
-    return order
+    order = np.empty(size + 1, np.int64)
+    order[group_of] = np.arange(size + 1)
+    return order[1:]
 
 
 def _sort_together(keys: np.ndarray, positions: np.ndarray, position_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +88,13 @@ def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     size = len(data)
     words = np.ndarray(size + 1, "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,)).copy()
     room = size - np.maximum(left, right)
-    lengths, pairs, reached = np.zeros(len(left), np.int64), np.arange(len(left)), 0
+    lengths = _agreeing_bytes(words.take(left), words.take(right)).astype(np.int64)
+    pairs, reached = np.flatnonzero(lengths == 8), 8
+    left, right = left.take(pairs) + reached, right.take(pairs) + reached
     while len(pairs):
         stride = 8 * max(1, min(_WORDS_PER_STEP // len(pairs), size // 8))
         steps = np.arange(0, stride, 8, dtype=np.int32)[:, None]
-        differing = words.take(left + steps, mode="clip") ^ words.take(right + steps, mode="clip")
-        agreeing = np.bitwise_count((differing - 1) & ~differing) >> 3
+        agreeing = _agreeing_bytes(words.take(left + steps, mode="clip"), words.take(right + steps, mode="clip"))
         advance = np.where(agreeing < 8, steps + agreeing, stride).min(axis=0)
         lengths[pairs] = reached + advance
         reached += stride
@@ -99,3 +102,9 @@ def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
         going_on = going_on[room.take(pairs.take(going_on)) > reached]
         pairs, left, right = pairs.take(going_on), left.take(going_on) + stride, right.take(going_on) + stride
     return np.minimum(lengths, room)
+
+
+def _agreeing_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many bytes of two machine words agree, from the lowest on."""
+    differing = left ^ right
+    return np.bitwise_count((differing - 1) & ~differing) >> 3
