@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from linkloom.operators.joins import lookup
 from linkloom.sources.documents import is_deleted, is_ok, with_documents
 from linkloom.sources.links import attach_responses
 from linkloom.sources.responses import ResponseSource
-from linkloom.storage.workspace import materialize, materialize_iteration
+from linkloom.storage.workspace import materialize, materialize_counted, materialize_iteration
 
 _FIRST_WAVE, _LARGEST_WAVE = 8, 1 << 20
+_STEPS_PER_UNION = 64
 _NEXT_LINK = schemas.record(next=schemas.STRING)
 
 
@@ -54,30 +56,66 @@ def discover_pages(
     """Fetch all pages of each distinct ``collection_url``, adding ``page_url``, ``first_ordinal`` and ``body``.
 
     Following ``next`` links would fetch one page at a time. Pages are addressed by offset instead, in waves of doubling
-    size that step by the number of records the service really grants. Without a ``page_size``, each list is requested
-    once, at its url as given.
+    size that step by the number of records the service really grants. Only a list that gives the same records at every
+    offset, as one paged by cursor does, is followed link by link. Without a ``page_size``, each list is requested once,
+    at its url as given.
 
-    No records are lost in silence. Wherever some may be missing, because a page failed, a whole wave did, or the
-    service ignores offsets yet holds more, the result has a page without a readable body.
+    No records are lost in silence. Wherever some may be missing, because a page failed, a whole wave did, or neither
+    offsets nor links lead to new records, the result has a page without a readable body.
     """
     if page_size is None:
         return _single_pages(collections, source)
     start = {"start": F.lit(0).cast("long"), "step": F.lit(page_size), "n_asked": F.lit(1), "has_links": F.lit(False)}
-    unfinished, waves = materialize(collections.withColumns(start)), []
+    columns = [*collections.columns, "page_url", "first_ordinal", "body"]
+    unfinished, waves, n_stuck = materialize(collections.withColumns(start)), [], 0
     while True:
         wave = _fetch_wave(unfinished, source, records_path, page_size)
         judged, totals = materialize_iteration(
-            _judge_wave(wave, unfinished.columns, page_size), len(waves) + 1, n_unfinished=F.count("onward")
+            _judge_wave(wave, unfinished.columns, page_size),
+            len(waves) + 1,
+            n_unfinished=F.count("onward"),
+            n_stuck=F.count_if(F.col("is_stuck") & F.col("last_kept").isNotNull()),
         )
         within = lookup(wave, judged.select("collection_url", "last_kept", "is_stuck"), ["collection_url"])
-        body = F.when(is_ok() & ~F.col("is_stuck"), F.col("body")).alias("body")
-        kept = within.where("first_ordinal <= last_kept")
-        waves.append(kept.select(*collections.columns, "page_url", "first_ordinal", body))
+        body = F.when(is_ok() & ~F.col("is_stuck"), F.col("body"))
+        kept = within.where("first_ordinal <= last_kept").withColumn("body", body)
+        waves.append(kept.select(*columns, "is_stuck", "n_records", "content", "next_url"))
+        n_stuck += totals["n_stuck"]
         if not totals["n_unfinished"]:
-            return reduce(DataFrame.unionByName, waves)
+            pages = reduce(DataFrame.unionByName, waves)
+            return _follow_links(pages, columns, source, records_path) if n_stuck else pages.select(*columns)
         unfinished = judged.where("onward IS NOT NULL").select(*collections.columns, "onward.*")
 
 
+def _follow_links(pages: DataFrame, columns: list[str], source: ResponseSource, records_path: str) -> DataFrame:
+    """The ``columns`` of ``pages``, with each stuck one replaced by those that the page before it links on to.
+
+    All lists advance side by side, one page a step. A page that repeats the records of an earlier one and still links
+    on may be part of a ring, so it counts as missing and ends its list.
+    """
+    place, request = ["collection_url", "first_ordinal"], [name for name in columns if name != "body"]
+
+    def linked_from(read: DataFrame, seen: Column) -> DataFrame:
+        onward = {"page_url": F.col("next_url"), "first_ordinal": F.col("first_ordinal") + F.col("n_records")}
+        linking = read.where("NOT is_stuck AND next_url IS NOT NULL")
+        return linking.withColumns(onward).select(*request, seen.alias("seen"))
+
+    leads = linked_from(pages, F.array("content")).join(pages.where("is_stuck").select(*place), place, "left_semi")
+    wanted, n_wanted = materialize_counted(leads)
+    found = [pages.join(wanted.select(*place), place, "left_anti").select(*columns)]
+    is_ring = F.col("next_url").isNotNull() & F.array_contains("seen", F.col("content"))
+    for step in count(1):
+        if not n_wanted:
+            return reduce(DataFrame.union, found)
+        fetched = _fetch_pages(wanted, source, records_path).withColumn("is_stuck", is_ring)
+        found.append(fetched.select(*request, F.when(is_ok() & ~F.col("is_stuck"), F.col("body"))))
+        if step % _STEPS_PER_UNION == 0:
+            found = [materialize(reduce(DataFrame.union, found).repartition(*place))]
+        leads = linked_from(fetched, F.array_append("seen", F.col("content")))
+        wanted, totals = materialize_iteration(leads, step, n=F.count("*"))
+        n_wanted = totals["n"]
+
+
 def _single_pages(collections: DataFrame, source: ResponseSource) -> DataFrame:
     """Each list's one response and, if that points to a ``next`` page, this page as a missing one."""
     fetched = materialize(with_documents(attach_responses(collections, "collection_url", source), _NEXT_LINK))
@@ -91,16 +129,24 @@ def _single_pages(collections: DataFrame, source: ResponseSource) -> DataFrame:
 
 
 def _fetch_wave(unfinished: DataFrame, source: ResponseSource, records_path: str, page_size: int) -> DataFrame:
-    """``n_asked`` pages of each list, ``step`` apart from ``start`` on. Readable ones have ``n_records``."""
+    """``n_asked`` pages of each list, ``step`` apart from ``start`` on."""
     offsets = F.expr("sequence(start, start + (n_asked - 1) * bigint(step), bigint(step))")
     joiner = F.when(F.col("collection_url").contains("?"), "&").otherwise("?")
     page_url = F.format_string(f"%s%soffset=%d&limit={page_size}", "collection_url", joiner, "first_ordinal")
     wanted = unfinished.withColumn("first_ordinal", F.explode(offsets)).withColumn("page_url", page_url)
-    schema = StructType([*_page_schema(records_path, StructType()), *_NEXT_LINK])
+    return _fetch_pages(wanted, source, records_path).withColumn("has_next", F.col("next_url").isNotNull())
+
+
+def _fetch_pages(wanted: DataFrame, source: ResponseSource, records_path: str) -> DataFrame:
+    """The response to each ``page_url``. A readable one has ``n_records``, their hash ``content`` and its ``next_url``.
+
+    Only the records are hashed, since the rest of a body may differ with every request.
+    """
+    schema = StructType([*_page_schema(records_path, schemas.STRING), *_NEXT_LINK])
     decoded = with_documents(attach_responses(wanted, "page_url", source), schema)
-    n_records = F.when(F.col("problem").isNull(), array_length(F.col(f"document.{records_path}")))
-    described = decoded.withColumns({"n_records": n_records, "has_next": F.col("document.next").isNotNull()})
-    return materialize(described.drop("document"))
+    records, is_read = F.col(f"document.{records_path}"), F.col("problem").isNull()
+    facts = {"n_records": F.when(is_read, array_length(records)), "content": F.when(is_read, F.xxhash64(records))}
+    return materialize(decoded.withColumns({**facts, "next_url": F.col("document.next")}).drop("document"))
 
 
 def _judge_wave(wave: DataFrame, list_columns: list[str], page_size: int) -> DataFrame:
@@ -108,13 +154,13 @@ def _judge_wave(wave: DataFrame, list_columns: list[str], page_size: int) -> Dat
     offset, n_records, start, step = map(F.col, ("first_ordinal", "n_records", "start", "step"))
     # After a page of another length the offsets of the wave no longer fit, and after the last link nothing follows.
     is_turn = (n_records != step) | (n_records.isNotNull() & F.col("has_links") & ~F.col("has_next"))
-    content = F.when(n_records.isNotNull(), F.xxhash64("body"))
+    is_all_alike = F.min("content") == F.max("content")
     facts = wave.groupBy(*list_columns).agg(
         F.min(F.when(is_turn, F.struct(offset.alias("at"), n_records, "has_next"))).alias("turn"),
         F.max(F.when(F.col("answered") & ~is_deleted(), offset)).alias("last_found"),
         F.count(n_records).alias("n_readable"),
         F.bool_or(F.col("has_links") | F.col("has_next")).alias("is_linked"),
-        ((F.count_if(n_records > 0) > _FIRST_WAVE // 2) & (F.min(content) == F.max(content))).alias("is_stuck"),
+        ((F.count_if(n_records > 0) > _FIRST_WAVE // 2) & is_all_alike).alias("is_stuck"),
     )
     turn, last_found, is_linked = map(F.col, ("turn", "last_found", "is_linked"))
 

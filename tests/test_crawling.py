@@ -43,14 +43,19 @@ class PagedList:
     links: bool = False
     ignored: tuple[str, ...] = ()
     status_past_end: int = 200
+    paged_by: str = "offset"
+    echoes: bool = False
+    wraps_to: int | None = None
 
     def reply(self, collection: str, query: str) -> Reply:
         asked = {name: int(value) for name, (value,) in parse_qs(query).items() if name not in self.ignored}
-        offset = asked.get("offset", 0)
+        offset = asked.get(self.paged_by, 0)
         end = offset + min(asked.get("limit", 1000), 1 if offset in self.short_pages else self.largest_page)
-        link = {"next": f"{collection}?offset={end}" if end < len(self.records) else None} if self.links else {}
+        onward = end if end < len(self.records) else self.wraps_to
+        link = {"next": None if onward is None else f"{collection}?{self.paged_by}={onward}"} if self.links else {}
+        echo = {"query": query} if self.echoes else {}
         status = self.status_past_end if offset >= len(self.records) else 200
-        return Reply(status, json.dumps({self.key: self.records[offset:end], **link}))
+        return Reply(status, json.dumps({self.key: self.records[offset:end], **link, **echo}))
 
 
 @dataclass
@@ -236,6 +241,8 @@ def test_a_stopped_store_keeps_its_finished_instalments(spark, tmp_path):
     assert ResponseStore(spark, f"{tmp_path}/store", source).fetch(urls).count() == service.requests().total() == 200
 
 
+BY_CURSOR = {"paged_by": "cursor", "links": True, "largest_page": 4}
+
 # By name: a list's length, its quirks, the offsets that fail, and the records that are then missing. Pages hold four.
 QUIRKY_LISTS = {
     "long": (119, {}, (), ()),
@@ -248,6 +255,11 @@ QUIRKY_LISTS = {
     "unpaged": (9, {"ignored": ("offset", "limit")}, (), ()),
     "stuck-on-full-page": (9, {"ignored": ("offset",)}, (), range(4, 9)),
     "stuck-with-link": (9, {"ignored": ("offset",), "largest_page": 2, "links": True}, (), range(2, 9)),
+    "stuck-with-echo": (9, {"ignored": ("offset",), "echoes": True}, (), range(4, 9)),
+    "cursor": (14, BY_CURSOR, (), ()),
+    "cursor-with-echo": (9, BY_CURSOR | {"echoes": True, "largest_page": 3, "short_pages": (3,)}, (), ()),
+    "cursor-on-one-page": (3, BY_CURSOR, (), ()),
+    "cursor-to-failed-page": (14, BY_CURSOR, (8,), range(8, 14)),
     "failed-page": (59, {}, (16,), range(16, 20)),
     "failed-last-page": (10, {"links": True}, (8,), range(8, 10)),
     "failed-wave": (99, {}, range(4, 36), range(4, 99)),
@@ -261,7 +273,9 @@ def quirky_pages(spark, tmp_path_factory):
     for name, (length, quirks, failing, _) in QUIRKY_LISTS.items():
         service.lists[f"{BASE}/{name}/"] = PagedList("results", list(range(length)), **quirks)
         service.broken += tuple(f"{BASE}/{name}/?offset={offset}&limit=4" for offset in failing)
-    rows = [(name, f"{BASE}/{name}/") for name in (*QUIRKY_LISTS, "unknown")]
+        service.broken += tuple(f"{BASE}/{name}/?cursor={offset}" for offset in failing)
+    service.lists[f"{BASE}/ring/"] = PagedList("results", list(range(12)), **BY_CURSOR, wraps_to=4)
+    rows = [(name, f"{BASE}/{name}/") for name in (*QUIRKY_LISTS, "ring", "unknown")]
     collections = spark.createDataFrame(rows, "name string, collection_url string")
     return discover_pages(collections, source_of(service), "results", page_size=4).collect()
 
@@ -279,6 +293,11 @@ def test_a_list_that_is_not_found_is_not_taken_for_empty(quirky_pages):
     assert [page.body for page in quirky_pages if page.name == "unknown"] == [None]
 
 
+def test_links_that_run_in_a_ring_end_in_a_missing_page(quirky_pages):
+    pages = sorted((page.first_ordinal, page.body is None) for page in quirky_pages if page.name == "ring")
+    assert pages == [(0, False), (4, False), (8, False), (12, True)]
+
+
 def incomplete_listings(spark, snapshot: str) -> list:
     return tuples(VersionedTable(spark, f"{snapshot}/listings").read().where("NOT complete").select("listing"))
 
@@ -305,6 +324,22 @@ def test_a_crawl_heals_after_an_outage_and_then_answers_like_the_recorded_one(sp
     assert tuples(questions.tallest_entities(spark, snapshot)) == [("end2", 99), ("tip1", 99)]
 
 
+def test_a_cursor_list_goes_on_from_its_failed_page_without_asking_again(spark, tmp_path):
+    listing, failed = f"{BASE}/entity/", f"{BASE}/entity/?cursor=4"
+    lists = {listing: PagedList("results", list(range(10)), **BY_CURSOR)}
+    service = Service(tmp_path / "journal", lists=lists, broken=(failed,))
+    collections = spark.createDataFrame([(listing,)], "collection_url string")
+
+    def readable_pages() -> list:
+        store = ResponseStore(spark, f"{tmp_path}/store", source_of(service), retry_failures=True)
+        return tuples(discover_pages(collections, store, "results", 4).selectExpr("first_ordinal", "isnotnull(body)"))
+
+    assert readable_pages() == [(0, True), (4, False)]
+    service.broken = ()
+    assert readable_pages() == [(0, True), (4, True), (8, True)]
+    assert {address for address, n in service.requests().items() if n > 1} == {failed}
+
+
 EMBEDDED = MemberKeys("creatures", "creature")
 
 
