@@ -30,12 +30,21 @@ from linkloom.llm.selection import hash_sample, heaviest_rows
 from linkloom.llm.spans import merged_spans, replace_spans
 from linkloom.storage.workspace import materialize_measured, output_folder
 
-# A value of 8 or more characters after "=" or ":" that is no url, or any 16 or more characters of a key alphabet.
-_CANDIDATE = re.compile(
-    r"""[=:][ \t]{0,3}["']?(?!//)(?P<assigned>[!#-&*+\-./0-9?-Z^_a-z~]{7,}[!#-&*+\-/0-9?-Z^_a-z~]={0,2})"""
-    r"""|(?<![\w+/-])(?P<bare>[\w+/-]{16,}+(?:={1,2}(?![\w"']))?)""",
-    re.ASCII,
+# The shapes of candidates. Of two that start together the first counts, so that a secret in parts is taken whole.
+_SHAPES = (
+    # All lines of a private key.
+    r"PRIVATE KEY(?: BLOCK)?-----(?P<key_block>[A-Za-z0-9+/=\\\s]{16,}+)(?=-----END)",
+    # The name and password before the host of a url.
+    r"""://(?P<login>[^\s"'/?#:@]*+:[^\s"'/?#@]++)(?=@)""",
+    # The header, claims and signature of a JSON web token.
+    r"(?<![\w+/-])(?P<web_token>eyJ[\w-]{8,}+\.[\w-]++\.[\w-]++)",
+    # A value of 8 or more characters after "=" or ":": any between quotes, or else those that cannot end it. No urls.
+    r"""[=:][ \t]{0,3}(?P<quote>["'])(?![\w+]*+:?//)(?P<quoted>[^\s"']{8,}+)(?P=quote)""",
+    r"""[=:][ \t]{0,3}["']?(?!//)(?P<assigned>[!#-&*+\-./0-9?-Z^_a-z~]{7,}[!#-&*+\-/0-9?-Z^_a-z~]={0,2})""",
+    # Any 16 or more characters of a key alphabet.
+    r"""(?<![\w+/-])(?P<bare>[\w+/-]{16,}+(?:={1,2}(?![\w"']))?)""",
 )
+_CANDIDATE = re.compile("|".join(_SHAPES), re.ASCII)
 _WORD = re.compile(r"[a-z]+")
 _CONTEXT_CHARS = 48
 
