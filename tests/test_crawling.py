@@ -324,7 +324,8 @@ def test_a_crawl_heals_after_an_outage_and_then_answers_like_the_recorded_one(sp
     assert tuples(questions.tallest_entities(spark, snapshot)) == [("end2", 99), ("tip1", 99)]
 
 
-def test_a_cursor_list_goes_on_from_its_failed_page_without_asking_again(spark, tmp_path):
+def test_a_cursor_list_goes_on_from_its_failed_page_without_asking_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkloom.sources.pages._STEPS_PER_UNION", 2)
     listing, failed = f"{BASE}/entity/", f"{BASE}/entity/?cursor=4"
     lists = {listing: PagedList("results", list(range(10)), **BY_CURSOR)}
     service = Service(tmp_path / "journal", lists=lists, broken=(failed,))
