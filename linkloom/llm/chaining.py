@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 # A word position in the target text, and the position of the same words in the source text.
@@ -96,13 +97,13 @@ def align_chain(
     if sum(pair in source_pairs for pair in pairwise(target)) < int(min_words * (2 * min_identity - 1)) - 1:
         return []
     blocks = list(_equal_blocks(target, source, chain))
-    break_even = min_identity / (1 - min_identity) if min_identity < 1 else float(len(target))
     found = []
     for loose in _best_stretches(blocks, _FRINGE_EDIT_COST):
         if loose.identity >= min_identity:
             found.append(loose)
         else:
-            found += _best_stretches([block for block in blocks if loose.start <= block.start < loose.end], break_even)
+            inside = [block for block in blocks if loose.start <= block.start < loose.end]
+            found += _longest_stretches(inside, min_identity)
     return [alignment for alignment in found if alignment.end - alignment.start >= min_words]
 
 
@@ -135,6 +136,20 @@ def _equal_blocks(target: Sequence[bytes], source: Sequence[bytes], chain: Seque
     yield from gap_blocks(len(target), len(source))
 
 
+def _longest_stretches(blocks: Sequence[Alignment], min_identity: float) -> Iterator[Alignment]:
+    """The stretches of ``blocks`` that have ``min_identity`` and lie in no longer one that has."""
+    totals = list(accumulate(blocks, Alignment.extended_by))
+    surplus = [total.matches - min_identity * (total.matches + total.edits) for total in totals]
+    best_from_end, reached = list(accumulate(reversed(surplus), max)), -1
+    for first, block in enumerate(blocks):
+        before = surplus[first] - (1 - min_identity) * block.matches
+        last = len(blocks) - 1 - bisect_left(best_from_end, before - 1e-9)
+        if last > reached:
+            reached, whole = last, totals[last]
+            matches, edits = whole.matches - totals[first].matches + block.matches, whole.edits - totals[first].edits
+            yield Alignment(block.start, whole.end, block.source_start, whole.source_end, matches, edits)
+
+
 def _best_stretches(blocks: Sequence[Alignment], edit_cost: float) -> list[Alignment]:
     """All maximal scoring stretches of ``blocks``: joined wherever the whole scores more than any of its parts."""
 

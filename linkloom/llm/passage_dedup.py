@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +34,7 @@ _PASSAGE = "struct<start: int, end: int, source_id: long, source_start: int, sou
 _WINDOW = "struct<digest: binary, starts: array<int>>"
 _CHAIN = "doc_id long, positions array<int>, source_positions array<int>"
 _BYTES_PER_SLICE = 1 << 20
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -40,24 +42,29 @@ class PassageRule:
     """What counts as a repeated passage, and how densely it is looked for.
 
     A passage spans ``min_words`` or more, of which a share of ``min_identity`` equals the source. Seeds are shingles
-    of ``seed_words``, one out of every ``seed_window``, so an edited passage is sure to be seeded if it keeps
-    ``seed_words + seed_window - 1`` words in a row. Chains bridge up to ``max_gap`` words between two seeds.
+    of ``seed_words``, one out of every ``seed_window``, so ``seed_words + seed_window - 1`` equal words in a row hold
+    one. A rule is refused if edits could break all such runs of a passage. Chains bridge up to ``max_gap`` words
+    between two seeds.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    seed_window: int = 12
+    seed_words: int = 3
+    seed_window: int = 1
     max_gap: int = 150
 
     def __post_init__(self) -> None:
-        if not 0 < self.seed_words <= self.seeded_words <= self.min_words:
-            raise ValueError("a passage of min_words must be long enough to hold a seed window")
+        if not 0 < self.seed_words <= self.seeded_words or self.intact_runs(self.seeded_words) < 1:
+            raise ValueError("a passage of min_words at min_identity must be sure to keep a whole seed window")
 
     @property
     def seeded_words(self) -> int:
         return self.seed_words + self.seed_window - 1
 
+    def intact_runs(self, n_words: int) -> int:
+        """The fewest runs of ``n_words`` that a passage shares with its source, as an edit spoils that many."""
+        return math.ceil(self.min_words * (1 - n_words * (1 - self.min_identity)) - n_words + 1 - _ROUNDING)
+
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The passages that repeat words of a document with a smaller id.

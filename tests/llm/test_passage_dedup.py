@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -90,6 +91,25 @@ def test_copies_of_texts_that_loop_go_entirely(spark):
     assert spans_of(find_passages(joined(spark, loops * 2))) == {2: [(0, 300)], 3: [(0, 300)]}
 
 
+def test_passages_down_to_the_least_identity_are_found_as_by_a_scan_of_every_stretch(spark):
+    draw = random.Random(0)
+    edits = [range(3, 59, step) for step in (5, 6, 7, 10) for _ in range(5)]
+    edits += [draw.sample(range(3, 57), n_edits) for n_edits in (6, 9, 12, 13, 16) for _ in range(10)]
+    texts, expected = [], set()
+    for number, changed in enumerate(edits):
+        source = [f"{word}{at}" for at, word in enumerate(words(number, 60))]
+        texts += [source, ["edit" if at in changed else word for at, word in enumerate(source)]]
+        kept = [at for at in range(60) if at not in changed]
+        sizes = [(end - start + 1, n) for first, start in enumerate(kept) for n, end in enumerate(kept[first:], 1)]
+        if any(length >= 50 and 5 * n_equal >= 4 * length for length, n_equal in sizes):
+            expected.add(len(texts) - 1)
+    found = spans_of(find_passages(joined(spark, texts)))
+    assert set(found) == expected
+    assert all(found[doc_id] == [(0, 60)] for doc_id in range(1, 40, 2))
+    with pytest.raises(ValueError):
+        PassageRule(seed_words=5)
+
+
 def test_odd_rows_and_no_rows(spark):
     cut = remove_passages(odd_corpus(spark))
     assert {doc_id: row.text for doc_id, row in by_id(cut).items()} == ODD_TEXTS | {4: "", 2**62: ""}
