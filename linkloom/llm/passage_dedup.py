@@ -1,20 +1,21 @@
 """Finding passages that repeat across documents, word for word or lightly edited, by collinear chaining.
 
-1. Each document picks seeds: of every few consecutive shingles, the one with the least hash.
+1. Each document picks seeds, by default all its shingles, so densely that no passage is without one.
 2. Every occurrence of a seed is joined to the seed's earliest one, so a passage in a million documents makes a million
    matches and not their square.
 3. The matches between two documents are chained, and each chain is aligned with some margin on the real words.
-4. A seed with three or more occurrences leaves pairs of them untried. Wherever such seeds alone stand for words that
-   no passage covers, every window of the minimum length is compared by its digest, so none stays in two documents.
+4. Where seeds lie densely enough for a passage that is not covered yet, the rarest of them meet all their earlier
+   occurrences. Those that have enough word pairs around them in common are chained and aligned as well.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,15 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.anchors import recurring_anchors, window_hashes, window_maxima, window_minima
 from linkloom.llm.batches import bounded_slices, each_as_bytes, expand_ranges, map_records, run_starts
-from linkloom.llm.chaining import align_chain, chain_matches
+from linkloom.llm.chaining import Match, align_chain, chain_matches
 from linkloom.llm.corpus import WHITE_SPACE, identified, packed
 from linkloom.llm.spans import cut_words, merged_spans
 from linkloom.operators.joins import lookup, skew_safe_join
-from linkloom.storage.workspace import store
+from linkloom.storage.workspace import releasing_shuffles, store
 
-_PASSAGE = "struct<start: int, end: int, source_id: long, source_start: int, source_end: int, identity: double>"
-_WINDOW = "struct<digest: binary, starts: array<int>>"
-_CHAIN = "doc_id long, positions array<int>, source_positions array<int>"
+_PASSAGE = "doc_id long, start int, end int, source_id long, source_start int, source_end int, identity double"
+_MATCHES = "starts array<int>, source_starts array<int>"
+_OCCURRENCES_PER_BLOCK = 4096
 _BYTES_PER_SLICE = 1 << 20
 _ROUNDING = 1e-6
 
@@ -71,37 +72,25 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     Words lie between white space and are compared with A-Z lower-cased. Returns one row per passage: ``doc_id``, the
     word positions ``start`` and ``end``, ``source_id``, ``source_start``, ``source_end`` and the ``identity`` of the
-    alignment. Passages may overlap. Repeats within one document do not count.
+    alignment. Passages may overlap. Repeats within one document do not count. Once words are covered, their other
+    sources are looked for only if these could also cover a further seed.
 
     Null, empty and short texts have no passages. Ids follow ``corpus.identified``, other columns are ignored, and no
     documents give no rows. The result does not depend on the partitioning.
     """
     texts = identified(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    seeds = store(recurring_anchors(texts, partial(_pick_seeds, rule=rule), "doc_id long, start int"))
-    led = _with_earliest(seeds, "anchor")
-    match = F.when(F.col("source_id") < F.col("doc_id"), F.struct("start", "source_id", "source_start"))
-    leads = store(
-        led.groupBy("doc_id").agg(
-            F.sort_array(F.collect_list(match)).alias("matches"),
-            F.collect_list(F.when(F.col("is_crowded"), F.col("start"))).alias("crowded"),
-        )
-    )
+    with releasing_shuffles(docs.sparkSession):
+        seeds = store(recurring_anchors(texts, partial(_pick_seeds, rule=rule), "doc_id long, start int"))
+        leads = store(_earliest_matches(seeds))
+    pairs = map_records(leads, partial(_likely_sources, rule=rule), f"doc_id long, source_id long, {_MATCHES}")
+    first = store(_aligned(pairs, texts, rule))
+    covered = passage_spans(first).select("doc_id", "spans")
 
-    match_lists = (F.col("matches")[name].alias(f"{name}s") for name in ("start", "source_id", "source_start"))
-    matched = leads.where(F.size("matches") > 0).select("doc_id", *match_lists)
-    requests = map_records(matched, partial(_chain, rule=rule), f"doc_id long, chains array<struct<{_CHAIN}>>")
-    excerpt_columns = f"{_CHAIN}, source_id long, source_start int, words binary"
-    sources = skew_safe_join(requests, texts, ["doc_id"], right_unique=True)
-    excerpts = map_records(sources, partial(_excerpt, rule=rule), excerpt_columns)
-    evidence = excerpts.select("doc_id", F.struct(*excerpts.columns[1:]).alias("chain")).unionByName(
-        leads.where(F.size("crowded") > 0).select("doc_id", "crowded"), allowMissingColumns=True
-    )
-    by_target = evidence.groupBy("doc_id").agg(
-        F.collect_list("chain").alias("chains"), F.flatten(F.collect_list("crowded")).alias("crowded")
-    )
-    aligned_columns = f"doc_id long, passages array<{_PASSAGE}>, windows array<{_WINDOW}>"
-    aligned = store(map_records(by_target.join(texts, "doc_id"), partial(_align, rule=rule), aligned_columns))
-    return aligned.select("doc_id", F.inline("passages")).union(_verbatim_passages(aligned, rule))
+    seeded = leads.select("doc_id", "starts", "counts").join(texts, "doc_id").join(covered, "doc_id", "left")
+    probes = store(map_records(seeded, partial(_pick_probes, rule=rule), "anchor long, doc_id long, start int, n long"))
+    further = _aligned(_all_matches(probes, seeds, texts, rule), texts, rule).join(covered, "doc_id", "left")
+    is_known = F.exists("spans", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
+    return first.union(store(further.where(~F.coalesce(is_known, F.lit(False))).drop("spans")))
 
 
 def passage_spans(passages: DataFrame) -> DataFrame:
@@ -119,38 +108,64 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _with_earliest(occurrences: DataFrame, key: str) -> DataFrame:
-    """The ``occurrences`` of keys that several documents hold, with the place of each key's first one."""
-    summary = occurrences.groupBy(key).agg(
+def _earliest_matches(seeds: DataFrame) -> DataFrame:
+    """Per document, the ``starts`` of the seeds that earlier ones hold, with their ``counts`` and first places."""
+    summary = seeds.groupBy("anchor").agg(
         F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))).alias("earliest"),
         F.max("doc_id").alias("last_id"),
-        (F.count("*") > 2).alias("is_crowded"),
-    )
-    shared = summary.where("earliest.source_id < last_id").select(key, "earliest.*", "is_crowded")
-    return lookup(occurrences, shared, [key], "inner")
-
-
-def _verbatim_passages(aligned: DataFrame, rule: PassageRule) -> DataFrame:
-    """Passages from the leftover windows that equal one of an earlier document, consecutive ones joined."""
-    windows = aligned.select("doc_id", F.inline("windows")).withColumn("start", F.get("starts", 0))
-    repeats = _with_earliest(windows, "digest").where("source_id < doc_id").withColumn("start", F.explode("starts"))
-    window = F.struct("start", (F.col("start") + rule.min_words).alias("end"))
-    diagonals = repeats.groupBy("doc_id", "source_id", (F.col("source_start") - F.col("start")).alias("shift"))
-    joined = diagonals.agg(merged_spans(F.collect_list(window)).alias("spans")).select("*", F.inline("spans"))
-    return joined.selectExpr(
-        "doc_id", "int(start)", "int(end)", "source_id", "int(start + shift)", "int(end + shift)", "double(1)"
+        F.count("*").alias("count"),
     )
+    shared = summary.where("earliest.source_id < last_id").select("anchor", "earliest.*", "count")
+    led = lookup(seeds, store(shared), ["anchor"], "inner").where("source_id < doc_id")
+    names = ("start", "count", "source_id", "source_start")
+    leads = led.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("matches"))
+    return leads.select("doc_id", *(F.col("matches")[name].alias(f"{name}s") for name in names))
+
+
+def _all_matches(probes: DataFrame, seeds: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per pair of documents, the matches of ``probes`` with all earlier occurrences that could lie in a passage.
+
+    The occurrences of a common seed are split into blocks, and each of its probes visits every block.
+    """
+    probed = probes.groupBy("anchor").agg(F.max("n").alias("n"), F.max("doc_id").alias("last_id"))
+    held = lookup(seeds, probed, ["anchor"], "inner").where("doc_id < last_id").drop("last_id")
+    places = probes.withColumn("is_probe", F.lit(True)).unionByName(held.withColumn("is_probe", F.lit(False)))
+    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "is_probe")).alias("places"))
+    columns = "anchor long, n long, is_probe boolean, doc_id long, start int, pairs binary"
+    surrounded = map_records(by_doc.join(texts, "doc_id"), partial(_surround, rule=rule), columns)
+
+    n_blocks, is_probe = F.ceil(F.col("n") / _OCCURRENCES_PER_BLOCK), F.col("is_probe")
+    own, every = F.pmod(F.xxhash64("doc_id", "start"), n_blocks), F.sequence(F.lit(0).cast("long"), n_blocks - 1)
+    cell = F.when(is_probe, own * n_blocks + F.col("other")).otherwise(F.col("other") * n_blocks + own)
+    place = F.struct("doc_id", "start", "pairs")
+    cells = surrounded.withColumn("other", F.explode(every)).groupBy("anchor", cell.alias("cell"))
+    met = cells.agg(
+        F.collect_list(F.when(is_probe, place)).alias("probes"), F.collect_list(F.when(~is_probe, place)).alias("held")
+    ).where("size(probes) > 0 AND size(held) > 0")
+    matches = map_records(met, partial(_compare, rule=rule), "doc_id long, source_id long, start int, source_start int")
+    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("start", "source_start")).alias("found"))
+    return pairs.selectExpr("doc_id", "source_id", "found.start AS starts", "found.source_start AS source_starts")
+
+
+def _aligned(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages along the matches of these ``pairs`` of documents."""
+    sourced = skew_safe_join(pairs, texts.toDF("source_id", "source_text"), ["source_id"], right_unique=True)
+    return map_records(sourced.join(texts, "doc_id"), partial(_align, rule=rule), _PASSAGE)
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def _word_hashes(text: bytes) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), np.uint64)
+
+
 def _pick_seeds(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """The shingles that have the least hash in some window of their document."""
     for rows in bounded_slices(docs["text"], _BYTES_PER_SLICE):
         texts = each_as_bytes(docs["text"][rows])
-        words = [np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), np.uint64) for text in texts]
+        words = [_word_hashes(text) for text in texts]
         offsets = np.cumsum([0, *map(len, words)])
         windows = expand_ranges(offsets[:-1], np.maximum(np.diff(offsets) - rule.seeded_words + 1, 0))
         shingles = window_hashes(np.concatenate(words), rule.seed_words)
@@ -165,66 +180,127 @@ def _pick_seeds(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBa
         yield pa.record_batch(seeds).filter(opens | np.roll(opens, -1))
 
 
-def _chain(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """Chain each target's matches, and bundle the chains by source so that a much-copied one gets few requests.
-
-    A seed that comes again within a passage's length is an echo, as in a text that loops. Each echo would make a chain
-    of its own to the same source words, and its seed is crowded anyway, so the comparison of windows takes it over.
-    """
-    requests = defaultdict(list)
+def _likely_sources(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
+    """The sources that are the first to hold a passage's worth of a target's seeds. Probes reach all others."""
+    least = math.ceil(rule.intact_runs(rule.seeded_words) / rule.seed_window)
     for target in targets:
-        by_source, last_seen = defaultdict(list), {}
+        by_source = defaultdict(list)
         for start, source_id, source_start in zip(target["starts"], target["source_ids"], target["source_starts"]):
-            if start - last_seen.get((source_id, source_start), -rule.min_words) >= rule.min_words:
-                by_source[source_id].append((start, source_start))
-            last_seen[source_id, source_start] = start
+            by_source[source_id].append((start, source_start))
         for source_id, matches in by_source.items():
-            requests[source_id] += [(target["doc_id"], *zip(*chain)) for chain in chain_matches(matches, rule.max_gap)]
-    return ({"doc_id": source_id, "chains": chains} for source_id, chains in requests.items())
+            # One word that is said over and over has a seed only at either end.
+            if len(matches) >= least or any(b[1] == a[1] and b[0] - a[0] >= least for a, b in pairwise(matches)):
+                places = dict(zip(("starts", "source_starts"), zip(*matches)))
+                yield {"doc_id": target["doc_id"], "source_id": source_id, **places}
 
 
-def _reach(positions: list[int], rule: PassageRule) -> slice:
+def _pick_probes(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
+    """Seeds so chosen that every passage which could cover a further seed shares one of them with its source.
+
+    Seeds are set aside from the rarest on. One is needed only if it and those that are left could make up a passage,
+    so a stock phrase among new words is never a probe.
+    """
+    for target in targets:
+        shingles = window_hashes(_word_hashes(target["text"]), rule.seed_words)
+        starts, (_, kinds) = np.array(target["starts"]), np.unique(shingles, return_inverse=True)
+        counts, is_covered = np.zeros(len(shingles)), np.zeros(len(shingles) + rule.seed_words - 1, bool)
+        counts[kinds[starts]] = target["counts"]
+        for span in target["spans"] or ():
+            is_covered[span["start"] : span["end"]] = True
+        is_open = ~window_maxima(is_covered, rule.seeded_words)
+        _, ranks = np.frexp(window_maxima(counts[kinds], rule.seed_window))
+        is_needed = np.zeros(len(ranks), bool)
+        for rank in np.unique(ranks[ranks > 0]):
+            in_doubt = _in_doubt(ranks >= rank, is_open, rule)
+            if not in_doubt.any():
+                break
+            is_needed |= in_doubt & (ranks == rank)
+        needed = kinds[window_maxima(np.pad(is_needed, rule.seed_window - 1), rule.seed_window)]
+        for number in np.flatnonzero(np.isin(kinds[starts], needed)):
+            start, n = target["starts"][number], target["counts"][number]
+            yield {"anchor": int(shingles[start]), "doc_id": target["doc_id"], "start": start, "n": n}
+
+
+def _in_doubt(is_shared: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The seed windows in stretches that share as many of them as a passage would, one of these still open."""
+    spoiled = rule.seeded_words * (1 - rule.min_identity)
+    surplus = np.cumsum(np.r_[0, is_shared]) - (1 - spoiled) * np.arange(len(is_shared) + 1)
+    least = surplus[:-1] - (rule.seeded_words - 1) * spoiled - _ROUNDING
+    starts = np.arange(len(is_shared))
+    ends = len(is_shared) - np.searchsorted(np.maximum.accumulate(surplus[::-1]), least)
+    n_open = np.cumsum(np.r_[0, is_shared & is_open])
+    counts = (ends - starts > rule.min_words - rule.seeded_words) & (n_open[ends] > n_open[:-1])
+    return np.maximum.accumulate(np.where(counts, ends, 0)) > starts
+
+
+def _surround(docs: list[dict], rule: PassageRule) -> Iterator[dict]:
+    """Give each place the hashes of the word pairs around it, as far as a passage reaches that holds no shorter one."""
+    margin = 2 * rule.min_words
+    for doc in docs:
+        pairs = (window_hashes(_word_hashes(doc["text"]), 2) >> 32).astype(np.int32)
+        for place in doc["places"]:
+            around = pairs[max(place["start"] - margin, 0) : place["start"] + margin]
+            yield place | {"doc_id": doc["doc_id"], "pairs": around.tobytes()}
+
+
+def _compare(cells: list[dict], rule: PassageRule) -> Iterator[dict]:
+    """The matches of each probe with the earlier occurrences that share a passage's worth of word pairs with it."""
+    least = rule.intact_runs(2)
+    for cell in cells:
+        held = cell["held"]
+        source_ids = np.array([place["doc_id"] for place in held])
+        distinct = [np.unique(np.frombuffer(place["pairs"], np.int32)) for place in held]
+        index = np.concatenate(distinct)
+        order = np.argsort(index)
+        index, owners = index[order], np.repeat(np.arange(len(held)), list(map(len, distinct)))[order]
+        for probe in cell["probes"]:
+            pairs = np.frombuffer(probe["pairs"], np.int32)
+            firsts = np.searchsorted(index, pairs)
+            sizes = np.searchsorted(index, pairs, side="right") - firsts
+            n_shared = np.bincount(owners[expand_ranges(firsts, sizes)], minlength=len(held))
+            for number in np.flatnonzero((n_shared >= least) & (source_ids < probe["doc_id"])):
+                source = {"source_id": held[number]["doc_id"], "source_start": held[number]["start"]}
+                yield {"doc_id": probe["doc_id"], "start": probe["start"], **source}
+
+
+def _align(pairs: list[dict], rule: PassageRule) -> Iterator[dict]:
+    """The passages of each pair of documents. A chain inside one that is already found, as in a loop, adds nothing."""
+    for pair in pairs:
+        words, source, passages = _words(pair["text"]), _words(pair["source_text"]), []
+        for chain in chain_matches(_run_ends(pair["starts"], pair["source_starts"], rule), rule.max_gap):
+            if not _lies_within(chain[0][0], chain[-1][0] + rule.seed_words, passages):
+                found = _passages_along(chain, words, source, rule)
+                passages += [new for new in found if not _lies_within(new["start"], new["end"], passages)]
+        yield from (passage | {"doc_id": pair["doc_id"], "source_id": pair["source_id"]} for passage in passages)
+
+
+def _lies_within(start: int, end: int, passages: list[dict]) -> bool:
+    return any(passage["start"] <= start and end <= passage["end"] for passage in passages)
+
+
+def _run_ends(starts: list[int], source_starts: list[int], rule: PassageRule) -> list[Match]:
+    """Of consecutive matches the outer ones, and enough between for a chain. Alignment restores the rest."""
+    matches, step = set(zip(starts, source_starts)), max(rule.max_gap // 16, 1)
+    return [
+        (here, there)
+        for here, there in matches
+        if here % step == 0 or (here - 1, there - 1) not in matches or (here + 1, there + 1) not in matches
+    ]
+
+
+def _reach(positions: Sequence[int], rule: PassageRule) -> slice:
     """The words that the alignment of a chain with these seed ``positions`` may use."""
     return slice(max(positions[0] - rule.min_words, 0), positions[-1] + rule.seed_words + rule.min_words)
 
 
-def _excerpt(sources: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """Give each chain the words of its source that it can reach."""
-    for source in sources:
-        words = _words(source["text"])
-        for chain in source["chains"]:
-            reach = _reach(chain["source_positions"], rule)
-            yield chain | {"source_id": source["doc_id"], "source_start": reach.start, "words": b" ".join(words[reach])}
-
-
-def _align(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """Each target's aligned passages, and the distinct windows that are still in doubt with all their starts."""
-    for target in targets:
-        words = _words(target["text"])
-        passages = sorted({passage for chain in target["chains"] for passage in _passages_along(chain, words, rule)})
-        windows = defaultdict(list)
-        for start in _doubtful_windows(len(words), target["crowded"], passages, rule):
-            windows[xxhash.xxh3_128_digest(b" ".join(words[start : start + rule.min_words]))].append(start)
-        if passages or windows:
-            yield {"doc_id": target["doc_id"], "passages": passages, "windows": list(windows.items())}
-
-
-def _passages_along(chain: dict, words: list[bytes], rule: PassageRule) -> Iterator[tuple]:
-    reach, origin = _reach(chain["positions"], rule), chain["source_start"]
-    seeds = [(here - reach.start, there - origin) for here, there in zip(chain["positions"], chain["source_positions"])]
-    for found in align_chain(words[reach], chain["words"].split(), seeds, rule.min_words, rule.min_identity):
-        start, end = reach.start + found.start, reach.start + found.end
-        yield start, end, chain["source_id"], origin + found.source_start, origin + found.source_end, found.identity
-
-
-def _doubtful_windows(n_words: int, crowded: list[int], passages: list[tuple], rule: PassageRule) -> list[int]:
-    """The windows of ``min_words`` that may hold crowded seeds only, and that ``passages`` do not cover entirely."""
-    seed_windows = rule.min_words - rule.seeded_words + 1
-    if len(crowded) * rule.seed_window < seed_windows:
-        return []
-    is_crowded, is_covered = np.zeros(n_words - rule.seed_words + 1, bool), np.zeros(n_words, bool)
-    is_crowded[crowded] = True
-    for start, end, *_ in passages:
-        is_covered[start:end] = True
-    all_crowded = window_minima(window_maxima(is_crowded, rule.seed_window), seed_windows)
-    return np.flatnonzero(all_crowded & ~window_minima(is_covered, rule.min_words)).tolist()
+def _passages_along(chain: list[Match], words: list[bytes], source: list[bytes], rule: PassageRule) -> Iterator[dict]:
+    reach, source_reach = (_reach(positions, rule) for positions in zip(*chain))
+    seeds = [(here - reach.start, there - source_reach.start) for here, there in chain]
+    for found in align_chain(words[reach], source[source_reach], seeds, rule.min_words, rule.min_identity):
+        yield {
+            "start": reach.start + found.start,
+            "end": reach.start + found.end,
+            "source_start": source_reach.start + found.source_start,
+            "source_end": source_reach.start + found.source_end,
+            "identity": found.identity,
+        }

@@ -110,6 +110,14 @@ def test_passages_down_to_the_least_identity_are_found_as_by_a_scan_of_every_str
         PassageRule(seed_words=5)
 
 
+def test_an_edited_passage_is_found_although_its_seeds_occur_before_and_after_its_source(any_spark):
+    passage = words("passage", 70)
+    fragments = [words(start, 20) + passage[start : start + 24] for start in range(0, 56, 4)]
+    edited = [*passage[:35], "edit", *passage[36:]]
+    texts = [*fragments, words("a", 9) + passage, *(part[20:] for part in fragments), words("b", 5) + edited]
+    assert tuples(find_passages(joined(any_spark, texts))) == [(29, 5, 75, 14, 9, 79, pytest.approx(69 / 70))]
+
+
 def test_odd_rows_and_no_rows(spark):
     cut = remove_passages(odd_corpus(spark))
     assert {doc_id: row.text for doc_id, row in by_id(cut).items()} == ODD_TEXTS | {4: "", 2**62: ""}
