@@ -88,6 +88,41 @@ def chain_matches(matches: Sequence[Match], max_gap: int) -> list[list[Match]]:
     return [chain[::-1] for chain in chains]
 
 
+def extend_chain(
+    target: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match], run_words: int, max_edits: int
+) -> list[Match]:
+    """``chain`` continued at both ends for as long as ``run_words`` equal words follow within ``max_edits`` words."""
+
+    def onward(words: Sequence[bytes], others: Sequence[bytes]) -> Iterator[Match]:
+        here = there = 0
+        while True:
+            while here < len(words) and there < len(others) and words[here] == others[there]:
+                here, there = here + 1, there + 1
+            if here > 1 and there > 1:
+                yield here - 1, there - 1
+            for step, source_step in _nearest_first(max_edits):
+                run = words[here + step : here + step + run_words]
+                if len(run) == run_words and run == others[there + source_step : there + source_step + run_words]:
+                    here, there = here + step, there + source_step
+                    yield here, there
+                    break
+            else:
+                return
+
+    (first, source_first), (last, source_last) = chain[0], chain[-1]
+    before = [(first - a, source_first - b) for a, b in onward(target[first::-1], source[source_first::-1])]
+    after = [(last + a, source_last + b) for a, b in onward(target[last:], source[source_last:])]
+    return [*reversed(before), *chain, *after]
+
+
+def _nearest_first(max_edits: int) -> Iterator[Match]:
+    """The ways to skip words in two texts, by their number of edits and then by how far they leave the diagonal."""
+    for edits in range(1, max_edits + 1):
+        yield edits, edits
+        for fewer in reversed(range(edits)):
+            yield from ((edits, fewer), (fewer, edits))
+
+
 def align_chain(
     target: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match], min_words: int, min_identity: float
 ) -> list[Alignment]:

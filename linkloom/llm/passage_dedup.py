@@ -3,7 +3,7 @@
 1. Each document picks seeds, by default all its shingles, so densely that no passage is without one.
 2. Every occurrence of a seed is joined to the seed's earliest one, so a passage in a million documents makes a million
    matches and not their square.
-3. The matches between two documents are chained, and each chain is aligned with some margin on the real words.
+3. The matches between two documents are chained, and each chain is aligned as far as the real words agree.
 4. Where seeds lie densely enough for a passage that is not covered yet, the rarest of them meet all their earlier
    occurrences. Those that have enough word pairs around them in common are chained and aligned as well.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.anchors import recurring_anchors, window_hashes, window_maxima, window_minima
 from linkloom.llm.batches import bounded_slices, each_as_bytes, expand_ranges, map_records, run_starts
-from linkloom.llm.chaining import Match, align_chain, chain_matches
+from linkloom.llm.chaining import Match, align_chain, chain_matches, extend_chain
 from linkloom.llm.corpus import WHITE_SPACE, identified, packed
 from linkloom.llm.spans import cut_words, merged_spans
 from linkloom.operators.joins import lookup, skew_safe_join
@@ -294,6 +294,7 @@ def _reach(positions: Sequence[int], rule: PassageRule) -> slice:
 
 
 def _passages_along(chain: list[Match], words: list[bytes], source: list[bytes], rule: PassageRule) -> Iterator[dict]:
+    chain = extend_chain(words, source, chain, rule.seed_words, rule.min_words - rule.intact_runs(1))
     reach, source_reach = (_reach(positions, rule) for positions in zip(*chain))
     seeds = [(here - reach.start, there - source_reach.start) for here, there in chain]
     for found in align_chain(words[reach], source[source_reach], seeds, rule.min_words, rule.min_identity):

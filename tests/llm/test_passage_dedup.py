@@ -118,6 +118,15 @@ def test_an_edited_passage_is_found_although_its_seeds_occur_before_and_after_it
     assert tuples(find_passages(joined(any_spark, texts))) == [(29, 5, 75, 14, 9, 79, pytest.approx(69 / 70))]
 
 
+def test_edited_copies_of_texts_that_loop_go_entirely(spark):
+    loops = [words("line", 12) * 30, ["again"] * 360, words("verse", 12) * 30]
+    changed = [["edit" if at % 40 == 20 else word for at, word in enumerate(loop)] for loop in loops[:2]]
+    shortened = [word for at, word in enumerate(loops[2]) if at % 40 != 20]
+    passages = find_passages(joined(spark, [*loops, *changed, shortened]))
+    assert spans_of(passages) == {3: [(0, 360)], 4: [(0, 360)], 5: [(0, 351)]}
+    assert (3, 0, 360, 0, 0, 360, pytest.approx(0.975)) in tuples(passages)
+
+
 def test_odd_rows_and_no_rows(spark):
     cut = remove_passages(odd_corpus(spark))
     assert {doc_id: row.text for doc_id, row in by_id(cut).items()} == ODD_TEXTS | {4: "", 2**62: ""}
