@@ -5,7 +5,7 @@ Only built-in functions and Spark's FP-growth are used.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.corpus import lower_ascii
 from linkloom.llm.selection import hash_sample
 from linkloom.operators.joins import LookupTable, lookup
-from linkloom.storage.workspace import materialize, materialize_measured
+from linkloom.storage.workspace import materialize, materialize_measured, store_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,6 +25,9 @@ SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "sp
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
 _TOKEN = r"[a-z\P{ASCII}]+"
 
+# FP-growth lists every frequent subset of a basket. If one is longer than this, the same rules are grown by size.
+_LONGEST_FP_BASKET = 12
+
 
 class SiteRule(NamedTuple):
     """A ``verdict`` for the urls on ``host`` and its subdomains whose path starts with ``path``."""
@@ -56,16 +59,14 @@ def mine_block_rules(
     min_confidence: float = 0.9,
     min_count: int = 2,
     max_examples: int = 1_000_000,
-    tokens_per_example: int = 8,
 ) -> DataFrame:
     """The smallest combinations of host and path words that predict ``blocked`` for a labelled ``url``.
 
     Returns the sorted ``tokens`` of each rule, its ``support`` (the share of all examples that hold the tokens and are
     blocked, at least ``min_support`` and ``min_count`` examples) and its ``confidence``.
 
-    Rules are fitted on at most ``max_examples`` distinct examples, chosen by hash. Each enters with the
-    ``tokens_per_example`` of its frequent tokens that are most often blocked, since a popular site with long paths
-    would otherwise make exponentially many itemsets. Rows with a null are ignored, and no examples give no rules.
+    Rules are fitted on at most ``max_examples`` distinct examples, chosen by hash, each with all its tokens. Rows with
+    a null are ignored, and no examples give no rules.
     """
     usable = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
     chosen = hash_sample(usable, max_examples).repartition("url")
@@ -77,24 +78,31 @@ def mine_block_rules(
     url = F.col("url")
     held = examples.withColumn("token", F.explode(_tokens(url_host(url), url_path(url))))
     counts = held.groupBy("token").agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"))
-    frequent = counts.where(F.col("n_blocked") >= least_count).selectExpr("token", "n / n_blocked AS innocence")
-    ranked = F.sort_array(F.collect_list(F.struct("innocence", "token")))["token"]
-    described = lookup(held, frequent, ["token"], "inner").groupBy("url", "blocked").agg(ranked.alias("tokens"))
-    described, found = materialize_measured(described, n_blocked=F.count_if("blocked"))
-
-    baskets = described.where("blocked").select(F.slice("tokens", 1, tokens_per_example).alias("items"))
-    growth = FPGrowth(minSupport=min((least_count - 1e-6) / max(found["n_blocked"], 1), 1))
-    candidates = materialize(growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("tokens")))
-
-    # Baskets were shortened, so support and confidence are counted on the whole examples.
+    frequent = materialize(counts.where(F.col("n_blocked") >= least_count))
+    singles = frequent.select(F.array("token").alias("tokens"), "n", "n_blocked")
+    confidence = F.col("n_blocked") / F.col("n")
+    is_rule = confidence >= min_confidence
+
+    # A token that is a rule on its own is part of no other smallest rule.
+    undecided = lookup(held, frequent.where(~is_rule).select("token"), ["token"], "inner")
+    described = undecided.groupBy("url", "blocked").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    longest = F.coalesce(F.max(F.when(F.col("blocked"), F.size("tokens"))), F.lit(0))
+    described, found = materialize_measured(described, n_blocked=F.count_if("blocked"), longest=longest)
     kinds = described.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
-    counted = _matching_rules(materialize(kinds), candidates).groupBy("rule.tokens")
-    rules = counted.agg(
-        (F.sum("n_blocked") / totals["n"]).alias("support"), (F.sum("n_blocked") / F.sum("n")).alias("confidence")
-    )
-    confident = materialize(rules.where(F.col("confidence") >= min_confidence))
-    redundant = _matching_rules(confident.select("tokens"), confident).where("rule.tokens != tokens")
-    return confident.join(redundant.select("tokens"), "tokens", "left_anti")
+
+    rules = singles.where(is_rule)
+    if found["longest"] > _LONGEST_FP_BASKET:
+        for grown in _rules_by_size(materialize(kinds), singles.where(~is_rule), least_count, is_rule):
+            rules = rules.unionByName(grown)
+    elif found["longest"] > 1:
+        growth = FPGrowth(itemsCol="tokens", minSupport=min((least_count - 1e-6) / found["n_blocked"], 1))
+        itemsets = growth.fit(described.where("blocked")).freqItemsets
+        candidates = materialize(itemsets.select(F.sort_array("items").alias("tokens")))
+        matched = _matching_rules(materialize(kinds), candidates)
+        confident = materialize(_summed(matched, F.col("rule.tokens")).where(is_rule))
+        redundant = _matching_rules(confident.select("tokens"), confident).where("rule.tokens != tokens")
+        rules = rules.unionByName(confident.join(redundant.select("tokens"), "tokens", "left_anti"))
+    return rules.select("tokens", (F.col("n_blocked") / totals["n"]).alias("support"), confidence.alias("confidence"))
 
 
 def filter_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: DataFrame) -> DataFrame:
@@ -124,6 +132,32 @@ def filter_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: D
     return lookup(tokenised, evidence, ["tokens"]).select(row.alias("row")).select("row.*")
 
 
+def _summed(kinds: DataFrame, tokens: Column) -> DataFrame:
+    return kinds.groupBy(tokens.alias("tokens")).agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
+
+
+def _rules_by_size(kinds: DataFrame, stems: DataFrame, least_count: float, is_rule: Column) -> Iterator[DataFrame]:
+    """The smallest rules of two tokens, then of three and so on, grown from the single tokens in ``stems``.
+
+    A combination that fits the same examples as a part of it is dropped: any rule that holds it has a smaller one with
+    the same confidence. So the folders of a long path, which imply each other, are never combined.
+    """
+    while True:
+        matched = _matching_rules(kinds, stems.select("tokens"))
+        later = F.filter("tokens", lambda token: token > F.array_max("rule.tokens"))
+        extended = matched.withColumn("added", F.explode(later))
+        counted = _summed(extended, F.array_append("rule.tokens", F.col("added")))
+        parts = F.transform("tokens", lambda token: F.array_remove(F.col("tokens"), token))
+        split = counted.where(F.col("n_blocked") >= least_count).withColumn("part", F.explode(parts))
+        known = lookup(split, stems.selectExpr("tokens AS part", "n AS n_part"), ["part"], "inner").where("n < n_part")
+        narrower = known.groupBy("tokens", "n", "n_blocked").count().where("count = size(tokens)").drop("count")
+        grown, found = store_measured(narrower, n_stems=F.count_if(~is_rule))
+        yield grown.where(is_rule)
+        if not found["n_stems"]:
+            return
+        stems = grown.where(~is_rule)
+
+
 def _tokens(host: Column, path: Column) -> Column:
     """The distinct words of the host and of the path, each marked with where it stands."""
 

@@ -77,6 +77,30 @@ def test_mined_rules_judge_unseen_urls_unless_a_site_rule_does(spark):
     assert judged[urls[0]].evidence == ["host:free", "path:prize"]
 
 
+@pytest.mark.parametrize("depth", [8, 40])
+def test_a_rule_of_harmless_tokens_is_mined_from_urls_with_many_more_telling_ones(spark, depth):
+    folders = words("folders", depth)
+    deep = "/".join(folders)
+    examples = [(f"x://1/{deep}/free/prize/{n}", True) for n in range(5)]
+    examples += [(f"x://1/{'/'.join(folders[: n + 1])}", False) for n in range(depth)]
+    examples += [(f"x://1/{deep}/{word}", False) for word in ("free", "prize")]
+    examples += [(f"x://1/{word}/{n}", False) for word in ("free", "prize") for n in range(60)]
+    rules = mine_block_rules(table(spark, examples, LABELLED)).collect()
+    assert list(map(tuple, rules)) == [(["path:free", "path:prize"], 5 / len(examples), 1.0)]
+
+
+def test_growing_rules_by_size_gives_those_of_fp_growth(spark, monkeypatch):
+    draw = random.Random(1)
+    baskets = [set(draw.sample("abcdefg", draw.randint(0, 5))) for _ in range(300)]
+    planted = [{"g"}, {"a", "b"}, {"c", "d", "e"}]
+    rows = [(f"x://1/{'/'.join(held)}/{n}", any(map(held.issuperset, planted))) for n, held in enumerate(baskets)]
+    labelled = table(spark, rows, LABELLED)
+    expected = sorted(mine_block_rules(labelled).collect())
+    monkeypatch.setattr("linkloom.llm.url_filter._LONGEST_FP_BASKET", 1)
+    assert sorted(mine_block_rules(labelled).collect()) == expected
+    assert {len(rule.tokens) for rule in expected} >= {1, 2, 3}
+
+
 def test_weak_labels_take_whole_host_words(spark):
     urls = ["https://big-casino.test/", "https://roads.test/casino", None]
     labelled = label_by_host_words(table(spark, [(url,) for url in urls], "url string"))
