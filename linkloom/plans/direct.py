@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from linkloom import schemas
+from linkloom import schemas, tuning
 from linkloom.plans.crawling import MemberKeys
 from linkloom.sources.documents import with_documents
 from linkloom.sources.links import attach_documents, attach_responses
@@ -71,7 +71,9 @@ def _whole_list(
     spark: SparkSession, source: ResponseSource, url: str, records_path: str, record_type: DataType
 ) -> DataFrame:
     pages = discover_pages(spark.createDataFrame(pa.table({"collection_url": [url]})), source, records_path, None)
-    records, found = materialize_measured(scan_pages(pages, records_path, record_type), problems=F.count("problem"))
+    # One response is parsed by one task, but its records need not stay there.
+    spread = scan_pages(pages, records_path, record_type).repartition(tuning.shuffle_partitions(spark), "position")
+    records, found = materialize_measured(spread, problems=F.count("problem"))
     if found["problems"]:
         raise IncompleteListError(f"the list at {url} is incomplete: its response is unreadable or only a first page")
     return records

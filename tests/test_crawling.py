@@ -28,6 +28,7 @@ from linkloom.storage.versioned import VersionedTable
 from tests.support import handmade
 from tests.support.building import BASE, entity, index_page, response, url, write_catalog
 from tests.support.compare import tuples
+from tests.support.plans import inspecting_intermediates
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -376,6 +377,22 @@ def test_one_category_is_answered_straight_from_the_service(spark, tmp_path):
         direct.ask_category(spark, catalog.source, url("category", "unknown"), EMBEDDED)
 
 
+def test_the_records_of_one_response_are_spread_over_tasks(spark, tmp_path):
+    records = [{"name": str(number), "url": url("entity", 1)} for number in range(400)]
+    listing, sizes = f"{BASE}/entity/?limit=-1", []
+    documents = {listing: json.dumps({"results": records}), url("entity", 1): '{"id": 1}'}
+    catalog = LiveCatalog(source_of(Service(tmp_path / "journal", documents, {})))
+
+    def note_sizes(rows):
+        if "record" in rows.columns:
+            sizes.extend(rows.rdd.glom().map(len).collect())
+
+    with inspecting_intermediates(note_sizes):
+        fetched = direct.fetch_collection(spark, catalog.source, "entity", listing, ["id"])
+    assert sum(sizes) == 400 and max(sizes) <= 100
+    assert dict(fetched.select("ordinal", "name").collect()) == {number: str(number) for number in range(400)}
+
+
 def test_a_whole_listing_takes_one_request(spark, tmp_path):
     records = [{"name": "one", "url": url("entity", 1)}, None, {"url": url("entity", 2)}, {"url": url("entity", 1)}]
     listing = f"{BASE}/entity/?limit=-1"
