@@ -15,7 +15,7 @@ from linkloom.functions.vectors import to_lists, to_matrix
 from linkloom.operators.ordering import with_global_position
 from linkloom.storage.workspace import materialize, materialize_measured
 
-# A task scans one stretch of a curve in memory. Stretches are kept long so that few points lie near their ends.
+# A task scans one stretch of a curve. Stretches are kept long so that few points lie near their ends.
 _LONGEST_STRETCH = 500_000
 _SHORTEST_STRETCH = 5_000
 _FEW_STRETCHES = 8
@@ -41,15 +41,13 @@ def nearest_neighbours(points: DataFrame, k: int, curves: int = 5, reach: int =
     n_stretches = max(math.ceil(n_placed / _LONGEST_STRETCH), min(n_placed // _SHORTEST_STRETCH, _FEW_STRETCHES), 1)
     stretch = F.floor((F.col("position") - 1) / max(n_placed, 1) * n_stretches).cast("int").alias("stretch")
 
-    def scan(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_scan_stretch(rows.sort_by("position"), k, max(reach, k * curves)))
-
+    scan = partial(_scan_stretch, k=k, reach=max(reach, k * curves))
     place = partial(_place_on_curves, curves=curves, low=extent["low"], high=extent["high"])
     placed = materialize(points.mapInArrow(place, "place binary, id bigint, vector array<bigint>"))
     stretches = with_global_position(placed, ["place", "id"]).select(stretch, "position", "id", "vector")
     # An explicit count keeps adaptive execution from merging stretches that are small to read but long to scan.
-    spread = stretches.repartitionById(n_stretches, "stretch").groupBy("stretch")
-    found = spread.applyInArrow(scan, "id bigint, squared_distance array<bigint>, neighbour_id array<bigint>")
+    spread = stretches.repartitionById(n_stretches, "stretch").sortWithinPartitions("position").select("id", "vector")
+    found = spread.mapInArrow(scan, "id bigint, squared_distance array<bigint>, neighbour_id array<bigint>")
     candidates = F.flatten(F.collect_list(F.arrays_zip("squared_distance", "neighbour_id")))
     best = found.groupBy("id").agg(F.slice(F.sort_array(F.array_distinct(candidates)), 1, k).alias("best"))
     ranked = best.select("id", F.posexplode("best").alias("at", "match"))
@@ -73,9 +71,22 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, low: int, h
             yield batch.add_column(0, "place", places.cast(pa.binary()))
 
 
-def _scan_stretch(stretch: pa.Table, k: int, reach: int) -> Iterator[pa.RecordBatch]:
-    ids, vectors = stretch.column("id").to_numpy(), to_matrix(stretch.column("vector"))
-    for start in range(0, len(ids), _POINTS_PER_STEP):
+def _scan_stretch(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Scan a sorted stretch as it arrives, holding only the latest batch and the points within reach before it."""
+    held, done = [], 0
+    for batch in filter(len, batches):
+        points = pa.concat_batches([*held, batch])
+        starts = range(done, len(points) - reach - _POINTS_PER_STEP + 1, _POINTS_PER_STEP)
+        yield from _scan_steps(points, starts, k, reach)
+        done += len(starts) * _POINTS_PER_STEP
+        held, done = [points.slice(max(done - reach, 0))], min(done, reach)
+    for points in held:
+        yield from _scan_steps(points, range(done, len(points), _POINTS_PER_STEP), k, reach)
+
+
+def _scan_steps(points: pa.RecordBatch, starts: range, k: int, reach: int) -> Iterator[pa.RecordBatch]:
+    ids, vectors = points.column("id").to_numpy(zero_copy_only=False), to_matrix(points.column("vector"))
+    for start in starts:
         own = slice(start, start + _POINTS_PER_STEP)
         window = slice(max(own.start - reach, 0), own.stop + reach)
         # Where one curve ends and the next begins, a window can hold a point twice.

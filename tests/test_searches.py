@@ -8,11 +8,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.functions.vectors import to_lists
 from linkloom.operators.cooccurrence import cooccurrence
-from linkloom.operators.neighbours import nearest_neighbours
+from linkloom.operators.neighbours import _scan_stretch, nearest_neighbours
 from linkloom.operators.set_similarity import similar_sets
 from linkloom.operators.skyline import skyline
 from linkloom.plans import similarity
@@ -65,6 +67,23 @@ def test_nearest_neighbours_with_a_third_of_the_points_alike(spark, n):
     assert_nearly_nearest(nearest_neighbours(points(spark, vectors), 5), np.arange(n), vectors)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 128, 700])
+def test_a_stretch_is_scanned_as_it_arrives_with_the_same_neighbours_however_it_is_batched(batch_rows):
+    vectors = np.random.default_rng(0).integers(0, 20, (5000, 6))
+    stretch = pa.record_batch({"id": np.arange(len(vectors)), "vector": to_lists(vectors)})
+    found = []
+
+    def batches():
+        for start in range(0, len(stretch), batch_rows):
+            assert start - len(found) < 400
+            yield stretch.slice(start, batch_rows)
+
+    for scanned in _scan_stretch(batches(), k=5, reach=256):
+        found += scanned.to_pylist()
+    assert [row["id"] for row in found] == list(range(len(vectors)))
+    assert found == pa.Table.from_batches(_scan_stretch(iter([stretch]), k=5, reach=256)).to_pylist()
+
+
 @pytest.mark.parametrize("catalog", ["awkward_dir", "sample_dir"])
 def test_nearest_by_stats(spark, request, catalog):
     data_dir = request.getfixturevalue(catalog)
