@@ -93,6 +93,9 @@ def extend_chain(
 ) -> list[Match]:
     """``chain`` continued at both ends for as long as ``run_words`` equal words follow within ``max_edits`` words."""
 
+    def runs_from(words: Sequence[bytes], start: int) -> list[tuple[bytes, ...]]:
+        return list(zip(*(words[at : at + max_edits + 1] for at in range(start, start + run_words))))
+
     def onward(words: Sequence[bytes], others: Sequence[bytes]) -> Iterator[Match]:
         here = there = 0
         while True:
@@ -100,9 +103,11 @@ def extend_chain(
                 here, there = here + 1, there + 1
             if here > 1 and there > 1:
                 yield here - 1, there - 1
+            runs, source_runs = runs_from(words, here), runs_from(others, there)
+            if set(runs).isdisjoint(source_runs):
+                return
             for step, source_step in _nearest_first(max_edits):
-                run = words[here + step : here + step + run_words]
-                if len(run) == run_words and run == others[there + source_step : there + source_step + run_words]:
+                if step < len(runs) and source_step < len(source_runs) and runs[step] == source_runs[source_step]:
                     here, there = here + step, there + source_step
                     yield here, there
                     break
@@ -128,9 +133,9 @@ def align_chain(
 ) -> list[Alignment]:
     """The local alignments along ``chain`` that span ``min_words`` target words with ``min_identity`` or more."""
     # An edit spoils at most two word pairs. Most chance seeds fall short here, before any alignment.
-    source_pairs = set(pairwise(source))
-    if sum(pair in source_pairs for pair in pairwise(target)) < int(min_words * (2 * min_identity - 1)) - 1:
-        return []
+    for words, others in ((source, target), (target, source)):
+        if sum(map(set(pairwise(others)).__contains__, pairwise(words))) < int(min_words * (2 * min_identity - 1)) - 1:
+            return []
     blocks = list(_equal_blocks(target, source, chain))
     found = []
     for loose in _best_stretches(blocks, _FRINGE_EDIT_COST):
@@ -146,10 +151,14 @@ def _equal_blocks(target: Sequence[bytes], source: Sequence[bytes], chain: Seque
     """Runs of equal words in order: each match grown as far as it goes, and what aligns in the gaps around them."""
 
     def gap_blocks(end: int, source_end: int) -> Iterator[Alignment]:
-        if done < end and source_done < source_end:
-            matcher = SequenceMatcher(None, target[done:end], source[source_done:source_end], autojunk=False)
-            for offset, source_offset, size in matcher.get_matching_blocks()[:-1]:
-                yield block(done + offset, source_done + source_offset, size)
+        common = set(target[done:end]).intersection(source[source_done:source_end])
+        if not common:
+            return
+        own = [at for at in range(done, end) if target[at] in common]
+        others = [at for at in range(source_done, source_end) if source[at] in common]
+        gaps = target[own[0] : own[-1] + 1], source[others[0] : others[-1] + 1]
+        for offset, source_offset, size in SequenceMatcher(None, *gaps, autojunk=False).get_matching_blocks()[:-1]:
+            yield block(own[0] + offset, others[0] + source_offset, size)
 
     def block(start: int, source_start: int, size: int) -> Alignment:
         return Alignment(start, start + size, source_start, source_start + size, size, 0)

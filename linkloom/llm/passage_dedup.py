@@ -6,35 +6,43 @@
 3. The matches between two documents are chained, and each chain is aligned as far as the real words agree.
 4. Where seeds lie densely enough for a passage that is not covered yet, the rarest of them meet all their earlier
    occurrences. Those that have enough word pairs around them in common are chained and aligned as well.
+5. Of a crowd of such sources, the most alike is aligned first. The others follow for what that leaves uncovered.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.anchors import recurring_anchors, window_hashes, window_maxima, window_minima
-from linkloom.llm.batches import bounded_slices, each_as_bytes, expand_ranges, map_records, run_starts
+from linkloom import tuning
+from linkloom.llm.anchors import window_hashes, window_maxima
+from linkloom.llm.batches import expand_ranges, map_records, run_starts
 from linkloom.llm.chaining import Match, align_chain, chain_matches, extend_chain
 from linkloom.llm.corpus import WHITE_SPACE, identified, packed
+from linkloom.llm.parcels import by_address, from_parcels, to_parcel
+from linkloom.llm.seeds import LEAD, SeededTexts, SeedIndex, Shard
 from linkloom.llm.spans import cut_words, merged_spans
-from linkloom.operators.joins import lookup, skew_safe_join
-from linkloom.storage.workspace import releasing_shuffles, store
+from linkloom.llm.surroundings import CANDIDATE, CROWD, PLACE, WORD, compare, surround
+from linkloom.operators.joins import skew_safe_join
+from linkloom.storage.workspace import releasing_shuffles, store, store_measured
 
 _PASSAGE = "doc_id long, start int, end int, source_id long, source_start int, source_end int, identity double"
-_MATCHES = "starts array<int>, source_starts array<int>"
-_OCCURRENCES_PER_BLOCK = 4096
-_BYTES_PER_SLICE = 1 << 20
+_LEADS = "doc_id long, leads binary, in_doubt binary"
+_MATCHES = "doc_id long, source_id long, starts array<int>, source_starts array<int>"
+_ASKED = "anchor: long, n_places: long, source_id: long, source_start: int"
+_PROBES = f"doc_id long, starts array<int>, asked array<struct<{_ASKED}>>"
+_PLACES_PER_GROUP = 1 << 14
+_SMALLEST_PART = 64 << 20
+_MATCHES_PER_LOOP = 256
 _ROUNDING = 1e-6
 
 
@@ -80,17 +88,28 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     """
     texts = identified(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     with releasing_shuffles(docs.sparkSession):
-        seeds = store(recurring_anchors(texts, partial(_pick_seeds, rule=rule), "doc_id long, start int"))
-        leads = store(_earliest_matches(seeds))
-    pairs = map_records(leads, partial(_likely_sources, rule=rule), f"doc_id long, source_id long, {_MATCHES}")
-    first = store(_aligned(pairs, texts, rule))
-    covered = passage_spans(first).select("doc_id", "spans")
-
-    seeded = leads.select("doc_id", "starts", "counts").join(texts, "doc_id").join(covered, "doc_id", "left")
-    probes = store(map_records(seeded, partial(_pick_probes, rule=rule), "anchor long, doc_id long, start int, n long"))
-    further = _aligned(_all_matches(probes, seeds, texts, rule), texts, rule).join(covered, "doc_id", "left")
-    is_known = F.exists("spans", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
-    return first.union(store(further.where(~F.coalesce(is_known, F.lit(False))).drop("spans")))
+        index = SeedIndex(texts, rule.seed_words, rule.seed_window, echo_words=rule.min_words)
+        dense = store(index.map_shards(index.shared, partial(_earliest_matches, rule=rule), _LEADS))
+        leads, in_doubt = (dense.select("doc_id", name).dropna() for name in ("leads", "in_doubt"))
+        pairs = store(map_records(leads, partial(_likely_sources, rule=rule), _MATCHES))
+        passages = store(_aligned(pairs, texts, rule))
+
+        for defer_crowds in (True, False):
+            covered = passage_spans(passages).select("doc_id", "spans")
+            seeded = leads.join(texts, "doc_id").join(covered, "doc_id", "left")
+            probes = store(map_records(seeded, partial(_pick_probes, rule=rule), _PROBES))
+            if probes.isEmpty():
+                break
+            candidates = _all_sources(probes, in_doubt, index, rule, defer_crowds)
+            pairs = candidates.select("doc_id", "source_id").distinct().join(probes.drop("asked"), "doc_id")
+            further = _aligned(store(pairs), texts, rule).join(covered, "doc_id", "left")
+            is_known = F.exists("spans", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
+            passages = passages.union(store(further.where(~F.coalesce(is_known, F.lit(False))).drop("spans")))
+            crowded = candidates.where("is_crowded").select("doc_id")
+            if crowded.isEmpty():
+                break
+            leads = leads.join(crowded, "doc_id", "left_semi")
+    return passages
 
 
 def passage_spans(passages: DataFrame) -> DataFrame:
@@ -108,47 +127,70 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _earliest_matches(seeds: DataFrame) -> DataFrame:
-    """Per document, the ``starts`` of the seeds that earlier ones hold, with their ``counts`` and first places."""
-    summary = seeds.groupBy("anchor").agg(
-        F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))).alias("earliest"),
-        F.max("doc_id").alias("last_id"),
-        F.count("*").alias("count"),
-    )
-    shared = summary.where("earliest.source_id < last_id").select("anchor", "earliest.*", "count")
-    led = lookup(seeds, store(shared), ["anchor"], "inner").where("source_id < doc_id")
-    names = ("start", "count", "source_id", "source_start")
-    leads = led.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("matches"))
-    return leads.select("doc_id", *(F.col("matches")[name].alias(f"{name}s") for name in names))
+def _fewest_seeds(rule: PassageRule) -> int:
+    return math.ceil(rule.intact_runs(rule.seeded_words) / rule.seed_window)
 
 
-def _all_matches(probes: DataFrame, seeds: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per pair of documents, the matches of ``probes`` with all earlier occurrences that could lie in a passage.
+def _earliest_matches(shard: Shard, parcels: pa.Table, rule: PassageRule) -> pa.Table:
+    """The ``leads`` of each document in which they lie densely enough for a passage, as a parcel.
 
-    The occurrences of a common seed are split into blocks, and each of its probes visits every block.
+    One more row has a bit for each word of the shard. It is set ``in_doubt`` where seeds that any other document holds
+    lie that densely, and only there can a passage or its source be.
     """
-    probed = probes.groupBy("anchor").agg(F.max("n").alias("n"), F.max("doc_id").alias("last_id"))
-    held = lookup(seeds, probed, ["anchor"], "inner").where("doc_id < last_id").drop("last_id")
-    places = probes.withColumn("is_probe", F.lit(True)).unionByName(held.withColumn("is_probe", F.lit(False)))
-    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "is_probe")).alias("places"))
-    columns = "anchor long, n long, is_probe boolean, doc_id long, start int, pairs binary"
-    surrounded = map_records(by_doc.join(texts, "doc_id"), partial(_surround, rule=rule), columns)
-
-    n_blocks, is_probe = F.ceil(F.col("n") / _OCCURRENCES_PER_BLOCK), F.col("is_probe")
-    own, every = F.pmod(F.xxhash64("doc_id", "start"), n_blocks), F.sequence(F.lit(0).cast("long"), n_blocks - 1)
-    cell = F.when(is_probe, own * n_blocks + F.col("other")).otherwise(F.col("other") * n_blocks + own)
-    place = F.struct("doc_id", "start", "pairs")
-    cells = surrounded.withColumn("other", F.explode(every)).groupBy("anchor", cell.alias("cell"))
-    met = cells.agg(
-        F.collect_list(F.when(is_probe, place)).alias("probes"), F.collect_list(F.when(~is_probe, place)).alias("held")
-    ).where("size(probes) > 0 AND size(held) > 0")
-    matches = map_records(met, partial(_compare, rule=rule), "doc_id long, source_id long, start int, source_start int")
-    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("start", "source_start")).alias("found"))
-    return pairs.selectExpr("doc_id", "source_id", "found.start AS starts", "found.source_start AS source_starts")
+    (leads, bounds, is_shared), least = shard.leads(parcels), _fewest_seeds(rule)
+    seeds, in_doubt = np.flatnonzero(is_shared), np.zeros(len(is_shared), bool)
+    ends = seeds[least - 1 :]
+    for number in np.unique(shard.owners[ends[ends - seeds[: len(ends)] <= 2 * rule.min_words]]):
+        start, end = shard.offsets[number : number + 2]
+        if end - start >= rule.seeded_words:
+            # A source can be shorter than its passage.
+            windows = window_maxima(np.r_[is_shared[start:end], np.zeros(rule.min_words, bool)], rule.seed_window)
+            doubtful = np.r_[np.zeros(rule.seed_window - 1, bool), _in_doubt(windows, windows, rule)]
+            in_doubt[start:end] = window_maxima(doubtful, rule.seed_window)[: end - start]
+
+    owners = np.repeat(np.arange(len(shard.ids)), np.diff(bounds))
+    places = owners << 32 | leads["start"]
+    lasts = places[least - 1 :]
+    dense = np.unique(lasts[lasts - places[: len(lasts)] <= 2 * rule.min_words] >> 32)
+    own = [to_parcel(leads[bounds[number] : bounds[number + 1]]) for number in dense]
+    bits = pa.array([np.packbits(in_doubt).tobytes(), *[None] * len(own)], pa.binary())
+    ids = shard.ids[np.r_[0, dense]]
+    return pa.table({"doc_id": ids, "leads": pa.array([None, *own], pa.binary()), "in_doubt": bits})
+
+
+def _all_sources(
+    probes: DataFrame, in_doubt: DataFrame, index: SeedIndex, rule: PassageRule, defer_crowds: bool
+) -> DataFrame:
+    """For the documents with ``probes``, the earlier ones in which a probe has surroundings that allow a passage.
+
+    Surroundings reach as far as a passage that holds no shorter one. They overlap, so they are shuffled in as many
+    parts as it takes to keep each part smaller than the texts.
+    """
+    asked = probes.select("doc_id", F.inline("asked")).groupBy("anchor", "n_places", "source_id", "source_start")
+    summary = asked.agg(F.count("*").alias("n_probes"), F.max("doc_id").alias("last_id"))
+    wanted, totals = store_measured(summary, n=F.sum("n_places"))
+    own = probes.drop("asked").unionByName(in_doubt, allowMissingColumns=True).select(index.shard_of("doc_id"), "*")
+    requests = store(index.to_holders(wanted)).unionByName(own, allowMissingColumns=True)
+    margin, least = 2 * rule.min_words, max(rule.intact_runs(2), 0)
+    n_parts = math.ceil(totals["n"] * (2 * margin + least) * WORD.itemsize / max(index.n_bytes, _SMALLEST_PART))
+    n_groups = max(totals["n"] // (n_parts * _PLACES_PER_GROUP), tuning.shuffle_partitions(probes.sparkSession))
+    group = F.pmod(F.xxhash64("anchor", "cell"), F.lit(n_groups)).cast("int")
+
+    def compared(places: pa.Table) -> pa.Table:
+        return compare(places.drop_columns("group"), least, rule.min_words, rule.min_identity, defer_crowds)
+
+    def sources_in(part: int) -> DataFrame:
+        convert = partial(surround, margin=margin, run_on=least, part=part, n_parts=n_parts)
+        places = index.map_shards(requests, convert, PLACE).withColumn("group", group)
+        return store(by_address(places, "group").applyInArrow(compared, CANDIDATE))
+
+    return reduce(DataFrame.union, map(sources_in, range(n_parts)))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages along the matches of these ``pairs`` of documents."""
+    # One shuffle of the texts serves both joins.
+    texts = texts.repartition(tuning.shuffle_partitions(texts.sparkSession), "doc_id")
     sourced = skew_safe_join(pairs, texts.toDF("source_id", "source_text"), ["source_id"], right_unique=True)
     return map_records(sourced.join(texts, "doc_id"), partial(_align, rule=rule), _PASSAGE)
 
@@ -157,68 +199,67 @@ def _words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), np.uint64)
-
-
-def _pick_seeds(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The shingles that have the least hash in some window of their document."""
-    for rows in bounded_slices(docs["text"], _BYTES_PER_SLICE):
-        texts = each_as_bytes(docs["text"][rows])
-        words = [_word_hashes(text) for text in texts]
-        offsets = np.cumsum([0, *map(len, words)])
-        windows = expand_ranges(offsets[:-1], np.maximum(np.diff(offsets) - rule.seeded_words + 1, 0))
-        shingles = window_hashes(np.concatenate(words), rule.seed_words)
-        least = np.full(len(shingles) + rule.seed_window - 1, np.iinfo(np.int64).min)
-        least[windows + rule.seed_window - 1] = window_minima(shingles, rule.seed_window)[windows]
-        picked = np.flatnonzero(window_maxima(least, rule.seed_window) == shingles)
-        owner = np.searchsorted(offsets, picked, side="right") - 1
-        starts = (picked - offsets[owner]).astype(np.int32)
-        # Of equal seeds less than a window apart, the first and the last lie in every window that the others do.
-        opens = run_starts(shingles[picked]) | run_starts(picked - starts % rule.seed_window)
-        seeds = {"anchor": shingles[picked], "doc_id": docs["doc_id"][rows].take(owner), "start": starts}
-        yield pa.record_batch(seeds).filter(opens | np.roll(opens, -1))
-
-
 def _likely_sources(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
     """The sources that are the first to hold a passage's worth of a target's seeds. Probes reach all others."""
-    least = math.ceil(rule.intact_runs(rule.seeded_words) / rule.seed_window)
+    least = _fewest_seeds(rule)
     for target in targets:
-        by_source = defaultdict(list)
-        for start, source_id, source_start in zip(target["starts"], target["source_ids"], target["source_starts"]):
-            by_source[source_id].append((start, source_start))
-        for source_id, matches in by_source.items():
-            # One word that is said over and over has a seed only at either end.
-            if len(matches) >= least or any(b[1] == a[1] and b[0] - a[0] >= least for a, b in pairwise(matches)):
-                places = dict(zip(("starts", "source_starts"), zip(*matches)))
-                yield {"doc_id": target["doc_id"], "source_id": source_id, **places}
+        leads = from_parcels([target["leads"]], LEAD)
+        leads = leads.take(np.argsort(leads["source_id"], kind="stable"))
+        is_first = run_starts(leads["source_id"])
+        bounds = np.append(np.flatnonzero(is_first), len(leads))
+        # One word that is said over and over has a seed only at either end.
+        is_echo = ~(is_first | run_starts(leads["source_start"]))
+        is_echo[1:] &= np.diff(leads["start"]) >= least
+        for number in np.flatnonzero((np.diff(bounds) >= least) | np.logical_or.reduceat(is_echo, bounds[:-1])):
+            own = leads[bounds[number] : bounds[number + 1]]
+            places = dict(zip(("starts", "source_starts"), _run_ends(own["start"], own["source_start"], rule)))
+            yield {"doc_id": target["doc_id"], "source_id": int(own["source_id"][0]), **places}
 
 
 def _pick_probes(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
     """Seeds so chosen that every passage which could cover a further seed shares one of them with its source.
 
     Seeds are set aside from the rarest on. One is needed only if it and those that are left could make up a passage,
-    so a stock phrase among new words is never a probe.
+    so a stock phrase among new words is never a probe. Covered seeds that a crowd holds come last, or every copy of a
+    passage would meet all others. A probe is not ``asked`` for if all its occurrences follow another probe.
     """
     for target in targets:
-        shingles = window_hashes(_word_hashes(target["text"]), rule.seed_words)
-        starts, (_, kinds) = np.array(target["starts"]), np.unique(shingles, return_inverse=True)
-        counts, is_covered = np.zeros(len(shingles)), np.zeros(len(shingles) + rule.seed_words - 1, bool)
-        counts[kinds[starts]] = target["counts"]
+        leads = from_parcels([target["leads"]], LEAD)
+        starts = leads["start"]
+        is_covered = np.zeros(len(target["text"]) + rule.min_words + rule.seeded_words, bool)
         for span in target["spans"] or ():
             is_covered[span["start"] : span["end"]] = True
-        is_open = ~window_maxima(is_covered, rule.seeded_words)
-        _, ranks = np.frexp(window_maxima(counts[kinds], rule.seed_window))
+        # Most documents are settled by the windows that their leads lie in, without a look at their words.
+        is_led = np.zeros(starts[-1] + rule.min_words + rule.seed_window, bool)
+        is_led[starts] = True
+        is_led = window_maxima(is_led, rule.seed_window)
+        if not _in_doubt(is_led, _open_windows(is_covered, len(is_led), rule), rule).any():
+            continue
+        shingles = SeededTexts([target["text"]], rule.seed_words, rule.seed_window).shingles
+        counts, (_, kinds) = np.zeros(len(shingles)), np.unique(shingles, return_inverse=True)
+        counts[kinds[starts]] = leads["count"]
+        counts = window_maxima(counts[kinds], rule.seed_window)
+        is_open, (_, ranks) = _open_windows(is_covered, len(counts), rule), np.frexp(counts)
+        ranks[~is_open & (counts > CROWD)] = ranks.max() + 1
         is_needed = np.zeros(len(ranks), bool)
-        for rank in np.unique(ranks[ranks > 0]):
+        for rank in np.flatnonzero(np.bincount(ranks)[1:]) + 1:
             in_doubt = _in_doubt(ranks >= rank, is_open, rule)
             if not in_doubt.any():
                 break
             is_needed |= in_doubt & (ranks == rank)
-        needed = kinds[window_maxima(np.pad(is_needed, rule.seed_window - 1), rule.seed_window)]
-        for number in np.flatnonzero(np.isin(kinds[starts], needed)):
-            start, n = target["starts"][number], target["counts"][number]
-            yield {"anchor": int(shingles[start]), "doc_id": target["doc_id"], "start": start, "n": n}
+        if not is_needed.any():
+            continue
+        is_probe = np.zeros(len(shingles), bool)
+        is_probe[kinds[window_maxima(np.pad(is_needed, rule.seed_window - 1), rule.seed_window)]] = True
+        probes = leads[is_probe[kinds[starts]]]
+        first = probes[~probes["is_implied"] | (np.diff(probes["start"], prepend=-2) > 1)]
+        details = (first[name].tolist() for name in ("n_places", "source_id", "source_start"))
+        seeds = set(zip(shingles[first["start"]].tolist(), *details))
+        yield {"doc_id": target["doc_id"], "starts": probes["start"].tolist(), "asked": sorted(seeds)}
+
+
+def _open_windows(is_covered: np.ndarray, n_windows: int, rule: PassageRule) -> np.ndarray:
+    return ~window_maxima(is_covered[: n_windows + rule.seeded_words - 1], rule.seeded_words)
 
 
 def _in_doubt(is_shared: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -233,59 +274,117 @@ def _in_doubt(is_shared: np.ndarray, is_open: np.ndarray, rule: PassageRule) ->
     return np.maximum.accumulate(np.where(counts, ends, 0)) > starts
 
 
-def _surround(docs: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """Give each place the hashes of the word pairs around it, as far as a passage reaches that holds no shorter one."""
-    margin = 2 * rule.min_words
-    for doc in docs:
-        pairs = (window_hashes(_word_hashes(doc["text"]), 2) >> 32).astype(np.int32)
-        for place in doc["places"]:
-            around = pairs[max(place["start"] - margin, 0) : place["start"] + margin]
-            yield place | {"doc_id": doc["doc_id"], "pairs": around.tobytes()}
-
-
-def _compare(cells: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """The matches of each probe with the earlier occurrences that share a passage's worth of word pairs with it."""
-    least = rule.intact_runs(2)
-    for cell in cells:
-        held = cell["held"]
-        source_ids = np.array([place["doc_id"] for place in held])
-        distinct = [np.unique(np.frombuffer(place["pairs"], np.int32)) for place in held]
-        index = np.concatenate(distinct)
-        order = np.argsort(index)
-        index, owners = index[order], np.repeat(np.arange(len(held)), list(map(len, distinct)))[order]
-        for probe in cell["probes"]:
-            pairs = np.frombuffer(probe["pairs"], np.int32)
-            firsts = np.searchsorted(index, pairs)
-            sizes = np.searchsorted(index, pairs, side="right") - firsts
-            n_shared = np.bincount(owners[expand_ranges(firsts, sizes)], minlength=len(held))
-            for number in np.flatnonzero((n_shared >= least) & (source_ids < probe["doc_id"])):
-                source = {"source_id": held[number]["doc_id"], "source_start": held[number]["start"]}
-                yield {"doc_id": probe["doc_id"], "start": probe["start"], **source}
-
-
 def _align(pairs: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """The passages of each pair of documents. A chain inside one that is already found, as in a loop, adds nothing."""
+    """The passages of each pair of documents, along its matches, or else along those that its probes have."""
     for pair in pairs:
         words, source, passages = _words(pair["text"]), _words(pair["source_text"]), []
-        for chain in chain_matches(_run_ends(pair["starts"], pair["source_starts"], rule), rule.max_gap):
+        if "source_starts" in pair:
+            chains = _chains(pair["starts"], pair["source_starts"], words, source, rule)
+        else:
+            chains = _probed_chains(pair, words, source, passages, rule)
+        for chain in chains:
+            # A chain inside a passage that is already found, as in a loop, adds nothing.
             if not _lies_within(chain[0][0], chain[-1][0] + rule.seed_words, passages):
                 found = _passages_along(chain, words, source, rule)
                 passages += [new for new in found if not _lies_within(new["start"], new["end"], passages)]
         yield from (passage | {"doc_id": pair["doc_id"], "source_id": pair["source_id"]} for passage in passages)
 
 
+def _share_enough(words: list[bytes], source: list[bytes], rule: PassageRule) -> bool:
+    """Whether two texts have the words and the word pairs of a passage in common, each repeat counting once."""
+    if (Counter(words) & Counter(source)).total() < rule.intact_runs(1):
+        return False
+    return (Counter(pairwise(words)) & Counter(pairwise(source))).total() >= rule.intact_runs(2)
+
+
+def _chains(
+    starts: list[int], source_starts: list[int], words: list[bytes], source: list[bytes], rule: PassageRule
+) -> Iterable[list[Match]]:
+    """The chains of these matches. Each echo of a seed makes one, so with echoes it pays to compare the texts first."""
+    if len(source_starts) > 2 * len(set(source_starts)) and not _share_enough(words, source, rule):
+        return []
+    return chain_matches(list(zip(starts, source_starts)), rule.max_gap)
+
+
+def _probed_chains(
+    pair: dict, words: list[bytes], source: list[bytes], passages: list[dict], rule: PassageRule
+) -> Iterator[list[Match]]:
+    """The chains of the matches between the probes of a pair's target and all their occurrences in its source.
+
+    The echoes of two loops match in the square of their number, nearly all of them as shifts of the same alignment.
+    So loops are laid side by side: start to start, end to end, and the source's longest all along the target's.
+    """
+    both = SeededTexts([pair["text"], pair["source_text"]], rule.seed_words, rule.seed_window)
+    probes, held = np.array(pair["starts"]), both.seeds[both.seeds >= len(words)]
+    probes, held = (seeds[np.argsort(both.shingles[seeds], kind="stable")] for seeds in (probes, held))
+
+    def among(seeds: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known, sought = both.shingles[others], both.shingles[seeds]
+        firsts = np.searchsorted(known, sought)
+        return firsts, np.searchsorted(known, sought, "right") - firsts
+
+    def matches(seeds: np.ndarray, others: np.ndarray) -> np.ndarray:
+        firsts, sizes = among(seeds, others)
+        found = np.stack([np.repeat(seeds, sizes), others[expand_ranges(firsts, sizes)] - len(words)])
+        return found[:, _are_alike(*found, both, rule)]
+
+    _, sizes = among(probes, held)
+    if sizes[sizes > 1].sum() <= _MATCHES_PER_LOOP:
+        found = matches(probes, held)
+    else:
+        probes = probes[sizes > 0]
+        (firsts, lasts), (source_firsts, source_lasts) = (_loops(seeds, both, rule) for seeds in (probes, held))
+        lengths = source_lasts - source_firsts + 1
+        order, probes, reached = np.lexsort((-lengths, both.shingles[source_firsts])), np.sort(probes), 0
+        longest = order[among(probes, source_firsts[order])[0]]
+        for start, there, length in zip(probes.tolist(), source_firsts[longest].tolist(), lengths[longest].tolist()):
+            if start >= reached and length > 1:
+                reached = start + length
+                yield [(start, there - len(words))]
+        found = np.unique(np.hstack([matches(firsts, source_firsts), matches(lasts, source_lasts)]), axis=1)
+        order, opens = _runs(*found)
+        yield from ([match] for match in zip(*found[:, order[opens | np.roll(opens, -1)]].tolist()))
+    yield from _chains(*_run_ends(*found, rule), words, source, rule)
+
+
+def _loops(seeds: np.ndarray, both: SeededTexts, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of echoes in ``seeds``, which are sorted by shingle. An edit ends a run."""
+    gaps = np.where(run_starts(both.shingles[seeds]), rule.min_words, np.diff(seeds, prepend=0))
+    is_first = (gaps >= rule.min_words) | (gaps > np.roll(gaps, 1)) | (gaps > np.roll(gaps, -1))
+    return seeds[is_first], seeds[np.roll(is_first, -1)]
+
+
+def _are_alike(starts: np.ndarray, source_starts: np.ndarray, both: SeededTexts, rule: PassageRule) -> np.ndarray:
+    """Which matches between ``both`` texts have a passage's worth of word pairs around them in common."""
+    least, margin = rule.intact_runs(2), 2 * rule.min_words
+    order, opens = _runs(starts, source_starts)
+    lengths, is_alike = np.diff(np.flatnonzero(opens), append=len(order)), np.empty(len(order), bool)
+    is_alike[order] = np.repeat(lengths > least, lengths)
+    if not is_alike.all():
+        own, others = (window_hashes(text, 2).tolist() for text in np.split(both.words, both.offsets[1:2]))
+        for number in np.flatnonzero(~is_alike).tolist():
+            here, there = int(starts[number]), int(source_starts[number])
+            around = set(others[max(there - margin, 0) : there + margin])
+            is_alike[number] = sum(map(around.__contains__, own[max(here - margin, 0) : here + margin])) >= least
+    return is_alike
+
+
 def _lies_within(start: int, end: int, passages: list[dict]) -> bool:
     return any(passage["start"] <= start and end <= passage["end"] for passage in passages)
 
 
-def _run_ends(starts: list[int], source_starts: list[int], rule: PassageRule) -> list[Match]:
+def _runs(starts: np.ndarray, source_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts consecutive matches side by side, and which of them in that order start a run."""
+    places = ((source_starts - starts).astype(np.int64) << 32) + starts
+    order = np.argsort(places)
+    return order, run_starts(places[order] - np.arange(len(order)))
+
+
+def _run_ends(starts: np.ndarray, source_starts: np.ndarray, rule: PassageRule) -> tuple[list[int], list[int]]:
     """Of consecutive matches the outer ones, and enough between for a chain. Alignment restores the rest."""
-    matches, step = set(zip(starts, source_starts)), max(rule.max_gap // 16, 1)
-    return [
-        (here, there)
-        for here, there in matches
-        if here % step == 0 or (here - 1, there - 1) not in matches or (here + 1, there + 1) not in matches
-    ]
+    order, opens = _runs(starts, source_starts)
+    kept = order[opens | np.roll(opens, -1) | (starts[order] % max(rule.max_gap // 16, 1) == 0)]
+    return starts[kept].tolist(), source_starts[kept].tolist()
 
 
 def _reach(positions: Sequence[int], rule: PassageRule) -> slice:

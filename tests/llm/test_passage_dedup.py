@@ -127,6 +127,51 @@ def test_edited_copies_of_texts_that_loop_go_entirely(spark):
     assert (3, 0, 360, 0, 0, 360, pytest.approx(0.975)) in tuples(passages)
 
 
+def test_seeds_are_not_shuffled_as_a_row_for_each_word(spark):
+    def shuffled_rows(job_ids):
+        context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+        context.listenerBus().waitUntilEmpty()
+        stages = {stage for job_id in job_ids for stage in tracker.getJobInfo(job_id).stageIds}
+        known = (stage for stage in stages if tracker.getStageInfo(stage))
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+    docs = joined(spark, [words(number % 19, 2000) for number in range(20)])
+    earlier = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    assert spans_of(find_passages(docs)) == {19: [(0, 2000)]}
+    assert 0 < shuffled_rows(set(spark.sparkContext.statusTracker().getJobIdsForGroup()) - earlier) < 2000
+
+
+def test_a_crowd_of_copies_whose_seeds_first_occur_elsewhere_is_not_aligned_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr("linkloom.llm.seeds._BYTES_PER_SHARD", 8000)
+    passage = words("passage", 70)
+    fragments = [words(start, 20) + passage[start : start + 24] for start in range(0, 56, 4)]
+    copies = [[f"head{number}", *passage, f"tail{number}"] for number in range(60)]
+    passages = find_passages(joined(spark, fragments + copies))
+    assert spans_of(passages) == {doc_id: [(1, 71)] for doc_id in range(15, 74)}
+    assert passages.count() < 4 * len(copies)
+
+
+def test_a_source_is_found_in_a_crowd_in_which_another_is_more_alike(spark):
+    line, tail, aside = words("line", 40), words("tail", 12), words("aside", 14)
+    crowd = [[f"head{number}", *line, f"tail{number}"] for number in range(30)]
+    source = [*line, *(word if at % 3 else "edit" for at, word in enumerate(tail))]
+    texts = [*crowd, line + words("a", 40) + aside, source, line + tail + words("b", 28) + aside]
+    assert tuples(find_passages(joined(spark, texts))) == [(32, 0, 52, 31, 0, 52, pytest.approx(48 / 52))]
+
+
+def test_a_passage_whose_end_has_no_seed_is_found_in_a_shorter_source(spark):
+    line, tail = words("line", 40), words("tail", 6)
+    padded = [word for kept in tail for word in ("edit", kept)]
+    passages = find_passages(joined(spark, [line, line + tail, line + padded]))
+    assert tuples(passages) == [(2, 0, 52, 1, 0, 46, pytest.approx(46 / 52))]
+
+
+def test_a_long_loop_goes_entirely_if_an_earlier_one_is_as_long_as_a_passage(spark):
+    loops = [["again"] * 10, ["again"] * 45, ["again"] * 20 + words("between", 60) + ["again"] * 70]
+    passages = find_passages(joined(spark, [*loops, ["again"] * 5000, ["again"] * 4000]))
+    assert spans_of(passages) == {3: [(0, 5000)], 4: [(0, 4000)]}
+
+
 def test_odd_rows_and_no_rows(spark):
     cut = remove_passages(odd_corpus(spark))
     assert {doc_id: row.text for doc_id, row in by_id(cut).items()} == ODD_TEXTS | {4: "", 2**62: ""}
