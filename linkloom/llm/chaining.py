@@ -14,6 +14,8 @@ Match = tuple[int, int]
 # Chance agreements at the fringe of a passage cannot pay this much for each edit before them.
 _FRINGE_EDIT_COST = 1.0
 
+_WORDS_PER_LEAP = 16
+
 
 class Alignment(NamedTuple):
     """Target words ``start`` to ``end`` against a stretch of the source, with ``matches`` equal words."""
@@ -65,6 +67,8 @@ def chain_matches(matches: Sequence[Match], max_gap: int) -> list[list[Match]]:
     enough to leap more than ``max_gap`` words is cut there, which bounds the work of aligning it.
     """
     ordered = sorted(set(matches), key=lambda match: (match[0], -match[1]))
+    if ordered and all(0 < c - a < max_gap and 0 < d - b < max_gap for (a, b), (c, d) in pairwise(ordered)):
+        return [ordered]
     rank = {source: number for number, source in enumerate(sorted({source for _, source in ordered}))}
     tree = _PrefixMaxima(len(rank))
     scores, previous = [], []
@@ -99,8 +103,8 @@ def extend_chain(
     def onward(words: Sequence[bytes], others: Sequence[bytes]) -> Iterator[Match]:
         here = there = 0
         while True:
-            while here < len(words) and there < len(others) and words[here] == others[there]:
-                here, there = here + 1, there + 1
+            n_equal = _equal_run(words, others, here, there)
+            here, there = here + n_equal, there + n_equal
             if here > 1 and there > 1:
                 yield here - 1, there - 1
             runs, source_runs = runs_from(words, here), runs_from(others, there)
@@ -120,6 +124,16 @@ def extend_chain(
     return [*reversed(before), *chain, *after]
 
 
+def _equal_run(target: Sequence[bytes], source: Sequence[bytes], here: int, there: int) -> int:
+    """The number of equal words in a row from ``here`` in ``target`` and ``there`` in ``source``."""
+    end, shift, ceiling = here, there - here, min(len(target), len(source) - there + here)
+    while (leap := end + _WORDS_PER_LEAP) <= ceiling and target[end:leap] == source[end + shift : leap + shift]:
+        end = leap
+    while end < ceiling and target[end] == source[end + shift]:
+        end += 1
+    return end - here
+
+
 def _nearest_first(max_edits: int) -> Iterator[Match]:
     """The ways to skip words in two texts, by their number of edits and then by how far they leave the diagonal."""
     for edits in range(1, max_edits + 1):
@@ -133,9 +147,11 @@ def align_chain(
 ) -> list[Alignment]:
     """The local alignments along ``chain`` that span ``min_words`` target words with ``min_identity`` or more."""
     # An edit spoils at most two word pairs. Most chance seeds fall short here, before any alignment.
-    for words, others in ((source, target), (target, source)):
-        if sum(map(set(pairwise(others)).__contains__, pairwise(words))) < int(min_words * (2 * min_identity - 1)) - 1:
-            return []
+    least, (here, there) = int(min_words * (2 * min_identity - 1)) - 1, chain[len(chain) // 2] if chain else (0, 0)
+    if _equal_run(target, source, here, there) <= least:
+        for words, others in ((source, target), (target, source)):
+            if sum(map(set(pairwise(others)).__contains__, pairwise(words))) < least:
+                return []
     blocks = list(_equal_blocks(target, source, chain))
     found = []
     for loose in _best_stretches(blocks, _FRINGE_EDIT_COST):
@@ -163,20 +179,21 @@ def _equal_blocks(target: Sequence[bytes], source: Sequence[bytes], chain: Seque
     def block(start: int, source_start: int, size: int) -> Alignment:
         return Alignment(start, start + size, source_start, source_start + size, size, 0)
 
-    done = source_done = 0
+    done, source_done, grown = 0, 0, None
     for position, source_position in chain:
         shift = source_position - position
-        floor, ceiling = max(done, source_done - shift), min(len(target), len(source) - shift)
-        start = end = max(position, floor)
-        while end < ceiling and target[end] == source[end + shift]:
-            end += 1
+        if position <= done and shift == grown:
+            continue
+        floor = max(done, source_done - shift)
+        start = max(position, floor)
+        end = start + _equal_run(target, source, start, start + shift)
         if end == start:
             continue
         while start > floor and target[start - 1] == source[start - 1 + shift]:
             start -= 1
         yield from gap_blocks(start, start + shift)
         yield block(start, start + shift, end - start)
-        done, source_done = end, end + shift
+        done, source_done, grown = end, end + shift, shift
     yield from gap_blocks(len(target), len(source))
 
 

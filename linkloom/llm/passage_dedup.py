@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +31,21 @@ from linkloom.llm.corpus import WHITE_SPACE, identified, packed
 from linkloom.llm.parcels import by_address, from_parcels, to_parcel
 from linkloom.llm.seeds import LEAD, SeededTexts, SeedIndex, Shard
 from linkloom.llm.spans import cut_words, merged_spans
-from linkloom.llm.surroundings import CANDIDATE, CROWD, PLACE, WORD, compare, surround
+from linkloom.llm.stretches import dense_enough, within_edits
+from linkloom.llm.surroundings import CANDIDATE, CROWD, EXCERPT, PLACE, compare, excerpt, surround
 from linkloom.operators.joins import skew_safe_join
 from linkloom.storage.workspace import releasing_shuffles, store, store_measured
 
 _PASSAGE = "doc_id long, start int, end int, source_id long, source_start int, source_end int, identity double"
-_LEADS = "doc_id long, leads binary, in_doubt binary"
+_LEADS = "doc_id long, n_words long, leads binary, in_doubt binary"
 _MATCHES = "doc_id long, source_id long, starts array<int>, source_starts array<int>"
-_ASKED = "anchor: long, n_places: long, source_id: long, source_start: int"
-_PROBES = f"doc_id long, starts array<int>, asked array<struct<{_ASKED}>>"
+_ASKED = "bucket: int, n_places: long, source_id: long, source_start: int"
+_PROBES = f"doc_id long, starts array<int>, searching array<int>, asked array<struct<{_ASKED}>>"
 _PLACES_PER_GROUP = 1 << 14
 _SMALLEST_PART = 64 << 20
 _MATCHES_PER_LOOP = 256
+_SKETCH_BITS = 20
+_PAIRS_PER_SKETCH = 16
 _ROUNDING = 1e-6
 
 
@@ -90,18 +93,18 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     with releasing_shuffles(docs.sparkSession):
         index = SeedIndex(texts, rule.seed_words, rule.seed_window, echo_words=rule.min_words)
         dense = store(index.map_shards(index.shared, partial(_earliest_matches, rule=rule), _LEADS))
-        leads, in_doubt = (dense.select("doc_id", name).dropna() for name in ("leads", "in_doubt"))
+        leads, in_doubt = dense.drop("in_doubt").dropna(), dense.select("doc_id", "in_doubt").dropna()
         pairs = store(map_records(leads, partial(_likely_sources, rule=rule), _MATCHES))
         passages = store(_aligned(pairs, texts, rule))
 
         for defer_crowds in (True, False):
             covered = passage_spans(passages).select("doc_id", "spans")
-            seeded = leads.join(texts, "doc_id").join(covered, "doc_id", "left")
+            seeded = leads.join(covered, "doc_id", "left")
             probes = store(map_records(seeded, partial(_pick_probes, rule=rule), _PROBES))
             if probes.isEmpty():
                 break
             candidates = _all_sources(probes, in_doubt, index, rule, defer_crowds)
-            pairs = candidates.select("doc_id", "source_id").distinct().join(probes.drop("asked"), "doc_id")
+            pairs = candidates.select("doc_id", "source_id").distinct().join(probes["doc_id", "starts"], "doc_id")
             further = _aligned(store(pairs), texts, rule).join(covered, "doc_id", "left")
             is_known = F.exists("spans", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
             passages = passages.union(store(further.where(~F.coalesce(is_known, F.lit(False))).drop("spans")))
@@ -139,23 +142,23 @@ def _earliest_matches(shard: Shard, parcels: pa.Table, rule: PassageRule) -> pa.
     """
     (leads, bounds, is_shared), least = shard.leads(parcels), _fewest_seeds(rule)
     seeds, in_doubt = np.flatnonzero(is_shared), np.zeros(len(is_shared), bool)
-    ends = seeds[least - 1 :]
+    ends, dense = seeds[least - 1 :], []
     for number in np.unique(shard.owners[ends[ends - seeds[: len(ends)] <= 2 * rule.min_words]]):
         start, end = shard.offsets[number : number + 2]
         if end - start >= rule.seeded_words:
             # A source can be shorter than its passage.
-            windows = window_maxima(np.r_[is_shared[start:end], np.zeros(rule.min_words, bool)], rule.seed_window)
-            doubtful = np.r_[np.zeros(rule.seed_window - 1, bool), _in_doubt(windows, windows, rule)]
-            in_doubt[start:end] = window_maxima(doubtful, rule.seed_window)[: end - start]
-
-    owners = np.repeat(np.arange(len(shard.ids)), np.diff(bounds))
-    places = owners << 32 | leads["start"]
-    lasts = places[least - 1 :]
-    dense = np.unique(lasts[lasts - places[: len(lasts)] <= 2 * rule.min_words] >> 32)
+            windows = _windows_with(is_shared[start:end].nonzero()[0], end - start + rule.min_words, rule)
+            doubtful = _in_doubt(windows, windows, rule)
+            if doubtful.any():
+                in_doubt[start:end] = _seeds_in(doubtful, rule)[: end - start]
+                starts = leads["start"][bounds[number] : bounds[number + 1]]
+                if _has_room(_windows_with(starts, end - start - rule.seed_words + 1, rule), rule).any():
+                    dense.append(number)
+
     own = [to_parcel(leads[bounds[number] : bounds[number + 1]]) for number in dense]
     bits = pa.array([np.packbits(in_doubt).tobytes(), *[None] * len(own)], pa.binary())
-    ids = shard.ids[np.r_[0, dense]]
-    return pa.table({"doc_id": ids, "leads": pa.array([None, *own], pa.binary()), "in_doubt": bits})
+    documents = {"doc_id": shard.ids[[0, *dense]], "n_words": np.diff(shard.offsets)[[0, *dense]]}
+    return pa.table({**documents, "leads": pa.array([None, *own], pa.binary()), "in_doubt": bits})
 
 
 def _all_sources(
@@ -163,16 +166,18 @@ def _all_sources(
 ) -> DataFrame:
     """For the documents with ``probes``, the earlier ones in which a probe has surroundings that allow a passage.
 
-    Surroundings reach as far as a passage that holds no shorter one. They overlap, so they are shuffled in as many
-    parts as it takes to keep each part smaller than the texts.
+    Surroundings reach as far as a passage that holds no shorter one. They overlap, so their words are excerpted from
+    the texts once, and then written out and shuffled in as many parts as it takes to keep each smaller than the texts.
     """
-    asked = probes.select("doc_id", F.inline("asked")).groupBy("anchor", "n_places", "source_id", "source_start")
-    summary = asked.agg(F.count("*").alias("n_probes"), F.max("doc_id").alias("last_id"))
-    wanted, totals = store_measured(summary, n=F.sum("n_places"))
-    own = probes.drop("asked").unionByName(in_doubt, allowMissingColumns=True).select(index.shard_of("doc_id"), "*")
+    asked = probes.select("doc_id", F.inline("asked")).groupBy("bucket", "n_places", "source_id", "source_start")
+    wanted = asked.agg(F.count("*").alias("n_probes"), F.max("doc_id").alias("last_id"))
+    own = probes.select("doc_id", F.col("searching").alias("starts")).unionByName(in_doubt, allowMissingColumns=True)
+    own = own.select(index.shard_of("doc_id"), "*")
     requests = store(index.to_holders(wanted)).unionByName(own, allowMissingColumns=True)
-    margin, least = 2 * rule.min_words, max(rule.intact_runs(2), 0)
-    n_parts = math.ceil(totals["n"] * (2 * margin + least) * WORD.itemsize / max(index.n_bytes, _SMALLEST_PART))
+    least = max(rule.intact_runs(2), 0)
+    excerpts = index.map_shards(requests, partial(excerpt, margin=2 * rule.min_words, run_on=least), EXCERPT)
+    excerpts, totals = store_measured(excerpts, n=F.sum("n_places"), n_bytes=F.sum("n_bytes"))
+    n_parts = max(math.ceil(totals["n_bytes"] / max(index.n_bytes, _SMALLEST_PART)), 1)
     n_groups = max(totals["n"] // (n_parts * _PLACES_PER_GROUP), tuning.shuffle_partitions(probes.sparkSession))
     group = F.pmod(F.xxhash64("anchor", "cell"), F.lit(n_groups)).cast("int")
 
@@ -180,8 +185,7 @@ def _all_sources(
         return compare(places.drop_columns("group"), least, rule.min_words, rule.min_identity, defer_crowds)
 
     def sources_in(part: int) -> DataFrame:
-        convert = partial(surround, margin=margin, run_on=least, part=part, n_parts=n_parts)
-        places = index.map_shards(requests, convert, PLACE).withColumn("group", group)
+        places = excerpts.mapInArrow(partial(surround, part=part, n_parts=n_parts), PLACE).withColumn("group", group)
         return store(by_address(places, "group").applyInArrow(compared, CANDIDATE))
 
     return reduce(DataFrame.union, map(sources_in, range(n_parts)))
@@ -221,62 +225,99 @@ def _pick_probes(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
 
     Seeds are set aside from the rarest on. One is needed only if it and those that are left could make up a passage,
     so a stock phrase among new words is never a probe. Covered seeds that a crowd holds come last, or every copy of a
-    passage would meet all others. A probe is not ``asked`` for if all its occurrences follow another probe.
+    passage would meet all others.
+
+    All probes are chained, but they go ``searching`` for sources only where the gaps between the seeds leave room for a
+    passage. Of those, one is not ``asked`` for if all its occurrences follow another.
     """
     for target in targets:
         leads = from_parcels([target["leads"]], LEAD)
-        starts = leads["start"]
-        is_covered = np.zeros(len(target["text"]) + rule.min_words + rule.seeded_words, bool)
+        starts, is_covered = leads["start"].astype(int), np.zeros(target["n_words"], bool)
         for span in target["spans"] or ():
             is_covered[span["start"] : span["end"]] = True
-        # Most documents are settled by the windows that their leads lie in, without a look at their words.
-        is_led = np.zeros(starts[-1] + rule.min_words + rule.seed_window, bool)
-        is_led[starts] = True
-        is_led = window_maxima(is_led, rule.seed_window)
-        if not _in_doubt(is_led, _open_windows(is_covered, len(is_led), rule), rule).any():
-            continue
-        shingles = SeededTexts([target["text"]], rule.seed_words, rule.seed_window).shingles
-        counts, (_, kinds) = np.zeros(len(shingles)), np.unique(shingles, return_inverse=True)
-        counts[kinds[starts]] = leads["count"]
-        counts = window_maxima(counts[kinds], rule.seed_window)
-        is_open, (_, ranks) = _open_windows(is_covered, len(counts), rule), np.frexp(counts)
+        counts = np.zeros(target["n_words"] - rule.seed_words + 1)
+        counts[starts] = leads["count"]
+        counts = window_maxima(counts, rule.seed_window)
+        is_open, (_, ranks) = ~window_maxima(is_covered, rule.seeded_words), np.frexp(counts)
         ranks[~is_open & (counts > CROWD)] = ranks.max() + 1
-        is_needed = np.zeros(len(ranks), bool)
+        is_needed, is_searching = np.zeros((2, len(ranks)), bool)
+        has_room = ~is_needed
         for rank in np.flatnonzero(np.bincount(ranks)[1:]) + 1:
             in_doubt = _in_doubt(ranks >= rank, is_open, rule)
             if not in_doubt.any():
                 break
-            is_needed |= in_doubt & (ranks == rank)
-        if not is_needed.any():
+            in_doubt &= ranks == rank
+            if in_doubt.any() and has_room.any():
+                has_room = _has_room(ranks >= rank, rule)
+            is_needed |= in_doubt
+            is_searching |= in_doubt & has_room
+        if not is_searching.any():
             continue
-        is_probe = np.zeros(len(shingles), bool)
-        is_probe[kinds[window_maxima(np.pad(is_needed, rule.seed_window - 1), rule.seed_window)]] = True
-        probes = leads[is_probe[kinds[starts]]]
-        first = probes[~probes["is_implied"] | (np.diff(probes["start"], prepend=-2) > 1)]
-        details = (first[name].tolist() for name in ("n_places", "source_id", "source_start"))
-        seeds = set(zip(shingles[first["start"]].tolist(), *details))
-        yield {"doc_id": target["doc_id"], "starts": probes["start"].tolist(), "asked": sorted(seeds)}
+        # Equal seeds have the same first occurrence.
+        _, sources = np.unique(leads["source_id"], return_inverse=True)
+        _, kinds = np.unique(sources << 32 | leads["source_start"], return_inverse=True)
+        probes, searching = (
+            leads[np.bincount(kinds, _seeds_in(windows, rule)[starts])[kinds] > 0]
+            for windows in (is_needed, is_searching)
+        )
+        first = searching[~searching["is_implied"] | (np.diff(searching["start"], prepend=-2) > 1)]
+        yield {
+            "doc_id": target["doc_id"],
+            "starts": probes["start"].tolist(),
+            "searching": searching["start"].tolist(),
+            "asked": sorted(set(first[["bucket", "n_places", "source_id", "source_start"]].tolist())),
+        }
+
+
+def _windows_with(seeds: np.ndarray, n_shingles: int, rule: PassageRule) -> np.ndarray:
+    is_seed = np.zeros(n_shingles, bool)
+    is_seed[seeds] = True
+    return window_maxima(is_seed, rule.seed_window)
 
 
-def _open_windows(is_covered: np.ndarray, n_windows: int, rule: PassageRule) -> np.ndarray:
-    return ~window_maxima(is_covered[: n_windows + rule.seeded_words - 1], rule.seeded_words)
+def _seeds_in(windows: np.ndarray, rule: PassageRule) -> np.ndarray:
+    edge = np.zeros(rule.seed_window - 1, bool)
+    return window_maxima(np.concatenate([edge, windows, edge]), rule.seed_window)
 
 
 def _in_doubt(is_shared: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """The seed windows in stretches that share as many of them as a passage would, one of these still open."""
-    spoiled = rule.seeded_words * (1 - rule.min_identity)
-    surplus = np.cumsum(np.r_[0, is_shared]) - (1 - spoiled) * np.arange(len(is_shared) + 1)
-    least = surplus[:-1] - (rule.seeded_words - 1) * spoiled - _ROUNDING
-    starts = np.arange(len(is_shared))
-    ends = len(is_shared) - np.searchsorted(np.maximum.accumulate(surplus[::-1]), least)
-    n_open = np.cumsum(np.r_[0, is_shared & is_open])
-    counts = (ends - starts > rule.min_words - rule.seeded_words) & (n_open[ends] > n_open[:-1])
-    return np.maximum.accumulate(np.where(counts, ends, 0)) > starts
+    return dense_enough(is_shared, is_open, rule.seeded_words, rule.min_words, rule.min_identity)
+
+
+def _has_room(is_shared: np.ndarray, rule: PassageRule) -> np.ndarray:
+    return within_edits(is_shared, rule.seeded_words, rule.min_words, rule.min_identity)
+
+
+def _with_room(pairs: list[dict], rule: PassageRule) -> Iterator[tuple[dict, np.ndarray]]:
+    """The pairs whose texts share the shingles of a passage, each with the target's seed windows that may be in one.
+
+    Shingles are told apart by a part of their hashes, which can only make two texts look more alike.
+    """
+    is_held = np.zeros(1 << _SKETCH_BITS, bool)
+
+    def shared(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        is_held[others] = True
+        is_shared = is_held[own]
+        is_held[others] = False
+        return is_shared
+
+    for some in batched(pairs, _PAIRS_PER_SKETCH):
+        texts = list({pair[side] for pair in some for side in ("text", "source_text")})
+        seeded = SeededTexts(texts, rule.seeded_words, 1)
+        codes = seeded.shingles[seeded.seeds] >> (64 - _SKETCH_BITS)
+        sketches = dict(zip(texts, np.split(codes, seeded.seeds.searchsorted(seeded.offsets[1:]))))
+        for pair in some:
+            own, others = sketches[pair["text"]], sketches[pair["source_text"]]
+            # A source can be as short as the words that match.
+            if within_edits(shared(others, own), rule.seeded_words, rule.intact_runs(1), rule.min_identity).any():
+                has_room = _has_room(shared(own, others), rule)
+                if has_room.any():
+                    yield pair, has_room
 
 
 def _align(pairs: list[dict], rule: PassageRule) -> Iterator[dict]:
     """The passages of each pair of documents, along its matches, or else along those that its probes have."""
-    for pair in pairs:
+    for pair, has_room in _with_room(pairs, rule):
         words, source, passages = _words(pair["text"]), _words(pair["source_text"]), []
         if "source_starts" in pair:
             chains = _chains(pair["starts"], pair["source_starts"], words, source, rule)
@@ -285,7 +326,7 @@ def _align(pairs: list[dict], rule: PassageRule) -> Iterator[dict]:
         for chain in chains:
             # A chain inside a passage that is already found, as in a loop, adds nothing.
             if not _lies_within(chain[0][0], chain[-1][0] + rule.seed_words, passages):
-                found = _passages_along(chain, words, source, rule)
+                found = _passages_along(chain, words, source, has_room, rule)
                 passages += [new for new in found if not _lies_within(new["start"], new["end"], passages)]
         yield from (passage | {"doc_id": pair["doc_id"], "source_id": pair["source_id"]} for passage in passages)
 
@@ -392,9 +433,13 @@ def _reach(positions: Sequence[int], rule: PassageRule) -> slice:
     return slice(max(positions[0] - rule.min_words, 0), positions[-1] + rule.seed_words + rule.min_words)
 
 
-def _passages_along(chain: list[Match], words: list[bytes], source: list[bytes], rule: PassageRule) -> Iterator[dict]:
+def _passages_along(
+    chain: list[Match], words: list[bytes], source: list[bytes], has_room: np.ndarray, rule: PassageRule
+) -> Iterator[dict]:
     chain = extend_chain(words, source, chain, rule.seed_words, rule.min_words - rule.intact_runs(1))
     reach, source_reach = (_reach(positions, rule) for positions in zip(*chain))
+    if np.count_nonzero(has_room[reach]) <= rule.min_words - rule.seeded_words:
+        return
     seeds = [(here - reach.start, there - source_reach.start) for here, there in chain]
     for found in align_chain(words[reach], source[source_reach], seeds, rule.min_words, rule.min_identity):
         yield {

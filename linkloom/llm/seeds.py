@@ -40,8 +40,11 @@ _TALLY = np.dtype(
 _SHARED = np.dtype([("doc_id", "i8"), ("start", "i4"), *_SUMMARY])
 
 # A seed that an earlier document holds: how often it occurs, where first, and whether always after the same seed.
-LEAD = np.dtype([("start", "i4"), *_SUMMARY])
-WANTED = np.dtype([("anchor", "i8"), ("n_places", "i8"), ("n_probes", "i8"), ("last_id", "i8")])
+LEAD = np.dtype([("start", "i4"), ("bucket", "i4"), *_SUMMARY])
+
+# A seed that probes ask for, named by its first occurrence in the shard that is asked.
+_DEMAND = [("n_places", "i8"), ("n_probes", "i8"), ("last_id", "i8")]
+WANTED = np.dtype([("doc_id", "i8"), ("start", "i4"), *_DEMAND])
 
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _SCRAMBLER = np.uint64(0x94D049BB133111EB)
@@ -102,19 +105,23 @@ class Shard(SeededTexts):
         is_first = run_starts(self.owners[seeds]) | (np.diff(both, prepend=0) >= self._echo_words)
         return seeds, both >> 32, is_first
 
+    def anchors_at(self, records: np.ndarray) -> np.ndarray:
+        """The anchor at the ``doc_id`` and ``start`` of each of ``records``."""
+        return self.shingles[self.offsets[np.searchsorted(self.ids, records["doc_id"])] + records["start"]]
+
     def leads(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Read the shard's part of ``SeedIndex.shared``.
 
         Returns all leads in order, where those of each document begin, and which words start a shared seed.
         """
-        shared = from_parcels(each_as_bytes(parcels["parcel"]), _SHARED)
-        firsts = self.offsets[np.searchsorted(self.ids, shared["doc_id"])] + shared["start"]
-        positions, numbers = self.occurrences(self.shingles[firsts])
+        shared, buckets = _unpacked_with(parcels, _SHARED, "bucket")
+        positions, numbers = self.occurrences(self.anchors_at(shared))
         is_shared = np.zeros(len(self.words), bool)
         is_shared[positions] = True
         is_led = shared["source_id"][numbers] < self.ids[self.owners[positions]]
-        positions, shared = positions[is_led], shared.take(numbers[is_led])
-        leads = as_records(LEAD, start=self.starts(positions), **{name: shared[name] for name, _ in _SUMMARY})
+        kinds = as_records(LEAD, bucket=buckets, start=0, **{name: shared[name] for name, _ in _SUMMARY})
+        positions, leads = positions[is_led], kinds.take(numbers[is_led])
+        leads["start"] = self.starts(positions)
         return leads, np.searchsorted(positions, self.offsets), is_shared
 
 
@@ -156,10 +163,10 @@ class SeedIndex:
     def to_holders(self, wanted: DataFrame) -> DataFrame:
         """Parcels of the ``wanted`` seeds for each ``shard`` that holds them.
 
-        ``wanted`` has the fields of ``WANTED``, and the ``source_id`` and ``source_start`` of the seeds' leads.
+        ``wanted`` has the ``bucket``, ``source_id``, ``source_start`` and ``n_places`` of the seeds' leads, the number
+        ``n_probes`` of the documents that ask for each, and the ``last_id`` among them.
         """
-        bucket = F.pmod("anchor", F.lit(self._n_shards)).cast("int")
-        both = by_address(self.shared, "bucket").cogroup(by_address(wanted.withColumn("bucket", bucket), "bucket"))
+        both = by_address(self.shared, "bucket").cogroup(by_address(wanted, "bucket"))
         return both.applyInArrow(_forward, "shard int, parcel binary")
 
 
@@ -234,14 +241,14 @@ def _tally(shard: Shard, buckets: range, n_buckets: int) -> pa.Table:
     return addressed(tallies, _bucket_of(tallies["anchor"], n_buckets), "bucket")
 
 
-def _with_shards(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked_with(parcels: pa.Table, layout: np.dtype, name: str) -> tuple[np.ndarray, np.ndarray]:
     sizes = pc.binary_length(parcels["parcel"]).to_numpy() // layout.itemsize
-    return from_parcels(each_as_bytes(parcels["parcel"]), layout), np.repeat(parcels["shard"].to_numpy(), sizes)
+    return from_parcels(each_as_bytes(parcels["parcel"]), layout), np.repeat(parcels[name].to_numpy(), sizes)
 
 
 def _sum_up(key: tuple, parcels: pa.Table) -> pa.Table:
     """Tell each shard about those of its anchors in this bucket that lie in two documents or more."""
-    tallies, shards = _with_shards(parcels, _TALLY)
+    tallies, shards = _unpacked_with(parcels, _TALLY, "shard")
     order = np.argsort(tallies["anchor"])
     is_first = run_starts(tallies["anchor"][order])
     is_shared = ~(is_first & np.roll(is_first, -1)) | tallies["is_shared"][order]
@@ -262,7 +269,7 @@ def _sum_up(key: tuple, parcels: pa.Table) -> pa.Table:
 
 
 def _forward(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
-    shared, shards = _with_shards(parcels, _SHARED)
+    shared, shards = _unpacked_with(parcels, _SHARED, "shard")
     source_ids = wanted["source_id"].to_numpy()
 
     def origins(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -270,5 +277,7 @@ def _forward(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
 
     known = origins(source_ids, wanted["source_start"].to_numpy())
     numbers = places_among(origins(shared["source_id"], shared["source_start"]), known)
-    records = as_records(WANTED, **{name: wanted[name].to_numpy() for name in WANTED.names})
-    return addressed(records.take(numbers[numbers >= 0]), shards[numbers >= 0], "shard")
+    held = np.flatnonzero(numbers >= 0)
+    demand = {name: wanted[name].to_numpy()[numbers[held]] for name, _ in _DEMAND}
+    records = as_records(WANTED, doc_id=shared["doc_id"][held], start=shared["start"][held], **demand)
+    return addressed(records, shards[held], "shard")

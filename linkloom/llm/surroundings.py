@@ -14,9 +14,11 @@ import pyarrow.compute as pc
 
 from linkloom.llm.anchors import window_hashes
 from linkloom.llm.batches import bounded_slices, concatenated, each_as_bytes, expand_ranges, run_starts
-from linkloom.llm.parcels import from_parcels
+from linkloom.llm.parcels import as_records, from_parcels, to_parcel
 from linkloom.llm.seeds import WANTED, Shard, common_values
+from linkloom.llm.spans import merge_spans
 
+EXCERPT = "places binary, words binary, n_places long, n_bytes long"
 PLACE = "anchor long, cell long, is_probe boolean, doc_id long, before int, at int, words binary"
 CANDIDATE = "doc_id long, source_id long, is_crowded boolean"
 
@@ -34,6 +36,10 @@ _ROUNDING = 1e-6
 
 WORD = np.dtype("<u2")
 
+# A place whose surroundings lie from ``low`` up to ``high`` in the words of its excerpt.
+_PLACE_FIELDS = [("anchor", "i8"), ("cell", "i8"), ("is_probe", "?"), ("doc_id", "i8"), ("before", "i4"), ("at", "i4")]
+_EXCERPTED = np.dtype([*_PLACE_FIELDS, ("low", "i4"), ("high", "i4")])
+
 # No word has these codes, which stand for what lies beyond the ends of the two texts.
 _NO_WORD, _NO_SOURCE_WORD = 0xFFFE, 0xFFFF
 
@@ -41,8 +47,10 @@ _NO_WORD, _NO_SOURCE_WORD = 0xFFFE, 0xFFFF
 _PAIR_STEP, _REPEAT_STEP = 0x79B9, 0x9E37
 
 
-def surround(shard: Shard, rows: pa.Table, margin: int, run_on: int, part: int, n_parts: int) -> pa.Table:
-    """The places of one part of the wanted seeds, each with ``margin`` words on both sides and ``run_on`` more after.
+def excerpt(shard: Shard, rows: pa.Table, margin: int, run_on: int) -> pa.Table:
+    """The ``places`` of the wanted seeds, each with ``margin`` words on both sides and ``run_on`` more after.
+
+    They make one row, which holds each of these ``words`` once. Written out by ``surround``, they take ``n_bytes``.
 
     ``rows`` has a ``parcel`` of wanted seeds, or the ``starts`` of the probes of a ``doc_id``, or one bit per word of
     the shard that tells if it lies ``in_doubt``; no other has a place. Echoes of a seed, as in a loop, make one place,
@@ -50,13 +58,12 @@ def surround(shard: Shard, rows: pa.Table, margin: int, run_on: int, part: int,
     every block of probes meets every other block in one ``cell``.
     """
     wanted = from_parcels(each_as_bytes(rows["parcel"].drop_null()), WANTED)
-    wanted = wanted[(wanted["anchor"] >> 32) % n_parts == part]
     probing = rows.filter(rows["starts"].is_valid())
     offsets = shard.offsets[np.searchsorted(shard.ids, probing["doc_id"].to_numpy())]
     probes = np.repeat(offsets, pc.list_value_length(probing["starts"]).to_numpy())
     probes += pc.list_flatten(probing["starts"]).to_numpy()
 
-    seeds, numbers = shard.occurrences(wanted["anchor"])
+    seeds, numbers = shard.occurrences(shard.anchors_at(wanted))
     (bits,) = each_as_bytes(rows["in_doubt"].drop_null())
     in_doubt = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)[seeds]
     seeds, numbers, is_first = shard.places(seeds[in_doubt], numbers[in_doubt])
@@ -75,18 +82,36 @@ def surround(shard: Shard, rows: pa.Table, margin: int, run_on: int, part: int,
     sent = np.r_[asking, held]
     row, column = np.r_[(salts % n_rows)[asking], every_row], np.r_[every_column, (salts % n_columns)[held]]
     after_probe, after_seed = (common_values(shard.before(some)[seeds], opens) for some in (probes, shard.seeds))
-    words = ((shard.words >> np.uint64(32)) * np.uint64(_NO_WORD) >> np.uint64(32)).astype(WORD)
-    around = [words[low:high].tobytes() for low, high in zip(lows[sent].tolist(), highs[sent].tolist())]
-    places = {
-        "anchor": wanted["anchor"][sent],
-        "cell": row * n_columns[sent] + column,
-        "is_probe": np.arange(len(sent)) < len(asking),
-        "doc_id": ids[sent],
-        "before": np.r_[after_probe[asking], after_seed[held]].view(np.int32),
-        "at": np.where(firsts == lasts, firsts - lows, -1)[sent].astype(np.int32),
-        "words": pa.array(around, pa.binary()),
-    }
-    return pa.table(places)
+    starts, ends = merge_spans(lows[sent], highs[sent])
+    kept = expand_ranges(starts, ends - starts)
+    words = ((shard.words[kept] >> np.uint64(32)) * np.uint64(_NO_WORD) >> np.uint64(32)).astype(WORD)
+    low, sizes = np.searchsorted(kept, lows[sent]), (highs - lows)[sent]
+    places = as_records(
+        _EXCERPTED,
+        anchor=shard.shingles[firsts[sent]],
+        cell=row * n_columns[sent] + column,
+        is_probe=np.arange(len(sent)) < len(asking),
+        doc_id=ids[sent],
+        before=np.r_[after_probe[asking], after_seed[held]].view(np.int32),
+        at=np.where(firsts == lasts, firsts - lows, -1)[sent],
+        low=low,
+        high=low + sizes,
+    )
+    totals = {"n_places": [len(places)], "n_bytes": [int(sizes.sum()) * WORD.itemsize]}
+    return pa.table({"places": [to_parcel(places)], "words": [words.tobytes()], **totals})
+
+
+def surround(excerpts: Iterator[pa.RecordBatch], part: int, n_parts: int) -> Iterator[pa.RecordBatch]:
+    """The places of one part of the seeds in ``excerpts``, each as a row with the ``words`` around it."""
+    for batch in excerpts:
+        for parcel, words in zip(each_as_bytes(batch["places"]), each_as_bytes(batch["words"])):
+            places = from_parcels([parcel], _EXCERPTED)
+            places = places[(places["anchor"] >> 32) % n_parts == part]
+            for start in range(0, len(places), _PLACES_PER_BLOCK):
+                block = places[start : start + _PLACES_PER_BLOCK]
+                bounds = ((block[name] * WORD.itemsize).tolist() for name in ("low", "high"))
+                around = pa.array([words[low:high] for low, high in zip(*bounds)], pa.binary())
+                yield pa.record_batch({name: block[name].copy() for name, _ in _PLACE_FIELDS} | {"words": around})
 
 
 def compare(places: pa.Table, least_pairs: int, min_words: int, min_identity: float, defer_crowds: bool) -> pa.Table:

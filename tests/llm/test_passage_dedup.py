@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkloom.llm import queries
+from linkloom.llm import passage_dedup, queries
 from linkloom.llm.chaining import align_chain, chain_matches
 from linkloom.llm.passage_dedup import PassageRule, find_passages, passage_spans, remove_passages
+from linkloom.llm.seeds import SeedIndex
 from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, by_id, corpus, odd_corpus, sample_texts, words
 from tests.support.compare import tuples
 
@@ -172,6 +174,27 @@ def test_a_long_loop_goes_entirely_if_an_earlier_one_is_as_long_as_a_passage(spa
     assert spans_of(passages) == {3: [(0, 5000)], 4: [(0, 4000)]}
 
 
+def test_seeds_too_scattered_for_a_passage_start_no_search_for_sources(spark):
+    cells = [f"cell{number}" for number in range(100)]
+    texts = [*(f"| {cell} |" for cell in cells), f"| {' | '.join(cells)} |"]
+    with patch.object(SeedIndex, "to_holders", autospec=True, side_effect=SeedIndex.to_holders) as searches:
+        assert find_passages(corpus(spark, texts)).collect() == []
+    assert searches.call_count == 0
+
+
+def test_texts_are_not_shuffled_again_for_each_part_of_the_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_SMALLEST_PART", 1)
+    passage = words("passage", 70)
+    texts = [*(passage[start : start + 24] for start in range(0, 56, 14)), passage, passage]
+    with (
+        patch.object(SeedIndex, "map_shards", autospec=True, side_effect=SeedIndex.map_shards) as text_shuffles,
+        patch.object(passage_dedup, "by_address", wraps=passage_dedup.by_address) as parts,
+    ):
+        assert tuples(find_passages(joined(spark, texts))) == [(5, 0, 70, 4, 0, 70, 1.0)]
+    assert parts.call_count > 1
+    assert text_shuffles.call_count == 2
+
+
 def test_odd_rows_and_no_rows(spark):
     cut = remove_passages(odd_corpus(spark))
     assert {doc_id: row.text for doc_id, row in by_id(cut).items()} == ODD_TEXTS | {4: "", 2**62: ""}
