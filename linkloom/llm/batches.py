@@ -68,6 +68,19 @@ def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def bounded_lists(records: list[dict], size: Callable[[dict], int], max_size: int) -> Iterator[list[dict]]:
+    """Cut ``records`` into consecutive lists of at most ``max_size`` each, or else of one record."""
+    some, total = [], 0
+    for record in records:
+        if some and total + size(record) > max_size:
+            yield some
+            some, total = [], 0
+        some.append(record)
+        total += size(record)
+    if some:
+        yield some
+
+
 def each_as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of one text after the other; null is empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

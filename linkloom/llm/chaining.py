@@ -1,20 +1,23 @@
-"""Collinear chaining of seed matches between two texts, and the alignment of a chain."""
+"""Collinear chaining of seed matches between two texts, and the alignment of a chain.
+
+A text is any sequence of words. A string with one letter for each word is the fastest, as it is searched natively.
+"""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from bisect import bisect_left, bisect_right
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 # A word position in the target text, and the position of the same words in the source text.
 Match = tuple[int, int]
+Words = Sequence[Hashable]
 
 # Chance agreements at the fringe of a passage cannot pay this much for each edit before them.
 _FRINGE_EDIT_COST = 1.0
 
-_WORDS_PER_LEAP = 16
+_WORDS_PER_LEAP = (48, 6)
 
 
 class Alignment(NamedTuple):
@@ -37,50 +40,29 @@ class Alignment(NamedTuple):
         return Alignment(self.start, later.end, self.source_start, later.source_end, matches, edits)
 
 
-class _PrefixMaxima:
-    """A Fenwick tree that gives the greatest ``(value, item)`` stored below any position."""
-
-    def __init__(self, size: int):
-        self._nodes = [(float("-inf"), -1)] * (size + 1)
-
-    def store(self, position: int, entry: tuple[float, int]) -> None:
-        node = position + 1
-        while node < len(self._nodes):
-            if entry > self._nodes[node]:
-                self._nodes[node] = entry
-            node += node & -node
-
-    def below(self, position: int) -> tuple[float, int]:
-        best = self._nodes[0]
-        while position:
-            if self._nodes[position] > best:
-                best = self._nodes[position]
-            position &= position - 1
-        return best
-
-
 def chain_matches(matches: Sequence[Match], max_gap: int) -> list[list[Match]]:
     """Partition ``matches`` into chains that ascend in both texts, the best chain first.
 
     A match is worth ``2 * max_gap``, and each word between two matches costs 1 in either text. That cost splits into a
-    term per match, so the best predecessor is a prefix maximum and chaining takes O(n log n). A chain that is strong
+    term per match, so the best predecessor is a prefix maximum, found by bisection. A chain that is strong
     enough to leap more than ``max_gap`` words is cut there, which bounds the work of aligning it.
     """
     ordered = sorted(set(matches), key=lambda match: (match[0], -match[1]))
     if ordered and all(0 < c - a < max_gap and 0 < d - b < max_gap for (a, b), (c, d) in pairwise(ordered)):
         return [ordered]
-    rank = {source: number for number, source in enumerate(sorted({source for _, source in ordered}))}
-    tree = _PrefixMaxima(len(rank))
-    scores, previous = [], []
+    # The best chains so far by where they end in the source, without those that end later and are worth no more.
+    ends, worths, lasts, scores, previous = [-1], [-1], [None], [], []
     for number, (target, source) in enumerate(ordered):
-        value, candidate = tree.below(rank[source])
-        inherited = value - target - source
-        scores.append(2 * max_gap + max(inherited, 0))
-        previous.append(candidate if inherited >= 0 else None)
-        tree.store(rank[source], (scores[-1] + target + source, number))
+        at = bisect_left(ends, source)
+        inherited = worths[at - 1] - target - source
+        scores.append(2 * max_gap + inherited if inherited > 0 else 2 * max_gap)
+        previous.append(lasts[at - 1] if inherited >= 0 else None)
+        worth = scores[-1] + target + source
+        beaten = slice(at, bisect_right(worths, worth, at))
+        ends[beaten], worths[beaten], lasts[beaten] = (source,), (worth,), (number,)
 
     chains, used = [], set()
-    for number in sorted(range(len(ordered)), key=lambda number: -scores[number]):
+    for number in sorted(range(len(ordered)), key=scores.__getitem__, reverse=True):
         later = None
         while number is not None and number not in used:
             used.add(number)
@@ -92,67 +74,67 @@ def chain_matches(matches: Sequence[Match], max_gap: int) -> list[list[Match]]:
     return [chain[::-1] for chain in chains]
 
 
-def extend_chain(
-    target: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match], run_words: int, max_edits: int
-) -> list[Match]:
+def extend_chain(target: Words, source: Words, chain: Sequence[Match], run_words: int, max_edits: int) -> list[Match]:
     """``chain`` continued at both ends for as long as ``run_words`` equal words follow within ``max_edits`` words."""
-
-    def runs_from(words: Sequence[bytes], start: int) -> list[tuple[bytes, ...]]:
-        return list(zip(*(words[at : at + max_edits + 1] for at in range(start, start + run_words))))
-
-    def onward(words: Sequence[bytes], others: Sequence[bytes]) -> Iterator[Match]:
-        here = there = 0
-        while True:
-            n_equal = _equal_run(words, others, here, there)
-            here, there = here + n_equal, there + n_equal
-            if here > 1 and there > 1:
-                yield here - 1, there - 1
-            runs, source_runs = runs_from(words, here), runs_from(others, there)
-            if set(runs).isdisjoint(source_runs):
-                return
-            for step, source_step in _nearest_first(max_edits):
-                if step < len(runs) and source_step < len(source_runs) and runs[step] == source_runs[source_step]:
-                    here, there = here + step, there + source_step
-                    yield here, there
-                    break
-            else:
-                return
-
     (first, source_first), (last, source_last) = chain[0], chain[-1]
-    before = [(first - a, source_first - b) for a, b in onward(target[first::-1], source[source_first::-1])]
-    after = [(last + a, source_last + b) for a, b in onward(target[last:], source[source_last:])]
-    return [*reversed(before), *chain, *after]
-
-
-def _equal_run(target: Sequence[bytes], source: Sequence[bytes], here: int, there: int) -> int:
+    before = _onward(target[first::-1], source[source_first::-1], run_words, max_edits)
+    after = _onward(target[last:], source[source_last:], run_words, max_edits)
+    before = [(first - a, source_first - b) for a, b in reversed(before)]
+    return [*before, *chain, *[(last + a, source_last + b) for a, b in after]]
+
+
+def _onward(words: Words, others: Words, run_words: int, max_edits: int) -> list[Match]:
+    """The matches that lead on from the start of two texts, each by the fewest edits and nearest to the diagonal."""
+    here, there, sight, found = 0, 0, max_edits + run_words, []
+    while True:
+        n_equal = _equal_run(words, others, here, there)
+        here, there = here + n_equal, there + n_equal
+        if here > 1 and there > 1:
+            found.append((here - 1, there - 1))
+        (ahead, source_ahead), best = _spelled(words[here : here + sight], others[there : there + sight]), None
+        for step in range(len(ahead) - run_words + 1):
+            if best and step > best[0]:
+                break
+            if (run := ahead[step : step + run_words]) in source_ahead:
+                for source_step in (source_ahead.rfind(run, 0, step + run_words), source_ahead.find(run, step)):
+                    skip = (max(step, source_step), abs(step - source_step), source_step, step)
+                    if source_step >= 0 and (not best or skip < best):
+                        best = skip
+        if not best:
+            return found
+        here, there = here + best[3], there + best[2]
+        found.append((here, there))
+
+
+def _spelled(words: Words, others: Words) -> tuple[str, str]:
+    """Two short texts with one letter for each word."""
+    if isinstance(words, str):
+        return words, others
+    letters = {word: chr(number) for number, word in enumerate({*words, *others})}
+    return "".join(map(letters.get, words)), "".join(map(letters.get, others))
+
+
+def _equal_run(target: Words, source: Words, here: int, there: int) -> int:
     """The number of equal words in a row from ``here`` in ``target`` and ``there`` in ``source``."""
     end, shift, ceiling = here, there - here, min(len(target), len(source) - there + here)
-    while (leap := end + _WORDS_PER_LEAP) <= ceiling and target[end:leap] == source[end + shift : leap + shift]:
-        end = leap
+    for n_words in _WORDS_PER_LEAP:
+        while (leap := end + n_words) <= ceiling and target[end:leap] == source[end + shift : leap + shift]:
+            end = leap
     while end < ceiling and target[end] == source[end + shift]:
         end += 1
     return end - here
 
 
-def _nearest_first(max_edits: int) -> Iterator[Match]:
-    """The ways to skip words in two texts, by their number of edits and then by how far they leave the diagonal."""
-    for edits in range(1, max_edits + 1):
-        yield edits, edits
-        for fewer in reversed(range(edits)):
-            yield from ((edits, fewer), (fewer, edits))
-
-
 def align_chain(
-    target: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match], min_words: int, min_identity: float
+    target: Words, source: Words, chain: Sequence[Match], min_words: int, min_identity: float
 ) -> list[Alignment]:
     """The local alignments along ``chain`` that span ``min_words`` target words with ``min_identity`` or more."""
-    # An edit spoils at most two word pairs. Most chance seeds fall short here, before any alignment.
-    least, (here, there) = int(min_words * (2 * min_identity - 1)) - 1, chain[len(chain) // 2] if chain else (0, 0)
-    if _equal_run(target, source, here, there) <= least:
-        for words, others in ((source, target), (target, source)):
-            if sum(map(set(pairwise(others)).__contains__, pairwise(words))) < least:
-                return []
-    blocks = list(_equal_blocks(target, source, chain))
+    runs = _equal_blocks(target, source, chain)
+    if not runs or runs[-1][0] + runs[-1][2] - runs[0][0] < min_words:
+        return []
+    if sum([size for _, _, size in runs]) < int(min_words * min_identity):
+        return []
+    blocks = [Alignment(here, here + size, there, there + size, size, 0) for here, there, size in runs]
     found = []
     for loose in _best_stretches(blocks, _FRINGE_EDIT_COST):
         if loose.identity >= min_identity:
@@ -163,23 +145,12 @@ def align_chain(
     return [alignment for alignment in found if alignment.end - alignment.start >= min_words]
 
 
-def _equal_blocks(target: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match]) -> Iterator[Alignment]:
-    """Runs of equal words in order: each match grown as far as it goes, and what aligns in the gaps around them."""
-
-    def gap_blocks(end: int, source_end: int) -> Iterator[Alignment]:
-        common = set(target[done:end]).intersection(source[source_done:source_end])
-        if not common:
-            return
-        own = [at for at in range(done, end) if target[at] in common]
-        others = [at for at in range(source_done, source_end) if source[at] in common]
-        gaps = target[own[0] : own[-1] + 1], source[others[0] : others[-1] + 1]
-        for offset, source_offset, size in SequenceMatcher(None, *gaps, autojunk=False).get_matching_blocks()[:-1]:
-            yield block(own[0] + offset, others[0] + source_offset, size)
+def _equal_blocks(target: Words, source: Words, chain: Sequence[Match]) -> list[tuple[int, int, int]]:
+    """Runs of equal words in order: each match grown as far as it goes, and what aligns in the gaps around them.
 
-    def block(start: int, source_start: int, size: int) -> Alignment:
-        return Alignment(start, start + size, source_start, source_start + size, size, 0)
-
-    done, source_done, grown = 0, 0, None
+    A run is given by its start in either text and its length.
+    """
+    done, source_done, grown, runs = 0, 0, None, []
     for position, source_position in chain:
         shift = source_position - position
         if position <= done and shift == grown:
@@ -191,10 +162,32 @@ def _equal_blocks(target: Sequence[bytes], source: Sequence[bytes], chain: Seque
             continue
         while start > floor and target[start - 1] == source[start - 1 + shift]:
             start -= 1
-        yield from gap_blocks(start, start + shift)
-        yield block(start, start + shift, end - start)
+        runs += common_runs(target[done:start], source[source_done : start + shift], done, source_done)
+        runs.append((start, start + shift, end - start))
         done, source_done, grown = end, end + shift, shift
-    yield from gap_blocks(len(target), len(source))
+    return runs + common_runs(target[done:], source[source_done:], done, source_done)
+
+
+def common_runs(gap: Words, source_gap: Words, start: int, source_start: int) -> list[tuple[int, int, int]]:
+    """The first of the longest runs that two gaps at these starts share, and so on before and after it, in order."""
+    runs, gaps = [], [(*_spelled(gap, source_gap), start, source_start)]
+    while gaps:
+        words, others, start, source_start = gaps.pop()
+        here = size = low = 0
+        for high in range(1, len(words) + 1):
+            if words[low:high] in others:
+                here, size = low, size + 1
+            else:
+                low += 1
+        if size:
+            there = others.find(words[here : here + size])
+            end, source_end = here + size, there + size
+            runs.append((start + here, source_start + there, size))
+            if here and there:
+                gaps.append((words[:here], others[:there], start, source_start))
+            if end < len(words) and source_end < len(others):
+                gaps.append((words[end:], others[source_end:], start + end, source_start + source_end))
+    return sorted(runs)
 
 
 def _longest_stretches(blocks: Sequence[Alignment], min_identity: float) -> Iterator[Alignment]:
@@ -213,20 +206,19 @@ def _longest_stretches(blocks: Sequence[Alignment], min_identity: float) -> Iter
 
 def _best_stretches(blocks: Sequence[Alignment], edit_cost: float) -> list[Alignment]:
     """All maximal scoring stretches of ``blocks``: joined wherever the whole scores more than any of its parts."""
-
-    def score(alignment: Alignment) -> float:
-        return alignment.matches - edit_cost * alignment.edits
-
     stretches: list[Alignment] = []
+    scores: list[float] = []
     for stretch in blocks:
-        joined, back = stretch, len(stretches) - 1
+        joined, back, score = stretch, len(stretches) - 1, stretch.matches - edit_cost * stretch.edits
         while back >= 0:
             joined = stretches[back].extended_by(joined)
-            if score(joined) < score(stretches[back]):
+            joint_score = joined.matches - edit_cost * joined.edits
+            if joint_score < scores[back]:
                 break
-            if score(joined) >= score(stretch):
-                stretch = joined
-                del stretches[back:]
+            if joint_score >= score:
+                stretch, score = joined, joint_score
+                del stretches[back:], scores[back:]
             back -= 1
         stretches.append(stretch)
+        scores.append(score)
     return stretches

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,57 @@ from pyspark.sql import DataFrame, GroupedData
 from linkloom import tuning
 from linkloom.llm.batches import run_starts
 
+_ROWS_PER_FOLD = 64
+_ROWS_IN_CACHE = 8192
+
 
 def to_parcel(records: np.ndarray) -> bytes:
-    """The first byte of all ``records``, then the second, and so on. Bytes that rarely vary compress to nothing."""
-    return records.view(np.uint8).reshape(len(records), records.itemsize).T.copy().tobytes()
+    """The first byte of all ``records``, then the second, and so on. Bytes that rarely vary compress to nothing.
+
+    A flag for each byte of a record comes first. Those that are zero in all records are left out.
+    """
+    return to_parcels(records, [0, len(records)])[0]
+
+
+def to_parcels(records: np.ndarray, bounds: Iterable[int]) -> list[bytes]:
+    """A parcel for the ``records`` between every two consecutive ``bounds``."""
+    rows = records.view(np.uint8).reshape(len(records), records.itemsize)
+    n_folded = len(rows) // _ROWS_PER_FOLD * _ROWS_PER_FOLD
+    folded = np.bitwise_or.reduce(rows[:n_folded].reshape(-1, _ROWS_PER_FOLD * records.itemsize))
+    is_used = np.concatenate([folded.reshape(_ROWS_PER_FOLD, -1), rows[n_folded:]]).any(axis=0)
+    # The length of a parcel has to tell the number of its records.
+    is_used[0] = True
+    used, flags = is_used.nonzero()[0].tolist(), is_used.tobytes()
+    planes = np.empty((len(used), len(rows)), np.uint8)
+    for block in _blocks(len(rows)):
+        for plane, at in zip(planes, used):
+            plane[block] = rows[block, at]
+    return [flags + planes[:, start:end].copy().tobytes() for start, end in pairwise(bounds)]
 
 
 def from_parcels(parcels: Iterable[bytes], layout: np.dtype) -> np.ndarray:
     """The records of ``parcels``, in their order."""
-    parts = [np.frombuffer(parcel, np.uint8).reshape(layout.itemsize, -1).T for parcel in parcels]
-    records = np.empty(sum(map(len, parts)), layout)
-    if parts:
-        np.concatenate(parts, out=records.view(np.uint8).reshape(len(records), layout.itemsize))
-    return records
+    return unpacked(parcels, layout)[0]
+
+
+def unpacked(parcels: Iterable[bytes], layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of ``parcels`` in their order, and how many each holds."""
+    width = layout.itemsize
+    parts = [(parcel[:width], np.frombuffer(parcel, np.uint8, offset=width)) for parcel in parcels]
+    used = {flags: np.frombuffer(flags, bool).nonzero()[0] for flags in {flags for flags, _ in parts}}
+    sizes = [len(data) // len(used[flags]) for flags, data in parts]
+    planes, records = np.zeros((width, sum(sizes)), np.uint8), np.zeros(sum(sizes), layout)
+    for (flags, data), size, end in zip(parts, sizes, accumulate(sizes)):
+        planes[used[flags], end - size : end] = data.reshape(len(used[flags]), size)
+    rows, in_any = records.view(np.uint8).reshape(len(records), width), set().union(*used.values())
+    for block in _blocks(len(rows)):
+        for at in in_any:
+            rows[block, at] = planes[at, block]
+    return records, np.array(sizes, int)
+
+
+def _blocks(n_rows: int) -> list[slice]:
+    return [slice(start, start + _ROWS_IN_CACHE) for start in range(0, n_rows, _ROWS_IN_CACHE)]
 
 
 def as_records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -34,11 +73,13 @@ def as_records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def addressed(records: np.ndarray, addresses: np.ndarray, name: str) -> pa.Table:
-    """For each of ``addresses``, in the column ``name``, the ``parcel`` of its ``records`` in their order."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+def addressed(records: np.ndarray, addresses: np.ndarray, name: str, order: np.ndarray | None = None) -> pa.Table:
+    """For each of ``addresses``, in the column ``name``, the ``parcel`` of its ``records`` in this or their order."""
+    order = np.arange(len(records)) if order is None else order
+    addresses = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = order[np.argsort(addresses[order], kind="stable")]
     opens = np.flatnonzero(run_starts(addresses[order]))
-    parcels = [to_parcel(part) for part in np.split(records.take(order), opens)[1:]]
+    parcels = to_parcels(records.take(order), [*opens.tolist(), len(order)])
     return pa.table({name: addresses[order[opens]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 

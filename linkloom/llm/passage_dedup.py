@@ -4,19 +4,17 @@
 2. Every occurrence of a seed is joined to the seed's earliest one, so a passage in a million documents makes a million
    matches and not their square.
 3. The matches between two documents are chained, and each chain is aligned as far as the real words agree.
-4. Where seeds lie densely enough for a passage that is not covered yet, the rarest of them meet all their earlier
-   occurrences. Those that have enough word pairs around them in common are chained and aligned as well.
+4. Where seeds lie densely enough for a passage that is not covered yet, the rarest of them meet all the earlier
+   occurrences that could be the rarest seed of its source. Those that have enough word pairs around them in common are
+   chained and aligned as well.
 5. Of a crowd of such sources, the most alike is aligned first. The others follow for what that leaves uncovered.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,58 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import tuning
-from linkloom.llm.anchors import window_hashes, window_maxima
-from linkloom.llm.batches import expand_ranges, map_records, run_starts
-from linkloom.llm.chaining import Match, align_chain, chain_matches, extend_chain
+from linkloom.llm.anchors import window_maxima
+from linkloom.llm.batches import bounded_lists, expand_ranges, map_records, run_starts
 from linkloom.llm.corpus import WHITE_SPACE, identified, packed
-from linkloom.llm.parcels import by_address, from_parcels, to_parcel
-from linkloom.llm.seeds import LEAD, SeededTexts, SeedIndex, Shard
+from linkloom.llm.pair_alignment import POSITION, Diagonals, align_pairs, by_owner
+from linkloom.llm.parcels import by_address, to_parcels, unpacked
+from linkloom.llm.passage_rule import PassageRule
+from linkloom.llm.seeds import LEAD, SeedIndex, Shard, ascending, places_among
 from linkloom.llm.spans import cut_words, merged_spans
-from linkloom.llm.stretches import dense_enough, within_edits
-from linkloom.llm.surroundings import CANDIDATE, CROWD, EXCERPT, PLACE, compare, excerpt, surround
+from linkloom.llm.stretches import Row, narrowed
+from linkloom.llm.surroundings import (
+    ANY_LEVEL,
+    AS_RARE_AS_NEXT,
+    CANDIDATE,
+    CROWD,
+    EXCERPT,
+    PLACE,
+    compare,
+    excerpt,
+    offered_filter,
+    surround,
+)
 from linkloom.operators.joins import skew_safe_join
 from linkloom.storage.workspace import releasing_shuffles, store, store_measured
 
 _PASSAGE = "doc_id long, start int, end int, source_id long, source_start int, source_end int, identity double"
 _LEADS = "doc_id long, n_words long, leads binary, in_doubt binary"
-_MATCHES = "doc_id long, source_id long, starts array<int>, source_starts array<int>"
-_ASKED = "bucket: int, n_places: long, source_id: long, source_start: int"
-_PROBES = f"doc_id long, starts array<int>, searching array<int>, asked array<struct<{_ASKED}>>"
+_MATCHES = "doc_id long, source_id long, starts binary, source_starts binary"
+_ASKED = "bucket: int, n_places: long, source_id: long, source_start: int, level: int"
+_PROBES = f"doc_id long, starts binary, searching array<int>, asked array<struct<{_ASKED}>>"
 _PLACES_PER_GROUP = 1 << 14
 _SMALLEST_PART = 64 << 20
-_MATCHES_PER_LOOP = 256
-_SKETCH_BITS = 20
-_PAIRS_PER_SKETCH = 16
-_ROUNDING = 1e-6
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeated passage, and how densely it is looked for.
-
-    A passage spans ``min_words`` or more, of which a share of ``min_identity`` equals the source. Seeds are shingles
-    of ``seed_words``, one out of every ``seed_window``, so ``seed_words + seed_window - 1`` equal words in a row hold
-    one. A rule is refused if edits could break all such runs of a passage. Chains bridge up to ``max_gap`` words
-    between two seeds.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 3
-    seed_window: int = 1
-    max_gap: int = 150
-
-    def __post_init__(self) -> None:
-        if not 0 < self.seed_words <= self.seeded_words or self.intact_runs(self.seeded_words) < 1:
-            raise ValueError("a passage of min_words at min_identity must be sure to keep a whole seed window")
-
-    @property
-    def seeded_words(self) -> int:
-        return self.seed_words + self.seed_window - 1
-
-    def intact_runs(self, n_words: int) -> int:
-        """The fewest runs of ``n_words`` that a passage shares with its source, as an edit spoils that many."""
-        return math.ceil(self.min_words * (1 - n_words * (1 - self.min_identity)) - n_words + 1 - _ROUNDING)
+_WORDS_AT_ONCE = 1 << 17
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -138,29 +116,65 @@ def _earliest_matches(shard: Shard, parcels: pa.Table, rule: PassageRule) -> pa.
     """The ``leads`` of each document in which they lie densely enough for a passage, as a parcel.
 
     One more row has a bit for each word of the shard. It is set ``in_doubt`` where seeds that any other document holds
-    lie that densely, and only there can a passage or its source be.
+    lie that densely, and only there can a passage or its source be. The ``_levels`` of those seeds follow the bits.
     """
-    (leads, bounds, is_shared), least = shard.leads(parcels), _fewest_seeds(rule)
-    seeds, in_doubt = np.flatnonzero(is_shared), np.zeros(len(is_shared), bool)
-    ends, dense = seeds[least - 1 :], []
-    for number in np.unique(shard.owners[ends[ends - seeds[: len(ends)] <= 2 * rule.min_words]]):
-        start, end = shard.offsets[number : number + 2]
-        if end - start >= rule.seeded_words:
-            # A source can be shorter than its passage.
-            windows = _windows_with(is_shared[start:end].nonzero()[0], end - start + rule.min_words, rule)
-            doubtful = _in_doubt(windows, windows, rule)
-            if doubtful.any():
-                in_doubt[start:end] = _seeds_in(doubtful, rule)[: end - start]
-                starts = leads["start"][bounds[number] : bounds[number + 1]]
-                if _has_room(_windows_with(starts, end - start - rule.seed_words + 1, rule), rule).any():
-                    dense.append(number)
-
-    own = [to_parcel(leads[bounds[number] : bounds[number + 1]]) for number in dense]
-    bits = pa.array([np.packbits(in_doubt).tobytes(), *[None] * len(own)], pa.binary())
-    documents = {"doc_id": shard.ids[[0, *dense]], "n_words": np.diff(shard.offsets)[[0, *dense]]}
+    (leads, bounds, counts), least, sizes = shard.leads(parcels), _fewest_seeds(rule), np.diff(shard.offsets)
+    seeds = np.flatnonzero(counts > 0)
+    ends, is_dense = seeds[least - 1 :], np.zeros(len(sizes), bool)
+    is_dense[shard.owners[ends.compress(ends - seeds[: len(ends)] <= 2 * rule.min_words)]] = True
+    is_dense &= sizes >= rule.seeded_words
+    seeds = seeds.compress(is_dense[shard.owners[seeds]])
+
+    # A source can be shorter than its passage.
+    row = Row((sizes + rule.min_words) * is_dense, rule.seed_window)
+    slots = seeds + (row.offsets - shard.offsets)[shard.owners[seeds]]
+    is_shared, ranks, n_leads = row.zeros(bool), row.zeros(np.int8), np.diff(bounds)
+    # The later of only two occurrences is the source of nothing.
+    is_last = shard.marked(np.repeat(shard.offsets[:-1], n_leads) + leads["start"])[seeds] & (counts[seeds] == 2)
+    is_shared[slots], ranks[slots] = True, _ranks(counts[seeds]) * ~is_last
+    is_shared, ranks = (window_maxima(each, rule.seed_window) for each in (is_shared, ranks))
+    doubtful = rule.in_doubt(is_shared, is_shared, row.breaks)
+    in_doubt, levels = (_seeds_in(windows, rule)[slots] for windows in (doubtful, _levels(ranks, doubtful, rule)))
+    flags = np.packbits(shard.marked(seeds.compress(in_doubt))).tobytes() + levels.compress(in_doubt).tobytes()
+
+    doubted = np.flatnonzero(row.any(doubtful))
+    row = Row(sizes[doubted] - rule.seed_words + 1, rule.seed_window)
+    starts, is_led = leads["start"][expand_ranges(bounds[doubted], n_leads[doubted])], row.zeros(bool)
+    is_led[np.repeat(row.offsets[:-1], n_leads[doubted]) + starts] = True
+    dense = doubted[row.any(rule.has_room(window_maxima(is_led, rule.seed_window), row.breaks))]
+
+    own = to_parcels(leads.take(expand_ranges(bounds[dense], n_leads[dense])), [0, *np.cumsum(n_leads[dense])])
+    bits = pa.array([flags, *[None] * len(own)], pa.binary())
+    documents = {"doc_id": shard.ids[[0, *dense]], "n_words": sizes[[0, *dense]]}
     return pa.table({**documents, "leads": pa.array([None, *own], pa.binary()), "in_doubt": bits})
 
 
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Seeds count as equally rare if their ``counts`` have the same number of binary digits."""
+    return np.frexp(counts)[1]
+
+
+def _levels(ranks: np.ndarray, in_doubt: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """For each shared window, the highest rank that the rarest shared window of a source around it could have.
+
+    The rarest seeds that a passage shares with its source are probes, and they are the rarest on both sides. So a probe
+    need not meet an occurrence that only rarer seeds make part of a source, as most that it gains by chance are.
+    """
+    levels, slots = np.zeros(len(ranks), np.uint8), np.arange(len(ranks))
+    # A window of several shingles also holds the seeds of its neighbours, so its rank can differ between two texts.
+    ranks = left = ranks if rule.seed_window == 1 else np.sign(ranks)
+    has_room, rank = in_doubt, 0
+    while (is_left := left > rank).any():
+        rank, (kept, breaks) = left.compress(is_left).min(), narrowed(has_room)
+        slots, left = slots[kept], left[kept]
+        has_room = rule.has_room_for_source(left >= rank, breaks)
+        if rank >= _ranks(CROWD):
+            levels[slots.compress(has_room & (left > rank))] = rank
+        levels[slots.compress(has_room & (left == rank))] = ANY_LEVEL
+    levels[:-1] |= (ranks[:-1] <= ranks[1:]) * np.uint8(AS_RARE_AS_NEXT)
+    return levels
+
+
 def _all_sources(
     probes: DataFrame, in_doubt: DataFrame, index: SeedIndex, rule: PassageRule, defer_crowds: bool
 ) -> DataFrame:
@@ -170,13 +184,16 @@ def _all_sources(
     the texts once, and then written out and shuffled in as many parts as it takes to keep each smaller than the texts.
     """
     asked = probes.select("doc_id", F.inline("asked")).groupBy("bucket", "n_places", "source_id", "source_start")
-    wanted = asked.agg(F.count("*").alias("n_probes"), F.max("doc_id").alias("last_id"))
+    wanted = asked.agg(F.count("*").alias("n_probes"), F.max("doc_id").alias("last_id"), F.min("level").alias("level"))
     own = probes.select("doc_id", F.col("searching").alias("starts")).unionByName(in_doubt, allowMissingColumns=True)
     own = own.select(index.shard_of("doc_id"), "*")
     requests = store(index.to_holders(wanted)).unionByName(own, allowMissingColumns=True)
     least = max(rule.intact_runs(2), 0)
     excerpts = index.map_shards(requests, partial(excerpt, margin=2 * rule.min_words, run_on=least), EXCERPT)
-    excerpts, totals = store_measured(excerpts, n=F.sum("n_places"), n_bytes=F.sum("n_bytes"))
+    excerpts, totals = store_measured(
+        excerpts, n=F.sum("n_places"), n_bytes=F.sum("n_bytes"), n_offered=F.sum(F.size("offered"))
+    )
+    offered = offered_filter(excerpts, totals["n_offered"])
     n_parts = max(math.ceil(totals["n_bytes"] / max(index.n_bytes, _SMALLEST_PART)), 1)
     n_groups = max(totals["n"] // (n_parts * _PLACES_PER_GROUP), tuning.shuffle_partitions(probes.sparkSession))
     group = F.pmod(F.xxhash64("anchor", "cell"), F.lit(n_groups)).cast("int")
@@ -185,7 +202,8 @@ def _all_sources(
         return compare(places.drop_columns("group"), least, rule.min_words, rule.min_identity, defer_crowds)
 
     def sources_in(part: int) -> DataFrame:
-        places = excerpts.mapInArrow(partial(surround, part=part, n_parts=n_parts), PLACE).withColumn("group", group)
+        written_out = partial(surround, offered=offered, part=part, n_parts=n_parts)
+        places = excerpts.drop("offered").mapInArrow(written_out, PLACE).withColumn("group", group)
         return store(by_address(places, "group").applyInArrow(compared, CANDIDATE))
 
     return reduce(DataFrame.union, map(sources_in, range(n_parts)))
@@ -196,28 +214,36 @@ def _aligned(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame
     # One shuffle of the texts serves both joins.
     texts = texts.repartition(tuning.shuffle_partitions(texts.sparkSession), "doc_id")
     sourced = skew_safe_join(pairs, texts.toDF("source_id", "source_text"), ["source_id"], right_unique=True)
-    return map_records(sourced.join(texts, "doc_id"), partial(_align, rule=rule), _PASSAGE)
+    return map_records(sourced.join(texts, "doc_id"), partial(align_pairs, rule=rule), _PASSAGE)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.lower().split()
+def _with_leads(targets: list[dict]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
+    """Some ``targets`` at a time, with all their leads and the number of the target that each belongs to."""
+    for some in bounded_lists(targets, lambda target: target["n_words"], _WORDS_AT_ONCE):
+        leads, sizes = unpacked([target["leads"] for target in some], LEAD)
+        yield some, leads, np.repeat(np.arange(len(some)), sizes)
 
 
 def _likely_sources(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
     """The sources that are the first to hold a passage's worth of a target's seeds. Probes reach all others."""
     least = _fewest_seeds(rule)
-    for target in targets:
-        leads = from_parcels([target["leads"]], LEAD)
-        leads = leads.take(np.argsort(leads["source_id"], kind="stable"))
-        is_first = run_starts(leads["source_id"])
-        bounds = np.append(np.flatnonzero(is_first), len(leads))
+    for some, leads, owners in _with_leads(targets):
+        sources = pa.array(leads["source_id"].copy()).dictionary_encode().indices.to_numpy()
+        order = ascending(sources.astype(np.int64))
+        starts, source_starts = (leads[name].astype(np.int64)[order] for name in ("start", "source_start"))
+        is_first = run_starts(sources[order]) | run_starts(owners[order])
+        opens = np.flatnonzero(is_first)
+        sizes = np.diff(opens, append=len(order))
         # One word that is said over and over has a seed only at either end.
-        is_echo = ~(is_first | run_starts(leads["source_start"]))
-        is_echo[1:] &= np.diff(leads["start"]) >= least
-        for number in np.flatnonzero((np.diff(bounds) >= least) | np.logical_or.reduceat(is_echo, bounds[:-1])):
-            own = leads[bounds[number] : bounds[number + 1]]
-            places = dict(zip(("starts", "source_starts"), _run_ends(own["start"], own["source_start"], rule)))
-            yield {"doc_id": target["doc_id"], "source_id": int(own["source_id"][0]), **places}
+        is_echo, is_likely = ~(is_first | run_starts(source_starts)), sizes >= least
+        is_echo[1:] &= np.diff(starts) >= least
+        is_likely[opens.searchsorted(np.flatnonzero(is_echo)) - 1] = True
+        opens, sizes = opens[is_likely], sizes[is_likely]
+        kept, pairs = expand_ranges(opens, sizes), np.repeat(np.arange(len(opens)), sizes)
+        matches = Diagonals(pairs, starts[kept], source_starts[kept])
+        for first, own in zip(order[opens].tolist(), matches.by_pair(matches.chained(rule), len(opens))):
+            pair = {"doc_id": some[owners[first]]["doc_id"], "source_id": int(leads["source_id"][first])}
+            yield pair | {"starts": own[0].tobytes(), "source_starts": own[1].tobytes()}
 
 
 def _pick_probes(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
@@ -228,224 +254,73 @@ def _pick_probes(targets: list[dict], rule: PassageRule) -> Iterator[dict]:
     passage would meet all others.
 
     All probes are chained, but they go ``searching`` for sources only where the gaps between the seeds leave room for a
-    passage. Of those, one is not ``asked`` for if all its occurrences follow another.
+    passage. Of those, one is not ``asked`` for if all its occurrences follow another of its level.
     """
-    for target in targets:
-        leads = from_parcels([target["leads"]], LEAD)
-        starts, is_covered = leads["start"].astype(int), np.zeros(target["n_words"], bool)
-        for span in target["spans"] or ():
-            is_covered[span["start"] : span["end"]] = True
-        counts = np.zeros(target["n_words"] - rule.seed_words + 1)
-        counts[starts] = leads["count"]
-        counts = window_maxima(counts, rule.seed_window)
-        is_open, (_, ranks) = ~window_maxima(is_covered, rule.seeded_words), np.frexp(counts)
-        ranks[~is_open & (counts > CROWD)] = ranks.max() + 1
-        is_needed, is_searching = np.zeros((2, len(ranks)), bool)
-        has_room = ~is_needed
-        for rank in np.flatnonzero(np.bincount(ranks)[1:]) + 1:
-            in_doubt = _in_doubt(ranks >= rank, is_open, rule)
-            if not in_doubt.any():
-                break
-            in_doubt &= ranks == rank
-            if in_doubt.any() and has_room.any():
-                has_room = _has_room(ranks >= rank, rule)
-            is_needed |= in_doubt
-            is_searching |= in_doubt & has_room
-        if not is_searching.any():
-            continue
+    for some, leads, owners in _with_leads(targets):
+        row = Row(np.array([target["n_words"] for target in some]), rule.seeded_words)
+        slots, is_covered = row.offsets[owners] + leads["start"], row.zeros(bool)
+        for target, offset in zip(some, row.offsets.tolist()):
+            for span in target["spans"] or ():
+                is_covered[offset + span["start"] : offset + span["end"]] = True
+        is_open, ranks, is_common = ~window_maxima(is_covered, rule.seeded_words), row.zeros(np.int8), row.zeros(bool)
+        ranks[slots], is_common[slots] = _ranks(leads["count"]), leads["count"] > CROWD
+        ranks, is_common = (window_maxima(each, rule.seed_window)[: len(is_open)] for each in (ranks, is_common))
+        # The seeds that come last may be rarer than a probe, so it asks for no higher level than their rank.
+        is_last = ~is_open & is_common
+        ceilings = np.minimum.reduceat(np.where(is_last, ranks, np.int8(ANY_LEVEL)), row.offsets[:-1])
+        ranks[is_last] = ranks.max() + 1
+        is_needed, is_searching = _needed(ranks, is_open, row, rule)
+        searches = row.any(is_searching)
+        is_needed, is_searching = (_seeds_in(windows, rule)[slots] for windows in (is_needed, is_searching))
+        is_needed &= searches[owners]
+
         # Equal seeds have the same first occurrence.
-        _, sources = np.unique(leads["source_id"], return_inverse=True)
-        _, kinds = np.unique(sources << 32 | leads["source_start"], return_inverse=True)
-        probes, searching = (
-            leads[np.bincount(kinds, _seeds_in(windows, rule)[starts])[kinds] > 0]
-            for windows in (is_needed, is_searching)
-        )
-        first = searching[~searching["is_implied"] | (np.diff(searching["start"], prepend=-2) > 1)]
-        yield {
-            "doc_id": target["doc_id"],
-            "starts": probes["start"].tolist(),
-            "searching": searching["start"].tolist(),
-            "asked": sorted(set(first[["bucket", "n_places", "source_id", "source_start"]].tolist())),
-        }
-
-
-def _windows_with(seeds: np.ndarray, n_shingles: int, rule: PassageRule) -> np.ndarray:
-    is_seed = np.zeros(n_shingles, bool)
-    is_seed[seeds] = True
-    return window_maxima(is_seed, rule.seed_window)
+        kept, kinds = np.arange(len(leads)), owners
+        for name in ("source_id", "source_start"):
+            values = leads[name][kept]
+            numbers = places_among(values, values[is_needed[kept]])
+            kept, keys = kept[numbers >= 0], (kinds << 32 | numbers)[numbers >= 0]
+            kinds = places_among(keys, keys[is_needed[kept]]).astype(np.int64)
+            kept, kinds = kept[kinds >= 0], kinds[kinds >= 0]
+        searching = kept[np.bincount(kinds, is_searching[kept])[kinds] > 0]
+        levels = np.minimum(_ranks(leads["count"][searching]), ceilings[owners[searching]])
+        is_asked = ~leads["is_implied"][searching] | (np.diff(slots[searching], prepend=-2) > 1) | run_starts(levels)
+        first, names = searching[is_asked], ("bucket", "n_places", "source_id", "source_start")
+        asked = np.asarray(np.rec.fromarrays([*(leads[name][first] for name in names), levels[is_asked]]))
+        columns = ((kept, leads["start"][kept]), (searching, leads["start"][searching]), (first, asked))
+        lists = (by_owner(owners[chosen], values, len(some)) for chosen, values in columns)
+        for target, starts, searching, asked in zip(some, *lists):
+            if len(searching):
+                yield {
+                    "doc_id": target["doc_id"],
+                    "starts": starts.astype(POSITION).tobytes(),
+                    "searching": searching.tolist(),
+                    "asked": sorted(set(asked.tolist())),
+                }
+
+
+def _needed(ranks: np.ndarray, is_open: np.ndarray, row: Row, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that could be the rarest of a passage: by the number of the others, and by their gaps as well."""
+    (is_needed, is_searching), may_search = np.zeros((2, len(ranks)), bool), np.ones(len(row.sizes), bool)
+    slots, left, breaks, rank = np.arange(len(ranks)), ranks, row.breaks, 0
+    while (is_left := left > rank).any():
+        rank = left.compress(is_left).min()
+        in_doubt = rule.in_doubt(is_left, is_open, breaks)
+        needed = slots.compress(in_doubt & (left == rank))
+        is_needed[needed] = True
+        texts = np.flatnonzero(may_search & (np.diff(needed.searchsorted(row.offsets)) > 0))
+        if len(texts):
+            part = Row(row.sizes[texts], rule.seeded_words)
+            whole = expand_ranges(row.offsets[texts], np.diff(part.offsets))
+            own = ranks[whole]
+            has_room = rule.has_room(own >= rank, part.breaks)
+            may_search[texts] = part.any(has_room)
+            is_searching[whole.compress(has_room & (own == rank))] = True
+        kept, breaks = narrowed(in_doubt)
+        slots, left, is_open = slots[kept], left[kept], is_open[kept]
+    return is_needed, is_searching & is_needed
 
 
 def _seeds_in(windows: np.ndarray, rule: PassageRule) -> np.ndarray:
     edge = np.zeros(rule.seed_window - 1, bool)
     return window_maxima(np.concatenate([edge, windows, edge]), rule.seed_window)
-
-
-def _in_doubt(is_shared: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> np.ndarray:
-    return dense_enough(is_shared, is_open, rule.seeded_words, rule.min_words, rule.min_identity)
-
-
-def _has_room(is_shared: np.ndarray, rule: PassageRule) -> np.ndarray:
-    return within_edits(is_shared, rule.seeded_words, rule.min_words, rule.min_identity)
-
-
-def _with_room(pairs: list[dict], rule: PassageRule) -> Iterator[tuple[dict, np.ndarray]]:
-    """The pairs whose texts share the shingles of a passage, each with the target's seed windows that may be in one.
-
-    Shingles are told apart by a part of their hashes, which can only make two texts look more alike.
-    """
-    is_held = np.zeros(1 << _SKETCH_BITS, bool)
-
-    def shared(own: np.ndarray, others: np.ndarray) -> np.ndarray:
-        is_held[others] = True
-        is_shared = is_held[own]
-        is_held[others] = False
-        return is_shared
-
-    for some in batched(pairs, _PAIRS_PER_SKETCH):
-        texts = list({pair[side] for pair in some for side in ("text", "source_text")})
-        seeded = SeededTexts(texts, rule.seeded_words, 1)
-        codes = seeded.shingles[seeded.seeds] >> (64 - _SKETCH_BITS)
-        sketches = dict(zip(texts, np.split(codes, seeded.seeds.searchsorted(seeded.offsets[1:]))))
-        for pair in some:
-            own, others = sketches[pair["text"]], sketches[pair["source_text"]]
-            # A source can be as short as the words that match.
-            if within_edits(shared(others, own), rule.seeded_words, rule.intact_runs(1), rule.min_identity).any():
-                has_room = _has_room(shared(own, others), rule)
-                if has_room.any():
-                    yield pair, has_room
-
-
-def _align(pairs: list[dict], rule: PassageRule) -> Iterator[dict]:
-    """The passages of each pair of documents, along its matches, or else along those that its probes have."""
-    for pair, has_room in _with_room(pairs, rule):
-        words, source, passages = _words(pair["text"]), _words(pair["source_text"]), []
-        if "source_starts" in pair:
-            chains = _chains(pair["starts"], pair["source_starts"], words, source, rule)
-        else:
-            chains = _probed_chains(pair, words, source, passages, rule)
-        for chain in chains:
-            # A chain inside a passage that is already found, as in a loop, adds nothing.
-            if not _lies_within(chain[0][0], chain[-1][0] + rule.seed_words, passages):
-                found = _passages_along(chain, words, source, has_room, rule)
-                passages += [new for new in found if not _lies_within(new["start"], new["end"], passages)]
-        yield from (passage | {"doc_id": pair["doc_id"], "source_id": pair["source_id"]} for passage in passages)
-
-
-def _share_enough(words: list[bytes], source: list[bytes], rule: PassageRule) -> bool:
-    """Whether two texts have the words and the word pairs of a passage in common, each repeat counting once."""
-    if (Counter(words) & Counter(source)).total() < rule.intact_runs(1):
-        return False
-    return (Counter(pairwise(words)) & Counter(pairwise(source))).total() >= rule.intact_runs(2)
-
-
-def _chains(
-    starts: list[int], source_starts: list[int], words: list[bytes], source: list[bytes], rule: PassageRule
-) -> Iterable[list[Match]]:
-    """The chains of these matches. Each echo of a seed makes one, so with echoes it pays to compare the texts first."""
-    if len(source_starts) > 2 * len(set(source_starts)) and not _share_enough(words, source, rule):
-        return []
-    return chain_matches(list(zip(starts, source_starts)), rule.max_gap)
-
-
-def _probed_chains(
-    pair: dict, words: list[bytes], source: list[bytes], passages: list[dict], rule: PassageRule
-) -> Iterator[list[Match]]:
-    """The chains of the matches between the probes of a pair's target and all their occurrences in its source.
-
-    The echoes of two loops match in the square of their number, nearly all of them as shifts of the same alignment.
-    So loops are laid side by side: start to start, end to end, and the source's longest all along the target's.
-    """
-    both = SeededTexts([pair["text"], pair["source_text"]], rule.seed_words, rule.seed_window)
-    probes, held = np.array(pair["starts"]), both.seeds[both.seeds >= len(words)]
-    probes, held = (seeds[np.argsort(both.shingles[seeds], kind="stable")] for seeds in (probes, held))
-
-    def among(seeds: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, sought = both.shingles[others], both.shingles[seeds]
-        firsts = np.searchsorted(known, sought)
-        return firsts, np.searchsorted(known, sought, "right") - firsts
-
-    def matches(seeds: np.ndarray, others: np.ndarray) -> np.ndarray:
-        firsts, sizes = among(seeds, others)
-        found = np.stack([np.repeat(seeds, sizes), others[expand_ranges(firsts, sizes)] - len(words)])
-        return found[:, _are_alike(*found, both, rule)]
-
-    _, sizes = among(probes, held)
-    if sizes[sizes > 1].sum() <= _MATCHES_PER_LOOP:
-        found = matches(probes, held)
-    else:
-        probes = probes[sizes > 0]
-        (firsts, lasts), (source_firsts, source_lasts) = (_loops(seeds, both, rule) for seeds in (probes, held))
-        lengths = source_lasts - source_firsts + 1
-        order, probes, reached = np.lexsort((-lengths, both.shingles[source_firsts])), np.sort(probes), 0
-        longest = order[among(probes, source_firsts[order])[0]]
-        for start, there, length in zip(probes.tolist(), source_firsts[longest].tolist(), lengths[longest].tolist()):
-            if start >= reached and length > 1:
-                reached = start + length
-                yield [(start, there - len(words))]
-        found = np.unique(np.hstack([matches(firsts, source_firsts), matches(lasts, source_lasts)]), axis=1)
-        order, opens = _runs(*found)
-        yield from ([match] for match in zip(*found[:, order[opens | np.roll(opens, -1)]].tolist()))
-    yield from _chains(*_run_ends(*found, rule), words, source, rule)
-
-
-def _loops(seeds: np.ndarray, both: SeededTexts, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the last of each run of echoes in ``seeds``, which are sorted by shingle. An edit ends a run."""
-    gaps = np.where(run_starts(both.shingles[seeds]), rule.min_words, np.diff(seeds, prepend=0))
-    is_first = (gaps >= rule.min_words) | (gaps > np.roll(gaps, 1)) | (gaps > np.roll(gaps, -1))
-    return seeds[is_first], seeds[np.roll(is_first, -1)]
-
-
-def _are_alike(starts: np.ndarray, source_starts: np.ndarray, both: SeededTexts, rule: PassageRule) -> np.ndarray:
-    """Which matches between ``both`` texts have a passage's worth of word pairs around them in common."""
-    least, margin = rule.intact_runs(2), 2 * rule.min_words
-    order, opens = _runs(starts, source_starts)
-    lengths, is_alike = np.diff(np.flatnonzero(opens), append=len(order)), np.empty(len(order), bool)
-    is_alike[order] = np.repeat(lengths > least, lengths)
-    if not is_alike.all():
-        own, others = (window_hashes(text, 2).tolist() for text in np.split(both.words, both.offsets[1:2]))
-        for number in np.flatnonzero(~is_alike).tolist():
-            here, there = int(starts[number]), int(source_starts[number])
-            around = set(others[max(there - margin, 0) : there + margin])
-            is_alike[number] = sum(map(around.__contains__, own[max(here - margin, 0) : here + margin])) >= least
-    return is_alike
-
-
-def _lies_within(start: int, end: int, passages: list[dict]) -> bool:
-    return any(passage["start"] <= start and end <= passage["end"] for passage in passages)
-
-
-def _runs(starts: np.ndarray, source_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts consecutive matches side by side, and which of them in that order start a run."""
-    places = ((source_starts - starts).astype(np.int64) << 32) + starts
-    order = np.argsort(places)
-    return order, run_starts(places[order] - np.arange(len(order)))
-
-
-def _run_ends(starts: np.ndarray, source_starts: np.ndarray, rule: PassageRule) -> tuple[list[int], list[int]]:
-    """Of consecutive matches the outer ones, and enough between for a chain. Alignment restores the rest."""
-    order, opens = _runs(starts, source_starts)
-    kept = order[opens | np.roll(opens, -1) | (starts[order] % max(rule.max_gap // 16, 1) == 0)]
-    return starts[kept].tolist(), source_starts[kept].tolist()
-
-
-def _reach(positions: Sequence[int], rule: PassageRule) -> slice:
-    """The words that the alignment of a chain with these seed ``positions`` may use."""
-    return slice(max(positions[0] - rule.min_words, 0), positions[-1] + rule.seed_words + rule.min_words)
-
-
-def _passages_along(
-    chain: list[Match], words: list[bytes], source: list[bytes], has_room: np.ndarray, rule: PassageRule
-) -> Iterator[dict]:
-    chain = extend_chain(words, source, chain, rule.seed_words, rule.min_words - rule.intact_runs(1))
-    reach, source_reach = (_reach(positions, rule) for positions in zip(*chain))
-    if np.count_nonzero(has_room[reach]) <= rule.min_words - rule.seeded_words:
-        return
-    seeds = [(here - reach.start, there - source_reach.start) for here, there in chain]
-    for found in align_chain(words[reach], source[source_reach], seeds, rule.min_words, rule.min_identity):
-        yield {
-            "start": reach.start + found.start,
-            "end": reach.start + found.end,
-            "source_start": source_reach.start + found.source_start,
-            "source_end": source_reach.start + found.source_end,
-            "identity": found.identity,
-        }

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.anchors import window_hashes, window_maxima, window_minima
 from linkloom.llm.batches import each_as_bytes, run_starts
-from linkloom.llm.parcels import addressed, as_records, by_address, from_parcels
+from linkloom.llm.parcels import addressed, as_records, by_address, unpacked
 from linkloom.storage.workspace import store
 
 _BYTES_PER_SHARD = 2 << 20
@@ -43,11 +43,12 @@ _SHARED = np.dtype([("doc_id", "i8"), ("start", "i4"), *_SUMMARY])
 LEAD = np.dtype([("start", "i4"), ("bucket", "i4"), *_SUMMARY])
 
 # A seed that probes ask for, named by its first occurrence in the shard that is asked.
-_DEMAND = [("n_places", "i8"), ("n_probes", "i8"), ("last_id", "i8")]
+_DEMAND = [("n_places", "i8"), ("n_probes", "i8"), ("last_id", "i8"), ("level", "u1")]
 WANTED = np.dtype([("doc_id", "i8"), ("start", "i4"), *_DEMAND])
 
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _SCRAMBLER = np.uint64(0x94D049BB133111EB)
+_WORDS_IN_CACHE = 1 << 14
 
 
 class SeededTexts:
@@ -77,17 +78,28 @@ class SeededTexts:
         """``positions`` counted from the start of their own texts."""
         return positions - self.offsets[self.owners[positions]]
 
-    def before(self, seeds: np.ndarray) -> np.ndarray:
-        """For each word, a hash of the shingle that starts one word earlier if that is among ``seeds``, else 0."""
-        hashes = np.zeros(len(self.words) + 1, np.uint32)
-        hashes[seeds + 1] = (self.shingles[seeds] >> 32) | 1
-        hashes[self.offsets] = 0
-        return hashes
-
-    def occurrences(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the seeds that have one of ``anchors``, and the number of that anchor."""
-        numbers = places_among(self.shingles[self.seeds], anchors)
-        return self.seeds[numbers >= 0], numbers[numbers >= 0]
+    def marked(self, positions: np.ndarray) -> np.ndarray:
+        """For each word, whether it is at one of ``positions``."""
+        flags = np.zeros(len(self.words), bool)
+        flags[positions] = True
+        return flags
+
+    def before(self, seeds: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+        """For each of ``seeds``, a hash of the shingle that starts one word earlier if that ``is_known``, else 0."""
+        follows = np.concatenate([[False], is_known])
+        follows[self.offsets] = False
+        return ((self.shingles[seeds - 1] >> 32).astype(np.uint32) | 1) * follows[seeds]
+
+    def occurrences(self, anchors: np.ndarray, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The seeds, ``among`` these words or all, that have one of ``anchors``, and the number of that anchor."""
+        seeds = self.seeds if among is None else self.seeds.compress(among[self.seeds])
+        # A table of flags rules out most seeds, at a fraction of the cost of looking them up.
+        n_bits = len(anchors).bit_length() + 3
+        is_known, shift = np.zeros(1 << n_bits, bool), 64 - n_bits
+        is_known[(anchors.view(np.uint64) >> shift).view(np.int64)] = True
+        seeds = seeds.compress(is_known[(self.shingles[seeds].view(np.uint64) >> shift).view(np.int64)])
+        numbers = places_among(self.shingles[seeds], anchors)
+        return seeds.compress(numbers >= 0), numbers.compress(numbers >= 0)
 
 
 class Shard(SeededTexts):
@@ -102,8 +114,11 @@ class Shard(SeededTexts):
         """``seeds`` and their ``kinds`` by kind and position, and which of them are no echo of the one before."""
         both = np.sort(kinds.astype(np.int64) << 32 | seeds)
         seeds = both & 0xFFFFFFFF
-        is_first = run_starts(self.owners[seeds]) | (np.diff(both, prepend=0) >= self._echo_words)
-        return seeds, both >> 32, is_first
+        return seeds, both >> 32, run_starts(both >> 32) | self.are_apart(seeds)
+
+    def are_apart(self, seeds: np.ndarray) -> np.ndarray:
+        """Which of ``seeds`` lie too far after the one before to be its echo."""
+        return run_starts(self.owners[seeds]) | (np.diff(seeds, prepend=0) >= self._echo_words)
 
     def anchors_at(self, records: np.ndarray) -> np.ndarray:
         """The anchor at the ``doc_id`` and ``start`` of each of ``records``."""
@@ -112,17 +127,18 @@ class Shard(SeededTexts):
     def leads(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Read the shard's part of ``SeedIndex.shared``.
 
-        Returns all leads in order, where those of each document begin, and which words start a shared seed.
+        Returns all leads in order, where those of each document begin, and how often the shared seed that each word
+        starts occurs, or 0.
         """
         shared, buckets = _unpacked_with(parcels, _SHARED, "bucket")
         positions, numbers = self.occurrences(self.anchors_at(shared))
-        is_shared = np.zeros(len(self.words), bool)
-        is_shared[positions] = True
+        counts = np.zeros(len(self.words), np.int64)
+        counts[positions] = shared["count"][numbers]
         is_led = shared["source_id"][numbers] < self.ids[self.owners[positions]]
         kinds = as_records(LEAD, bucket=buckets, start=0, **{name: shared[name] for name, _ in _SUMMARY})
         positions, leads = positions[is_led], kinds.take(numbers[is_led])
         leads["start"] = self.starts(positions)
-        return leads, np.searchsorted(positions, self.offsets), is_shared
+        return leads, np.searchsorted(positions, self.offsets), counts
 
 
 class SeedIndex:
@@ -164,7 +180,7 @@ class SeedIndex:
         """Parcels of the ``wanted`` seeds for each ``shard`` that holds them.
 
         ``wanted`` has the ``bucket``, ``source_id``, ``source_start`` and ``n_places`` of the seeds' leads, the number
-        ``n_probes`` of the documents that ask for each, and the ``last_id`` among them.
+        ``n_probes`` of the documents that ask for each, the ``last_id`` among them, and their lowest ``level``.
         """
         both = by_address(self.shared, "bucket").cogroup(by_address(wanted, "bucket"))
         return both.applyInArrow(_forward, "shard int, parcel binary")
@@ -184,17 +200,32 @@ def common_values(values: np.ndarray, opens: np.ndarray) -> np.ndarray:
     return common
 
 
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each lower-cased word of ``texts``, and the offsets at which each text starts and the last ends."""
+def split_words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The lower-cased ``texts`` in a row, the start and end of each word in turn, and the first word of each text.
+
+    The number of all words follows the last text's.
+    """
     joined = b" ".join([b"", *texts, b" " * 16]).lower()
     data = np.frombuffer(joined, np.uint8)
     is_space = (data == 32) | (data - np.uint8(9) < 5)
-    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T.copy()
+    edges = np.flatnonzero(run_starts(is_space))[1:]
+    return joined, edges, np.searchsorted(edges, np.cumsum([1, *(len(text) + 1 for text in texts)])) // 2
+
+
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each lower-cased word of ``texts``, and the offsets at which each text starts and the last ends."""
+    joined, edges, offsets = split_words(texts)
+    starts, ends = edges[::2], edges[1::2]
     lengths, eights = ends - starts, np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
 
     def absorbed(hashes: np.ndarray, at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
-        mixed = (hashes ^ (eights[at] & _FIRST_BYTES.take(n_left, mode="clip"))) * _SCRAMBLER
-        return (mixed ^ (mixed >> np.uint64(32))) * _SCRAMBLER
+        for block in (slice(start, start + _WORDS_IN_CACHE) for start in range(0, len(at), _WORDS_IN_CACHE)):
+            mixed = hashes[block]
+            mixed ^= eights[at[block]] & _FIRST_BYTES.take(np.minimum(n_left[block], 8))
+            mixed *= _SCRAMBLER
+            mixed ^= mixed >> np.uint64(32)
+            mixed *= _SCRAMBLER
+        return hashes
 
     # Words of up to twice eight bytes are hashed all at once, and the few longer ones each by itself.
     hashes = absorbed(lengths.view(np.uint64) * _SCRAMBLER, starts, lengths)
@@ -203,56 +234,76 @@ def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     longest = longer[lengths[longer] > 16]
     words = map(joined.__getitem__, map(slice, starts[longest].tolist(), ends[longest].tolist()))
     hashes[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
-    return hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return hashes, offsets
 
 
 def _bucket_of(anchors: np.ndarray, n_buckets: int) -> np.ndarray:
     """The remainders of ``anchors``, by way of a division, which NumPy does several times faster."""
-    return anchors - anchors // n_buckets * n_buckets
+    whole = anchors // n_buckets
+    whole *= n_buckets
+    return np.subtract(anchors, whole, out=whole).astype(np.min_scalar_type(n_buckets))
 
 
-def _ascending(positions: np.ndarray) -> np.ndarray:
+def ascending(positions: np.ndarray) -> np.ndarray:
     """``argsort`` for numbers of 31 bits, at the speed of a plain sort."""
     return np.sort(positions << 32 | np.arange(len(positions))) & 0xFFFFFFFF
 
 
+def _by_anchor(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of ``anchors``, and which of them in that order differ from the one before."""
+    # A plain sort is faster, and it will do unless two anchors differ only in the bits that make room for the order.
+    n_bits = len(anchors).bit_length()
+    order = np.sort(anchors >> n_bits << n_bits | np.arange(len(anchors))) & ((1 << n_bits) - 1)
+    ordered = anchors[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(anchors, kind="stable")
+        ordered = anchors[order]
+    return order, run_starts(ordered)
+
+
+def _by_position(positions: np.ndarray) -> np.ndarray:
+    """``argsort`` for distinct ``positions`` that fill much of their range."""
+    numbers = np.full(positions.max(initial=0) + 1, -1, np.int32)
+    numbers[positions] = np.arange(len(positions), dtype=np.int32)
+    return numbers.compress(numbers >= 0).astype(np.intp)
+
+
 def _with_sender(parcels: pa.Table, name: str, key: tuple) -> pa.Table:
     return parcels.append_column(name, pa.repeat(key[0], len(parcels)))
 
 
 def _tally(shard: Shard, buckets: range, n_buckets: int) -> pa.Table:
     """For each of ``buckets``, the shard's anchors with their counts and first places."""
-    bucket = _bucket_of(shard.shingles, n_buckets)
-    seeds = shard.seeds.compress(((buckets.start <= bucket) & (bucket < buckets.stop))[shard.seeds])
-    seeds = seeds[np.argsort(shard.shingles[seeds])]
-    is_first = run_starts(shard.shingles[seeds])
-    seeds, _, is_place = shard.places(seeds, np.cumsum(is_first))
-    opens, firsts, lasts = np.flatnonzero(is_first), seeds[is_first], seeds[np.roll(is_first, -1)]
+    is_seed, bucket = shard.marked(shard.seeds), _bucket_of(shard.shingles, n_buckets)
+    seeds = np.flatnonzero((buckets.start <= bucket) & (bucket < buckets.stop) & is_seed[: len(bucket)])
+    order, is_first = _by_anchor(shard.shingles[seeds])
+    seeds, opens = seeds[order], np.flatnonzero(is_first)
+    firsts, counts = seeds[opens], np.diff(opens, append=len(seeds))
+    owners, echoes = shard.owners[firsts].astype(np.intp), np.flatnonzero(~(is_first | shard.are_apart(seeds)))
     tallies = as_records(
         _TALLY,
         anchor=shard.shingles[firsts],
-        before=common_values(shard.before(shard.seeds)[seeds], opens),
-        count=np.diff(opens, append=len(seeds)),
-        n_places=np.add.reduceat(is_place, opens, dtype=np.int32),
-        doc_id=shard.ids[shard.owners[firsts]],
-        start=shard.starts(firsts),
-        is_shared=shard.owners[firsts] != shard.owners[lasts],
-    ).take(_ascending(firsts))
-    return addressed(tallies, _bucket_of(tallies["anchor"], n_buckets), "bucket")
+        before=common_values(shard.before(seeds, is_seed), opens),
+        count=counts,
+        n_places=counts - np.bincount(opens.searchsorted(echoes) - 1, minlength=len(opens)),
+        doc_id=shard.ids[owners],
+        start=firsts - shard.offsets[owners],
+        is_shared=owners != shard.owners[seeds[opens + counts - 1]],
+    )
+    return addressed(tallies, bucket[firsts], "bucket", _by_position(firsts))
 
 
 def _unpacked_with(parcels: pa.Table, layout: np.dtype, name: str) -> tuple[np.ndarray, np.ndarray]:
-    sizes = pc.binary_length(parcels["parcel"]).to_numpy() // layout.itemsize
-    return from_parcels(each_as_bytes(parcels["parcel"]), layout), np.repeat(parcels[name].to_numpy(), sizes)
+    records, sizes = unpacked(parcels["parcel"].to_pylist(), layout)
+    return records, np.repeat(parcels[name].to_numpy(), sizes)
 
 
 def _sum_up(key: tuple, parcels: pa.Table) -> pa.Table:
     """Tell each shard about those of its anchors in this bucket that lie in two documents or more."""
     tallies, shards = _unpacked_with(parcels, _TALLY, "shard")
-    order = np.argsort(tallies["anchor"])
-    is_first = run_starts(tallies["anchor"][order])
-    is_shared = ~(is_first & np.roll(is_first, -1)) | tallies["is_shared"][order]
-    order, is_first = order[is_shared], is_first[is_shared]
+    order, is_first = _by_anchor(tallies["anchor"].copy())
+    is_shared = ~(is_first & np.roll(is_first, -1)) | tallies["is_shared"].copy()[order]
+    order, is_first = order.compress(is_shared), is_first.compress(is_shared)
     met, opens, group = tallies.take(order), np.flatnonzero(is_first), np.cumsum(is_first) - 1
     source_ids = np.minimum.reduceat(met["doc_id"], opens)[group]
     shared = as_records(
@@ -264,8 +315,7 @@ def _sum_up(key: tuple, parcels: pa.Table) -> pa.Table:
         is_implied=(common_values(met["before"], opens) != 0)[group],
         **{name: np.add.reduceat(met[name], opens, dtype=np.int64)[group] for name, _ in _COUNTS},
     )
-    as_sent = _ascending(order)
-    return _with_sender(addressed(shared.take(as_sent), shards[order[as_sent]], "shard"), "bucket", key)
+    return _with_sender(addressed(shared, shards[order], "shard", _by_position(order)), "bucket", key)
 
 
 def _forward(parcels: pa.Table, wanted: pa.Table) -> pa.Table:

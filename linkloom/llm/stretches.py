@@ -2,56 +2,115 @@
 
 A window is ``width`` words in a row, and ``is_shared`` has a flag for each. A passage spans ``min_words`` or more and
 aligns with its source at ``min_identity``. Both tests keep every window of every passage.
+
+Many texts can be tested in a row. ``breaks`` are the ascending positions of unshared windows that part them.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
+from linkloom.llm.batches import expand_ranges, run_starts
+
+# Surplus is summed in whole billionths, so that its rounding does not depend on what comes before.
+_UNIT = 10**9
 _ROUNDING = 1e-6
 
+_ONE_TEXT = np.zeros(0, int)
+
+
+class Row:
+    """Texts of these ``sizes`` laid in a row from their ``offsets`` on, each with a spare slot after it.
+
+    Every slot starts a window of ``width`` slots. Those that reach beyond their text are ``breaks``.
+    """
+
+    def __init__(self, sizes: np.ndarray, width: int):
+        self.sizes, self.offsets, self._width = sizes, np.concatenate([[0], np.cumsum(sizes + 1)]), width
+        n_breaks = np.minimum(sizes + 1, width)
+        self.breaks = expand_ranges(self.offsets[1:] - n_breaks, n_breaks)
+
+    def zeros(self, kind: type) -> np.ndarray:
+        """A zero for each slot of each window."""
+        return np.zeros(self.offsets[-1] + self._width - 1, kind)
+
+    def any(self, flags: np.ndarray) -> np.ndarray:
+        """Which texts have a window with one of ``flags``."""
+        return np.logical_or.reduceat(flags, self.offsets[:-1])
+
 
 def dense_enough(
-    is_shared: np.ndarray, is_open: np.ndarray, width: int, min_words: int, min_identity: float
+    is_shared: np.ndarray,
+    is_open: np.ndarray,
+    width: int,
+    min_words: int,
+    min_identity: float,
+    breaks: np.ndarray = _ONE_TEXT,
 ) -> np.ndarray:
     """The windows in stretches that share as many of them as a passage would, one of these still open."""
     spoiled = width * (1 - min_identity)
-    surplus = _sums_before(is_shared) - (1 - spoiled) * np.arange(len(is_shared) + 1)
-    return _in_stretches(surplus, (width - 1) * spoiled, is_shared & is_open, min_words - width + 1)
+    steps = is_shared * _UNIT
+    steps += _units(spoiled - 1)
+    return _in_stretches(steps, (width - 1) * spoiled, is_shared & is_open, min_words - width + 1, breaks)
 
 
-def within_edits(is_shared: np.ndarray, width: int, min_words: int, min_identity: float) -> np.ndarray:
+def within_edits(
+    is_shared: np.ndarray, width: int, min_words: int, min_identity: float, breaks: np.ndarray = _ONE_TEXT
+) -> np.ndarray:
     """The windows in stretches whose gaps take no more edits than a passage may have.
 
     The windows that a large corpus shares by chance can be as many as those of a passage, but they are scattered. Each
     gap between them takes an edit however short it is, and one more for every further ``width``. Where one edit could
     explain several gaps, it spoils the shared windows between them.
     """
-    gain, positions = 1 - min_identity, np.arange(len(is_shared))
-    cost, in_gap = 1 - width * gain, positions - np.maximum.accumulate((positions + 1) * is_shared)
-    edits = ((in_gap // width * width == in_gap) & ~is_shared).nonzero()[0]
-    numbers = np.arange(len(edits))
-    numbers[1:] -= np.maximum.accumulate(numbers[1:] * (edits[1:] - edits[:-1] >= width))
-    is_own, is_joint = np.zeros((2, len(is_shared)), bool)
-    is_own[edits] = numbers % ((width + 1) // 2) == 0
-    is_joint[edits] = ~is_own[edits]
-    surplus = gain * _sums_before(is_shared) - cost * _sums_before(is_own) - min(gain, cost) * _sums_before(is_joint)
-    return _in_stretches(surplus, (width - 1) * gain, is_shared, max(min_words - width + 1, 1))
-
-
-def _sums_before(flags: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(flags) + 1, np.int32)
-    sums[1:] = flags
-    return np.add.accumulate(sums, out=sums)
-
-
-def _in_stretches(surplus: np.ndarray, slack: float, is_wanted: np.ndarray, shortest: int) -> np.ndarray:
-    """The windows in stretches, long enough and with a wanted one, over which ``surplus`` falls at most ``slack``."""
-    highest, least = np.maximum.accumulate(surplus[::-1]), surplus[:-shortest] - (slack + _ROUNDING)
-    starts = (highest[::-1][shortest:] >= least).nonzero()[0]
+    gain, in_gap = 1 - min_identity, np.zeros(len(is_shared) + 2, bool)
+    cost, in_gap[1:-1], in_gap[breaks + 1] = 1 - width * gain, ~is_shared, False
+    starts, ends = (in_gap[1:] != in_gap[:-1]).nonzero()[0].reshape(-1, 2).T
+    n_edits = (ends - starts + (width - 1)) // width
+    firsts = n_edits.cumsum() - n_edits
+    edits = (starts - width * firsts).repeat(n_edits)
+    edits += np.arange(0, width * len(edits), width)
+    is_close = np.zeros(len(edits) + 1, bool)
+    is_close[1:-1] = edits[1:] - edits[:-1] < width
+    is_close[edits.searchsorted(breaks)] = False
+    close = is_close.nonzero()[0]
+    numbers = close - np.maximum.accumulate((close - 1) * ~is_close[close - 1])
+    steps = is_shared * _units(gain)
+    steps[edits] = _units(-cost)
+    steps[edits[close[numbers % ((width + 1) // 2) > 0]]] = _units(-min(gain, cost))
+    return _in_stretches(steps, (width - 1) * gain, is_shared, max(min_words - width + 1, 1), breaks)
+
+
+def narrowed(is_kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the kept stretches, each with the window after it, and which of these are the new breaks."""
+    positions = (is_kept | np.concatenate([[False], is_kept[:-1]])).nonzero()[0]
+    return positions, (~is_kept[positions]).nonzero()[0]
+
+
+def _units(amount: float) -> int:
+    return math.ceil(round(amount * _UNIT, 3))
+
+
+def _in_stretches(
+    steps: np.ndarray, slack: float, is_wanted: np.ndarray, shortest: int, breaks: np.ndarray
+) -> np.ndarray:
+    """The windows in stretches, long enough and with a wanted one, whose ``steps`` lose at most ``slack`` in all."""
+    allowance, around = _units(slack + _ROUNDING), np.concatenate([[-1], breaks, [len(steps)]])
+    steps[breaks] = (around[:-2] - around[2:]) * _UNIT - allowance
+    surplus = np.empty(len(steps) + 1, np.int64)
+    surplus[0] = 0
+    steps.cumsum(out=surplus[1:])
+    highest = np.maximum.accumulate(surplus[::-1])
+    highest += allowance
+    starts = (highest[::-1][shortest:] >= surplus[:-shortest]).nonzero()[0]
     if not len(starts):
-        return np.zeros(len(is_wanted), bool)
-    ends = len(is_wanted) - highest.searchsorted(least[starts])
-    n_wanted, reach = _sums_before(is_wanted), np.zeros(len(is_wanted), int)
-    reach[starts] = ends * (n_wanted[ends] > n_wanted[starts])
-    return np.maximum.accumulate(reach) > np.arange(len(is_wanted))
+        return np.zeros(len(steps), bool)
+    # A stretch that starts no lower than an earlier one lies within it.
+    starts = starts[run_starts(np.minimum.accumulate(surplus[starts]))]
+    ends, wanted = len(steps) - highest.searchsorted(surplus[starts]), is_wanted.nonzero()[0]
+    has_wanted = wanted.searchsorted(starts) < wanted.searchsorted(ends)
+    edges = np.concatenate([[0], np.stack([starts[has_wanted], ends[has_wanted]], 1).ravel(), [len(steps)]])
+    np.maximum.accumulate(edges, out=edges)
+    return (np.arange(len(edges) - 1) & 1).astype(bool).repeat(edges[1:] - edges[:-1])

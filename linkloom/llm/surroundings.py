@@ -11,20 +11,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from linkloom import tuning
 from linkloom.llm.anchors import window_hashes
 from linkloom.llm.batches import bounded_slices, concatenated, each_as_bytes, expand_ranges, run_starts
 from linkloom.llm.parcels import as_records, from_parcels, to_parcel
 from linkloom.llm.seeds import WANTED, Shard, common_values
 from linkloom.llm.spans import merge_spans
 
-EXCERPT = "places binary, words binary, n_places long, n_bytes long"
+EXCERPT = "places binary, words binary, n_places long, n_bytes long, offered array<long>"
 PLACE = "anchor long, cell long, is_probe boolean, doc_id long, before int, at int, words binary"
 CANDIDATE = "doc_id long, source_id long, is_crowded boolean"
 
 # With more sources than this, aligning each copy of a text with all the others would cost more than sifting them.
 CROWD = 16
 
+# A seed in doubt has a byte: the highest level that it is offered at, and a flag if the next seed is no rarer.
+ANY_LEVEL, AS_RARE_AS_NEXT = 0x7F, 0x80
+
 # Two loops take many times as long to align.
 _CROWD_OF_LOOPS = 2
 
@@ -34,6 +41,10 @@ _WORDS_AT_ONCE = 1 << 18
 _PAIRS_AT_ONCE = 1024
 _ROUNDING = 1e-6
 
+# An anchor sets a bit in one word of a Bloom filter for each of these parts of itself.
+_FILTER_SHIFTS = (14, 20, 26)
+_ANCHORS_PER_WORD = 8
+
 WORD = np.dtype("<u2")
 
 # A place whose surroundings lie from ``low`` up to ``high`` in the words of its excerpt.
@@ -53,9 +64,10 @@ def excerpt(shard: Shard, rows: pa.Table, margin: int, run_on: int) -> pa.Table:
     They make one row, which holds each of these ``words`` once. Written out by ``surround``, they take ``n_bytes``.
 
     ``rows`` has a ``parcel`` of wanted seeds, or the ``starts`` of the probes of a ``doc_id``, or one bit per word of
-    the shard that tells if it lies ``in_doubt``; no other has a place. Echoes of a seed, as in a loop, make one place,
-    and a single seed stands ``at`` a position of its words. The places of a common seed are split into blocks, and
-    every block of probes meets every other block in one ``cell``.
+    the shard that tells if it lies ``in_doubt``; no other has a place. A place is ``offered`` as a source only if it
+    has the level that its seed is wanted at. Echoes of a seed, as in a loop, make one place, and a single seed stands
+    ``at`` a position of its words. The places of a common seed are split into blocks, and every block of probes meets
+    every other block in one ``cell``.
     """
     wanted = from_parcels(each_as_bytes(rows["parcel"].drop_null()), WANTED)
     probing = rows.filter(rows["starts"].is_valid())
@@ -63,10 +75,12 @@ def excerpt(shard: Shard, rows: pa.Table, margin: int, run_on: int) -> pa.Table:
     probes = np.repeat(offsets, pc.list_value_length(probing["starts"]).to_numpy())
     probes += pc.list_flatten(probing["starts"]).to_numpy()
 
-    seeds, numbers = shard.occurrences(shard.anchors_at(wanted))
     (bits,) = each_as_bytes(rows["in_doubt"].drop_null())
-    in_doubt = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)[seeds]
-    seeds, numbers, is_first = shard.places(seeds[in_doubt], numbers[in_doubt])
+    bits, levels = np.split(np.frombuffer(bits, np.uint8), [-(-len(shard.words) // 8)])
+    in_doubt, flags = np.unpackbits(bits, count=len(shard.words)).view(bool), np.zeros(len(shard.words), np.uint8)
+    flags[np.flatnonzero(in_doubt)] = levels
+    seeds, numbers, is_first = shard.places(*shard.occurrences(shard.anchors_at(wanted), in_doubt))
+    is_offered = shard.marked(seeds[(flags[seeds] & ANY_LEVEL) >= wanted["level"][numbers]])
     opens = np.flatnonzero(is_first)
     firsts, lasts, wanted = seeds[opens], seeds[np.roll(is_first, -1)], wanted.take(numbers[opens])
     owners = shard.owners[firsts]
@@ -76,12 +90,15 @@ def excerpt(shard: Shard, rows: pa.Table, margin: int, run_on: int) -> pa.Table:
 
     n_rows, n_columns = (-(-wanted[name] // _PLACES_PER_BLOCK) for name in ("n_probes", "n_places"))
     salts = window_hashes(ids.view(np.uint64), 1) >> 32
-    asking, held = np.flatnonzero(np.isin(firsts, probes)), np.flatnonzero(ids < wanted["last_id"])
+    is_probe, is_held = shard.marked(probes), np.logical_or.reduceat(is_offered[seeds], opens)
+    asking, held = np.flatnonzero(is_probe[firsts]), np.flatnonzero(is_held & (ids < wanted["last_id"]))
     every_column, every_row = expand_ranges(0 * asking, n_columns[asking]), expand_ranges(0 * held, n_rows[held])
     asking, held = np.repeat(asking, n_columns[asking]), np.repeat(held, n_rows[held])
     sent = np.r_[asking, held]
     row, column = np.r_[(salts % n_rows)[asking], every_row], np.r_[every_column, (salts % n_columns)[held]]
-    after_probe, after_seed = (common_values(shard.before(some)[seeds], opens) for some in (probes, shard.seeds))
+    # An offered seed is not left to a more common one before it unless that is offered too.
+    may_lead = shard.marked(shard.seeds) & (is_offered | ~np.roll(is_offered, -1) | (flags >= ANY_LEVEL))
+    after_probe, after_seed = (common_values(shard.before(seeds, some), opens) for some in (is_probe, may_lead))
     starts, ends = merge_spans(lows[sent], highs[sent])
     kept = expand_ranges(starts, ends - starts)
     words = ((shard.words[kept] >> np.uint64(32)) * np.uint64(_NO_WORD) >> np.uint64(32)).astype(WORD)
@@ -98,15 +115,36 @@ def excerpt(shard: Shard, rows: pa.Table, margin: int, run_on: int) -> pa.Table:
         high=low + sizes,
     )
     totals = {"n_places": [len(places)], "n_bytes": [int(sizes.sum()) * WORD.itemsize]}
-    return pa.table({"places": [to_parcel(places)], "words": [words.tobytes()], **totals})
+    offered = pa.array([np.unique(places["anchor"][len(asking) :])], pa.list_(pa.int64()))
+    return pa.table({"places": [to_parcel(places)], "words": [words.tobytes()], **totals, "offered": offered})
+
+
+def offered_filter(excerpts: DataFrame, n_offered: int) -> Broadcast:
+    """A Bloom filter of the anchors that ``excerpts`` offer a source for. At its size limit it only lets more pass."""
+    spark = excerpts.sparkSession
+    words = np.zeros(max(min(n_offered // _ANCHORS_PER_WORD, tuning.matrix_limit(spark) // 8), 1), np.int64)
+    word = F.pmod(F.shiftright("anchor", 32), F.lit(len(words))).cast("int").alias("word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(anchor, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+    anchors = excerpts.select(F.explode("offered").alias("anchor"))
+    filled = anchors.groupBy(word).agg(F.bit_or(mask).alias("bits")).toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return spark.sparkContext.broadcast(words)
+
 
+def _may_be_offered(anchors: np.ndarray, words: np.ndarray) -> np.ndarray:
+    masks = np.bitwise_or.reduce([1 << (anchors >> shift & 63) for shift in _FILTER_SHIFTS])
+    return (words[(anchors >> 32) % len(words)] & masks) == masks
 
-def surround(excerpts: Iterator[pa.RecordBatch], part: int, n_parts: int) -> Iterator[pa.RecordBatch]:
-    """The places of one part of the seeds in ``excerpts``, each as a row with the ``words`` around it."""
+
+def surround(
+    excerpts: Iterator[pa.RecordBatch], offered: Broadcast, part: int, n_parts: int
+) -> Iterator[pa.RecordBatch]:
+    """The places of one part of the ``offered`` seeds in ``excerpts``, each as a row with the ``words`` around it."""
     for batch in excerpts:
         for parcel, words in zip(each_as_bytes(batch["places"]), each_as_bytes(batch["words"])):
             places = from_parcels([parcel], _EXCERPTED)
             places = places[(places["anchor"] >> 32) % n_parts == part]
+            places = places[_may_be_offered(places["anchor"], offered.value)]
             for start in range(0, len(places), _PLACES_PER_BLOCK):
                 block = places[start : start + _PLACES_PER_BLOCK]
                 bounds = ((block[name] * WORD.itemsize).tolist() for name in ("low", "high"))
@@ -120,7 +158,7 @@ def compare(places: pa.Table, least_pairs: int, min_words: int, min_identity: fl
     A probe with a crowd of them gets those in which the agreement could span ``min_words``. With ``defer_crowds`` it
     gets only the most alike, and is marked ``is_crowded`` so that the caller can come back for the others.
     """
-    places = places.sort_by([(name, "ascending") for name in ("anchor", "cell", "is_probe", "doc_id")])
+    places = _with_partners(places)
     ids, at = places["doc_id"].to_numpy(), places["at"].to_numpy()
     data, offsets = _in_a_row(places["words"].combine_chunks())
     found, is_crowded = [np.empty((2, 0), int)], np.zeros(len(ids), bool)
@@ -129,10 +167,18 @@ def compare(places: pa.Table, least_pairs: int, min_words: int, min_identity: fl
     def sifted(pairs: np.ndarray) -> np.ndarray:
         return pairs[:, may_span(data, offsets[pairs], offsets[pairs] + at[pairs], offsets[pairs + 1], min_words)]
 
+    def holding(loop: int, alike: np.ndarray) -> np.ndarray:
+        own, kept, start = data[offsets[loop] : offsets[loop + 1]], alike[:0], 0
+        # The first few tell that there is a crowd to defer.
+        while start < len(alike) and len(kept) <= _CROWD_OF_LOOPS:
+            some = alike[start : 3 * start + CROWD] if defer_crowds else alike
+            holds = _hold_the_words(own, data, offsets[some], offsets[some + 1], min_words, min_identity)
+            kept, start = np.concatenate([kept, some[holds]]), start + len(some)
+        return kept
+
     for probe, alike in _alike_places(places, least_pairs):
         if at[probe] < 0:
-            own = data[offsets[probe] : offsets[probe + 1]]
-            alike = alike[_hold_the_words(own, data, offsets[alike], offsets[alike + 1], min_words, min_identity)]
+            alike = holding(probe, alike)
         pairs = np.stack([np.full(len(alike), probe), alike])
         if defer_crowds and len(alike) > (CROWD if at[probe] >= 0 else _CROWD_OF_LOOPS):
             pairs, is_crowded[probe] = pairs[:, [0]], True
@@ -146,6 +192,16 @@ def compare(places: pa.Table, least_pairs: int, min_words: int, min_identity: fl
     return pa.table({"doc_id": ids[probes], "source_id": ids[sources], "is_crowded": is_crowded[probes]})
 
 
+def _with_partners(places: pa.Table) -> pa.Table:
+    """The sorted ``places`` without the probes that follow no source, and the sources that precede no probe."""
+    names = ("anchor", "cell", "is_probe", "doc_id")
+    order = pc.sort_indices(places, [(name, "ascending") for name in names]).to_numpy()
+    anchors, cells, is_probe, ids = (places[name].to_numpy()[order] for name in names)
+    is_first = run_starts(anchors) | run_starts(cells)
+    first, last = (np.flatnonzero(flags)[np.cumsum(is_first) - 1] for flags in (is_first, np.roll(is_first, -1)))
+    return places.take(order[~is_probe[first] & is_probe[last] & np.where(is_probe, ids[first] < ids, ids < ids[last])])
+
+
 def _in_a_row(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = concatenated(words)
     return data.view(WORD), offsets // WORD.itemsize
@@ -153,26 +209,39 @@ def _in_a_row(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _alike_places(places: pa.Table, least_pairs: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each probe of the sorted ``places`` with the earlier ones that share ``least_pairs``, the most alike first."""
+    if not len(places):
+        return
     names = ("anchor", "cell", "is_probe", "doc_id", "before")
     anchors, cells, is_probe, ids, before = (places[name].to_numpy() for name in names)
     words = places["words"].combine_chunks()
     _, offsets = _in_a_row(words)
     pairs = np.concatenate([_numbered_pairs(words[rows]) for rows in bounded_slices(words, _BYTES_PER_SLICE)])
-    is_own, n_probes = np.zeros(1 << 16, bool), np.r_[0, np.cumsum(is_probe)]
+    is_own, n_probes = np.zeros(1 << 16, bool), np.r_[0, np.cumsum(is_probe)].tolist()
+    rows, lengths = np.arange(len(ids)), np.diff(offsets)
     for first, stop in pairwise([*np.flatnonzero(run_starts(anchors) | run_starts(cells)).tolist(), len(ids)]):
         middle = stop - (n_probes[stop] - n_probes[first])
-        for probe, end in enumerate((first + np.searchsorted(ids[first:middle], ids[middle:stop])).tolist(), middle):
+        for probe, end in enumerate((first + ids[first:middle].searchsorted(ids[middle:stop])).tolist(), middle):
+            if end - first == 1:
+                # Most probes have a single source, which needs neither gathering nor ranking.
+                if not before[probe] or before[first] != before[probe]:
+                    own = pairs[offsets[probe] : offsets[probe + 1]].astype(np.intp)
+                    is_own[own] = True
+                    n_shared = np.count_nonzero(is_own.take(pairs[offsets[first] : offsets[end]]))
+                    is_own[own] = False
+                    if n_shared >= least_pairs:
+                        yield probe, np.array([first])
+                continue
             # Where the probe one word earlier matches too, that one finds the source.
-            is_new = before[first:end] != before[probe] if before[probe] else np.ones(end - first, bool)
-            held = first + np.flatnonzero(is_new)
+            held = first + (before[first:end] != before[probe]).nonzero()[0] if before[probe] else rows[first:end]
             if not len(held):
                 continue
-            own, sizes = pairs[offsets[probe] : offsets[probe + 1]], offsets[held + 1] - offsets[held]
-            others = slice(offsets[first], offsets[end]) if is_new.all() else expand_ranges(offsets[held], sizes)
+            own, sizes = pairs[offsets[probe] : offsets[probe + 1]].astype(np.intp), lengths[held]
+            is_whole = len(held) == end - first
+            others = slice(offsets[first], offsets[end]) if is_whole else expand_ranges(offsets[held], sizes)
             is_own[own] = True
-            n_shared = np.add.reduceat(is_own.take(pairs[others]), np.cumsum(sizes) - sizes, dtype=np.int32)
+            n_shared = np.add.reduceat(is_own.take(pairs[others]), sizes.cumsum() - sizes, dtype=np.int32)
             is_own[own] = False
-            enough = np.flatnonzero(n_shared >= least_pairs)
+            enough = (n_shared >= least_pairs).nonzero()[0]
             if len(enough):
                 yield probe, held[enough[np.argsort(-n_shared[enough], kind="stable")]]
 

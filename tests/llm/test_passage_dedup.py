@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import cProfile
 import random
+from difflib import SequenceMatcher
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -10,10 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkloom.llm import passage_dedup, queries
+from linkloom.llm import chaining, passage_dedup, queries
 from linkloom.llm.chaining import align_chain, chain_matches
 from linkloom.llm.passage_dedup import PassageRule, find_passages, passage_spans, remove_passages
 from linkloom.llm.seeds import SeedIndex
+from linkloom.storage.workspace import store_measured
 from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, by_id, corpus, odd_corpus, sample_texts, words
 from tests.support.compare import tuples
 
@@ -49,6 +52,20 @@ def test_an_alignment_spans_edits_but_not_a_rewritten_middle():
     assert [half[:2] for half in halves] == [(0, 60), (105, 165)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 4), max_size=30), st.lists(st.integers(0, 4), max_size=30))
+def test_the_runs_in_a_gap_are_the_matching_blocks_of_difflib(gap, source_gap):
+    blocks = SequenceMatcher(None, gap, source_gap, autojunk=False).get_matching_blocks()[:-1]
+    assert chaining.common_runs(gap, source_gap, 0, 0) == list(map(tuple, blocks))
+
+
+def test_a_gap_between_two_loops_is_aligned_without_visiting_every_pair_of_their_words():
+    target, source = ["first", "own", *["again"] * 100], ["first", "other", *["again"] * 100]
+    with cProfile.Profile() as profile:
+        assert align_chain(target, source, [(0, 0)], 50, 0.8) == [(0, 102, 0, 102, 101, 1)]
+    assert sum(entry.callcount for entry in profile.getstats()) < 1000
+
+
 def spans_of(passages) -> dict:
     return {doc_id: list(map(tuple, row.spans)) for doc_id, row in by_id(passage_spans(passages)).items()}
 
@@ -195,6 +212,26 @@ def test_texts_are_not_shuffled_again_for_each_part_of_the_surroundings(spark, m
     assert text_shuffles.call_count == 2
 
 
+def test_seeds_that_cannot_be_the_rarest_of_a_source_are_not_written_out_with_their_surroundings(spark):
+    def n_places(n_quoting):
+        passage = [f"word{at}" for at in range(70)]
+        quotes = [passage[start : start + 6] for start in range(0, 68, 4)] * n_quoting
+        quoting = [[*(f"own{number}.{at}" for at in range(30)), *quote] for number, quote in enumerate(quotes)] * 2
+        totals = []
+
+        def measured(rows, **metrics):
+            stored, figures = store_measured(rows, **metrics)
+            totals.append(figures["n"])
+            return stored, figures
+
+        with patch.object(passage_dedup, "store_measured", measured):
+            found = find_passages(joined(spark, [*quoting, passage, passage]))
+        assert spans_of(found) == {len(quoting) + 1: [(0, 70)]}
+        return sum(totals)
+
+    assert 0 < n_places(40) <= n_places(10)
+
+
 def test_odd_rows_and_no_rows(spark):
     cut = remove_passages(odd_corpus(spark))
     assert {doc_id: row.text for doc_id, row in by_id(cut).items()} == ODD_TEXTS | {4: "", 2**62: ""}
