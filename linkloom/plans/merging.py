snapshot_upsert: shuffle nested entity rows once per write

Symptom: snapshot_upsert shuffled 638 MB to merge 0.07 GB of input.
Evidence: Each write shuffled whole entities twice, to pick the latest row and again into buckets (178 MB extra), and the report shuffled all nested fields to return a few scalars (183 MB).
Fix: A new merged table gets a bucket per shuffle partition unless spark.linkloom.upsertBuckets is set, so one shuffle does both; positions are worked out before the write, and the report picks its columns where the layers are read. Nothing new is broadcast.
Effect: at 1 GB of input CPU 675 -> 620 s, shuffle 6.59 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.86 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 810 -> 810 MB; at 6 GB of input CPU 3025 -> 2280 s, shuffle 39.76 -> 17.79 GB, spill 26.47 -> 6.68 GB, read 6.01 -> 4.73 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 666 -> 672 s, shuffle 6.15 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.85 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 810 -> 810 MB.

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom import schemas
+from linkloom import schemas, tuning
 from linkloom.concurrency import side_by_side
 from linkloom.functions.arrays import array_length, nested_length
 from linkloom.operators.ranking import latest_rows
@@ -40,10 +40,15 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     VersionedTable(spark, f"{output_dir}/quarantine").publish(quarantine)
 
     changes = _logged_versions(arrivals)
-    positions = table.history(changes).groupBy("url").agg(F.max("ordinal").alias("ordinal"))
+    # Worked out ahead, so that the tasks that sort and write the documents do not hold this join's buffers as well.
+    positions = materialize(table.history(changes).groupBy("url").agg(F.max("ordinal").alias("ordinal")))
     table.upsert(changes.join(positions, "url", "left"), table.next_batch_id())
-    measures = ["is_default", "height", "weight", "base_experience", array_length(F.col("moves")).alias("n_moves")]
-    return _live_entities(table).select("url", "action", "fetch_id", "name", *measures)
+
+    scalars = ["name", "is_default", "height", "weight", "base_experience"]
+    # A list of one field is as long as the list of moves, and leaves their other fields unread.
+    n_moves = array_length(F.col("moves.move.name")).alias("n_moves")
+    merged = table.read(columns=["deleted", "ordinal", *scalars, n_moves])
+    return _live_entities(merged).select("url", "action", "fetch_id", *scalars, "n_moves")
 
 
 def read_merged_entities(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -51,7 +56,8 @@ def read_merged_entities(spark: SparkSession, output_dir: str) -> DataFrame:
 
     ``action`` tells whether a row of the first snapshot was ``kept`` or ``updated``, or the url was ``inserted``.
     """
-    return _live_entities(_merged_table(spark, output_dir))
+    live = _live_entities(_merged_table(spark, output_dir).read())
+    return live.select(*schemas.TABLES["entities"].names, *EVENT_ORDER, "action")
 
 
 def entities_as_of(
@@ -76,13 +82,14 @@ def entities_as_of(
 
 
 def _merged_table(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output_dir}/entities", ["url"], _VERSION_ORDER)
+    # With a bucket per shuffle partition, the shuffle that finds each url's latest row also brings it to its bucket.
+    n_buckets = tuning.upsert_buckets(spark, default=tuning.shuffle_partitions(spark))
+    return UpsertTable(spark, f"{output_dir}/entities", ["url"], _VERSION_ORDER, n_buckets)
 
 
-def _live_entities(table: UpsertTable) -> DataFrame:
+def _live_entities(merged: DataFrame) -> DataFrame:
     action = F.when(F.col("fetch_id").isNull(), "kept").when(F.col("ordinal").isNull(), "inserted").otherwise("updated")
-    live = table.read().where("NOT deleted")
-    return live.select(*schemas.TABLES["entities"].names, *EVENT_ORDER, action.alias("action"))
+    return merged.where("NOT deleted").withColumn("action", action)
 
 
 def _stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:

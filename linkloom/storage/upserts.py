@@ -73,15 +73,24 @@ class UpsertTable:
             merged = self._read(layer for top in crowded for layer in top)
             self._write(self._merges, merged, firsts[self._bucket()], batch_id)
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The table as of a batch, by default the last. Where it can, this shuffles only recently touched keys."""
+    def read(self, batch_id: int | None = None, columns: Sequence[Column | str] = ()) -> DataFrame:
+        """The table as of a batch, by default the last. Where it can, this shuffles only recently touched keys.
+
+        Spark cannot prune the rows among which the latest is picked. If ``columns`` are given, they are computed where
+        the layers are read, and only they, the keys and the order are shuffled and returned.
+        """
+
+        def scan(layers: Iterable[_Layer]) -> DataFrame:
+            rows = self._read(layers)
+            return rows.select(*self._keys, *self._order, *columns) if columns else rows
+
         stacks = self._stacks(batch_id).values()
-        settled = self._read(stack[0] for stack in stacks if len(stack) == 1)
+        settled = scan(stack[0] for stack in stacks if len(stack) == 1)
         layered = [stack for stack in stacks if len(stack) > 1]
         if not layered:
             return settled
-        oldest = self._read(stack[-1] for stack in layered)
-        recent = self._read(layer for stack in layered for layer in stack[:-1])
+        oldest = scan(stack[-1] for stack in layered)
+        recent = scan(layer for stack in layered for layer in stack[:-1])
         touched = LookupTable(recent.select(*self._keys).distinct().withColumn("_touched", F.lit(True)), self._keys)
         if touched.fits_broadcast:
             marked = touched.attach(oldest)

@@ -35,9 +35,9 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
-def upsert_buckets(spark: SparkSession) -> int:
-    """The number of buckets of a new upsert table."""
-    return int(spark.conf.get(UPSERT_BUCKETS, str(spark.sparkContext.defaultParallelism)))
+def upsert_buckets(spark: SparkSession, default: int | None = None) -> int:
+    """The number of buckets of a new upsert table: the session's setting, else ``default``, else one per core."""
+    return int(spark.conf.get(UPSERT_BUCKETS, str(default or spark.sparkContext.defaultParallelism)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

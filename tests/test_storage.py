@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom import schemas
+from linkloom import schemas, tuning
 from linkloom.plans import decoding, exporting, listings, merging, moves, snapshots
 from linkloom.sources.documents import Load
 from linkloom.storage.upserts import UpsertTable
@@ -16,6 +17,7 @@ from linkloom.storage.versioned import VersionedTable
 from linkloom.storage.workspace import output_folder, shared_folder
 from tests.support.building import entity, fetch, index_page, move, response, url, write_catalog
 from tests.support.compare import tuples
+from tests.support.plans import inspecting_intermediates, physical_plan
 
 # Corrupted bodies that are made up for these tests.
 CUT_OFF = {"url": "cut", "status": 200, "body": '{"id": 2, "name": "cu'}
@@ -141,6 +143,55 @@ def test_logs_merge_alike_in_either_order_and_a_late_row_undoes_no_deletion(spar
     assert tuples(merged.select("name", "ordinal", "action", "fetch_id")) == [("back", 2, "updated", 4)]
 
 
+def test_a_merge_shuffles_documents_once_per_write_and_not_for_its_report(spark, tmp_path):
+    session, shuffles = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 1)
+
+    def note_shuffles(rows):
+        if "layer" in rows.columns:
+            shuffles.append(physical_plan(rows).count("Exchange hashpartitioning"))
+
+    log = [fetch(1, url("entity", 1), 10, entity(1, "new", moves=[move("zap", "scroll")]))]
+    data_dir = write_catalog(tmp_path / "in", entities=[entity(1), entity(2)], fetch_log=log)
+    with inspecting_intermediates(note_shuffles):
+        report = merging.snapshot_upsert(session, data_dir, f"{tmp_path}/out")
+    # One for the snapshot; then one for the changes and one for their positions.
+    assert shuffles == [1, 2]
+    assert not re.search(r"\b(species|stats|types|version_group_details)\b", physical_plan(report))
+
+
+def test_a_merged_table_keeps_the_buckets_that_were_set_when_it_was_made(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(tuning.UPSERT_BUCKETS, "3")
+    data_dir = write_catalog(tmp_path / "in", entities=[entity(1)], fetch_log=[fetch(1, url("entity", 1), 10, {})])
+    for merger in (session, spark):
+        report = merging.snapshot_upsert(merger, data_dir, f"{tmp_path}/out")
+        assert tuples(report.select("action", "fetch_id")) == [("updated", 1)]
+    assert {folder.name.split("-")[2] for folder in tmp_path.glob("out/entities/batches/*/layer=*")} == {"3"}
+
+
+def test_a_merge_reports_repeated_urls_and_missing_moves(any_spark, tmp_path):
+    odd_moves = [None, {}, move(None), move("zap", "scroll")]
+    stored = [
+        entity(1, "first", url="twice", moves=odd_moves),
+        entity(2, "second", url="twice"),
+        entity(3, "bare", url="bare", moves=None),
+        entity(4, "old", url="replaced", moves=odd_moves),
+        entity(5, "nowhere", url=None),
+    ]
+    log = [fetch(1, "replaced", 10, {}), fetch(2, "added", 10, {"moves": odd_moves}), fetch(3, "gone", 10, status=404)]
+    data_dir = write_catalog(tmp_path, entities=stored * 2, fetch_log=log * 2)
+    report = merging.snapshot_upsert(any_spark, data_dir).select("url", "action", "fetch_id", "name", "n_moves")
+    assert len(tuples(report)) == 5 and set(tuples(report)) == {
+        ("twice", "kept", None, "first", 4),
+        ("bare", "kept", None, "bare", 0),
+        ("replaced", "updated", 1, None, 0),
+        ("added", "inserted", 2, None, 4),
+        (None, "kept", None, "nowhere", 0),
+    }
+
+
 def test_the_table_at_a_moment_holds_what_was_fetched_until_then(spark, tmp_path):
     log = [
         fetch(1, url("entity", 1), 60, entity(1, "then", moves=[move("zap", "scroll", "mentor")])),
