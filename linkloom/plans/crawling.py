@@ -21,7 +21,7 @@ from linkloom import schemas
 from linkloom.functions.json_text import json_decode
 from linkloom.plans import terms
 from linkloom.plans.crawl import Crawl
-from linkloom.sources.documents import is_ok, is_readable, read_documents
+from linkloom.sources.documents import is_ok, is_readable, read_documents, readable_documents
 from linkloom.sources.http import HttpSource
 from linkloom.sources.links import distinct_urls
 from linkloom.sources.pages import count_pages, discover_pages
@@ -136,19 +136,24 @@ def crawl_catalog(
     def publish(name: str, pages: DataFrame) -> None:
         published_table(spark, output_dir, name).publish(pages.select(*schemas.TABLES[name].names))
 
-    def fetch_categories() -> int:
-        slots = read_documents(spark, output_dir, "entity", terms.CATEGORY_URLS).select(*terms.slot_urls())
+    def fetch_categories(entities: DataFrame) -> int:
+        slots = entities.select(*terms.slot_urls())
         return stores["category"].fill(distinct_urls(slots, slots.columns))
 
-    def fetch_members() -> int:
+    def fetch_members() -> DataFrame | None:
+        """The documents of the members that had to be requested, or None if there were no such members."""
         publish("member_pages", service.member_pages(stores["category"].read(), stores["members"]))
-        return stores["entity"].fill(distinct_urls(crawl.members(), ["entity.url"]))
+        added: list[DataFrame] = []
+        if not stores["entity"].fill(distinct_urls(crawl.members(), ["entity.url"]), on_stored=added.append):
+            return None
+        return readable_documents(reduce(DataFrame.union, added), schemas.narrow(schemas.ENTITY, terms.CATEGORY_URLS))
 
     publish("index_pages", service.index_pages(spark, stores["index"]))
     for kind in terms.LISTED_KINDS:
         stores[kind].fill(distinct_urls(crawl.listing(kind), ["url"]))
-    fetch_categories()
-    while fetch_members() and fetch_categories():
+    # All stored entities are parsed once, those of a stopped run included. After that only new ones can add a category.
+    fetch_categories(read_documents(spark, output_dir, "entity", terms.CATEGORY_URLS))
+    while (new_entities := fetch_members()) is not None and fetch_categories(new_entities):
         logger.info("Members that no listing names led to further categories")
 
     _report_listings(spark, output_dir)

@@ -150,6 +150,8 @@ class HttpSource(ResponseSource):
     tasks: int = 4
     threads: int = 4
 
+    answers_every_url = True
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Request the urls now and keep the responses, so that reading them again requests nothing."""
         return _request_all(urls.select("url").repartition(self.tasks, "url"), self.client.request, self.threads)
@@ -166,6 +168,8 @@ class ScriptedSource(ResponseSource):
     scripts: DataFrame
     client: Client = field(default_factory=partial(Client, None, backoff=0))
 
+    answers_every_url = True
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         scripted = urls.select("url").join(self.scripts.select("url", "replies").hint("merge"), "url", "left")
         return _request_all(scripted, partial(_rehearse, self.client), threads=1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ _FAILURE = StructType([*schemas.COUNTED_RESPONSE, *schemas.record(failed_at=sche
 class ResponseSource(ABC):
     """Answers a table of distinct non-null urls with at most one row ``(url, status, body, error)`` each."""
 
+    # Whether no url ever goes without a row, so that nobody needs to look for those that did.
+    answers_every_url = False
+
     @abstractmethod
     def fetch(self, urls: DataFrame) -> DataFrame:
         """The responses to exactly these ``urls``. Reading them twice gives the same rows and requests nothing."""
@@ -84,8 +88,11 @@ class ResponseStore(ResponseSource):
         self.fill(urls)
         return self.read()
 
-    def fill(self, urls: DataFrame) -> int:
-        """Request and store those of the ``urls`` that are not finished yet, and tell how many they were."""
+    def fill(self, urls: DataFrame, on_stored: Callable[[DataFrame], None] | None = None) -> int:
+        """Request and store those of the ``urls`` that are not finished yet, and tell how many they were.
+
+        ``on_stored`` is given the responses of each instalment, for callers that need only what is new in the table.
+        """
         unanswered_path = f"{self.path}.unanswered"
         stored, unanswered = (read_or_empty(self.spark, path, urls.schema) for path in (self.path, unanswered_path))
         finished = stored.union(unanswered).union(self._failures().where(F.col("run") == self._run).select("url"))
@@ -94,8 +101,12 @@ class ResponseStore(ResponseSource):
             return 0
         instalments = max(min(self.instalments, n_missing // _SMALLEST_INSTALMENT), 1)
         for number in range(instalments):
-            self._append(self.upstream.fetch(missing.where(F.pmod(F.xxhash64("url"), F.lit(instalments)) == number)))
-        missing.join(self.read(), "url", "left_anti").write.parquet(unanswered_path, mode="append")
+            responses = self.upstream.fetch(missing.where(F.pmod(F.xxhash64("url"), F.lit(instalments)) == number))
+            self._append(responses)
+            if on_stored:
+                on_stored(responses)
+        if not self.upstream.answers_every_url:
+            missing.join(self.read(), "url", "left_anti").write.parquet(unanswered_path, mode="append")
         return n_missing
 
     def _failures(self) -> DataFrame:

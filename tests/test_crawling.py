@@ -23,12 +23,12 @@ from linkloom.plans import direct, listings, questions
 from linkloom.plans.crawling import LiveCatalog, MemberKeys, crawl_catalog
 from linkloom.sources.http import Client, HttpGet, HttpSource, Reply, ScriptedSource
 from linkloom.sources.pages import discover_pages
-from linkloom.sources.responses import ResponseStore
+from linkloom.sources.responses import RecordedResponses, ResponseStore
 from linkloom.storage.versioned import VersionedTable
 from tests.support import handmade
 from tests.support.building import BASE, entity, index_page, response, url, write_catalog
 from tests.support.compare import tuples
-from tests.support.plans import inspecting_intermediates
+from tests.support.plans import inspecting_intermediates, physical_plan
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -242,6 +242,22 @@ def test_a_stopped_store_keeps_its_finished_instalments(spark, tmp_path):
     assert ResponseStore(spark, f"{tmp_path}/store", source).fetch(urls).count() == service.requests().total() == 200
 
 
+def test_a_store_is_not_read_back_after_a_source_that_answers_every_url(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ResponseStore, "read", lambda store: pytest.fail("read back"))
+    urls, added = spark.createDataFrame([(url("entity", 1),), ("nonsense",)], "url string"), []
+    store = ResponseStore(spark, f"{tmp_path}/store", source_of(Service(tmp_path / "journal")))
+    assert [store.fill(urls, on_stored=added.append) for _ in range(2)] == [2, 0]
+    assert [tuples(rows.select("url", "status")) for rows in added] == [[(url("entity", 1), 404), ("nonsense", None)]]
+
+
+def test_a_url_that_a_recording_lacks_is_asked_for_once(spark, tmp_path):
+    columns = "url string, status int, body string, error string"
+    recording = spark.createDataFrame([("twice", 200, "{}", None)] * 2 + [(None, 200, "{}", None)], columns)
+    urls = spark.createDataFrame([("twice",), ("absent",)], "url string")
+    store = ResponseStore(spark, f"{tmp_path}/store", RecordedResponses(recording))
+    assert [store.fill(urls) for _ in range(2)] == [2, 0]
+
+
 BY_CURSOR = {"paged_by": "cursor", "links": True, "largest_page": 4}
 
 # By name: a list's length, its quirks, the offsets that fail, and the records that are then missing. Pages hold four.
@@ -367,6 +383,34 @@ def test_an_unpaged_crawl_finds_embedded_members_and_resumes_without_requests(sp
     assert tuples(crawled.drop("page_url")) == tuples(recorded.drop("page_url"))
 
 
+def test_stored_entities_are_parsed_once_however_far_unlisted_members_lead(spark, tmp_path):
+    def members(*addresses: str | None) -> dict:
+        return {"members": [{"entity": {"url": address}} for address in addresses]}
+
+    listed, unlisted, unreadable, gone = (url("entity", number) for number in range(4))
+    documents = {
+        f"{BASE}/entity/": {"results": [{"url": listed}]},
+        f"{BASE}/chain/": {"results": []},
+        listed: entity(0, types=["leaf"]),
+        unlisted: entity(1, types=["leaf", "frost"]),
+        unreadable: [entity(2, types=["never reached"])],
+        url("category", "leaf"): members(listed, unlisted, unlisted, unreadable, None),
+        url("category", "frost"): members(unlisted, gone),
+    }
+    service = Service(tmp_path / "journal", {address: json.dumps(body) for address, body in documents.items()})
+    catalog, parses = LiveCatalog(source_of(service), page_size=None, members_path=None), []
+
+    def note_parses(rows):
+        if any("/entity_docs.parquet/" in path for path in rows.inputFiles()):
+            parses.append("from_json" in physical_plan(rows))
+
+    with inspecting_intermediates(note_parses):
+        manifest = crawl_catalog(spark, catalog, f"{tmp_path}/snapshot")
+    assert sum(parses) == 1
+    assert dict(tuples(manifest.select("url", "status"))) == dict.fromkeys(documents, 200) | {gone: 404}
+    assert service.requests() == dict.fromkeys([*documents, gone], 1)
+
+
 def test_one_category_is_answered_straight_from_the_service(spark, tmp_path):
     service = embedding_service(tmp_path)
     catalog, category = LiveCatalog(source_of(service)), url("category", "plain")
